@@ -1,0 +1,21 @@
+"""Recognizing ids that earlier micro-batches have dealt with."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geotopics.plans.joins import lookup_join
+from geotopics.plans.lineage import materialize_measured
+from geotopics.sources.outputs import Output
+
+
+def not_yet_in(history: Output, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric `key` is not in an append-only output.
+
+    Ids grow with time, so the batch's range of ids lets the scan skip most of the history. What is
+    left is narrowed to the batch's own ids, and only those repeats are joined back.
+    """
+    if not history.exists:
+        return rows
+    rows, ids = materialize_measured(rows, low=F.min(key), high=F.max(key))
+    nearby = history.read().select(key).where(F.col(key).between(ids["low"], ids["high"]))
+    return rows.join(lookup_join(nearby, rows.select(key), [key], "left_semi"), key, "left_anti")

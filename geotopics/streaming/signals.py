@@ -1,0 +1,111 @@
+"""Streams that tell when something is happening in a tile."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from geotopics.functions.numbers import count_as_weight
+from geotopics.functions.times import epoch_seconds
+from geotopics.functions.topics import RELEVANCE_THRESHOLD
+from geotopics.grid import TILE, Grid
+from geotopics.operators.posts import occurrences, tiled_posts
+from geotopics.plans.joins import lookup_join
+from geotopics.plans.lineage import materialize_measured
+from geotopics.plans.ranking import top_rows
+from geotopics.sources.outputs import Step, Workspace
+from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_stream
+
+_TOPIC = [*TILE, "keyword"]
+
+
+def raise_alerts(
+    posts: DataFrame, grid: Grid, out: Workspace, threshold: int = RELEVANCE_THRESHOLD, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append to `alerts` the moment at which a keyword's count in a tile first passes the threshold.
+
+    Running counts are kept in `counted` as numbered occurrences. Counting stops at the alert, so the
+    busiest keyword takes no more state, and no more of a shuffle, than any other.
+    """
+    alerts, counted = out.output("alerts"), out.output("counted")
+    decisive = threshold + 1
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        rows = batch.withColumn("is_new", F.lit(True))
+        if counted.exists:
+            earlier = lookup_join(counted.read(), batch.select(_TOPIC).distinct(), _TOPIC, "left_semi")
+            rows = rows.unionByName(earlier.drop("running_weight").withColumn("is_new", F.lit(False)))
+        numbered = top_rows(rows, _TOPIC, ["is_new", "received_at"], decisive, rank="running_weight")
+        first_at = F.min("received_at").over(Window.partitionBy(_TOPIC))
+        with cached(numbered.withColumn("first_at", first_at).where("is_new")) as new:
+            passed = new.where(F.col("running_weight") == decisive)
+            alerts.append(passed.select(*_TOPIC, "first_at", F.col("received_at").alias("alert_at")), step)
+            counted.append(new.select(*_TOPIC, "received_at", "running_weight"), step)
+
+    return start_stream(occurrences(tiled_posts(posts, grid)).select(*_TOPIC, "received_at"), publish, out, trigger)
+
+
+def track_bursts(
+    posts: DataFrame,
+    grid: Grid,
+    out: Workspace,
+    gap_seconds: int = 1800,
+    threshold: int = RELEVANCE_THRESHOLD,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Keep in `bursts` the runs of a keyword in a tile that have no gap and pass the threshold.
+
+    Session windows cannot revise what they have emitted, and a late post may join two bursts. So
+    `activity` keeps each author's occurrences per slot of the length of a gap, and a batch works out
+    again only the bursts of its own tiles and keywords that it can reach.
+    """
+    activity, bursts = out.output("activity"), out.output("bursts")
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        slots = batch.groupBy(*_TOPIC, "slot", "user_id").agg(
+            F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), count_as_weight().alias("weight")
+        )
+        activity.append(slots.sortWithinPartitions("slot"), step)
+        if not bursts.exists:
+            bursts.replace(find_bursts(activity.read(), gap_seconds, threshold), step)
+            return
+
+        reach = batch.groupBy(_TOPIC).agg((F.min("slot") - 1).alias("reach"))
+        in_reach = F.coalesce(F.col("last_slot") >= F.col("reach"), F.lit(False))
+        stored = bursts.read().join(reach, _TOPIC, "left")
+        # A run too small to be stored began at most `threshold` slots before it ended.
+        starts = reach.withColumn("first_slot", F.col("reach") - threshold)
+        starts = starts.union(stored.where(in_reach).select(starts.columns))
+        starts, measured = materialize_measured(
+            starts.groupBy(*_TOPIC, "reach").agg(F.min("first_slot").alias("since")), since=F.min("since")
+        )
+        recent = lookup_join(activity.read().where(F.col("slot") >= measured["since"]), starts, _TOPIC)
+        found = find_bursts(recent.where(F.col("slot") >= F.col("since")), gap_seconds, threshold, "reach")
+        bursts.replace(stored.where(~in_reach).unionByName(found.where(in_reach)).drop("reach"), step)
+
+    slot = F.floor(epoch_seconds("created_at") / gap_seconds).alias("slot")
+    rows = occurrences(tiled_posts(posts, grid)).select(*_TOPIC, slot, "user_id", "created_at")
+    return start_stream(rows, publish, out, trigger)
+
+
+def find_bursts(activity: DataFrame, gap_seconds: int, threshold: int, *keep: str) -> DataFrame:
+    """Chain slots into bursts. A slot never spans a gap, so the windows see one row per slot, not per post."""
+    topic = [*_TOPIC, *keep]
+    slots = activity.groupBy(*topic, "slot").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("weight").alias("weight")
+    )
+    in_order = Window.partitionBy(topic).orderBy("slot")
+    continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.make_dt_interval(secs=F.lit(gap_seconds))
+    chained = (
+        slots.withColumn("opening", F.when(continues, None).otherwise(F.col("slot")))
+        .withColumn("first_slot", F.max("opening").over(in_order))
+        .withColumn("total", F.sum("weight").over(Window.partitionBy(*topic, "first_slot")))
+        .where(F.col("total") > threshold)
+    )
+    members = lookup_join(activity, chained.select(*_TOPIC, "slot", "first_slot"), [*_TOPIC, "slot"])
+    return members.groupBy(*topic, "first_slot").agg(
+        F.max("slot").alias("last_slot"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("weight").alias("weight"),
+        F.count_distinct("user_id").alias("authors"),
+    )
