@@ -14,7 +14,7 @@ from geotopics.plans.lineage import materialize_measured
 from geotopics.sources.outputs import Output
 
 # A keyword's own posts are weighed against this many posts spread like all others.
-SMOOTHING_POSTS = 20
+SMOOTHING_POSTS = 10
 
 
 def train_tile_model(train: DataFrame, model: Output) -> Output:

@@ -1,7 +1,7 @@
 """Predicting the keywords that will next reach a tile.
 
-A keyword's score in a tile is its presence over the whole map plus a bonus for its presence in the
-tiles next door. Without the bonus, scores follow one global order. So a tile's best keywords are
+A keyword's score in a tile is the number of tiles that use it, plus a bonus for each of them that is
+next door. Without the bonus, scores follow one global order. So a tile's best keywords are
 among those next door and the first few of that order that it has not used, and no other pair of a
 tile and a keyword needs a score.
 """
@@ -15,37 +15,37 @@ from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import rank_rows, top_rows
 
-NEIGHBOUR_BONUS = 0.5
+# Use in a tile next door counts as much as use in this many further tiles anywhere.
+NEIGHBOUR_BONUS = 8
 
 
 def tile_keywords(posts: DataFrame) -> DataFrame:
-    """Each keyword's `presence` in a tile, which grows ever more slowly with the posts that hold it."""
-    uses = posts.select(*TILE, F.explode("keywords").alias("keyword"))
-    return uses.groupBy(*TILE, "keyword").agg(F.log1p(F.count("*")).cast("decimal(8,4)").alias("presence"))
+    """Each tile with each `keyword` used in it."""
+    return posts.select(*TILE, F.explode("keywords").alias("keyword")).distinct()
 
 
 def recommend(train: DataFrame, grid: Grid, limit: int) -> DataFrame:
     """The `limit` likeliest keywords, by `rank`, that each tile has not used yet."""
     used = materialize(tile_keywords(train))
-    reach = used.groupBy("keyword").agg(F.sum("presence").alias("reach"))
+    reach = used.groupBy("keyword").agg(F.count("*").alias("reach"))
     popular = rank_rows(reach, [], [F.desc("reach"), "keyword"], rank="place")
-    used = materialize(lookup_join(used, popular, ["keyword"]))
+    used = lookup_join(used, popular, ["keyword"])
 
     unused = lookup_join(_first_unused(used.select(*TILE, "place"), limit), popular, ["place"])
     nearby = lookup_join(to_neighbours(used, grid), used.select(*TILE).distinct(), TILE, "left_semi")
     candidates = (
-        nearby.unionByName(unused.withColumns({"presence": F.lit(0), "is_own": F.lit(False)}))
+        nearby.unionByName(unused, allowMissingColumns=True)
         .groupBy(*TILE, "keyword")
-        .agg((F.max("reach") + NEIGHBOUR_BONUS * F.sum("presence")).alias("score"), F.some("is_own").alias("is_used"))
+        .agg((F.max("reach") + NEIGHBOUR_BONUS * F.count("is_own")).alias("score"), F.count_if("is_own").alias("uses"))
     )
-    best = top_rows(candidates.where(~F.col("is_used")), TILE, [F.desc("score"), "keyword"], limit)
+    best = top_rows(candidates.where(F.col("uses") == 0), TILE, [F.desc("score"), "keyword"], limit)
     return best.select(*TILE, "rank", "keyword")
 
 
 def with_hits(recommended: DataFrame, later: DataFrame) -> DataFrame:
     """Add `hit`: whether the keyword turns up in the tile among the `later` posts."""
-    seen = tile_keywords(later)
-    return recommended.join(seen, [*TILE, "keyword"], "left").select(*recommended.columns, F.isnotnull("presence").alias("hit"))
+    seen = tile_keywords(later).withColumn("hit", F.lit(True))
+    return recommended.join(seen, [*TILE, "keyword"], "left").select(*recommended.columns, "hit").fillna(False)
 
 
 def _first_unused(taken: DataFrame, limit: int) -> DataFrame:

@@ -21,10 +21,16 @@ _LINKS_PER_BLOCK = 5_000_000
 def learn_vectors(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Each `keyword`'s `point_count` and a `vector` of length 1, or of zeros if it is only ever used alone."""
     spark = points.sparkSession
-    keywords = rank_rows(keyword_point_counts(points), [], ["keyword"], rank="id")
-    links = lookup_join(keyword_links(points), keywords.select("keyword", F.col("id").alias("user")), ["keyword"])
-    links = lookup_join(links, keywords.select("keyword", "id").toDF("other", "item"), ["other"])
-    ratings, measured = materialize_measured(links.select("user", "item", F.log1p("strength").alias("rating")), count=F.count("*"))
+    links, measured = materialize_measured(keyword_links(points), total=F.sum("strength"))
+    degrees = links.groupBy("keyword").agg(F.sum("strength").alias("degree"))
+    keywords = rank_rows(keyword_point_counts(points).join(degrees, "keyword", "left"), [], ["keyword"], rank="id")
+    for end, role in (("keyword", "user"), ("other", "item")):
+        links = lookup_join(links, keywords.select("keyword", "id", "degree").toDF(end, role, f"{role}_degree"), [end])
+
+    # In enough data all popular keywords meet. Only meetings beyond chance say that two are alike.
+    surplus = F.col("strength") - F.col("user_degree") / F.lit(measured["total"]) * F.col("item_degree")
+    ratings = links.where(surplus > 0).select("user", "item", F.log1p(surplus).alias("rating"))
+    ratings, measured = materialize_measured(ratings, count=F.count("*"))
 
     zeros = F.array_repeat(F.lit(0.0), size)
     if not measured["count"]:

@@ -26,6 +26,7 @@ class TileStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.output = Output(spark, path)
+        self._path = path
 
     @classmethod
     def of(cls, out: Workspace) -> TileStore:
@@ -35,13 +36,11 @@ class TileStore:
     @property
     def grid(self) -> Grid:
         """The grid that the stored tiles were built on."""
-        if not self.output.exists:
-            raise FileNotFoundError("the tile store has not been built yet")
-        return Grid(**self.output.notes["grid"])
+        return Grid(**self._built().notes["grid"])
 
     def weights(self) -> DataFrame:
         """The weight of every tile and keyword."""
-        rows = self.output.read().select(*TILE, "keyword", "weight")
+        rows = self._built().read().select(*TILE, "keyword", "weight")
         return keyword_weights(rows, TILE) if len(self.output.folders()) > 1 else rows
 
     def view(self, box: Box) -> DataFrame:
@@ -66,6 +65,11 @@ class TileStore:
         if self.output.exists and self.grid != grid:
             raise ValueError(f"the store holds tiles of {self.grid}, not of {grid}")
 
+    def _built(self) -> Output:
+        if not self.output.exists:
+            raise FileNotFoundError(f"the tile store {self._path} has not been built yet")
+        return self.output
+
 
 def build_store(points: DataFrame, grid: Grid, out: Workspace) -> TileStore:
     """Replace a workspace's tile store by the tiles of `points`."""

@@ -5,6 +5,7 @@ batch's `Step`, so outputs that already have it skip it. A handler that reads on
 state writes that one last, and so sees the same state on every attempt.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -26,6 +27,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -39,7 +41,7 @@ def start_stream(
             publish(batch, Step(stream_id, number))
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", out.path("checkpoint"))
-    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
+    with _STARTING, _unless_set(rows.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
