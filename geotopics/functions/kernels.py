@@ -72,11 +72,11 @@ def louvain(links: pd.DataFrame) -> pd.DataFrame:
 
     Returns each `keyword` with its `community`, named after one of the members.
     """
-    names, ends = np.unique(links[["keyword", "other"]].to_numpy(), return_inverse=True)
+    ends, names = pd.factorize(pd.concat([links["keyword"], links["other"]]), sort=True)
     communities = np.arange(len(names))
     while True:
         network = np.zeros((communities.max() + 1,) * 2)
-        np.add.at(network, tuple(communities[ends].reshape(-1, 2).T), links["strength"].to_numpy())
+        np.add.at(network, tuple(communities[ends].reshape(2, -1)), links["strength"].to_numpy())
         labels = _settle(network)
         if labels.max() + 1 == len(network):
             first_members = np.unique(communities, return_index=True)[1]

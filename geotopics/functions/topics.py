@@ -26,15 +26,20 @@ def entity_texts(*kinds: str) -> Column:
     return F.concat(*(F.coalesce(ENTITY_TEXTS[kind], F.array()) for kind in kinds or ENTITY_TEXTS))
 
 
-def has_topics() -> Column:
-    """Whether a post has an entity with a text."""
-    return F.array_max(entity_texts()).isNotNull()
+def has_text(texts: Column | str) -> Column:
+    """Whether any of the entity texts is there."""
+    return F.array_max(texts).isNotNull()
 
 
-def post_topics(*kinds: str) -> Column:
-    """A post's topics of the given kinds (all by default): each entity text as a keyword of weight 1."""
+def text_keywords(texts: Column | str) -> Column:
+    """The different keywords that entity texts give."""
+    return F.array_distinct(F.transform(F.array_compact(texts), normalize_keyword))
+
+
+def text_topics(texts: Column | str) -> Column:
+    """The topics that entity texts give, in order: each a keyword of weight 1."""
     return F.transform(
-        F.array_compact(entity_texts(*kinds)),
+        F.array_compact(texts),
         lambda text: F.struct(normalize_keyword(text).alias("keyword"), F.lit(1.0).alias("weight")),
     )
 
@@ -71,8 +76,9 @@ def heaviest_first() -> list[Column]:
 
 
 def sortable_topic(weight: str = "weight") -> Column:
-    """A row's topic as one value that sorts in `heaviest_first` order; null if the weight is."""
-    return F.when(F.col(weight).isNotNull(), F.struct((-F.col(weight)).alias("negated"), "keyword"))
+    """A row's topic as one value that sorts in `heaviest_first` order; null if either part is."""
+    known = F.isnotnull(weight) & F.isnotnull("keyword")
+    return F.when(known, F.struct((-F.col(weight)).alias("negated"), "keyword"))
 
 
 def plain_topic(sortable: Column) -> Column:
@@ -81,7 +87,7 @@ def plain_topic(sortable: Column) -> Column:
 
 
 def main_topic(weight: str = "weight") -> Column:
-    """Aggregate: the heaviest (keyword, weight). Both members are null if no row has a weight."""
+    """Aggregate: the heaviest (keyword, weight). Both members are null if no row has a topic."""
     return plain_topic(F.min(sortable_topic(weight)))
 
 

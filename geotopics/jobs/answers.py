@@ -113,7 +113,7 @@ def exact_area_topics(
 ) -> DataFrame:
     """Rank each rectangle's topics from the points really inside it, without rounding out to tiles."""
     saved = read_input(spark, data_dir, "areas")
-    weights = shapes.rectangle_topic_weights(read_input(spark, data_dir, "points"), saved, grid)
+    weights = shapes.rectangle_topic_weights(read_input(spark, data_dir, "points"), saved, grid, threshold).dropna()
     return with_empty_answers(rank_topics(weights, ["area_id"], threshold), saved.select("area_id"))
 
 
@@ -126,7 +126,8 @@ def zone_topics(spark: SparkSession, data_dir: str, *, threshold: float = RELEVA
 
 def radius_topics(spark: SparkSession, data_dir: str, *, radius_km: float = 50, limit: int = 10) -> DataFrame:
     """Give the top relevant topics within a distance of each saved rectangle's centre."""
-    weights = shapes.circle_topic_weights(read_input(spark, data_dir, "points"), read_input(spark, data_dir, "areas"), radius_km)
+    points, saved = read_input(spark, data_dir, "points"), read_input(spark, data_dir, "areas")
+    weights = shapes.circle_topic_weights(points, saved, radius_km, limit).dropna()
     top = top_rows(relevant_topics(weights), ["area_id"], heaviest_first(), limit)
     return top.select("area_id", "rank", "keyword", "weight")
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.topics import entity_texts, main_topic, normalize_keyword
+from geotopics.functions.topics import entity_texts, main_topic, text_keywords
 from geotopics.operators.posts import first_deliveries
 from geotopics.plans.lineage import materialize
 
@@ -34,9 +34,8 @@ _SETTLED = 0.002
 
 def author_profiles(posts: DataFrame) -> DataFrame:
     """Each `user_id`'s `post_count` with keywords, `favourite_keyword` and the `favourite_posts` that hold it."""
-    keywords = F.array_distinct(F.transform(F.array_compact("texts"), normalize_keyword))
     uses = first_deliveries(posts.withColumn("texts", entity_texts())).select(
-        "user_id", F.posexplode_outer(keywords).alias("offset", "keyword")
+        "user_id", F.posexplode_outer(text_keywords("texts")).alias("offset", "keyword")
     )
     counts = uses.groupBy("user_id", "keyword").agg(
         F.count("keyword").alias("weight"), F.count_if(F.col("offset") == 0).alias("posts")

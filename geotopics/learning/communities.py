@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.kernels import louvain
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import Lookup, lookup_join
 from geotopics.plans.lineage import Relay, materialize
 
 _BACKBONE_KEYWORDS = 1500
@@ -45,8 +45,9 @@ def find_communities(links: DataFrame) -> DataFrame:
 
 
 def _links_among(links: DataFrame, keywords: DataFrame) -> DataFrame:
+    wanted = Lookup(keywords.select("keyword"))
     for end in ("keyword", "other"):
-        links = lookup_join(links, keywords.select(F.col("keyword").alias(end)), [end], "left_semi")
+        links = wanted.join(links, [end], "left_semi", names=[end])
     return links
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.times import day_of
-from geotopics.functions.topics import normalize_keyword
+from geotopics.functions.topics import has_text, text_keywords
 from geotopics.grid import Grid
 from geotopics.operators.grids import assign_tiles
 from geotopics.operators.posts import first_deliveries, has_location, located_texts
@@ -30,9 +30,8 @@ class Holdout:
 
 def hold_out_last_week(posts: DataFrame, grid: Grid) -> Holdout:
     """Split the first deliveries that have keywords. The week ends with the last point inside the grid."""
-    keywords = F.array_distinct(F.transform(F.array_compact("texts"), normalize_keyword))
-    rows = first_deliveries(located_texts(posts)).where(F.array_max("texts").isNotNull())
-    rows = rows.select("post_id", day_of("created_at").alias("day"), "lng", "lat", keywords.alias("keywords"))
+    rows = first_deliveries(located_texts(posts)).where(has_text("texts"))
+    rows = rows.select("post_id", day_of("created_at").alias("day"), "lng", "lat", text_keywords("texts").alias("keywords"))
     located = F.coalesce(has_location(), F.lit(False))
     tiled_day = F.when(located & grid.contains(), F.col("day"))
     rows, days = materialize_measured(rows, first=F.min(tiled_day), last=F.max(tiled_day))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geotopics.operators.keyword_network import keyword_links
 from geotopics.operators.points import keyword_point_counts
-from geotopics.plans.joins import lookup_join, shuffle_width
+from geotopics.plans.joins import Lookup, shuffle_width
 from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.plans.ranking import rank_rows, top_rows
 
@@ -24,8 +24,9 @@ def learn_vectors(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
     links, measured = materialize_measured(keyword_links(points), total=F.sum("strength"))
     degrees = links.groupBy("keyword").agg(F.sum("strength").alias("degree"))
     keywords = rank_rows(keyword_point_counts(points).join(degrees, "keyword", "left"), [], ["keyword"], rank="id")
+    numbers = Lookup(keywords.select("keyword", "id", "degree"))
     for end, role in (("keyword", "user"), ("other", "item")):
-        links = lookup_join(links, keywords.select("keyword", "id", "degree").toDF(end, role, f"{role}_degree"), [end])
+        links = numbers.join(links, [end], names=[end, role, f"{role}_degree"])
 
     # In enough data all popular keywords meet. Only meetings beyond chance say that two are alike.
     surplus = F.col("strength") - F.col("user_degree") / F.lit(measured["total"]) * F.col("item_degree")

@@ -10,14 +10,15 @@ from geotopics.functions.numbers import hundredths, sum_weights
 from geotopics.functions.times import day_of
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first, main_columns
 from geotopics.grid import TILE, Grid
-from geotopics.operators.areas import for_each_area, in_span, join_spans, span_totals, summarize_areas
+from geotopics.operators.areas import for_each_area, in_span, join_spans, span_totals
+from geotopics.operators.contenders import LEADERS_ONLY, mark_contenders
 from geotopics.operators.grids import assign_tiles, with_span
 from geotopics.operators.posts import occurrence_tallies, occurrence_weights, tiled_posts
 from geotopics.operators.shapes import rectangle_topic_weights
 from geotopics.operators.tiles import of_relevant_keywords, tile_topic_weights
 from geotopics.operators.weights import keyword_weights, relevant_topics, summarize, usable_topics
-from geotopics.plans.joins import spread
-from geotopics.plans.lineage import materialize_measured
+from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.plans.ranking import top_rows
 
 
@@ -26,7 +27,7 @@ def daily_topics(posts: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
     spanned = with_span(areas, grid)
     tallies = occurrence_tallies(tiled_posts(posts, grid).withColumn("day", day_of("created_at")), ["day", *TILE])
     weights = (
-        join_spans(spread(tallies, "day", "keyword"), spanned, grid)
+        join_spans(_pool_also_rans(tallies, "day"), spanned, grid)
         .groupBy("span", "day", "keyword")
         .agg(F.sum("weight").alias("weight"), F.sum("points").alias("points"))
     )
@@ -36,6 +37,12 @@ def daily_topics(posts: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
     return for_each_area(days, spanned)
 
 
+def _pool_also_rans(weights: DataFrame, *by: str) -> DataFrame:
+    """Blank out the keywords that cannot lead an area. They still count in totals, but as a single group."""
+    marked = mark_contenders(weights, LEADERS_ONLY, *by)
+    return marked.withColumn("keyword", F.when(F.col("contends"), F.col("keyword")))
+
+
 def distinctive_topics(points: DataFrame, areas: DataFrame, grid: Grid, limit: int) -> DataFrame:
     """Each area's relevant keywords with the highest `lift`: their share there over their share everywhere.
 
@@ -93,14 +100,16 @@ def answer_errors(points: DataFrame, areas: DataFrame, grid: Grid, tiles_per_deg
 
     def tiled(count: int) -> DataFrame:
         sized = grid.resized(1 / count)
-        return summarize_areas(tile_topic_weights(points, sized), sized, areas, "total_weight").select(
+        spanned, tiles = with_span(areas, sized), _pool_also_rans(materialize(tile_topic_weights(points, sized)))
+        answers = summarize(keyword_weights(join_spans(tiles, spanned, sized), ["span"]), ["span"], "total_weight")
+        return lookup_join(spanned, answers, ["span"], "left").select(
             "area_id",
             F.lit(count).cast("bigint").alias("tiles_per_degree"),
             F.col("total_weight").alias("tile_weight"),
             F.col("main_keyword").alias("tile_main"),
         )
 
-    exact = summarize(rectangle_topic_weights(points, areas, grid), ["area_id"], "total_weight").select(
+    exact = summarize(rectangle_topic_weights(points, areas, grid, LEADERS_ONLY), ["area_id"], "total_weight").select(
         "area_id", F.col("total_weight").alias("exact_weight"), F.col("main_keyword").alias("exact_main")
     )
     compared = reduce(DataFrame.union, map(tiled, tiles_per_degree)).join(exact, "area_id", "left")

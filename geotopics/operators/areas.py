@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from geotopics.functions.numbers import sum_weights
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
+from geotopics.operators.contenders import mark_contenders
 from geotopics.operators.grids import span_range, tiles_under, with_span
 from geotopics.operators.weights import keyword_weights, rank_topics, summarize, with_empty_answers
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import lookup_join
 
 # Spans meet tiles in blocks of tiles. A span has at most this many blocks per axis, however fine the grid.
 _BLOCKS_PER_AXIS = 32
@@ -21,15 +22,15 @@ def in_span(ix: Column, iy: Column) -> Column:
     return ix.between(F.col("ix0"), F.col("ix1")) & iy.between(F.col("iy0"), F.col("iy1"))
 
 
-def join_spans(tiles: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
-    """Pair rows of tiles with each distinct `span` of `areas` that covers them, by an equi-join."""
+def join_spans(tiles: DataFrame, areas: DataFrame, grid: Grid, *by: str) -> DataFrame:
+    """Pair rows of tiles with each distinct `span` of `areas` that covers them and agrees in `by`."""
     side = math.ceil(max(grid.x.count, grid.y.count) / _BLOCKS_PER_AXIS)
 
     def block(index: str) -> Column:
         return F.floor(F.col(index) / side)
 
     blocks = (
-        areas.select("span")
+        areas.select("span", *by)
         .distinct()
         .withColumns(span_range(grid))
         .withColumn("block_x", F.explode(F.sequence(block("ix0"), block("ix1"))))
@@ -37,17 +38,20 @@ def join_spans(tiles: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
         .withColumn("block", F.col("block_x") * _BLOCKS_PER_AXIS + F.col("block_y"))
         .drop("block_x", "block_y")
     )
-    paired = lookup_join(tiles.withColumn("block", block("ix") * _BLOCKS_PER_AXIS + block("iy")), blocks, ["block"])
-    return paired.where(in_span(F.col("ix"), F.col("iy"))).drop("block")
+    placed = tiles.withColumn("block", block("ix") * _BLOCKS_PER_AXIS + block("iy"))
+    return lookup_join(placed, blocks, ["block", *by]).where(in_span(F.col("ix"), F.col("iy"))).drop("block")
 
 
-def span_topic_weights(weights: DataFrame, areas: DataFrame, grid: Grid, *by: str) -> DataFrame:
-    """The `weight` of each `span` and `keyword`, and of any further columns in `by`.
+def span_topic_weights(
+    weights: DataFrame, areas: DataFrame, grid: Grid, *by: str, threshold: float = RELEVANCE_THRESHOLD
+) -> DataFrame:
+    """The `weight` of each `span` and `keyword`: exact for the main topic and all above the threshold.
 
-    Tile weights are partitioned by keyword first. No keyword has more rows than the grid has tiles,
-    so busy tiles are spread out, and the overlap of the rectangles multiplies no shuffled row.
+    Other keywords may be missing. The rows are partitioned by keyword before they meet the spans, so
+    busy tiles are spread out, and the overlap of the rectangles multiplies no shuffled row.
     """
-    return keyword_weights(join_spans(spread(weights, "keyword"), areas, grid), ["span", *by])
+    contenders = mark_contenders(weights, threshold, *by).where("contends")
+    return keyword_weights(join_spans(contenders, areas, grid, *by), ["span", *by])
 
 
 def for_each_area(answers: DataFrame, areas: DataFrame) -> DataFrame:
@@ -65,14 +69,14 @@ def query_area(weights: DataFrame, grid: Grid, box: Box, threshold: float = RELE
 def query_areas(weights: DataFrame, grid: Grid, areas: DataFrame, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
     """Every rectangle's answer as rows (`area_id`, `rank`, `keyword`, `weight`)."""
     spanned = with_span(areas, grid)
-    ranked = rank_topics(span_topic_weights(weights, spanned, grid), ["span"], threshold)
+    ranked = rank_topics(span_topic_weights(weights, spanned, grid, threshold=threshold), ["span"], threshold)
     return with_empty_answers(for_each_area(ranked, spanned), areas.select("area_id"))
 
 
-def summarize_areas(weights: DataFrame, grid: Grid, areas: DataFrame, *measures: str) -> DataFrame:
-    """Every rectangle's main topic and the named measures of `summarize`; null without topics."""
+def summarize_areas(weights: DataFrame, grid: Grid, areas: DataFrame) -> DataFrame:
+    """Every rectangle's main topic and number of `listed` topics; null without topics."""
     spanned = with_span(areas, grid).select("area_id", "span")
-    summaries = summarize(span_topic_weights(weights, spanned, grid), ["span"], *measures)
+    summaries = summarize(span_topic_weights(weights, spanned, grid), ["span"], "listed")
     return lookup_join(spanned, summaries, ["span"], "left").drop("span")
 
 

@@ -7,17 +7,18 @@ variant of MinHash instead, and only they are compared exactly.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.times import epoch_seconds
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import Grid
 from geotopics.operators.posts import occurrences, tiled_posts
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import Lookup, spread
 from geotopics.plans.lineage import evaluate_once, materialize
 
 _SLOTS_PER_ORDER = 10
+_BITMAP_WORDS = 4
 # The number of signatures that a pair right at the threshold is expected to share.
 _EXPECTED_MATCHES = 7
 
@@ -33,11 +34,11 @@ def colocated_keywords(
     slot = hour * grid.tile_count + grid.tile_number(F.col("ix"), F.col("iy"))
     slots = occurrences(tiled_posts(posts, grid).withColumn("slot", slot)).select("keyword", "slot").distinct()
     footprints = spread(slots, "keyword").groupBy("keyword").agg(F.collect_list("slot").alias("slots"))
-    footprints = materialize(footprints.where(F.size("slots") > above_slots))
+    footprints = Lookup(footprints.where(F.size("slots") > above_slots))
 
-    pairs = _candidates(footprints, min_similarity)
+    pairs = materialize(_candidates(footprints.rows, min_similarity))
     for side in "ab":
-        pairs = lookup_join(pairs, footprints.toDF(f"keyword_{side}", f"slots_{side}"), [f"keyword_{side}"])
+        pairs = footprints.join(pairs, [f"keyword_{side}"], names=[f"keyword_{side}", f"slots_{side}"])
     sizes = pairs.select(
         "keyword_a",
         "keyword_b",
@@ -50,26 +51,48 @@ def colocated_keywords(
 
 
 def _candidates(footprints: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of comparable size that share a signature.
-
-    Slots are put in several random orders, and a signature is two slots that follow each other early
-    in one of them. Keywords that merely met in one slot, by far the most, never share a signature.
-    """
-    orders = math.ceil(_EXPECTED_MATCHES / ((_SLOTS_PER_ORDER - 1) * min_similarity**2))
-    keyed = F.transform("slots", lambda slot: F.struct(F.xxhash64(slot, "order").alias("key"), slot.alias("slot")))
-    early = footprints.withColumn("order", F.explode(F.lit(list(range(orders))))).select(
-        "keyword", F.size("slots").alias("size"), F.slice(F.sort_array(keyed), 1, _SLOTS_PER_ORDER)["slot"].alias("early")
+    """Pairs that share a signature and whose sizes and bitmaps leave room for the similarity."""
+    words = [f"word{n}" for n in range(_BITMAP_WORDS)]
+    outline = F.struct("keyword", F.size("slots").alias("size"), *(_bitmap_word(n).alias(w) for n, w in enumerate(words)))
+    signatures = Lookup(
+        footprints.withColumn("b", outline).select(F.explode(_signatures(min_similarity)).alias("signature"), "b")
     )
-    first, second = F.col("early")[F.col("at") - 1], F.col("early")[F.col("at")]
-    signatures = materialize(
-        early.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("early") - 1)))
-        .select(F.xxhash64(F.least(first, second), F.greatest(first, second)).alias("signature"), "keyword", "size")
+    a, b = F.col("a"), F.col("b")
+    # Every bit in which two bitmaps differ is a slot that only one of the footprints has.
+    unshared = F.greatest(sum(F.bit_count(a[w].bitwiseXOR(b[w])) for w in words), F.abs(a["size"] - b["size"]))
+    at_most = (a["size"] + b["size"] - unshared) / (a["size"] + b["size"] + unshared)
+    return (
+        signatures.join(signatures.rows.toDF("signature", "a"), ["signature"])
+        .where((a["keyword"] < b["keyword"]) & (at_most >= min_similarity))
+        .select(a["keyword"].alias("keyword_a"), b["keyword"].alias("keyword_b"))
         .distinct()
     )
-    matches = lookup_join(
-        signatures.toDF("signature", "keyword_a", "size_a"),
-        signatures.toDF("signature", "keyword_b", "size_b"),
-        ["signature"],
-    )
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    return matches.where(comparable & (F.col("keyword_a") < F.col("keyword_b"))).select("keyword_a", "keyword_b").distinct()
+
+
+def _signatures(min_similarity: float) -> Column:
+    """A footprint's signatures: pairs of slots that follow each other early in one of several random orders.
+
+    Keywords that merely met in one slot, by far the most, therefore never share one.
+    """
+
+    def early_slots(order: Column) -> Column:
+        keyed = F.transform("slots", lambda slot: F.struct(F.xxhash64(slot, order).alias("key"), slot.alias("slot")))
+        return F.slice(F.sort_array(keyed), 1, _SLOTS_PER_ORDER)["slot"]
+
+    def successive_pairs(slots: Column) -> Column:
+        later = F.slice(slots, 2, _SLOTS_PER_ORDER)
+        return F.transform(later, lambda slot, before: F.xxhash64(slot).bitwiseXOR(F.xxhash64(slots[before])))
+
+    orders = math.ceil(_EXPECTED_MATCHES / ((_SLOTS_PER_ORDER - 1) * min_similarity**2))
+    return F.array_distinct(F.flatten(F.transform(F.transform(F.lit(list(range(orders))), early_slots), successive_pairs)))
+
+
+def _bitmap_word(word: int) -> Column:
+    """64 bits of a bitmap in which each slot of a footprint sets one bit."""
+
+    def with_bit(bits: Column, slot: Column) -> Column:
+        place = F.pmod(F.hash(slot), F.lit(64 * _BITMAP_WORDS)) - 64 * word
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        return F.when(place.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
+
+    return F.aggregate("slots", F.lit(0).cast("bigint"), with_bit)

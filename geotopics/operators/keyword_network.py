@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, distinct_keywords
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import Lookup, lookup_join, spread
 from geotopics.plans.lineage import Relay, materialize, materialize_measured
 
 # The longest stretch of one point's keywords, and of one keyword's neighbours, that a row may hold.
@@ -60,10 +60,10 @@ def frequent_pairs(points: DataFrame, above_points: int = RELEVANCE_THRESHOLD) -
         .agg(F.count("*").alias("points"), F.count_if(F.col("offset") == 0).alias("leads")),
         points=F.sum("leads"),
     )
-    common = counts.where(F.col("points") > above_points).drop("leads")
-    pairs = co_occurrences(points).where(F.col("together") > above_points)
+    common = Lookup(counts.where(F.col("points") > above_points).drop("leads"))
+    pairs = materialize(co_occurrences(points).where(F.col("together") > above_points))
     for side in "ab":
-        pairs = lookup_join(pairs, common.toDF(f"keyword_{side}", f"count_{side}"), [f"keyword_{side}"])
+        pairs = common.join(pairs, [f"keyword_{side}"], names=[f"keyword_{side}", f"count_{side}"])
     lift = F.col("together") / F.col("count_a") * F.lit(measured["points"]) / F.col("count_b")
     return pairs.select("keyword_a", "keyword_b", "together", "count_a", "count_b", lift.alias("lift"))
 

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.locations import Place, exact_location
 from geotopics.functions.numbers import count_as_weight, is_finite, round_coordinate
-from geotopics.functions.topics import ENTITY_TEXTS, entity_texts, has_topics, normalize_keyword, post_topics
+from geotopics.functions.topics import ENTITY_TEXTS, entity_texts, has_text, normalize_keyword, text_topics
 from geotopics.grid import Box, Grid
 from geotopics.operators.grids import assign_tiles
 from geotopics.plans.lineage import evaluate_once
 from geotopics.plans.ranking import first_rows
 
+# The columns of `located_texts` that later steps need.
+LOCATED = ["lng", "lat", "texts"]
+
 
 def resolve_locations(posts: DataFrame) -> DataFrame:
     """Add each post's `lng` and `lat`, at 5 decimals, and their `source`.
@@ -46,17 +49,27 @@ def has_location(drop_zero_lng: bool = True) -> Column:
     return F.col("lng") != 0 if drop_zero_lng else F.col("lng").isNotNull()
 
 
+def located_texts(posts: DataFrame) -> DataFrame:
+    """Add each post's location and its raw entity `texts`, which is all that points and tiles are made from."""
+    return resolve_locations(posts).withColumn("texts", entity_texts())
+
+
+def as_points(located: DataFrame, *keep: str, drop_zero_lng: bool = True) -> DataFrame:
+    """One point (`keep`, `lat`, `lng`, `topics`) per row of `located_texts` that has a topic and a location."""
+    usable = located.where(has_location(drop_zero_lng) & has_text("texts"))
+    return usable.select(*keep, "lat", "lng", text_topics("texts").alias("topics"))
+
+
 def normalize_posts(posts: DataFrame, *keep: str, drop_zero_lng: bool = True) -> DataFrame:
-    """One point (`keep`, `lat`, `lng`, `topics`) per post that has a topic and a location."""
-    located = resolve_locations(posts.where(has_topics())).where(has_location(drop_zero_lng))
-    return located.select(*keep, "lat", "lng", post_topics().alias("topics"))
+    """The points of a table or a stream of posts; see `as_points`."""
+    return as_points(located_texts(posts), *keep, drop_zero_lng=drop_zero_lng)
 
 
 def list_topics(posts: DataFrame, *keep: str) -> DataFrame:
     """One row (`keep`, `position` from 1, `kind`, `keyword`, `weight`) per topic of each post."""
 
     def tagged(kind: str) -> Column:
-        return F.transform(post_topics(kind), lambda topic: topic.withField("kind", F.lit(kind)))
+        return F.transform(text_topics(entity_texts(kind)), lambda topic: topic.withField("kind", F.lit(kind)))
 
     entries = posts.select(*keep, F.posexplode(F.concat(*map(tagged, ENTITY_TEXTS))).alias("offset", "topic"))
     position = (F.col("offset") + 1).cast("bigint").alias("position")
@@ -68,14 +81,9 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     return first_rows(posts, ["post_id"], ["received_at"])
 
 
-def located_texts(posts: DataFrame) -> DataFrame:
-    """Add each post's location and its raw entity `texts`, which is all that tiles are made from."""
-    return resolve_locations(posts).withColumn("texts", entity_texts())
-
-
 def on_tiles(located: DataFrame, grid: Grid) -> DataFrame:
     """Those rows of `located_texts` that give a point inside the grid, with `ix` and `iy`."""
-    return assign_tiles(located.where(has_location() & F.array_max("texts").isNotNull()), grid)
+    return assign_tiles(located.where(has_location() & has_text("texts")), grid)
 
 
 def tiled_posts(posts: DataFrame, grid: Grid) -> DataFrame:

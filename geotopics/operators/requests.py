@@ -9,7 +9,7 @@ from geotopics.grid import BOUNDS, TILE, Grid
 from geotopics.operators.grids import all_tiles, span_tiles, with_span
 from geotopics.operators.tiles import tile_point_counts
 from geotopics.operators.weights import summarize_answers
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import evaluate_once
 
 
@@ -41,10 +41,11 @@ def answer_requests(requests: DataFrame, rankings: DataFrame) -> DataFrame:
 def tile_demand(requests: DataFrame, points: DataFrame, grid: Grid) -> DataFrame:
     """Every tile's `request_count`, `caller_count` and `point_count`.
 
-    A caller's requests for the same span are counted before they are expanded to tiles.
+    A caller's requests for the same span are counted before they are expanded to tiles, and the
+    expansion stays in the caller's partition.
     """
     asked = requests.groupBy("span", "caller_id").agg(F.count("*").alias("requests"))
-    demand = span_tiles(asked, grid).groupBy(*TILE).agg(
+    demand = span_tiles(spread(asked, "caller_id"), grid).groupBy(*TILE).agg(
         F.sum("requests").alias("request_count"), F.count_distinct("caller_id").alias("caller_count")
     )
     tiles = all_tiles(points.sparkSession, grid)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from geotopics.functions.locations import EARTH_RADIUS_KM, great_circle_km, on_earth
 from geotopics.functions.numbers import is_finite
 from geotopics.grid import BOUNDS, TILE, Grid, tile_edges
+from geotopics.operators.contenders import LEADERS_ONLY, bars, contends, keyword_bounds
 from geotopics.operators.grids import assign_tiles, explode_range
 from geotopics.operators.points import inside_bounds
 from geotopics.operators.weights import keyword_weights, usable_topics
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import Lookup, lookup_join, spread
 from geotopics.plans.lineage import materialize
 
 _CELL_DEGREES = 0.1
@@ -40,8 +41,11 @@ def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return lookup_join(placed, cells, ["cell_x", "cell_y"]).where(inside).drop("cell_x", "cell_y")
 
 
-def rectangle_topic_weights(points: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
-    """The `weight` of each `area_id` and `keyword` over the grid's points inside the rectangle."""
+def rectangle_topic_weights(points: DataFrame, areas: DataFrame, grid: Grid, threshold: float) -> DataFrame:
+    """The `weight` of each `area_id` and `keyword` over the grid's points inside the rectangle.
+
+    Keywords that can be neither the main topic nor above the threshold may be pooled under null.
+    """
     cells = grid.resized(_CELL_DEGREES)
     x0, y0, x1, y1 = map(F.col, BOUNDS)
     overlaps = (x0 <= x1) & (y0 <= y1) & (x0 <= grid.x1) & (y0 <= grid.y1) & (x1 >= grid.x0) & (y1 >= grid.y0)
@@ -51,11 +55,14 @@ def rectangle_topic_weights(points: DataFrame, areas: DataFrame, grid: Grid) ->
     left, bottom, right, top = tile_edges(cells.x, cells.y).values()
     whole = (x0 <= left) & (right < x1) & (y0 <= bottom) & (top < y1)
     cover = explode_range(ranges).select("area_id", *TILE, *BOUNDS, whole.alias("whole"))
-    return _covered_weights(assign_tiles(points, cells), cover, inside_bounds(grid, x0, y0, x1, y1))
+    return _covered_weights(assign_tiles(points, cells), cover, inside_bounds(grid, x0, y0, x1, y1), 1, threshold)
+
 
+def circle_topic_weights(points: DataFrame, areas: DataFrame, radius_km: float, leaders: int) -> DataFrame:
+    """The `weight` of each `area_id` and `keyword` within a great-circle distance of the area's centre.
 
-def circle_topic_weights(points: DataFrame, areas: DataFrame, radius_km: float) -> DataFrame:
-    """The `weight` of each `area_id` and `keyword` within a great-circle distance of the area's centre."""
+    Keywords that cannot be among an area's `leaders` heaviest may be pooled under null.
+    """
     lng, lat = F.col("centre_lng"), F.col("centre_lat")
     centres = areas.select(
         "area_id",
@@ -72,7 +79,7 @@ def circle_topic_weights(points: DataFrame, areas: DataFrame, radius_km: float)
         "area_id", *TILE, lng, lat, (away < radius_km - half_diagonal).alias("whole")
     )
     near = great_circle_km(lng, lat, F.col("lng"), F.col("lat")) <= radius_km
-    return _covered_weights(assign_tiles(points, _EARTH), cover, near)
+    return _covered_weights(assign_tiles(points, _EARTH), cover, near, leaders, LEADERS_ONLY)
 
 
 def _circle_range(lng: Column, lat: Column, angle: float) -> dict[str, Column]:
@@ -89,14 +96,19 @@ def _circle_range(lng: Column, lat: Column, angle: float) -> dict[str, Column]:
     }
 
 
-def _covered_weights(points: DataFrame, cover: DataFrame, contains: Column) -> DataFrame:
+def _covered_weights(points: DataFrame, cover: DataFrame, contains: Column, leaders: int, threshold: float) -> DataFrame:
     """Sum per `area_id`. Cells that are `whole` inside a shape count as sums; only rim points are tested."""
     spots = materialize(keyword_weights(usable_topics(points, [*TILE, "lng", "lat"]), [*TILE, "lng", "lat"]))
-    cell_sums = spread(keyword_weights(spots, TILE), "keyword")
-    interior = lookup_join(cell_sums, cover.where("whole").select("area_id", *TILE), TILE)
-    rim = lookup_join(spread(spots, "keyword", "lng"), cover.where(~F.col("whole")), TILE).where(contains)
-    columns = ["area_id", "keyword", "weight"]
-    return keyword_weights(interior.select(columns).union(rim.select(columns)), ["area_id"])
+    bounds = Lookup(spots.groupBy("keyword").agg(*(total.alias(name) for name, total in keyword_bounds().items())))
+    cells = materialize(bounds.join(keyword_weights(spots, TILE), ["keyword"]))
+
+    inner_bars = lookup_join(cover.where("whole"), bars(cells, TILE, leaders), TILE)
+    cover = cover.join(inner_bars.groupBy("area_id").agg(F.max("bar").alias("bar")), "area_id", "left")
+    parts = cells.withColumn("whole", F.lit(True)).unionByName(
+        bounds.join(spots, ["keyword"]).withColumn("whole", F.lit(False)), allowMissingColumns=True
+    )
+    inside = lookup_join(spread(parts, "keyword", "lng"), cover, [*TILE, "whole"]).where(F.col("whole") | contains)
+    return keyword_weights(inside.withColumn("keyword", F.when(contends(threshold), F.col("keyword"))), ["area_id"])
 
 
 def zone_topic_weights(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from geotopics.grid import TILE, Grid
 from geotopics.operators.grids import to_neighbours
 from geotopics.operators.weights import keyword_weights, summarize
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import lookup_join, shuffle_width, spread
+from geotopics.plans.joins import Lookup, lookup_join, shuffle_width, spread
 from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.plans.ranking import top_rows
 
@@ -92,10 +92,10 @@ def most_similar_tiles(weights: DataFrame, grid: Grid, limit: int) -> DataFrame:
         hundredths("weight").alias("value"),
     )
     entries, measured = materialize_measured(entries, count=F.count("*"))
-    norms = entries.groupBy("column").agg(F.sqrt(F.sum(F.col("value") ** 2)))
+    norms = Lookup(entries.groupBy("column").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")))
 
-    cosines = lookup_join(_dot_products(entries, measured["count"], grid), norms.toDF("a", "norm_a"), ["a"])
-    cosines = lookup_join(cosines, norms.toDF("b", "norm_b"), ["b"]).select(
+    cosines = norms.join(_dot_products(entries, measured["count"], grid), ["a"], names=["a", "norm_a"])
+    cosines = norms.join(cosines, ["b"], names=["b", "norm_b"]).select(
         F.stack(F.lit(2), "a", "b", "b", "a").alias("tile", "other"),
         (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"),
     )

@@ -14,36 +14,11 @@ from geotopics.grid import TILE, Grid
 from geotopics.operators.posts import first_deliveries, located_texts, occurrence_weights, occurrences, on_tiles
 from geotopics.operators.tiles import tile_topic_weights
 from geotopics.plans.joins import lookup_join
+from geotopics.sources.ledgers import Ledger
 from geotopics.sources.outputs import Output
 from geotopics.sources.tile_store import TileStore
 
 
-class Ledger:
-    """The rows that a table has been, or is about to be, changed for, in numbered loads.
-
-    Rows are recorded first, and the table then notes the last load that it includes. After a failure
-    between the two writes, the next change finds the load still pending and applies it, once.
-    """
-
-    def __init__(self, output: Output, keys: list[str]) -> None:
-        self._output = output
-        self._keys = keys
-
-    @property
-    def loads(self) -> int:
-        """The number of the latest load."""
-        return self._output.notes.get("loads", 0)
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows`, which have distinct keys, that were never recorded."""
-        return rows.join(self._output.read(), self._keys, "left_anti") if self._output.exists else rows
-
-    def record(self, rows: DataFrame, table: Output) -> DataFrame:
-        """Record a load, and return all recorded rows that `table` does not include yet."""
-        self._output.append(rows.withColumn("load_no", F.lit(self.loads + 1)), loads=self.loads + 1)
-        return self._output.read().where(F.col("load_no") > table.notes.get("loads", 0))
-
-
 def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
     """Add the runs of `points` that the store does not hold yet, without reading earlier points.
 

@@ -8,6 +8,7 @@ grows, and neighbourhoods are only ever reduced to their minimum, never gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import Relay
 
 
@@ -29,14 +30,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that end's own lowest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return lookup_join(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    attached = lookup_join(edges, lowest, ["node"])
+    return attached.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

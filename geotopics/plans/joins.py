@@ -1,6 +1,8 @@
 """Joins and repartitioning that survive hot keys."""
 
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from geotopics.plans.lineage import materialize_measured
 
 _WORD_BYTES = 8
+_HOT_KEYS = 100
+_HOT_KEY_COUNTERS = 1500
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,49 +29,67 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join facts, whose keys may be very uneven, with a table that is usually small.
+class Lookup:
+    """A table that is usually small, computed and measured once, to join with facts whose keys are uneven.
 
-    The lookup is computed and measured first. It is broadcast if it fits within the session's
-    `spark.sql.autoBroadcastJoinThreshold`; otherwise both sides are shuffled with hot keys salted.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    It is broadcast if it fits within the session's `spark.sql.autoBroadcastJoinThreshold`. Otherwise
+    both sides are shuffled, with hot keys salted.
     """
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema)
-    lookup, measured = materialize_measured(lookup, size=F.sum(row_bytes))
-    if (measured["size"] or 0) <= _broadcast_limit(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+
+    def __init__(self, rows: DataFrame, **metrics: Column) -> None:
+        """Compute `rows`, and leave any further aggregates over them in `measured`."""
+        row_bytes = _bytes_of({field.name: field.dataType for field in rows.schema}, F.col)
+        self.rows, self.measured = materialize_measured(rows, _size=F.sum(row_bytes), **metrics)
+        self._fits = (self.measured.pop("_size") or 0) <= _broadcast_limit(rows.sparkSession)
+
+    def join(self, facts: DataFrame, keys: list[str], how: str = "inner", names: list[str] | None = None) -> DataFrame:
+        """Join as `inner`, `left`, `left_semi` or `left_anti`. `names` renames the table's columns first."""
+        rows = self.rows.toDF(*names) if names else self.rows
+        return facts.join(F.broadcast(rows), keys, how) if self._fits else _salted_join(facts, rows, keys, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join with a `Lookup` that is needed only once."""
+    return Lookup(lookup).join(facts, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that splits each key with more than one partition's share of the facts.
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Shuffle join that gives a hot key one salt for each partition's share of the facts that it holds.
 
-    A hot key gets as many salts as it has shares, and only its lookup rows are copied. Fewer keys
-    than partitions can be hot, which bounds the broadcast. Salts come from the rows' content, so a
-    task that is run again sends every row to the same place.
+    A sketch of fixed size finds the hot keys, and only their lookup rows are copied. Salts come from
+    the rows' content, so a task that is run again sends every row to the same place. Milder skew, and
+    that of wholly equal rows, is left to adaptive execution.
     """
-    counts, measured = materialize_measured(
-        facts.groupBy(*keys).agg(F.count("*").alias("_rows")), total=F.sum("_rows")
-    )
-    share = max((measured["total"] or 0) / shuffle_width(facts.sparkSession), 1)
-    hot = F.broadcast(counts.where(F.col("_rows") > share).select(*keys, F.ceil(F.col("_rows") / share).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """Roughly the room that a value takes in a row."""
-    if isinstance(kind, StructType):
-        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda n, item: n + _bytes_of(item, kind.elementType))
-    elif isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value).cast("bigint")
-    else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+    key = F.xxhash64(*keys)
+    sketch = F.call_function("approx_top_k", key, F.lit(_HOT_KEYS), F.lit(_HOT_KEY_COUNTERS))
+    frequent, total = facts.agg(sketch, F.count("*")).first()
+    share = total / shuffle_width(facts.sparkSession)
+    hot = [F.lit(value) for item, count in frequent if count > share for value in (item, math.ceil(count / share))]
+    if not hot:
+        return facts.join(lookup.hint("merge"), keys, how)
+
+    salts = F.coalesce(F.try_element_at(F.create_map(hot), key), F.lit(1))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    typed = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
+    copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(members: dict[str, DataType], member: Callable[[str], Column]) -> Column:
+    """Roughly the room that the members of a row, a struct or an array's element take."""
+    total = F.lit(_WORD_BYTES * len(members)).cast("bigint")
+    for name, kind in members.items():
+        if isinstance(kind, StringType | BinaryType):
+            total += F.zeroifnull(F.octet_length(member(name)))
+        elif isinstance(kind, StructType):
+            total += _bytes_of({field.name: field.dataType for field in kind}, member(name).getField)
+        elif isinstance(kind, ArrayType):
+            total += F.zeroifnull(_array_bytes(member(name), kind.elementType))
+    return total
+
+
+def _array_bytes(items: Column, kind: DataType) -> Column:
+    return F.aggregate(items, F.lit(0).cast("bigint"), lambda n, item: n + _bytes_of({"item": kind}, lambda _: item))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -8,13 +8,13 @@ state writes that one last, and so sees the same state on every attempt.
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geotopics.sources.outputs import Step, Workspace
+from geotopics.plans.lineage import cached
+from geotopics.sources.outputs import Output, Step, Workspace
 
 # Keyword arguments of `DataStreamWriter.trigger`, such as {"processingTime": "5 minutes"}.
 Trigger = dict[str, object]
@@ -37,28 +37,22 @@ def start_stream(
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            publish(batch, Step(stream_id, number))
+        publish(batch, Step(stream_id, number))
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", out.path("checkpoint"))
     with _STARTING, _unless_set(rows.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all the rows and keep them for the length of a block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+def upsert_days(table: Output, merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, Step], None]:
+    """A handler for a table partitioned by `day`: `merge` gets the changed rows with those of their days."""
 
+    def publish(changed: DataFrame, step: Step) -> None:
+        with cached(changed):
+            days = changed.agg(F.collect_set("day")).first()[0]
+            table.replace_partitions(merge(table.with_stored(changed, days)), days, step)
 
-def days_in(rows: DataFrame) -> list[date]:
-    """The values of `day` among the rows: the partitions that they touch."""
-    return rows.agg(F.collect_set("day")).first()[0]
+    return publish
 
 
 @contextmanager

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotopics.functions.times import day_of, hour_start
 from geotopics.grid import TILE, Box, Grid
-from geotopics.operators.posts import first_deliveries, located_texts, normalize_posts, occurrence_weights, on_tiles
-from geotopics.sources.feed import malformed_lines, parse_lines, post_lines
+from geotopics.operators.posts import LOCATED, as_points, first_deliveries, located_texts, occurrence_weights, on_tiles
+from geotopics.plans.lineage import cached
+from geotopics.sources.feed import parse_lines
+from geotopics.sources.ledgers import not_yet_in
 from geotopics.sources.outputs import Step, Workspace
-from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, days_in, start_stream
-from geotopics.streaming.seen import not_yet_in
+from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream, upsert_days
 
 _LINE_KINDS = ("post", "notice", "blank", "malformed")
 
@@ -21,10 +22,11 @@ def collect_feed(lines: DataFrame, fence: Box, out: Workspace, trigger: Trigger
     keep = [name for name in lines.columns if name == "line_id"]
 
     def publish(parsed: DataFrame, step: Step) -> None:
-        malformed.append(malformed_lines(parsed), step)
-        points.append(normalize_posts(post_lines(parsed), *keep).where(fence.contains()), step)
+        with cached(parsed):
+            malformed.append(parsed.where(F.col("kind") == "malformed").select(lines.columns), step)
+            points.append(as_points(parsed, *keep).where(fence.contains()), step)
 
-    return start_stream(parse_lines(lines), publish, out, trigger)
+    return start_stream(located_texts(parse_lines(lines)).select(*lines.columns, "kind", *LOCATED), publish, out, trigger)
 
 
 def collect_unique_points(posts: DataFrame, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -34,13 +36,14 @@ def collect_unique_points(posts: DataFrame, out: Workspace, trigger: Trigger = U
     ids that have been decided are kept in the output `seen`.
     """
     points, seen = out.output("points"), out.output("seen")
+    keep = ["post_id", "created_at", "received_at"]
 
     def publish(batch: DataFrame, step: Step) -> None:
-        with cached(not_yet_in(seen, first_deliveries(batch), "post_id")) as fresh:
-            points.append(normalize_posts(fresh, "post_id", "created_at", "received_at"), step)
-            seen.append(fresh.select("post_id"), step)
+        fresh = not_yet_in(seen, first_deliveries(batch), ["post_id"])
+        points.append(as_points(fresh, *keep), step)
+        seen.append(fresh.select("post_id"), step)
 
-    return start_stream(posts.drop("user_id", "lang", "place_id"), publish, out, trigger)
+    return start_stream(located_texts(posts).select(*keep, *LOCATED), publish, out, trigger)
 
 
 def match_deletions(
@@ -52,7 +55,7 @@ def match_deletions(
     per post: its earliest delivery and its earliest notice.
     """
     corrections = out.output("corrections")
-    deliveries = located_texts(posts).select("post_id", F.struct("received_at", "lng", "lat", "texts").alias("delivery"))
+    deliveries = located_texts(posts).select("post_id", F.struct("received_at", *LOCATED).alias("delivery"))
     matched = (
         deliveries.unionByName(deletions, allowMissingColumns=True)
         .groupBy("post_id")
@@ -62,7 +65,7 @@ def match_deletions(
     )
 
     def publish(changed: DataFrame, step: Step) -> None:
-        taken = occurrence_weights(not_yet_in(corrections, changed, "post_id"), ["post_id", "deleted_at", *TILE])
+        taken = occurrence_weights(not_yet_in(corrections, changed, ["post_id"]), ["post_id", "deleted_at", *TILE])
         change = (-F.col("weight")).alias("weight_change")
         corrections.append(taken.select("post_id", "keyword", *TILE, change, "deleted_at"), step)
 
@@ -85,10 +88,10 @@ def watch_feed(
         .withColumn("day", day_of("hour_start"))
     )
 
-    def publish(changed: DataFrame, step: Step) -> None:
+    def latest(rows: DataFrame) -> DataFrame:
         # Counts only grow, so the larger of a stored and a changed one is the current one.
-        days, keys = days_in(changed), ["hour_start", "day"]
-        counts = [F.max(name).alias(name) for name in changed.columns if name not in keys]
-        health.replace_partitions(health.with_stored(changed, days).groupBy(keys).agg(*counts), days, step)
+        keys = ["hour_start", "day"]
+        counts = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+        return rows.repartition("day").groupBy(keys).agg(*counts)
 
-    return start_stream(hours, publish, out, trigger)
+    return start_stream(hours, upsert_days(health, latest), out, trigger)

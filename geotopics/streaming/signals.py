@@ -10,10 +10,10 @@ from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Grid
 from geotopics.operators.posts import occurrences, tiled_posts
 from geotopics.plans.joins import lookup_join
-from geotopics.plans.lineage import materialize_measured
+from geotopics.plans.lineage import cached, materialize_measured
 from geotopics.plans.ranking import top_rows
 from geotopics.sources.outputs import Step, Workspace
-from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, start_stream
+from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
 
 _TOPIC = [*TILE, "keyword"]
 
@@ -23,27 +23,34 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to `alerts` the moment at which a keyword's count in a tile first passes the threshold.
 
-    Running counts are kept in `counted` as numbered occurrences. Counting stops at the alert, so the
+    Running counts are appended to `counted`. Counting stops at the alert, so the
     busiest keyword takes no more state, and no more of a shuffle, than any other.
     """
     alerts, counted = out.output("alerts"), out.output("counted")
     decisive = threshold + 1
 
     def publish(batch: DataFrame, step: Step) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
-        if counted.exists:
-            earlier = lookup_join(counted.read(), batch.select(_TOPIC).distinct(), _TOPIC, "left_semi")
-            rows = rows.unionByName(earlier.drop("running_weight").withColumn("is_new", F.lit(False)))
-        numbered = top_rows(rows, _TOPIC, ["is_new", "received_at"], decisive, rank="running_weight")
-        first_at = F.min("received_at").over(Window.partitionBy(_TOPIC))
-        with cached(numbered.withColumn("first_at", first_at).where("is_new")) as new:
+        with cached(top_rows(batch, _TOPIC, ["received_at"], decisive, rank="running_weight")) as earliest:
+            new = earliest.withColumn("first_at", F.min("received_at").over(Window.partitionBy(_TOPIC)))
+            if counted.exists:
+                new = _counted_on(new, counted.read())
             passed = new.where(F.col("running_weight") == decisive)
             alerts.append(passed.select(*_TOPIC, "first_at", F.col("received_at").alias("alert_at")), step)
-            counted.append(new.select(*_TOPIC, "received_at", "running_weight"), step)
+            still_counting = new.where(F.col("running_weight") <= decisive).groupBy(*_TOPIC, "first_at")
+            counted.append(still_counting.agg(F.max("running_weight").alias("running_weight")), step)
 
     return start_stream(occurrences(tiled_posts(posts, grid)).select(*_TOPIC, "received_at"), publish, out, trigger)
 
 
+def _counted_on(new: DataFrame, counted: DataFrame) -> DataFrame:
+    """Continue a batch's `running_weight` and `first_at` from where earlier batches left them."""
+    known = lookup_join(counted, new.where(F.col("running_weight") == 1).select(_TOPIC), _TOPIC, "left_semi")
+    before = known.groupBy(_TOPIC).agg(F.max("running_weight").alias("before"), F.min("first_at").alias("since"))
+    return new.join(before, _TOPIC, "left").withColumns(
+        {"running_weight": F.col("running_weight") + F.zeroifnull("before"), "first_at": F.least("since", "first_at")}
+    )
+
+
 def track_bursts(
     posts: DataFrame,
     grid: Grid,
@@ -64,12 +71,12 @@ def track_bursts(
         slots = batch.groupBy(*_TOPIC, "slot", "user_id").agg(
             F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), count_as_weight().alias("weight")
         )
-        activity.append(slots.sortWithinPartitions("slot"), step)
-        if not bursts.exists:
-            bursts.replace(find_bursts(activity.read(), gap_seconds, threshold), step)
-            return
+        with cached(slots):
+            activity.append(slots.sortWithinPartitions("slot"), step)
+            bursts.replace(revised(slots) if bursts.exists else find_bursts(slots, gap_seconds, threshold), step)
 
-        reach = batch.groupBy(_TOPIC).agg((F.min("slot") - 1).alias("reach"))
+    def revised(slots: DataFrame) -> DataFrame:
+        reach = slots.groupBy(_TOPIC).agg((F.min("slot") - 1).alias("reach"))
         in_reach = F.coalesce(F.col("last_slot") >= F.col("reach"), F.lit(False))
         stored = bursts.read().join(reach, _TOPIC, "left")
         # A run too small to be stored began at most `threshold` slots before it ended.
@@ -80,7 +87,7 @@ def track_bursts(
         )
         recent = lookup_join(activity.read().where(F.col("slot") >= measured["since"]), starts, _TOPIC)
         found = find_bursts(recent.where(F.col("slot") >= F.col("since")), gap_seconds, threshold, "reach")
-        bursts.replace(stored.where(~in_reach).unionByName(found.where(in_reach)).drop("reach"), step)
+        return stored.where(~in_reach).unionByName(found.where(in_reach)).drop("reach")
 
     slot = F.floor(epoch_seconds("created_at") / gap_seconds).alias("slot")
     rows = occurrences(tiled_posts(posts, grid)).select(*_TOPIC, slot, "user_id", "created_at")

@@ -1,31 +1,33 @@
 """Streams that keep all-time tiles, and the answers drawn from them, current."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geotopics.functions.times import day_of
-from geotopics.functions.topics import plain_topic, sortable_topic
 from geotopics.grid import TILE, Grid
 from geotopics.operators.areas import join_spans, span_topic_weights, summarize_areas
-from geotopics.operators.grids import assign_tiles, with_span
+from geotopics.operators.contenders import LEADERS_ONLY
+from geotopics.operators.grids import with_span
 from geotopics.operators.requests import parse_requests, rejected_requests
-from geotopics.operators.weights import keyword_weights, usable_topics
-from geotopics.plans.joins import lookup_join
+from geotopics.operators.tiles import tile_point_counts, tile_topic_weights
+from geotopics.operators.weights import keyword_weights, summarize
+from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.lineage import cached, materialize
+from geotopics.sources.ledgers import not_yet_in
 from geotopics.sources.outputs import Output, Step, Workspace
 from geotopics.sources.tile_store import TileStore
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
-from geotopics.streaming.seen import not_yet_in
 
 
 def refresh_tiles(points: DataFrame, grid: Grid, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Add arriving points to the tile store `tiles`. The store is the only state."""
     store = TileStore.of(out)
 
-    def publish(topics: DataFrame, step: Step) -> None:
-        store.add(keyword_weights(topics, TILE), grid, step)
+    def publish(batch: DataFrame, step: Step) -> None:
+        store.add(tile_topic_weights(batch, grid), grid, step)
 
-    return start_stream(usable_topics(assign_tiles(points, grid), TILE), publish, out, trigger)
+    return start_stream(points, publish, out, trigger)
 
 
 def watch_areas(
@@ -35,17 +37,17 @@ def watch_areas(
     store, answers = TileStore.of(out), out.output("answers")
     spanned = with_span(areas, grid)
 
-    def publish(topics: DataFrame, step: Step) -> None:
-        store.add(keyword_weights(topics, TILE), grid, step)
+    def publish(batch: DataFrame, step: Step) -> None:
+        store.add(tile_topic_weights(batch, grid), grid, step)
         if not answers.exists:
-            answers.replace(summarize_areas(store.weights(), grid, areas, "listed"), step)
+            answers.replace(summarize_areas(store.weights(), grid, areas), step)
             return
-        changed = join_spans(topics.select(*TILE).distinct(), spanned, grid).select("span").distinct()
+        changed = join_spans(tile_point_counts(batch, grid), spanned, grid).select("span").distinct()
         affected = lookup_join(spanned, changed, ["span"], "left_semi")
         unaffected = answers.read().join(affected, "area_id", "left_anti")
-        answers.replace(unaffected.union(summarize_areas(store.weights(), grid, affected, "listed")), step)
+        answers.replace(unaffected.union(summarize_areas(store.weights(), grid, affected)), step)
 
-    return start_stream(usable_topics(assign_tiles(points, grid), TILE), publish, out, trigger)
+    return start_stream(points, publish, out, trigger)
 
 
 def answer_request_stream(
@@ -58,9 +60,10 @@ def answer_request_stream(
     answers, rejected = out.output("answers"), out.output("rejected")
 
     def publish(requests: DataFrame, step: Step) -> None:
-        rejected.append(rejected_requests(requests), step)
-        accepted = requests.where(F.col("fault").isNull()).select("request_id", "span", day_of("requested_at").alias("day"))
-        fresh = not_yet_in(answers, accepted.distinct(), "request_id")
+        with cached(requests):
+            rejected.append(rejected_requests(requests), step)
+            accepted = requests.where(F.col("fault").isNull()).withColumn("day", day_of("requested_at"))
+            fresh = not_yet_in(answers, accepted.select("request_id", "span", "day").distinct(), ["request_id"])
         mains = _mains_at_midnight(Output(out.spark, nightly_path).read(), fresh.select("span", "day"), grid)
         answers.append(lookup_join(fresh, mains, ["span", "day"], "left").drop("span", "day"), step)
 
@@ -68,14 +71,8 @@ def answer_request_stream(
 
 
 def _mains_at_midnight(daily: DataFrame, asked: DataFrame, grid: Grid) -> DataFrame:
-    """The main topic of each asked `span` over all days before `day`.
-
-    Totals only grow, so that is the best running total that any keyword reached on an earlier day.
-    One pass over the daily weights therefore answers every day, without a snapshot for each.
-    """
-    so_far = F.sum("weight").over(Window.partitionBy("span", "keyword").orderBy("day"))
-    running = span_topic_weights(daily, asked, grid, "day").withColumn("weight", so_far)
-    days = running.unionByName(asked, allowMissingColumns=True).groupBy("span", "day").agg(F.min(sortable_topic()).alias("best"))
-    earlier = Window.partitionBy("span").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    main = plain_topic(F.min("best").over(earlier))
-    return days.select("span", "day", main["keyword"].alias("main_keyword"), main["weight"].alias("main_weight"))
+    """The main topic of each asked `span` and `day`, over all days before it. A batch asks about few days."""
+    midnights = F.lit(asked.agg(F.collect_set("day")).first()[0]).cast("array<date>")
+    visible = spread(daily, "keyword").withColumn("midnight", F.explode(midnights)).where(F.col("day") < F.col("midnight"))
+    tiles = materialize(keyword_weights(visible.withColumn("day", F.col("midnight")), ["day", *TILE]))
+    return summarize(span_topic_weights(tiles, asked, grid, "day", threshold=LEADERS_ONLY), ["span", "day"])

@@ -11,8 +11,9 @@ from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.points import points_in_box
 from geotopics.operators.posts import occurrence_weights, tiled_posts
 from geotopics.operators.weights import keyword_weights, rank_topics
+from geotopics.plans.lineage import cached
 from geotopics.sources.outputs import Step, Workspace
-from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, cached, days_in, start_stream
+from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream, upsert_days
 
 _HOUR_TILE = ["hour_start", *TILE]
 _BEFORE_ALL_TIME = -(2**62)
@@ -37,20 +38,19 @@ def track_hourly_topics(posts: DataFrame, grid: Grid, out: Workspace, trigger: T
         *_HOUR_TILE,
         day_of("hour_start").alias("day"),
         F.col("keyword").alias("main_keyword"),
-        F.when(F.col("keyword").isNotNull(), F.col("total_weight")).alias("main_weight"),
+        F.col("total_weight").alias("main_weight"),
         "point_count",
         "total_weight",
     )
 
-    def publish(changed: DataFrame, step: Step) -> None:
-        days = days_in(changed)
-        rows = table.with_stored(changed, days).withColumnsRenamed({"main_keyword": "keyword", "main_weight": "weight"})
-        current = rows.groupBy("day", *_HOUR_TILE).agg(
+    def latest(rows: DataFrame) -> DataFrame:
+        topics = rows.withColumnsRenamed({"main_keyword": "keyword", "main_weight": "weight"})
+        hours = topics.groupBy("day", *_HOUR_TILE).agg(
             *main_columns(), F.max("point_count").alias("point_count"), F.max("total_weight").alias("total_weight")
         )
-        table.replace_partitions(current.repartition("day"), days, step)
+        return hours.repartition("day")
 
-    return start_stream(candidates, publish, out, trigger)
+    return start_stream(candidates, upsert_days(table, latest), out, trigger)
 
 
 def track_sliding_area(
@@ -71,12 +71,11 @@ def track_sliding_area(
     windowed = inside.withColumn("window_start", F.window("created_at", length, slide)["start"])
     counts = occurrence_weights(windowed, ["window_start"]).withColumn("day", day_of("window_start"))
 
-    def publish(changed: DataFrame, step: Step) -> None:
-        days, keys = days_in(changed), ["window_start", "day"]
-        current = table.with_stored(changed, days).groupBy(*keys, "keyword").agg(F.max("weight").alias("weight"))
-        table.replace_partitions(rank_topics(current, keys), days, step)
+    def rerank(rows: DataFrame) -> DataFrame:
+        keys = ["window_start", "day"]
+        return rank_topics(rows.groupBy(*keys, "keyword").agg(F.max("weight").alias("weight")), keys)
 
-    return start_stream(counts, publish, out, trigger)
+    return start_stream(counts, upsert_days(table, rerank), out, trigger)
 
 
 class ClosedHours:
