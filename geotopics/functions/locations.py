@@ -36,6 +36,12 @@ class Place:
         """The longitude and latitude of the middle of the box, unrounded."""
         return self.west / 2 + self.east / 2, self.south / 2 + self.north / 2
 
+    def holds(self, lng: Column, lat: Column, margin: float) -> Column:
+        """Whether a position is within `margin` degrees of the box, which may cross the antimeridian."""
+        from_west, to_east = lng >= self.west - margin, lng <= self.east + margin
+        across = F.when(self.west <= self.east, from_west & to_east).otherwise(from_west | to_east)
+        return across & lat.between(self.south - margin, self.north + margin)
+
     def is_specific(self, max_width: float = NARROW_PLACE_DEGREES) -> Column:
         """Whether the place is narrow, or is known to be something other than its whole country."""
         named_differently = F.lower("place.name") != F.lower("place.country")

@@ -11,13 +11,14 @@ from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators import area_reports, areas, grids, post_reports, requests, shapes
 from geotopics.operators.posts import normalize_posts
-from geotopics.operators.weights import nest_answers, rank_topics, relevant_topics, summarize_answers, with_empty_answers
+from geotopics.operators.weights import rank_topics, relevant_topics, with_empty_answers
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import top_rows
 from geotopics.presets import COLLECTION_FENCE, ITALY, ITALY_FINE, ITALY_HALF, ITALY_UNEVEN, TRENTINO
 from geotopics.sources import feed
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
+from geotopics.sources.tile_json import answers_to_json
 from geotopics.sources.tile_store import TileStore, build_store
 
 
@@ -50,7 +51,21 @@ def query_areas(
     Writes one nested answer per rectangle to `answers`.
     """
     out = Workspace(spark, out_dir)
-    return _answer_areas(_tile_store(out, data_dir, grid, build), read_input(spark, data_dir, "areas"), threshold, out)
+    answers = _area_answers(_tile_store(out, data_dir, grid, build), data_dir, threshold)
+    out.output("answers").replace(answers.nested())
+    return answers.ranked()
+
+
+def export_area_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, build: bool = True
+) -> DataFrame:
+    """Export every saved rectangle's answer as the JSON that a web service can return as it is.
+
+    Writes `responses`.
+    """
+    out = Workspace(spark, out_dir)
+    answers = _area_answers(_tile_store(out, data_dir, grid, build), data_dir)
+    return out.output("responses").replace(answers_to_json(answers.nested())).read()
 
 
 def answer_requests(
@@ -65,8 +80,7 @@ def answer_requests(
     store = _tile_store(out, data_dir, grid, build)
     parsed = materialize(requests.distinct_requests(read_input(spark, data_dir, "request_log"), store.grid))
     out.output("rejected").replace(requests.rejected_requests(parsed))
-    weights = areas.span_topic_weights(store.weights(), parsed, store.grid)
-    rankings = out.output("rankings").replace(rank_topics(weights, ["span"]))
+    rankings = out.output("rankings").replace(areas.rank_spans(store.weights(), parsed, store.grid))
     answers = requests.answer_requests(parsed, rankings.read()).select(
         "request_id", "span", "status", "main_keyword", "main_weight", "listed"
     )
@@ -92,9 +106,9 @@ def feed_to_area_topics(
         out.output("malformed").replace(feed.malformed_lines(parsed))
         points = normalize_posts(feed.post_lines(parsed), "line_id").where(fence.contains())
         build_store(out.output("points").replace(points).read(), grid, out)
-    store, saved = TileStore.of(out), read_input(spark, data_dir, "areas")
-    ranked = _answer_areas(store, saved, RELEVANCE_THRESHOLD, out)
-    return summarize_answers(ranked, ["area_id"]).join(areas.area_totals(store.weights(), store.grid, saved), "area_id", "left")
+    answers = _area_answers(TileStore.of(out), data_dir)
+    out.output("answers").replace(answers.nested())
+    return answers.summaries()
 
 
 def snap_areas(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_UNEVEN) -> DataFrame:
@@ -142,7 +156,9 @@ def area_daily_topics(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY)
     return area_reports.daily_topics(read_input(spark, data_dir, "posts"), read_input(spark, data_dir, "areas"), grid)
 
 
-def area_distinctive_topics(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF, limit: int = 10) -> DataFrame:
+def area_distinctive_topics(
+    spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF, limit: int = 10
+) -> DataFrame:
     """Find the topics most particular to each rectangle, rather than those popular everywhere."""
     points, saved = read_input(spark, data_dir, "points"), read_input(spark, data_dir, "areas")
     return area_reports.distinctive_topics(points, saved, grid, limit)
@@ -172,7 +188,5 @@ def _tile_store(out: Workspace, data_dir: str, grid: Grid, build: bool) -> TileS
     return build_store(read_input(out.spark, data_dir, "points"), grid, out) if build else TileStore.of(out)
 
 
-def _answer_areas(store: TileStore, saved: DataFrame, threshold: float, out: Workspace) -> DataFrame:
-    ranked = areas.query_areas(store.weights(), store.grid, saved, threshold)
-    out.output("answers").replace(nest_answers(ranked, ["area_id"]))
-    return ranked
+def _area_answers(store: TileStore, data_dir: str, threshold: float = RELEVANCE_THRESHOLD) -> areas.AreaAnswers:
+    return areas.AreaAnswers(store.weights(), store.grid, read_input(store.output.spark, data_dir, "areas"), threshold)

@@ -18,6 +18,7 @@ from geotopics.jobs.sql_parts import (
     tile_weights,
     tiled,
     tiles,
+    trentino_answer,
     usable,
 )
 
@@ -38,15 +39,15 @@ REQUESTS = f"""(
         FROM request_log))"""
 ACCEPTED_REQUESTS = f"(FROM {REQUESTS} WHERE accepted)"
 
-_TRENTINO = summed(f"(FROM {tile_weights(1)} WHERE ix IN (1, 2) AND iy IN (9, 10))", "1 AS area_id")
-QUERY_AREA = f"SELECT rank, keyword, weight FROM ({ranked(_TRENTINO, 'area_id', '(SELECT 1 AS area_id)')})"
+QUERY_AREA = trentino_answer(tile_weights(1))
 
 QUERY_AREAS = ranked(area_weights(1), "area_id", "areas")
 
 ANSWER_REQUESTS = f"""
     WITH answers AS (
         SELECT request_id, {MAIN}, {LISTED}
-        FROM {summed(f"{cover(1, ACCEPTED_REQUESTS)} JOIN {tile_weights(1)} USING (ix, iy)", "request_id")} GROUP BY ALL)
+        FROM {summed(f"{cover(1, ACCEPTED_REQUESTS)} JOIN {tile_weights(1)} USING (ix, iy)", "request_id")}
+        GROUP BY ALL)
     SELECT request_id,
         CASE WHEN NOT found THEN 'not_found' WHEN NOT accepted THEN 'bad_request'
             WHEN listed IS NULL THEN 'empty' ELSE 'ok' END AS status,
@@ -55,7 +56,8 @@ ANSWER_REQUESTS = f"""
 
 FEED_TO_AREA_TOPICS = f"""
     FROM (SELECT area_id FROM areas)
-    LEFT JOIN (SELECT area_id, {MAIN}, {LISTED}, {TOTAL} FROM {area_weights(1, FEED_POINTS)} GROUP BY ALL) USING (area_id)"""
+    LEFT JOIN (SELECT area_id, {MAIN}, {LISTED}, {TOTAL} FROM {area_weights(1, FEED_POINTS)} GROUP BY ALL)
+        USING (area_id)"""
 
 SNAP_AREAS = f"""
     SELECT area_id, min(x0) AS west, min(y0) AS south, max(x1) AS east, max(y1) AS north, count(ix) AS tile_count
@@ -122,7 +124,8 @@ AREA_DISTINCTIVE_TOPICS = f"""
     FROM within w JOIN everywhere USING (keyword) WHERE w.weight > 400 QUALIFY rank <= 10"""
 
 AUTHOR_VOTE_TOPICS = f"""
-    SELECT area_id, row_number() OVER (PARTITION BY area_id ORDER BY authors DESC, keyword) AS rank, keyword, authors, weight
+    SELECT area_id, row_number() OVER (PARTITION BY area_id ORDER BY authors DESC, keyword) AS rank,
+        keyword, authors, weight
     FROM (
         SELECT area_id, keyword, count(DISTINCT user_id) AS authors, count(*)::DOUBLE AS weight
         FROM {cover(1)} JOIN {occurrences(1)} USING (ix, iy) GROUP BY ALL)
@@ -144,4 +147,5 @@ TILE_DEMAND = f"""
     SELECT ix, iy, count(request_id) AS request_count, count(DISTINCT caller_id) AS caller_count,
         coalesce(any_value(points), 0) AS point_count
     FROM {tiles(0.5)} LEFT JOIN {cover(0.5, ACCEPTED_REQUESTS)} USING (ix, iy)
-    LEFT JOIN (SELECT ix, iy, count(*) AS points FROM {tiled("points", 0.5)} GROUP BY ALL) USING (ix, iy) GROUP BY ALL"""
+    LEFT JOIN (SELECT ix, iy, count(*) AS points FROM {tiled("points", 0.5)}
+    GROUP BY ALL) USING (ix, iy) GROUP BY ALL"""

@@ -12,7 +12,9 @@ from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 
 
-def approx_area_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY) -> DataFrame:
+def approx_area_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
+) -> DataFrame:
     """Estimate every rectangle's distinct authors and keywords from one small summary per tile.
 
     Writes `reach_summaries`, and answers from them alone.
@@ -39,7 +41,9 @@ def approx_heavy_topics(spark: SparkSession, data_dir: str, *, grid: Grid = ITAL
     return sketches.heavy_topics(tiled_posts(read_input(spark, data_dir, "posts"), grid), share)
 
 
-def approx_colocated_keywords(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY, min_similarity: float = 0.2) -> DataFrame:
+def approx_colocated_keywords(
+    spark: SparkSession, data_dir: str, *, grid: Grid = ITALY, min_similarity: float = 0.2
+) -> DataFrame:
     """Find pairs of keywords that are used in the same tiles in the same hours."""
     return colocation.colocated_keywords(read_input(spark, data_dir, "posts"), grid, min_similarity)
 
@@ -49,6 +53,8 @@ def approx_balanced_grid(spark: SparkSession, data_dir: str, *, box: Box = ITALY
     return sketches.balanced_lines(read_input(spark, data_dir, "points"), box, parts)
 
 
-def sample_map_points(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF, size: int = 20, seed: int = 0) -> DataFrame:
+def sample_map_points(
+    spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Thin the points for display with a fair, repeatable sample of each tile."""
     return sketches.sample_per_tile(read_input(spark, data_dir, "points"), grid, size, seed)

@@ -11,7 +11,8 @@ ROLLING_WEEK_TILES = f"""
 TRENDING_TOPICS = f"""
     WITH daily AS {summed(occurrences(1, FIRST_DELIVERIES), "day, ix, iy")},
     compared AS (
-        SELECT d.day, d.ix, d.iy, d.keyword, d.weight::DOUBLE AS weight, coalesce(sum(p.weight), 0)::DOUBLE AS prior_weight
+        SELECT d.day, d.ix, d.iy, d.keyword, d.weight::DOUBLE AS weight,
+            coalesce(sum(p.weight), 0)::DOUBLE AS prior_weight
         FROM daily d LEFT JOIN daily p
             ON p.ix = d.ix AND p.iy = d.iy AND p.keyword = d.keyword AND p.day BETWEEN d.day - 7 AND d.day - 1
         GROUP BY ALL)
@@ -21,8 +22,8 @@ TRENDING_TOPICS = f"""
 MAIN_TOPIC_SPELLS = f"""
     WITH mains AS (SELECT day, ix, iy, {MAIN} FROM {summed(occurrences(1), "day, ix, iy")} GROUP BY ALL),
     marked AS (
-        SELECT *, (day - 1, main_keyword) IS DISTINCT FROM lag((day, main_keyword)) OVER (PARTITION BY ix, iy ORDER BY day)
-            AS opens
+        SELECT *, (day - 1, main_keyword) IS DISTINCT FROM lag((day, main_keyword))
+            OVER (PARTITION BY ix, iy ORDER BY day) AS opens
         FROM mains),
     spells AS (
         SELECT ix, iy, first_day, max(day) AS last_day, main_keyword AS keyword, sum(main_weight) AS weight

@@ -45,6 +45,12 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.resolve_locations(read_input(spark, data_dir, "posts")).select("post_id", "source", "lng", "lat")
 
 
+def location_conflicts(spark: SparkSession, data_dir: str, *, margin: float = 0.5) -> DataFrame:
+    """Find posts that would land on the wrong tile: their position is over `margin` degrees from their place."""
+    conflicts = post_reports.conflicting_locations(read_input(spark, data_dir, "posts"), margin)
+    return conflicts.select("post_id", "place_id", "lng", "lat", "cause")
+
+
 def geofence_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fence: Box = COLLECTION_FENCE
 ) -> DataFrame:
@@ -53,7 +59,11 @@ def geofence_posts(
     Writes them unchanged to `posts`.
     """
     archive = read_input(spark, data_dir, "posts")
-    kept = Workspace(spark, out_dir).output("posts").replace(posts.geofence_posts(archive, fence).select(archive.columns))
+    kept = (
+        Workspace(spark, out_dir)
+        .output("posts")
+        .replace(posts.geofence_posts(archive, fence).select(archive.columns))
+    )
     return posts.resolve_locations(kept.read()).select("post_id", "received_at", "lng", "lat")
 
 
@@ -66,7 +76,9 @@ def normalize_posts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return points.describe_points(Workspace(spark, out_dir).output("points").replace(made).read(), "post_id")
 
 
-def ingest_report(spark: SparkSession, data_dir: str, *, fence: Box = COLLECTION_FENCE, grid: Grid = ITALY) -> DataFrame:
+def ingest_report(
+    spark: SparkSession, data_dir: str, *, fence: Box = COLLECTION_FENCE, grid: Grid = ITALY
+) -> DataFrame:
     """Account for every delivered post by day: tiled, or dropped and why."""
     return post_reports.ingest_outcomes(read_input(spark, data_dir, "posts"), fence, grid)
 

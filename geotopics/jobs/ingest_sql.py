@@ -61,6 +61,14 @@ EXTRACT_POST_TOPICS = f"""
 
 RESOLVE_LOCATIONS = f"SELECT post_id, source, lng, lat FROM {located()}"
 
+_NEAR_PLACE = """({1} BETWEEN south - 0.5 AND north + 0.5
+    AND ({0} >= west - 0.5)::INT + ({0} <= east + 0.5)::INT + (west > east)::INT >= 2)"""
+LOCATION_CONFLICTS = f"""
+    SELECT post_id, place_id, lng, lat,
+        CASE WHEN lng = 0 AND lat = 0 THEN 'no_fix' WHEN {_NEAR_PLACE.format("lat", "lng")} THEN 'swapped'
+            ELSE 'elsewhere' END AS cause
+    FROM {located()} WHERE source = 'exact' AND has_box AND NOT {_NEAR_PLACE.format("lng", "lat")}"""
+
 GEOFENCE_POSTS = f"SELECT post_id, received_at, lng, lat FROM {located()} WHERE {IN_FENCE}"
 
 NORMALIZE_POSTS = f"SELECT post_id, lng, lat, len(topics) AS topic_count, {KEYWORDS} FROM {post_points()}"
@@ -97,6 +105,7 @@ VALIDATE_POINTS = f"""
             WHEN usable_topics = 0 THEN 'no_topics' WHEN broken_topics > 0 THEN 'partial' ELSE 'ok' END AS status,
         usable_topics, broken_topics
     FROM (
-        SELECT *, coalesce(len([t FOR t IN topics IF t.keyword IS NOT NULL AND isfinite(t.weight)]), 0) AS usable_topics,
+        SELECT *,
+            coalesce(len([t FOR t IN topics IF t.keyword IS NOT NULL AND isfinite(t.weight)]), 0) AS usable_topics,
             coalesce(len(topics), 0) - usable_topics AS broken_topics
         FROM points)"""

@@ -21,7 +21,8 @@ KEYWORD_BEST_WINDOW = f"""
     QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY w.weight DESC, ix, iy) = 1"""
 
 KEYWORD_DENSITY_CLUSTERS = f"""
-    WITH RECURSIVE spots AS (SELECT keyword, [ix, iy] AS spot, count(*) AS n FROM {tiled(POINT_KEYWORDS, 0.001)} GROUP BY ALL),
+    WITH RECURSIVE spots AS (
+        SELECT keyword, [ix, iy] AS spot, count(*) AS n FROM {tiled(POINT_KEYWORDS, 0.001)} GROUP BY ALL),
     near AS (
         SELECT keyword, a.spot, b.spot AS other, b.n FROM spots a JOIN spots b USING (keyword)
         WHERE (a.spot[1] - b.spot[1]) ** 2 + (a.spot[2] - b.spot[2]) ** 2 <= 400),

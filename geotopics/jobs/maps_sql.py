@@ -58,12 +58,14 @@ TOPIC_BREAKDOWN = f"""
         SELECT ix, iy, keyword, kind, language, count(*) AS weight
         FROM (SELECT *, coalesce(nullif(lang, '*'), 'und') AS language FROM {occurrences(1)})
         GROUP BY ix, iy, keyword, CUBE (kind, language))
-    SELECT ix, iy, coalesce(kind, '*') AS kind, coalesce(language, '*') AS lang, {TOTAL}, count(*) AS keyword_count, {MAIN}
+    SELECT ix, iy, coalesce(kind, '*') AS kind, coalesce(language, '*') AS lang,
+        {TOTAL}, count(*) AS keyword_count, {MAIN}
     FROM weights GROUP BY ALL"""
 
 HOTSPOT_TILES = f"""
     WITH counts AS (
-        SELECT ix, iy, count(point_id) AS n FROM {tiles(0.1)} LEFT JOIN {tiled("points", 0.1)} USING (ix, iy) GROUP BY ALL),
+        SELECT ix, iy, count(point_id) AS n FROM {tiles(0.1)} LEFT JOIN {tiled("points", 0.1)} USING (ix, iy)
+        GROUP BY ALL),
     blocks AS (
         SELECT centre_ix AS ix, centre_iy AS iy, sum(n)::BIGINT AS block_count, count(*) AS w
         FROM {_BLOCKS} JOIN counts USING (ix, iy) GROUP BY centre_ix, centre_iy)
@@ -82,7 +84,8 @@ STACKED_LOCATIONS = f"""
 ADAPTIVE_TILES = f"""
     WITH cells AS (
         SELECT point_id, topics, depth, floor((lng - 9) * 2 ** depth)::BIGINT AS raw_ix,
-            floor((lat - 36) * 2 ** depth)::BIGINT AS raw_iy, raw_ix - (lng = 17)::INT AS ix, raw_iy - (lat = 48)::INT AS iy
+            floor((lat - 36) * 2 ** depth)::BIGINT AS raw_iy,
+            raw_ix - (lng = 17)::INT AS ix, raw_iy - (lat = 48)::INT AS iy
         FROM points, range(11) r(depth) WHERE {IN_ITALY}),
     counted AS (
         SELECT *, count(*) OVER (PARTITION BY depth, ix, iy) AS point_count, count(*) OVER (PARTITION BY depth) AS total

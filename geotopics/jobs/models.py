@@ -1,25 +1,43 @@
 """Jobs that learn from posts and points. Models on posts never see the last week, which tests them."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotopics.grid import TILE, Grid
-from geotopics.learning import authors, categories, centres, communities, forecast, post_tiles, recommend, themes, vectors
+from geotopics.learning import (
+    authors,
+    categories,
+    centres,
+    communities,
+    forecast,
+    post_tiles,
+    recommend,
+    themes,
+    vectors,
+)
 from geotopics.learning.holdout import hold_out_last_week
 from geotopics.operators.keyword_network import keyword_links
+from geotopics.operators.posts import occurrence_weights, unique_tiled_posts
 from geotopics.operators.tiles import tile_topic_weights
+from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import materialize
 from geotopics.presets import ITALY, ITALY_HALF
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
+from geotopics.sources.tile_store import TileStore
 
 ITALY_COARSE = ITALY.resized(2)
+VECTOR_SIZE = 16
+_DEFAULT_SEARCHES = 20
 _KEYWORDS_PER_THEME_NAME = 8
 
 
-def learn_post_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY) -> DataFrame:
+def learn_post_tiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
+) -> DataFrame:
     """Learn to guess a post's tile from its keywords, and show the guesses for the test week.
 
     Writes `model`, and to `placed_posts` the guesses for posts that have keywords but no location.
@@ -48,7 +66,26 @@ def detect_automated_authors(spark: SparkSession, data_dir: str, out_dir: str |
     """
     profiles = materialize(authors.author_profiles(read_input(spark, data_dir, "posts")))
     habits = authors.learn_habits(profiles)
-    return Workspace(spark, out_dir).output("authors").replace(authors.score_authors(profiles, habits), habits=habits).read()
+    return (
+        Workspace(spark, out_dir)
+        .output("authors")
+        .replace(authors.score_authors(profiles, habits), habits=habits)
+        .read()
+    )
+
+
+def build_tiles_without_automated(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
+) -> DataFrame:
+    """Sum keyword weights per tile from the posts of people only, counting each post once.
+
+    Writes `authors`, as `detect_automated_authors` does, and the tile store `tiles`.
+    """
+    out = Workspace(spark, out_dir)
+    automated = detect_automated_authors(spark, data_dir, out.root).where("is_automated").select("user_id")
+    tiled = unique_tiled_posts(read_input(spark, data_dir, "posts"), grid).select("post_id", "user_id", *TILE, "texts")
+    human = lookup_join(tiled, automated, ["user_id"], "left_anti")
+    return TileStore.of(out).save(occurrence_weights(human, TILE), grid).weights()
 
 
 def learn_keyword_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +95,12 @@ def learn_keyword_categories(spark: SparkSession, data_dir: str, out_dir: str |
     """
     points = read_input(spark, data_dir, "points")
     keywords = categories.split_keywords(points, read_input(spark, data_dir, "keyword_labels"))
-    return Workspace(spark, out_dir).output("categories").replace(categories.predict_categories(points, keywords)).read()
+    return (
+        Workspace(spark, out_dir)
+        .output("categories")
+        .replace(categories.predict_categories(points, keywords))
+        .read()
+    )
 
 
 def learn_activity_centres(
@@ -82,13 +124,21 @@ def learn_tile_themes(
     Writes each theme's keyword probabilities to `themes`.
     """
     keywords, shares = themes.learn_themes(tile_topic_weights(read_input(spark, data_dir, "points"), grid), theme_count)
-    leading = Workspace(spark, out_dir).output("themes").replace(keywords).read().where(F.col("rank") <= _KEYWORDS_PER_THEME_NAME)
+    leading = (
+        Workspace(spark, out_dir)
+        .output("themes")
+        .replace(keywords)
+        .read()
+        .where(F.col("rank") <= _KEYWORDS_PER_THEME_NAME)
+    )
     name = F.concat_ws(",", F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"])
     named = shares.join(leading.groupBy("theme_no").agg(name.alias("theme_keywords")), "theme_no")
     return named.select(*TILE, "theme_no", "share", "theme_keywords")
 
 
-def learn_keyword_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = 16) -> DataFrame:
+def learn_keyword_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, size: int = VECTOR_SIZE
+) -> DataFrame:
     """Learn a vector for every keyword, such that keywords used in like company point the same way.
 
     Writes `vectors`, and returns their components as the columns `v0`, `v1` and so on.
@@ -98,6 +148,21 @@ def learn_keyword_vectors(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored.select("keyword", "point_count", *(F.col("vector")[n].alias(f"v{n}") for n in range(size)))
 
 
+def related_keywords(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, searches: Sequence[str] = (), limit: int = 10
+) -> DataFrame:
+    """Widen searches with the keywords whose vectors are closest; by default, searches for the most used ones.
+
+    Reads `vectors`, and learns them first if they are not there.
+    """
+    stored = Workspace(spark, out_dir).output("vectors")
+    if not stored.exists:
+        stored.replace(vectors.learn_vectors(read_input(spark, data_dir, "points"), VECTOR_SIZE))
+    most_used = stored.read().orderBy(F.desc("point_count"), "keyword").select("keyword")
+    searches = list(searches) or [row.keyword for row in most_used.take(_DEFAULT_SEARCHES)]
+    return vectors.related_keywords(stored.read(), searches, limit)
+
+
 def keyword_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partition the network of keywords used together into broad conversation communities."""
     return communities.find_communities(keyword_links(read_input(spark, data_dir, "points")))

@@ -103,6 +103,12 @@ def ranked(weights: str, key: str, groups: str) -> str:
         UNION ALL FROM numbered WHERE weight > 4"""
 
 
+def trentino_answer(weights: str) -> str:
+    """The ranks of the four tiles of size 1 under Trentino."""
+    totals = summed(f"(FROM {weights} WHERE ix IN (1, 2) AND iy IN (9, 10))", "1 AS area_id")
+    return f"SELECT rank, keyword, weight FROM ({ranked(totals, 'area_id', '(SELECT 1 AS area_id)')})"
+
+
 def with_place_box(posts: str) -> str:
     """Posts with the sides of their place, whether it `has_box`, and whether it `is_specific`."""
     ring = "place.bounding_box.coordinates[1]"

@@ -1,11 +1,14 @@
 """Jobs that look after stored tiles: dumps of key-value stores, new runs, late posts and deletions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotopics.functions.times import moment
 from geotopics.grid import BOUNDS, TILE, Box, Grid
 from geotopics.operators import saved_stores, upkeep
+from geotopics.operators.areas import query_area
 from geotopics.operators.grid_tables import valid_grids
 from geotopics.operators.points import topic_entries
 from geotopics.operators.posts import occurrence_weights, tiled_posts
@@ -17,6 +20,7 @@ from geotopics.sources.tile_json import tiles_from_json, unreadable_entries
 from geotopics.sources.tile_store import TileStore
 
 SECOND_DELIVERY_FROM = "2025-03-24 00:00:00"
+SECOND_WEEK = (date(2025, 3, 10), date(2025, 3, 16))
 
 
 def import_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +35,9 @@ def import_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.output("topics").replace(topics.select(columns)).read()
 
 
-def query_saved_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = TRENTINO) -> DataFrame:
+def query_saved_stores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, box: Box = TRENTINO
+) -> DataFrame:
     """Rank one rectangle's topics from each dumped store, without rebuilding it.
 
     Writes `unreadable_entries`.
@@ -47,6 +53,12 @@ def audit_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_stores.audit_entries(fitted).select("store_id", "tile_key", "copies", "status")
 
 
+def infer_store_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out from its tiles which entered grid each dumped store was built on, as its note may be wrong."""
+    tiles = _dumped_tiles(spark, data_dir).select("store_id", "grid_id", "readable", *BOUNDS)
+    return saved_stores.likeliest_grids(materialize(tiles), read_input(spark, data_dir, "grids"))
+
+
 def merge_tile_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the dumped stores of separate collections into one set of tiles per grid.
 
@@ -60,7 +72,9 @@ def merge_tile_stores(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.output("tiles").replace(saved_stores.merge_entries(fitted).orderBy("grid_id", *TILE, "keyword")).read()
 
 
-def merge_runs_into_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY) -> DataFrame:
+def merge_runs_into_tiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
+) -> DataFrame:
     """Upsert the latest collection run into the store `tiles`, after any earlier runs that it lacks.
 
     The store knows its runs, so offering the latest one again, as a retry would, changes nothing.
@@ -72,7 +86,9 @@ def merge_runs_into_tiles(spark: SparkSession, data_dir: str, out_dir: str | Non
     return store.output.read()
 
 
-def retract_deleted_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY) -> DataFrame:
+def retract_deleted_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
+) -> DataFrame:
     """Take deleted posts out of the store `tiles`, which is built from all posts if it is not there yet.
 
     The ledger `retracted` keeps a notice from acting twice.
@@ -86,7 +102,12 @@ def retract_deleted_posts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def daily_tiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, cut: str = SECOND_DELIVERY_FROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Grid = ITALY,
+    cut: str = SECOND_DELIVERY_FROM,
 ) -> DataFrame:
     """Keep tile weights per day in `days`, correcting earlier days when posts arrive late.
 
@@ -99,7 +120,30 @@ def daily_tiles(
     return days.read()
 
 
-def place_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: str = SECOND_DELIVERY_FROM) -> DataFrame:
+def query_area_period(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    box: Box = TRENTINO,
+    period: tuple[date, date] = SECOND_WEEK,
+    grid: Grid = ITALY,
+    build: bool = True,
+) -> DataFrame:
+    """Rank the topics of one rectangle from a first to a last day, reading only those days of `days`.
+
+    Unless `build` is off, any posts that the table lacks are loaded first, as in `daily_tiles`.
+    """
+    out = Workspace(spark, out_dir)
+    days = out.output("days", by="day")
+    if build:
+        upkeep.load_days(days, out.output("loaded"), read_input(spark, data_dir, "posts"), grid)
+    return query_area(days.read().where(F.col("day").between(*period)), Grid(**days.notes["grid"]), box)
+
+
+def place_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cut: str = SECOND_DELIVERY_FROM
+) -> DataFrame:
     """Keep the table `places`: each place's latest name and centre, and whether it can locate a post.
 
     Posts received before and from `cut` are upserted in turn. The ledger `counted` counts each post once.

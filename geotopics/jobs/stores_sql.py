@@ -7,6 +7,7 @@ from geotopics.jobs.sql_parts import (
     ranked,
     summed,
     tiled,
+    trentino_answer,
     usable,
     with_place_box,
 )
@@ -29,10 +30,13 @@ _ENTRIES = f"""(
     SELECT store_id, grid_id, tile_key, copies,
         try_cast(j ->> '$.coords[0][0]' AS DOUBLE) AS x0, try_cast(j ->> '$.coords[0][1]' AS DOUBLE) AS y0,
         try_cast(j ->> '$.coords[1][0]' AS DOUBLE) AS x1, try_cast(j ->> '$.coords[1][1]' AS DOUBLE) AS y1,
-        [{_topic("p")} FOR p IN json_extract(j, '$.topics[*]')] AS topics, {_topic("json_extract(j, '$.main')")} AS main,
+        [{_topic("p")} FOR p IN json_extract(j, '$.topics[*]')] AS topics, {
+            _topic("json_extract(j, '$.main')")
+        } AS main,
         coalesce([{_is_pair("c", _NUMBER)} FOR c IN json_extract(j, '$.coords[*]')] = [true, true]
             AND json_type(j, '$.topics') = 'ARRAY' AND list_count(topics) = len(topics), false) AS readable
-    FROM (SELECT *, try_cast(tile_json AS JSON) AS j FROM (SELECT *, count(*) AS copies FROM tile_store GROUP BY ALL)))"""
+    FROM (SELECT *, try_cast(tile_json AS JSON) AS j
+    FROM (SELECT *, count(*) AS copies FROM tile_store GROUP BY ALL)))"""
 _READABLE = f"(FROM {_ENTRIES} WHERE readable)"
 
 IMPORT_TILE_STORE = f"""
@@ -55,6 +59,15 @@ AUDIT_TILE_STORE = f"""
             ELSE 'wrong_main' END AS status
     FROM {_ENTRIES} e LEFT JOIN ({GRID_TILES}) t USING (grid_id, x0, y0, x1, y1)"""
 
+INFER_STORE_GRIDS = f"""
+    FROM (SELECT store_id, count(*) FILTER (readable) AS readable_tiles FROM {_ENTRIES} GROUP BY ALL)
+    LEFT JOIN (
+        SELECT store_id, t.grid_id, count(*) AS fitting_tiles,
+            bool_or(e.grid_id IS NOT DISTINCT FROM t.grid_id) AS was_noted
+        FROM {_READABLE} e JOIN ({GRID_TILES}) t USING (x0, y0, x1, y1) GROUP BY store_id, t.grid_id
+        QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY fitting_tiles DESC, was_noted DESC, t.grid_id) = 1
+    ) USING (store_id)"""
+
 MERGE_TILE_STORES = f"""
     SELECT grid_id, ix, iy, keyword, sum(weight)::DOUBLE AS weight, count(DISTINCT store_id) AS store_count
     FROM {usable(_READABLE)} JOIN ({GRID_TILES}) USING (grid_id, x0, y0, x1, y1) GROUP BY ALL"""
@@ -74,6 +87,10 @@ DAILY_TILES = f"""
     SELECT day, ix, iy, keyword, count(*)::DOUBLE AS weight, count_if(received_at::DATE > day)::DOUBLE AS late_weight
     FROM {occurrences(1, FIRST_DELIVERIES)} GROUP BY ALL"""
 
+QUERY_AREA_PERIOD = trentino_answer(
+    f"(FROM {occurrences(1, FIRST_DELIVERIES)} WHERE day BETWEEN '2025-03-10' AND '2025-03-16')"
+)
+
 PLACE_CATALOG = f"""
     SELECT place_id, place.name AS place_name, place.country AS country,
         CASE WHEN has_box THEN {five_decimals("(west + east) / 2")} END AS lng,

@@ -24,12 +24,14 @@ COLLECT_POINTS = f"""
         unnest(topics).keyword AS keyword, unnest(topics).weight AS weight
     FROM {FEED_POINTS}"""
 
-STREAM_UNIQUE_POINTS = f"SELECT post_id, created_at, received_at, lng, lat, {KEYWORDS} FROM {post_points(FIRST_DELIVERIES)}"
+STREAM_UNIQUE_POINTS = f"""
+    SELECT post_id, created_at, received_at, lng, lat, {KEYWORDS} FROM {post_points(FIRST_DELIVERIES)}"""
 
 STREAM_MATCH_DELETIONS = f"""
     SELECT post_id, keyword, ix, iy, -count(*)::DOUBLE AS weight_change, deleted_at
     FROM {occurrences(1, FIRST_DELIVERIES)}
-    JOIN (SELECT post_id, min(deleted_at) AS deleted_at FROM post_deletions GROUP BY ALL) USING (post_id) GROUP BY ALL"""
+    JOIN (SELECT post_id, min(deleted_at) AS deleted_at FROM post_deletions
+    GROUP BY ALL) USING (post_id) GROUP BY ALL"""
 
 STREAM_FEED_HEALTH = f"""
     SELECT date_trunc('hour', received_at) AS hour_start,
@@ -63,7 +65,8 @@ STREAM_CLOSED_HOURS = f"""
 
 _WINDOW_WEIGHTS = f"""(
     SELECT time_bucket(INTERVAL 6 HOUR, created_at) - to_hours(6 * back) AS window_start, keyword, count(*) AS weight
-    FROM {usable(post_points())}, range(4) r(back) WHERE lng >= 10 AND lng < 12 AND lat >= 45 AND lat < 47 GROUP BY ALL)"""
+    FROM {usable(post_points())}, range(4) r(back)
+    WHERE lng >= 10 AND lng < 12 AND lat >= 45 AND lat < 47 GROUP BY ALL)"""
 STREAM_SLIDING_AREA = ranked(_WINDOW_WEIGHTS, "window_start", "numbered")
 
 STREAM_RELEVANCE_ALERTS = f"""

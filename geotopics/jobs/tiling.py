@@ -72,7 +72,15 @@ def read_area_tiles(
     return build_store(read_input(spark, data_dir, "points"), grid, Workspace(spark, out_dir)).view(box)
 
 
-def tile_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY_FINE) -> DataFrame:
+def tile_main_topics(spark: SparkSession, data_dir: str, *, grid: Grid = EUROPE) -> DataFrame:
+    """Label every non-empty tile with its main topic, in rows that stay small however busy the tile is."""
+    mains = summarize(tiles.tile_topic_weights(read_input(spark, data_dir, "points"), grid), TILE, "listed")
+    return tiles.with_edges(mains, grid).select(*TILE, *BOUNDS, "main_keyword", "main_weight", "listed")
+
+
+def tile_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY_FINE
+) -> DataFrame:
     """Make the topic map: each non-empty tile with its bounds, main topic and all its keywords.
 
     Writes one nested record per tile to `topic_map`.
@@ -82,17 +90,20 @@ def tile_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored.select(*TILE, *BOUNDS, *_tile_facts(), topic_keywords().alias("keywords"))
 
 
-def export_tile_json(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY_HALF) -> DataFrame:
+def export_tile_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY_HALF
+) -> DataFrame:
     """Export tiles as the keys and JSON values that a key-value store serves.
 
     Writes `entries`.
     """
     entries = _entries(read_input(spark, data_dir, "points"), grid)
-    counted = entries.select("tile_key", "tile_json", list_length("topics").alias("keyword_count"))
-    return Workspace(spark, out_dir).output("entries").replace(counted, grid=asdict(grid)).read()
+    return Workspace(spark, out_dir).output("entries").replace(entries, grid=asdict(grid)).read()
 
 
-def build_store_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = EUROPE) -> DataFrame:
+def build_store_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = EUROPE
+) -> DataFrame:
     """Build a key-value tile store straight from saved JSON point files.
 
     Writes `entries` and `unreadable_lines`.
@@ -136,7 +147,7 @@ def tile_pyramid(
 
 
 def _entries(archive: DataFrame, grid: Grid) -> DataFrame:
-    return tiles_to_json(tiles.nest_tiles(tiles.tile_topic_weights(archive, grid), grid))
+    return tiles_to_json(tiles.tile_topic_weights(archive, grid), grid)
 
 
 def _tile_facts() -> list[Column]:

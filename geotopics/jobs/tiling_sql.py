@@ -1,7 +1,7 @@
 """What the tiling jobs return, in DuckDB SQL."""
 
 from geotopics.jobs.ingest_sql import FILE_POINTS
-from geotopics.jobs.sql_parts import KEYWORDS, MAIN, TOTAL, nearest_double, summed, tile_weights, tiled, usable
+from geotopics.jobs.sql_parts import KEYWORDS, LISTED, MAIN, TOTAL, nearest_double, summed, tile_weights, tiled, usable
 
 _EXACT = "try_cast({0}::VARCHAR AS DECIMAL(18, 5))"
 _PARAMETERS = ("x0", "y0", "x1", "y1", "tile_size")
@@ -23,6 +23,7 @@ def _entered_axes(low: str, high: str) -> str:
 
 
 _FACTS = f"{MAIN}, count(*) AS keyword_count, {TOTAL}"
+_EUROPE = (-10, 36, 18, 58)
 _TILE_AND_BOUNDS = "ix, iy, x0, y0, x1, y1"
 
 GRID_TILES = f"""
@@ -45,13 +46,17 @@ READ_AREA_TILES = f"""
     SELECT ix, iy, keyword, sum(weight)::DOUBLE AS weight FROM {usable(tiled("points", 0.1))}
     WHERE x1 > 10.12345 AND x0 < 12 AND y1 > 45 AND y0 < 47 GROUP BY ALL"""
 
+TILE_MAIN_TOPICS = f"""
+    SELECT {_TILE_AND_BOUNDS}, {MAIN}, {LISTED}
+    FROM {summed(usable(tiled("points", 1, _EUROPE)), _TILE_AND_BOUNDS)} GROUP BY ALL"""
+
 TILE_SUMMARIES = f"""
     SELECT {_TILE_AND_BOUNDS}, {_FACTS}, string_agg(keyword, ',' ORDER BY weight DESC, keyword) AS keywords
     FROM {summed(usable(tiled("points", 0.1)), _TILE_AND_BOUNDS)} GROUP BY ALL"""
 
 BUILD_STORE_FROM_FILES = f"""
     SELECT printf('%.1fX%.1f', x0, y0) AS tile_key, x0, y0, x1, y1, {_FACTS}
-    FROM {summed(usable(tiled(FILE_POINTS, 1, (-10, 36, 18, 58))), _TILE_AND_BOUNDS)} GROUP BY ALL"""
+    FROM {summed(usable(tiled(FILE_POINTS, 1, _EUROPE)), _TILE_AND_BOUNDS)} GROUP BY ALL"""
 
 BUILD_ALL_GRIDS = f"""
     WITH placed AS (
@@ -61,7 +66,9 @@ BUILD_ALL_GRIDS = f"""
         WHERE (lng < x.hi OR x.is_last) AND (lat < y.hi OR y.is_last))
     SELECT grid_id, ix, iy, {_FACTS} FROM {summed(usable("placed"), "grid_id, ix, iy")} GROUP BY ALL"""
 
-_LEVELS = " UNION ALL ".join(f"SELECT {level}::BIGINT AS level, * FROM {tile_weights(4 / 2**level)}" for level in range(6))
+_LEVELS = " UNION ALL ".join(
+    f"SELECT {level}::BIGINT AS level, * FROM {tile_weights(4 / 2**level)}" for level in range(6)
+)
 
 TILE_PYRAMID = f"""
     SELECT level, ix, iy, row_number() OVER (PARTITION BY level, ix, iy ORDER BY w.weight DESC, keyword) AS rank,

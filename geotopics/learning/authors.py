@@ -54,14 +54,22 @@ def learn_habits(profiles: DataFrame) -> list[Habit]:
     habits = list(_FIRST_GUESS)
     chances, repeats = _chances_and_repeats()
     sums = [
-        F.struct(*(F.coalesce(F.sum(F.col("belief")[n] * F.col("count") * value), F.lit(0.0)) for value in (1, chances, repeats)))
+        F.struct(
+            *(
+                F.coalesce(F.sum(F.col("belief")[n] * F.col("count") * value), F.lit(0.0))
+                for value in (1, chances, repeats)
+            )
+        )
         for n in range(len(habits))
     ]
     for _ in range(_MOST_ITERATIONS):
         totals = _with_belief(histogram, habits).agg(*sums).first()
         everyone = sum(authors for authors, _, _ in totals)
         previous, habits = habits, [
-            Habit((authors + guess.share) / (everyone + 1), (repeated + guess.rate * _GUESS_POSTS) / (posts + _GUESS_POSTS))
+            Habit(
+                (authors + guess.share) / (everyone + 1),
+                (repeated + guess.rate * _GUESS_POSTS) / (posts + _GUESS_POSTS),
+            )
             for (authors, posts, repeated), guess in zip(totals, _FIRST_GUESS, strict=True)
         ]
         if max(abs(new.rate - old.rate) for new, old in zip(habits, previous, strict=True)) < _SETTLED:
@@ -83,7 +91,9 @@ def _chances_and_repeats() -> tuple[Column, Column]:
 def _with_belief(profiles: DataFrame, habits: list[Habit]) -> DataFrame:
     """Add `belief`: the probability of each habit given an author's counts."""
     chances, repeats = _chances_and_repeats()
-    logs = [math.log(share) + repeats * math.log(rate) + (chances - repeats) * math.log1p(-rate) for share, rate in habits]
+    logs = [
+        math.log(share) + repeats * math.log(rate) + (chances - repeats) * math.log1p(-rate) for share, rate in habits
+    ]
     odds = [F.exp(log - F.greatest(*logs)) for log in logs]
     total = sum(odds)
     return profiles.withColumn("belief", F.array(*(odd / total for odd in odds)))

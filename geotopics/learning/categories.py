@@ -15,7 +15,9 @@ _LABEL_VOTES = 10
 
 def split_keywords(points: DataFrame, labels: DataFrame, test_every: int = 5) -> DataFrame:
     """Each common `keyword` with its undisputed `label` and its `role`: `train`, `test` or `unlabelled`."""
-    agreed = labels.groupBy("keyword").agg(F.when(F.min("category") == F.max("category"), F.min("category")).alias("label"))
+    agreed = labels.groupBy("keyword").agg(
+        F.when(F.min("category") == F.max("category"), F.min("category")).alias("label")
+    )
     common = keyword_point_counts(points).where(F.col("point_count") > RELEVANCE_THRESHOLD)
     keywords = common.join(agreed, "keyword", "left").withColumn("labelled", F.isnotnull("label"))
     role = F.when(~F.col("labelled"), "unlabelled").when(F.col("rank") % test_every == 0, "test").otherwise("train")
@@ -34,7 +36,9 @@ def predict_categories(points: DataFrame, keywords: DataFrame) -> DataFrame:
     known = keywords.withColumn("predicted", taught)
     for _ in range(2):
         votes = F.when(taught.isNotNull(), _LABEL_VOTES).otherwise(1).alias("votes")
-        voters = known.dropna(subset="predicted").select("keyword", F.struct("keyword", "predicted", votes).alias("voter"))
+        voters = known.dropna(subset="predicted").select(
+            "keyword", F.struct("keyword", "predicted", votes).alias("voter")
+        )
         guesses = _elect(lookup_join(uses, voters, ["keyword"], "left"))
         known = keywords.join(guesses, "keyword", "left").withColumn("predicted", F.coalesce(taught, "predicted"))
     return known.withColumn("predicted", F.coalesce("predicted", F.lit(measured["commonest"])))
@@ -48,4 +52,6 @@ def _elect(uses: DataFrame) -> DataFrame:
         .where(F.col("keyword") != F.col("voter.keyword"))
     )
     tally = ballots.groupBy("keyword", "voter.predicted").agg(F.sum("voter.votes").alias("votes"))
-    return tally.groupBy("keyword").agg(F.min_by("predicted", F.struct(-F.col("votes"), "predicted")).alias("predicted"))
+    return tally.groupBy("keyword").agg(
+        F.min_by("predicted", F.struct(-F.col("votes"), "predicted")).alias("predicted")
+    )

@@ -27,10 +27,14 @@ def forecast_volume(holdout: Holdout) -> DataFrame:
         posts = F.count_if(F.weekday("day") == day.weekday())
         return F.struct(F.lit(day).alias("day"), F.lit(calendar[day.weekday()]).alias("dates"), posts.alias("posts"))
 
-    tiles = holdout.train.groupBy(*TILE).agg((F.count("*") / days).alias("level"), F.array(*map(history, test_days)).alias("week"))
+    tiles = holdout.train.groupBy(*TILE).agg(
+        (F.count("*") / days).alias("level"), F.array(*map(history, test_days)).alias("week")
+    )
     weekdays = tiles.select(*TILE, "level", F.inline("week"))
     posts, dates, level = F.col("posts"), F.col("dates"), F.col("level")
-    pattern = weekdays.groupBy("day").agg(F.coalesce(F.try_divide(F.sum(posts), F.sum(level * dates)), F.lit(1.0)).alias("factor"))
+    pattern = weekdays.groupBy("day").agg(
+        F.coalesce(F.try_divide(F.sum(posts), F.sum(level * dates)), F.lit(1.0)).alias("factor")
+    )
 
     pooled = level * F.col("factor")
     expected = pooled * dates

@@ -31,11 +31,15 @@ class Holdout:
 def hold_out_last_week(posts: DataFrame, grid: Grid) -> Holdout:
     """Split the first deliveries that have keywords. The week ends with the last point inside the grid."""
     rows = first_deliveries(located_texts(posts)).where(has_text("texts"))
-    rows = rows.select("post_id", day_of("created_at").alias("day"), "lng", "lat", text_keywords("texts").alias("keywords"))
+    rows = rows.select(
+        "post_id", day_of("created_at").alias("day"), "lng", "lat", text_keywords("texts").alias("keywords")
+    )
     located = F.coalesce(has_location(), F.lit(False))
     tiled_day = F.when(located & grid.contains(), F.col("day"))
     rows, days = materialize_measured(rows, first=F.min(tiled_day), last=F.max(tiled_day))
 
     first_test_day = (days["last"] or _NO_DAY) - timedelta(days=TEST_DAYS - 1)
     tiled, is_test = assign_tiles(rows.where(located), grid), F.col("day") >= first_test_day
-    return Holdout(tiled.where(~is_test), tiled.where(is_test), rows.where(~located), days["first"] or _NO_DAY, first_test_day)
+    return Holdout(
+        tiled.where(~is_test), tiled.where(is_test), rows.where(~located), days["first"] or _NO_DAY, first_test_day
+    )

@@ -35,7 +35,9 @@ def predict_tiles(posts: DataFrame, model: Output) -> DataFrame:
     """The likeliest tile (`predicted_ix`, `predicted_iy`) of each `post_id`; none if nothing was trained."""
     busiest = [F.lit(model.notes["busiest"][name]).cast("bigint").alias(name) for name in (*TILE, "tile_posts")]
     fallback = F.array(F.struct(*busiest, F.lit(0.0).alias("support")))
-    known = lookup_join(posts.select("post_id", F.explode("keywords").alias("keyword")), model.read(), ["keyword"], "left")
+    known = lookup_join(
+        posts.select("post_id", F.explode("keywords").alias("keyword")), model.read(), ["keyword"], "left"
+    )
     scores = (
         spread(known, "post_id")
         .select("post_id", F.inline(F.concat(F.coalesce("evidence", F.array()), fallback)))

@@ -35,7 +35,14 @@ def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFr
     named = top_rows(keyword_weights(weights, []), [], heaviest_first(), _NAMED_FEATURES)
     named = materialize(named.select("keyword", (F.col("rank") - 1).cast("int").alias("feature")))
     documents = materialize(_documents(weights, named))
-    lda = LDA(k=themes, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=seed)
+    lda = LDA(
+        k=themes,
+        maxIter=_ITERATIONS,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
+    )
     model = lda.fit(documents)
 
     terms = model.describeTopics(_NAMED_FEATURES + _SHARED_FEATURES).select(
@@ -43,7 +50,9 @@ def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFr
         F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "probability"),
     )
     keywords = top_rows(terms.join(named, "feature"), ["theme_no"], [F.desc("probability"), "keyword"], _NAMED_FEATURES)
-    shares = model.transform(documents).select(*TILE, F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
+    shares = model.transform(documents).select(
+        *TILE, F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
+    )
     return (
         keywords.select("theme_no", "rank", "keyword", "probability"),
         shares.select(*TILE, F.col("theme").cast("bigint").alias("theme_no"), "share"),
@@ -58,7 +67,11 @@ def _documents(weights: DataFrame, named: DataFrame) -> DataFrame:
         .groupBy(*TILE, F.coalesce("feature", shared).alias("feature"))
         .agg(F.sqrt(F.sum("weight")).alias("value"))
     )
-    tiles = spread(features, *TILE).groupBy(*TILE).agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("values"))
+    tiles = (
+        spread(features, *TILE)
+        .groupBy(*TILE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("values"))
+    )
     every_feature = F.sequence(F.lit(0), F.lit(_NAMED_FEATURES + _SHARED_FEATURES - 1))
     dense = F.transform(every_feature, lambda feature: F.coalesce(F.try_element_at("values", feature), F.lit(0.0)))
     return tiles.select(*TILE, array_to_vector(dense).alias("features")).sortWithinPartitions(*TILE)

@@ -36,12 +36,16 @@ def learn_vectors(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
     zeros = F.array_repeat(F.lit(0.0), size)
     if not measured["count"]:
         return keywords.select("keyword", "point_count", zeros.alias("vector"))
-    blocks = max(min(spark.sparkContext.defaultParallelism, shuffle_width(spark)), measured["count"] // _LINKS_PER_BLOCK)
+    blocks = max(
+        min(spark.sparkContext.defaultParallelism, shuffle_width(spark)), measured["count"] // _LINKS_PER_BLOCK
+    )
     als = ALS(rank=size, maxIter=_ITERATIONS, implicitPrefs=True, alpha=40.0, regParam=0.1, seed=seed)
     factors = materialize(als.setNumBlocks(blocks).fit(ratings).userFactors)
     factors = factors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))
     unit = F.when(F.col("length") > 0, F.transform("features", lambda value: value / F.col("length")))
-    return keywords.join(factors, "id", "left").select("keyword", "point_count", F.coalesce(unit, zeros).alias("vector"))
+    return keywords.join(factors, "id", "left").select(
+        "keyword", "point_count", F.coalesce(unit, zeros).alias("vector")
+    )
 
 
 def related_keywords(vectors: DataFrame, searches: list[str], limit: int) -> DataFrame:
@@ -49,11 +53,17 @@ def related_keywords(vectors: DataFrame, searches: list[str], limit: int) -> Dat
     sought = vectors.where(F.col("keyword").isin(searches)).agg(F.collect_list(F.struct("keyword", "vector"))).scalar()
     scored = vectors.withColumn("sought", sought).select("keyword", "vector", F.explode("sought").alias("sought"))
     scored = scored.select(
-        F.col("sought.keyword").alias("search"), "keyword", _dot(F.col("vector"), F.col("sought.vector")).alias("similarity")
+        F.col("sought.keyword").alias("search"), "keyword", _dot(
+            F.col("vector"), F.col("sought.vector")
+        ).alias("similarity")
+    )
+    best = top_rows(
+        scored.where(F.col("keyword") != F.col("search")), ["search"], [F.desc("similarity"), "keyword"], limit
     )
-    best = top_rows(scored.where(F.col("keyword") != F.col("search")), ["search"], [F.desc("similarity"), "keyword"], limit)
     return best.where(F.col("similarity") > 0).select("search", "rank", "keyword", "similarity")
 
 
 def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, term: total + term)
+    return F.aggregate(
+        F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, term: total + term
+    )

@@ -39,7 +39,7 @@ def daily_topics(posts: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
 
 def _pool_also_rans(weights: DataFrame, *by: str) -> DataFrame:
     """Blank out the keywords that cannot lead an area. They still count in totals, but as a single group."""
-    marked = mark_contenders(weights, LEADERS_ONLY, *by)
+    marked = mark_contenders(materialize(weights), LEADERS_ONLY, *by)
     return marked.withColumn("keyword", F.when(F.col("contends"), F.col("keyword")))
 
 
@@ -100,7 +100,7 @@ def answer_errors(points: DataFrame, areas: DataFrame, grid: Grid, tiles_per_deg
 
     def tiled(count: int) -> DataFrame:
         sized = grid.resized(1 / count)
-        spanned, tiles = with_span(areas, sized), _pool_also_rans(materialize(tile_topic_weights(points, sized)))
+        spanned, tiles = with_span(areas, sized), _pool_also_rans(tile_topic_weights(points, sized))
         answers = summarize(keyword_weights(join_spans(tiles, spanned, sized), ["span"]), ["span"], "total_weight")
         return lookup_join(spanned, answers, ["span"], "left").select(
             "area_id",

@@ -5,13 +5,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.numbers import sum_weights
+from geotopics.functions.numbers import hundredths, sum_weights
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
-from geotopics.operators.contenders import mark_contenders
+from geotopics.operators.contenders import contends, mark_contenders
 from geotopics.operators.grids import span_range, tiles_under, with_span
-from geotopics.operators.weights import keyword_weights, rank_topics, summarize, with_empty_answers
-from geotopics.plans.joins import lookup_join
+from geotopics.operators.weights import (
+    TOPICS_PER_PAGE,
+    keyword_weights,
+    nest_answers,
+    rank_shortlist,
+    rank_topics,
+    summarize,
+    summarize_answers,
+    with_empty_answers,
+)
+from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.lineage import materialize
 
 # Spans meet tiles in blocks of tiles. A span has at most this many blocks per axis, however fine the grid.
 _BLOCKS_PER_AXIS = 32
@@ -51,13 +61,25 @@ def span_topic_weights(
     busy tiles are spread out, and the overlap of the rectangles multiplies no shuffled row.
     """
     contenders = mark_contenders(weights, threshold, *by).where("contends")
-    return keyword_weights(join_spans(contenders, areas, grid, *by), ["span", *by])
+    sums = (
+        join_spans(contenders, areas, grid, *by)
+        .groupBy("span", *by, "keyword")
+        .agg(sum_weights().alias("weight"), F.max("bar").alias("bar"))
+    )
+    return sums.where(contends(hundredths("weight"), threshold)).drop("bar")
+
+
+def rank_spans(weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
+    """The answer of each `span` that has a topic, as rows; see `rank_topics`."""
+    shortlist = materialize(span_topic_weights(weights, areas, grid, threshold=threshold))
+    return rank_shortlist(shortlist, ["span"], threshold)
 
 
 def for_each_area(answers: DataFrame, areas: DataFrame) -> DataFrame:
     """Repeat the rows that answer a `span` for every `area_id` that has it."""
     members = areas.where(F.col("span").isNotNull()).select("span", "area_id")
-    return lookup_join(answers, members, ["span"]).select("area_id", *answers.drop("span").columns)
+    repeated = lookup_join(spread(answers, *answers.columns), members, ["span"])
+    return repeated.select("area_id", *answers.drop("span").columns)
 
 
 def query_area(weights: DataFrame, grid: Grid, box: Box, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
@@ -66,15 +88,37 @@ def query_area(weights: DataFrame, grid: Grid, box: Box, threshold: float = RELE
     return with_empty_answers(ranked, weights.sparkSession.range(1).select())
 
 
-def query_areas(weights: DataFrame, grid: Grid, areas: DataFrame, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
-    """Every rectangle's answer as rows (`area_id`, `rank`, `keyword`, `weight`)."""
-    spanned = with_span(areas, grid)
-    ranked = rank_topics(span_topic_weights(weights, spanned, grid, threshold=threshold), ["span"], threshold)
-    return with_empty_answers(for_each_area(ranked, spanned), areas.select("area_id"))
+class AreaAnswers:
+    """The answers to a table of rectangles. Each span is ranked once, and its areas share the ranking."""
+
+    def __init__(
+        self, weights: DataFrame, grid: Grid, areas: DataFrame, threshold: float = RELEVANCE_THRESHOLD
+    ) -> None:
+        self._weights, self._grid = weights, grid
+        self._areas = with_span(areas, grid).select("area_id", "span")
+        self._rankings = rank_spans(weights, self._areas, grid, threshold)
+
+    def ranked(self) -> DataFrame:
+        """Rows (`area_id`, `rank`, `keyword`, `weight`); see `rank_topics`. Every area has a rank 0."""
+        is_main = F.col("rank") == 0
+        mains = self._for_all_areas(self._rankings.where(is_main)).fillna(0, ["rank"])
+        return mains.union(for_each_area(self._rankings.where(~is_main), self._areas))
+
+    def nested(self, page_size: int = TOPICS_PER_PAGE) -> DataFrame:
+        """Records (`area_id`, `page`, `main`, `topics`); see `nest_answers`."""
+        return self._for_all_areas(nest_answers(self._rankings, ["span"], page_size)).fillna(0, ["page"])
+
+    def summaries(self) -> DataFrame:
+        """Each area's main topic, number of `listed` topics and `total_weight`; null without topics."""
+        totals = span_totals(self._weights, self._areas, self._grid)
+        return self._for_all_areas(summarize_answers(self._rankings, ["span"]).join(totals, "span"))
+
+    def _for_all_areas(self, answers: DataFrame) -> DataFrame:
+        return lookup_join(spread(self._areas, "area_id"), answers, ["span"], "left").drop("span")
 
 
 def summarize_areas(weights: DataFrame, grid: Grid, areas: DataFrame) -> DataFrame:
-    """Every rectangle's main topic and number of `listed` topics; null without topics."""
+    """Every rectangle's main topic and number of `listed` topics, without ranking them; null without topics."""
     spanned = with_span(areas, grid).select("area_id", "span")
     summaries = summarize(span_topic_weights(weights, spanned, grid), ["span"], "listed")
     return lookup_join(spanned, summaries, ["span"], "left").drop("span")
@@ -84,9 +128,3 @@ def span_totals(weights: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
     """The `total_weight` of each `span` that has a topic."""
     tiles = weights.groupBy(*TILE).agg(sum_weights().alias("weight"))
     return join_spans(tiles, areas, grid).groupBy("span").agg(sum_weights().alias("total_weight"))
-
-
-def area_totals(weights: DataFrame, grid: Grid, areas: DataFrame) -> DataFrame:
-    """The `total_weight` of each rectangle that has a topic."""
-    spanned = with_span(areas, grid)
-    return for_each_area(span_totals(weights, spanned, grid), spanned)

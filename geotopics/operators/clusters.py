@@ -68,7 +68,9 @@ def _with_near_points(sparse: DataFrame, spots: DataFrame, radius: int) -> DataF
 
     looking = sparse.withColumn("cx", F.explode(F.sequence(cell("ix", -radius), cell("ix", radius))))
     looking = looking.withColumn("cy", F.explode(F.sequence(cell("iy", -radius), cell("iy", radius))))
-    others = spots.select("keyword", cell("ix").alias("cx"), cell("iy").alias("cy"), F.struct(*TILE, "points").alias("other"))
+    others = spots.select(
+        "keyword", cell("ix").alias("cx"), cell("iy").alias("cy"), F.struct(*TILE, "points").alias("other")
+    )
     near = looking.join(others, ["keyword", "cx", "cy"]).where(_is_near(F.struct(*TILE), F.col("other"), radius))
     return near.groupBy(*sparse.columns).agg(F.sum("other.points").alias("near"))
 

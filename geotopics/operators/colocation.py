@@ -53,7 +53,9 @@ def colocated_keywords(
 def _candidates(footprints: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs that share a signature and whose sizes and bitmaps leave room for the similarity."""
     words = [f"word{n}" for n in range(_BITMAP_WORDS)]
-    outline = F.struct("keyword", F.size("slots").alias("size"), *(_bitmap_word(n).alias(w) for n, w in enumerate(words)))
+    outline = F.struct(
+        "keyword", F.size("slots").alias("size"), *(_bitmap_word(n).alias(w) for n, w in enumerate(words))
+    )
     signatures = Lookup(
         footprints.withColumn("b", outline).select(F.explode(_signatures(min_similarity)).alias("signature"), "b")
     )
@@ -84,7 +86,9 @@ def _signatures(min_similarity: float) -> Column:
         return F.transform(later, lambda slot, before: F.xxhash64(slot).bitwiseXOR(F.xxhash64(slots[before])))
 
     orders = math.ceil(_EXPECTED_MATCHES / ((_SLOTS_PER_ORDER - 1) * min_similarity**2))
-    return F.array_distinct(F.flatten(F.transform(F.transform(F.lit(list(range(orders))), early_slots), successive_pairs)))
+    return F.array_distinct(
+        F.flatten(F.transform(F.transform(F.lit(list(range(orders))), early_slots), successive_pairs))
+    )
 
 
 def _bitmap_word(word: int) -> Column:

@@ -34,19 +34,20 @@ def bars(bounded: DataFrame, keys: list[str], leaders: int = 1) -> DataFrame:
     return top_rows(assured, keys, [F.desc("bar")], leaders).where(F.col("rank") == leaders).drop("rank")
 
 
-def contends(threshold: float) -> Column:
-    """Whether a row's keyword could be a leader, or could pass the threshold."""
-    ceiling = F.col("ceiling")
-    return F.isnull("bar") | (ceiling >= F.col("bar")) | (ceiling / 100 > threshold)
+def contends(at_most: Column, threshold: float) -> Column:
+    """Whether a keyword that weighs `at_most` hundredths could be a leader, or could pass the threshold."""
+    return F.isnull("bar") | (at_most >= F.col("bar")) | (at_most / 100 > threshold)
 
 
 def mark_contenders(weights: DataFrame, threshold: float, *by: str) -> DataFrame:
-    """Add `contends` to tile weights: whether the row can matter to an area's main or listed topics.
+    """Add each tile's `bar`, and whether the row `contends` for an area's main or listed topics.
 
     Each value of the columns in `by` is a contest of its own. The result is partitioned by those
-    columns and the keyword, whose rows are at most as many as the grid's tiles.
+    columns and the keyword, whose rows are at most as many as the grid's tiles. `weights` is read
+    twice, so it should be stored or materialized.
     """
     keyword, tile = [*by, "keyword"], [*by, *TILE]
     bounds = {name: total.over(Window.partitionBy(keyword)) for name, total in keyword_bounds().items()}
     bounded = spread(weights, *keyword).withColumns(bounds)
-    return lookup_join(bounded, bars(bounded, tile), tile).select(*weights.columns, contends(threshold).alias("contends"))
+    barred = lookup_join(bounded, bars(bounded, tile), tile)
+    return barred.select(*weights.columns, "bar", contends(F.col("ceiling"), threshold).alias("contends"))

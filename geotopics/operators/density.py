@@ -44,9 +44,17 @@ def stacked_positions(points: DataFrame, grid: Grid, min_points: int = 5, one_in
     piles = materialize(piles.where(F.col("point_count") * one_in >= F.col("tile_points")))
 
     piled = lookup_join(points.select(*position, "topics"), piles.select(position), position, "left_semi")
-    vocabulary = point_keywords(piled, *position).groupBy(position).agg(F.count_distinct("keyword").alias("keyword_count"))
+    vocabulary = (
+        point_keywords(piled, *position)
+        .groupBy(position)
+        .agg(F.count_distinct("keyword").alias("keyword_count"))
+    )
     share = (F.col("point_count") / F.col("tile_points")).alias("share")
-    return piles.join(vocabulary, position, "left").fillna(0).select(*position, *TILE, "point_count", share, "keyword_count")
+    return (
+        piles.join(vocabulary, position, "left")
+        .fillna(0)
+        .select(*position, *TILE, "point_count", share, "keyword_count")
+    )
 
 
 def adaptive_cells(
@@ -75,7 +83,9 @@ def adaptive_cells(
     leaves = lookup_join(cells.where(~splits), children, cell, "left").where((depth == 0) | F.col("is_child"))
     leaves = materialize(leaves.drop("is_child"))
 
-    housed = lookup_join(_to_ancestors(finest.select(*TILE, "topics"), max_depth), leaves.select(cell), cell, "left_semi")
+    housed = lookup_join(
+        _to_ancestors(finest.select(*TILE, "topics"), max_depth), leaves.select(cell), cell, "left_semi"
+    )
     return leaves.join(summarize(keyword_weights(usable_topics(housed, cell), cell), cell), cell, "left")
 
 

@@ -68,12 +68,18 @@ def list_tiles(grids: DataFrame) -> DataFrame:
     return tiles.select("grid_id", *TILE, *BOUNDS, tile_key(F.col("x0"), F.col("y0")).alias("tile_key"))
 
 
-def all_grid_weights(points: DataFrame, grids: DataFrame) -> DataFrame:
-    """The `weight` of each `grid_id`, tile and `keyword`, from a single scan of the points."""
+def join_grids(points: DataFrame, grids: DataFrame) -> DataFrame:
+    """Pair points with the `grid_axes` of each valid grid that holds them."""
     x, y = row_axes()
     sides = {"west": x.origin, "south": y.origin, "east": x.end, "north": y.end}
     boxes = grid_axes(grids).withColumns({name: units / UNITS_PER_DEGREE for name, units in sides.items()})
-    tiled = join_boxes(points.select("lng", "lat", "topics"), boxes).withColumns(
+    return join_boxes(points, boxes).drop(*sides)
+
+
+def all_grid_weights(points: DataFrame, grids: DataFrame) -> DataFrame:
+    """The `weight` of each `grid_id`, tile and `keyword`, from a single scan of the points."""
+    x, y = row_axes()
+    tiled = join_grids(points.select("lng", "lat", "topics"), grids).withColumns(
         {"ix": x.index(F.col("lng")), "iy": y.index(F.col("lat"))}
     )
     keys = ["grid_id", *TILE]

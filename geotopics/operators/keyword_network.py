@@ -34,7 +34,10 @@ def co_occurrences(points: DataFrame) -> DataFrame:
         points.select(F.sort_array(distinct_keywords()).alias("keywords"))
         .withColumn("start", starts(F.lit(1)))
         .withColumn("later_start", starts(F.col("start")))
-        .groupBy(piece("start").alias("own"), F.when(F.col("later_start") > F.col("start"), piece("later_start")).alias("later"))
+        .groupBy(
+            piece("start").alias("own"),
+            F.when(F.col("later_start") > F.col("start"), piece("later_start")).alias("later"),
+        )
         .count()
     )
     partners = F.coalesce("later", F.slice("own", F.col("offset") + 2, _KEYWORDS_PER_PIECE))
@@ -77,7 +80,12 @@ def families(points: DataFrame, one_in: int = 20) -> DataFrame:
     pairs = materialize(frequent_pairs(points).where(F.col("together") * one_in >= either))
     roots = connected_components(pairs.select("keyword_a", "keyword_b").toDF("a", "b")).toDF("keyword", "root")
     ends = F.stack(F.lit(2), "keyword_a", "count_a", "keyword_b", "count_b").alias("keyword", "point_count")
-    members = pairs.select(ends).distinct().join(roots, "keyword", "left").withColumn("root", F.coalesce("root", "keyword"))
+    members = (
+        pairs.select(ends)
+        .distinct()
+        .join(roots, "keyword", "left")
+        .withColumn("root", F.coalesce("root", "keyword"))
+    )
     heads = members.groupBy("root").agg(
         F.min_by("keyword", F.struct(-F.col("point_count"), "keyword")).alias("family"),
         F.count("*").alias("family_size"),

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotopics.functions.locations import Place
 from geotopics.functions.times import day_of
 from geotopics.functions.topics import ENTITY_TEXTS, entity_texts, heaviest_first, list_length
 from geotopics.grid import TILE, Box, Grid
-from geotopics.operators.posts import first_deliveries, has_location, located_texts, occurrence_weights, tiled_posts
+from geotopics.operators.posts import (
+    first_deliveries,
+    has_location,
+    located_texts,
+    occurrence_weights,
+    resolve_locations,
+    tiled_posts,
+)
 from geotopics.operators.weights import summarize
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import top_rows
@@ -35,6 +43,21 @@ def ingest_outcomes(posts: DataFrame, fence: Box, grid: Grid) -> DataFrame:
     )
 
 
+def conflicting_locations(posts: DataFrame, margin: float) -> DataFrame:
+    """The posts whose own position is not near their place, with the likely `cause`.
+
+    That is `no_fix` for (0, 0), `swapped` if exchanging the two numbers mends it, or else `elsewhere`.
+    """
+    place, lng, lat = Place(), F.col("lng"), F.col("lat")
+    cause = (
+        F.when((lng == 0) & (lat == 0), "no_fix")
+        .when(place.holds(lat, lng, margin), "swapped")
+        .otherwise("elsewhere")
+    )
+    at_odds = (F.col("source") == "exact") & place.has_box() & ~place.holds(lng, lat, margin)
+    return resolve_locations(posts).where(at_odds).withColumn("cause", cause)
+
+
 def top_place_topics(posts: DataFrame, limit: int) -> DataFrame:
     """Each tagged place's heaviest keywords, with their `share` of all that is said there."""
     tagged = first_deliveries(posts.withColumn("texts", entity_texts())).where(F.col("place_id").isNotNull())

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import sum_weights, tile_key
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
-from geotopics.grid import TILE, Box, tile_edges
-from geotopics.operators.grid_tables import grid_axes, row_axes
+from geotopics.grid import BOUNDS, TILE, Box, tile_edges
+from geotopics.operators.grid_tables import grid_axes, join_grids, row_axes
 from geotopics.operators.weights import keyword_weights, rank_topics, usable_topics, with_empty_answers
 from geotopics.plans.joins import lookup_join
+from geotopics.plans.ranking import first_rows
 
 
 def distinct_entries(dump: DataFrame) -> DataFrame:
@@ -32,17 +33,36 @@ def fit_to_grids(tiles: DataFrame, grids: DataFrame) -> DataFrame:
 
     Otherwise `misfit` is `unreadable`, `unknown_grid`, or `off_grid` if the bounds are no tile's.
     """
-    x, y = row_axes()
-    placed = lookup_join(tiles, grid_axes(grids), ["grid_id"], "left").withColumns(
-        {"ix": x.index(F.col("x0")), "iy": y.index(F.col("y0"))}
-    )
-    same_edges = reduce(operator.and_, (F.col(name) == edge for name, edge in tile_edges(x, y).items()))
     misfit = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("x").isNull(), "unknown_grid")
-        .when((F.least(*TILE) < 0) | ~same_edges, "off_grid")
+        .when(~F.col("fits"), "off_grid")
     )
-    return placed.withColumn("misfit", misfit).drop("x", "y")
+    placed = _placed(lookup_join(tiles, grid_axes(grids), ["grid_id"], "left"))
+    return placed.withColumn("misfit", misfit).drop("x", "y", "fits")
+
+
+def likeliest_grids(tiles: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each store's `readable_tiles`, and the `grid_id` that has the most of them as `fitting_tiles`.
+
+    `was_noted` tells whether the store names that grid itself, which also breaks ties.
+    """
+    corners = tiles.where("readable").select(
+        "store_id", F.col("grid_id").alias("noted"), *BOUNDS, F.col("x0").alias("lng"), F.col("y0").alias("lat")
+    )
+    fits = _placed(join_grids(corners, grids)).where("fits").groupBy("store_id", "grid_id").agg(
+        F.count("*").alias("fitting_tiles"), F.some(F.equal_null("noted", "grid_id")).alias("was_noted")
+    )
+    best = first_rows(fits, ["store_id"], [F.desc("fitting_tiles"), F.desc("was_noted"), "grid_id"])
+    return tiles.groupBy("store_id").agg(F.count_if("readable").alias("readable_tiles")).join(best, "store_id", "left")
+
+
+def _placed(tiles: DataFrame) -> DataFrame:
+    """Add the tile at an entry's corner in the grid that it is joined with, and whether the entry `fits` it."""
+    x, y = row_axes()
+    same_edges = reduce(operator.and_, (F.col(name) == edge for name, edge in tile_edges(x, y).items()))
+    indexed = tiles.withColumns({"ix": x.index(F.col("x0")), "iy": y.index(F.col("y0"))})
+    return indexed.withColumn("fits", (F.least(*TILE) >= 0) & same_edges)
 
 
 def audit_entries(fitted: DataFrame) -> DataFrame:

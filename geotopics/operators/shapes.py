@@ -96,7 +96,9 @@ def _circle_range(lng: Column, lat: Column, angle: float) -> dict[str, Column]:
     }
 
 
-def _covered_weights(points: DataFrame, cover: DataFrame, contains: Column, leaders: int, threshold: float) -> DataFrame:
+def _covered_weights(
+    points: DataFrame, cover: DataFrame, contains: Column, leaders: int, threshold: float
+) -> DataFrame:
     """Sum per `area_id`. Cells that are `whole` inside a shape count as sums; only rim points are tested."""
     spots = materialize(keyword_weights(usable_topics(points, [*TILE, "lng", "lat"]), [*TILE, "lng", "lat"]))
     bounds = Lookup(spots.groupBy("keyword").agg(*(total.alias(name) for name, total in keyword_bounds().items())))
@@ -108,7 +110,8 @@ def _covered_weights(points: DataFrame, cover: DataFrame, contains: Column, lead
         bounds.join(spots, ["keyword"]).withColumn("whole", F.lit(False)), allowMissingColumns=True
     )
     inside = lookup_join(spread(parts, "keyword", "lng"), cover, [*TILE, "whole"]).where(F.col("whole") | contains)
-    return keyword_weights(inside.withColumn("keyword", F.when(contends(threshold), F.col("keyword"))), ["area_id"])
+    keyword = F.when(contends(F.col("ceiling"), threshold), F.col("keyword"))
+    return keyword_weights(inside.withColumn("keyword", keyword), ["area_id"])
 
 
 def zone_topic_weights(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """From points to keyword weights per tile."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import hundredths
-from geotopics.functions.topics import RELEVANCE_THRESHOLD, plain_topic, sortable_topic
+from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first, plain_topic, sortable_topic
 from geotopics.grid import BOUNDS, TILE, Grid, tile_edges
 from geotopics.operators.grids import assign_tiles
 from geotopics.operators.weights import keyword_weights, usable_topics
@@ -40,12 +40,26 @@ def non_empty_tiles(weights: DataFrame, grid: Grid) -> DataFrame:
     return with_edges(weights.select(*TILE).distinct(), grid)
 
 
+def tile_pieces(weights: DataFrame) -> DataFrame:
+    """Each tile's `topics`, heaviest first, as one or more consecutive pieces.
+
+    A busy tile is cut into ranges, so that many tasks sort and encode it.
+    """
+    ranged = weights.repartitionByRange(*TILE, *heaviest_first()).withColumn("piece", F.spark_partition_id())
+    topics = F.transform(F.sort_array(F.collect_list(sortable_topic())), plain_topic)
+    return ranged.groupBy(*TILE, "piece").agg(topics.alias("topics"))
+
+
+def in_piece_order(value: Column) -> Column:
+    """Aggregate: the list of one value from each of a tile's pieces."""
+    return F.sort_array(F.collect_list(F.struct("piece", value.alias("value"))))["value"]
+
+
 def nest_tiles(weights: DataFrame, grid: Grid) -> DataFrame:
     """One record per non-empty tile with its bounds, all its `topics`, heaviest first, and `main`.
 
-    A record holds its tile's whole vocabulary, so this form is only for handing tiles to a map or a
-    key-value store. Everything else works on the rows.
+    A record holds its tile's whole vocabulary, so this form is only for handing tiles to a map.
+    Everything else works on the rows.
     """
-    topics = F.transform(F.sort_array(F.collect_list(sortable_topic())), plain_topic)
-    tiles = with_edges(weights.groupBy(*TILE).agg(topics.alias("topics")), grid)
-    return tiles.select(*TILE, *BOUNDS, "topics", F.col("topics")[0].alias("main"))
+    tiles = tile_pieces(weights).groupBy(*TILE).agg(F.flatten(in_piece_order(F.col("topics"))).alias("topics"))
+    return with_edges(tiles, grid).select(*TILE, *BOUNDS, "topics", F.col("topics")[0].alias("main"))

@@ -80,7 +80,9 @@ def regions(weights: DataFrame, grid: Grid) -> DataFrame:
     )
     region_ix, region_iy = grid.tile_of(F.col("root"))
     return lookup_join(members, sizes, ["root"]).select(
-        *TILE, "main_keyword", region_ix.alias("region_ix"), region_iy.alias("region_iy"), "region_tiles", "region_weight"
+        *TILE, "main_keyword", region_ix.alias(
+            "region_ix"
+        ), region_iy.alias("region_iy"), "region_tiles", "region_weight"
     )
 
 
@@ -127,5 +129,7 @@ def _dot_products(entries: DataFrame, count: int, grid: Grid) -> DataFrame:
         lambda key, matrix: column_products(matrix).assign(low=key[0], high=key[1]),
         "a bigint, b bigint, dot double, low bigint, high bigint",
     )
-    due = (F.floor(F.col("a") / _TILES_PER_BLOCK) == F.col("low")) & (F.floor(F.col("b") / _TILES_PER_BLOCK) == F.col("high"))
+    due = (F.floor(F.col("a") / _TILES_PER_BLOCK) == F.col("low")) & (
+        F.floor(F.col("b") / _TILES_PER_BLOCK) == F.col("high")
+    )
     return partial.where(due).groupBy("a", "b").agg(F.sum("dot").alias("dot"))

@@ -4,6 +4,8 @@ Collection runs are few, so the merged ones are noted with the tiles themselves.
 they go through a `Ledger` first.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from geotopics.operators.tiles import tile_topic_weights
 from geotopics.plans.joins import lookup_join
 from geotopics.sources.ledgers import Ledger
 from geotopics.sources.outputs import Output
-from geotopics.sources.tile_store import TileStore
+from geotopics.sources.tile_store import TileStore, check_grid
 
 
 def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
@@ -24,7 +26,7 @@ def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
 
     Each stored row tells its `previous_weight` and whether this merge `inserted`, `updated` or `kept` it.
     """
-    store.check_grid(grid)
+    check_grid(store.output, grid)
     merged = store.output.notes.get("runs", [])
     fresh = points.where(~F.col("run_no").isin(merged))
     runs = fresh.agg(F.collect_set("run_no")).first()[0]
@@ -49,7 +51,9 @@ def retract_posts(store: TileStore, retracted: Output, posts: DataFrame, deletio
     """
     ledger = Ledger(retracted, ["post_id"])
     notices = ledger.unseen(deletions.select("post_id").distinct())
-    deleted = lookup_join(posts.select("post_id", "entities", "coordinates", "place"), notices, ["post_id"], "left_semi")
+    deleted = lookup_join(
+        posts.select("post_id", "entities", "coordinates", "place"), notices, ["post_id"], "left_semi"
+    )
     pending = ledger.record(located_texts(deleted).select("post_id", "lng", "lat", "texts"), store.output)
 
     removals = occurrence_weights(on_tiles(pending, store.grid), TILE).withColumns(
@@ -68,6 +72,7 @@ def load_days(days: Output, loaded: Output, delivery: DataFrame, grid: Grid) ->
 
     `late_weight` is the part of a weight that was first received after its day.
     """
+    check_grid(days, grid)
     ledger = Ledger(loaded, ["post_id"])
     posts = first_deliveries(located_texts(delivery)).select(
         "post_id",
@@ -87,7 +92,7 @@ def load_days(days: Output, loaded: Output, delivery: DataFrame, grid: Grid) ->
     totals = days.with_stored(added, touched).groupBy(keys).agg(
         F.sum("weight").alias("weight"), F.sum("late_weight").alias("late_weight")
     )
-    days.replace_partitions(totals.orderBy(keys), touched, loads=ledger.loads)
+    days.replace_partitions(totals.orderBy(keys), touched, loads=ledger.loads, grid=asdict(grid))
 
 
 def upsert_places(catalog: Output, counted: Output, delivery: DataFrame) -> None:

@@ -49,13 +49,18 @@ def rank_topics(weights: DataFrame, keys: list[str], threshold: float = RELEVANC
 
     Rank 0 is the main topic, whatever it weighs. Ranks from 1 list every keyword above the threshold,
     heaviest first. Of the long tail under the threshold only the best can matter, so it is reduced
-    to that one row before anything is shuffled or sorted.
+    to that one row before anything is shuffled.
     """
-    listed = F.col("weight") > threshold
-    contenders = weights.groupBy(*keys, F.when(listed, F.col("keyword")).alias("listed")).agg(main_topic().alias("best"))
-    ranked = rank_rows(contenders.select(*keys, "best.*"), keys, heaviest_first())
-    ranks = F.array(F.when(F.col("rank") == 1, 0), F.when(listed, F.col("rank")))
-    return ranked.select(*keys, F.explode(ranks).alias("rank"), "keyword", "weight").where(F.col("rank").isNotNull())
+    listed = F.when(F.col("weight") > threshold, F.col("keyword"))
+    shortlist = weights.groupBy(*keys, listed).agg(main_topic().alias("best")).select(*keys, "best.*")
+    return rank_shortlist(shortlist, keys, threshold)
+
+
+def rank_shortlist(shortlist: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """`rank_topics` for weights that have lost their long tail already."""
+    ranks = F.array(F.when(F.col("rank") == 1, 0), F.when(F.col("weight") > threshold, F.col("rank")))
+    ranked = rank_rows(shortlist, keys, heaviest_first())
+    return ranked.select(*keys, F.explode(ranks).alias("rank"), "keyword", "weight").where(F.isnotnull("rank"))
 
 
 def with_empty_answers(ranked: DataFrame, groups: DataFrame) -> DataFrame:
@@ -67,21 +72,21 @@ def with_empty_answers(ranked: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def summarize_answers(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """Each answer's `main_keyword`, `main_weight` and number of `listed` topics; all null without a topic."""
-    listed = F.max(F.when(F.col("keyword").isNotNull(), F.col("rank")))
-    return ranked.groupBy(*keys).agg(*main_columns(), listed.alias("listed"))
+    """The `main_keyword`, `main_weight` and number of `listed` topics of each answer of `rank_topics`."""
+    mains = ranked.where(F.col("rank") == 0).select(
+        *keys, F.col("keyword").alias("main_keyword"), F.col("weight").alias("main_weight")
+    )
+    return mains.join(ranked.groupBy(*keys).agg(F.max("rank").alias("listed")), keys)
 
 
 def nest_answers(ranked: DataFrame, keys: list[str], page_size: int = TOPICS_PER_PAGE) -> DataFrame:
-    """Answers as records (`keys`, `page`, `main`, `topics`).
+    """The answers of `rank_topics` as records (`keys`, `page`, `main`, `topics`).
 
-    `topics` is empty if nothing passes the threshold, and null, like `main`, if there is no topic at
-    all. An answer is one record unless its list is longer than a page; only page 0 has `main`.
+    `topics` is empty if nothing passes the threshold. An answer is one record unless its list is
+    longer than a page; only page 0 has `main`.
     """
     rank, topic = F.col("rank"), F.struct("keyword", "weight")
-    pages = ranked.groupBy(*keys, F.floor(F.greatest(rank - 1, F.lit(0)) / page_size).alias("page")).agg(
-        F.max(F.when((rank == 0) & F.col("keyword").isNotNull(), topic)).alias("main"),
-        F.sort_array(F.collect_list(F.when(rank > 0, F.struct(rank, topic.alias("topic"))))).alias("entries"),
-        F.count("keyword").alias("known"),
+    entries = F.sort_array(F.collect_list(F.when(rank > 0, F.struct(rank, topic.alias("topic")))))
+    return ranked.groupBy(*keys, F.floor(F.greatest(rank - 1, F.lit(0)) / page_size).alias("page")).agg(
+        F.max(F.when(rank == 0, topic)).alias("main"), entries["topic"].alias("topics")
     )
-    return pages.select(*keys, "page", "main", F.when(F.col("known") > 0, F.col("entries.topic")).alias("topics"))

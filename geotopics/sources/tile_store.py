@@ -54,23 +54,24 @@ class TileStore:
 
     def add(self, weights: DataFrame, grid: Grid, step: Step | None = None) -> TileStore:
         """Add weights to the stored ones, usually without rewriting those."""
-        self.check_grid(grid)
+        check_grid(self.output, grid)
         if len(self.output.folders()) > _MOST_INCREMENTS:
             return self.save(keyword_weights(self.output.with_stored(weights), TILE), grid, step)
         self.output.append(weights.sortWithinPartitions(*TILE), step, grid=asdict(grid))
         return self
 
-    def check_grid(self, grid: Grid) -> None:
-        """Refuse to mix in tiles of another grid."""
-        if self.output.exists and self.grid != grid:
-            raise ValueError(f"the store holds tiles of {self.grid}, not of {grid}")
-
     def _built(self) -> Output:
         if not self.output.exists:
             raise FileNotFoundError(f"the tile store {self._path} has not been built yet")
         return self.output
 
 
+def check_grid(tiles: Output, grid: Grid) -> None:
+    """Refuse to mix tiles of another grid into stored ones."""
+    if tiles.exists and (stored := Grid(**tiles.notes["grid"])) != grid:
+        raise ValueError(f"the store holds tiles of {stored}, not of {grid}")
+
+
 def build_store(points: DataFrame, grid: Grid, out: Workspace) -> TileStore:
     """Replace a workspace's tile store by the tiles of `points`."""
     return TileStore.of(out).save(tile_topic_weights(points, grid), grid)

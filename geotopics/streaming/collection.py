@@ -26,7 +26,9 @@ def collect_feed(lines: DataFrame, fence: Box, out: Workspace, trigger: Trigger
             malformed.append(parsed.where(F.col("kind") == "malformed").select(lines.columns), step)
             points.append(as_points(parsed, *keep).where(fence.contains()), step)
 
-    return start_stream(located_texts(parse_lines(lines)).select(*lines.columns, "kind", *LOCATED), publish, out, trigger)
+    return start_stream(
+        located_texts(parse_lines(lines)).select(*lines.columns, "kind", *LOCATED), publish, out, trigger
+    )
 
 
 def collect_unique_points(posts: DataFrame, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -13,7 +13,10 @@ DELIVERIES = 3
 
 
 def replay(
-    out: Workspace, start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, Column], deliveries: int = DELIVERIES
+    out: Workspace, start: Callable[
+        ...,
+        StreamingQuery,
+    ], *tables: tuple[DataFrame, Column], deliveries: int = DELIVERIES
 ) -> None:
     """Land tables in consecutive deliveries, and run the stream from a standstill after each.
 
@@ -23,7 +26,9 @@ def replay(
     """
     folder = Folder(out.spark, out.path("replay"))
     first, order = tables[0]
-    cuts = first.select(order.alias("order")).approxQuantile("order", [n / deliveries for n in range(1, deliveries)], 0.01)
+    cuts = first.select(order.alias("order")).approxQuantile(
+        "order", [n / deliveries for n in range(1, deliveries)], 0.01
+    )
 
     streams = []
     for table, (rows, order) in enumerate(tables):

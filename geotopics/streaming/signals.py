@@ -19,7 +19,11 @@ _TOPIC = [*TILE, "keyword"]
 
 
 def raise_alerts(
-    posts: DataFrame, grid: Grid, out: Workspace, threshold: int = RELEVANCE_THRESHOLD, trigger: Trigger = UNTIL_CAUGHT_UP
+    posts: DataFrame,
+    grid: Grid,
+    out: Workspace,
+    threshold: int = RELEVANCE_THRESHOLD,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append to `alerts` the moment at which a keyword's count in a tile first passes the threshold.
 
@@ -69,7 +73,9 @@ def track_bursts(
 
     def publish(batch: DataFrame, step: Step) -> None:
         slots = batch.groupBy(*_TOPIC, "slot", "user_id").agg(
-            F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), count_as_weight().alias("weight")
+            F.min(
+                "created_at"
+            ).alias("started_at"), F.max("created_at").alias("ended_at"), count_as_weight().alias("weight")
         )
         with cached(slots):
             activity.append(slots.sortWithinPartitions("slot"), step)

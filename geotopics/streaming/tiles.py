@@ -73,6 +73,10 @@ def answer_request_stream(
 def _mains_at_midnight(daily: DataFrame, asked: DataFrame, grid: Grid) -> DataFrame:
     """The main topic of each asked `span` and `day`, over all days before it. A batch asks about few days."""
     midnights = F.lit(asked.agg(F.collect_set("day")).first()[0]).cast("array<date>")
-    visible = spread(daily, "keyword").withColumn("midnight", F.explode(midnights)).where(F.col("day") < F.col("midnight"))
+    visible = (
+        spread(daily, "keyword")
+        .withColumn("midnight", F.explode(midnights))
+        .where(F.col("day") < F.col("midnight"))
+    )
     tiles = materialize(keyword_weights(visible.withColumn("day", F.col("midnight")), ["day", *TILE]))
     return summarize(span_topic_weights(tiles, asked, grid, "day", threshold=LEADERS_ONLY), ["span", "day"])

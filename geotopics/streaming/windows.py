@@ -19,7 +19,9 @@ _HOUR_TILE = ["hour_start", *TILE]
 _BEFORE_ALL_TIME = -(2**62)
 
 
-def track_hourly_topics(posts: DataFrame, grid: Grid, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def track_hourly_topics(
+    posts: DataFrame, grid: Grid, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep each hour and tile's main topic and volume in `hourly_topics`, however late posts come.
 
     Counts only grow, so the new main topic is the stored one or a keyword that has just changed. A
@@ -27,7 +29,9 @@ def track_hourly_topics(posts: DataFrame, grid: Grid, out: Workspace, trigger: T
     """
     table = out.output("hourly_topics", by="day")
     texts = tiled_posts(posts, grid).select(
-        hour_start("created_at").alias("hour_start"), *TILE, F.posexplode(F.array_compact("texts")).alias("offset", "text")
+        hour_start("created_at").alias("hour_start"), *TILE, F.posexplode(
+            F.array_compact("texts")
+        ).alias("offset", "text")
     )
     counts = (
         texts.withColumn("keyword", normalize_keyword(F.col("text")))

@@ -45,7 +45,9 @@ def odd_tables() -> dict[str, list]:
         "feed_lines": [{"received_at": at(days=6, minutes=n), "payload": line} for n, line in enumerate(_feed(posts))],
         "point_files": [{"file_name": "points.json", "file_text": text} for text in _files(points)],
         "tile_store": _dump() * 2,
-        "request_log": [(n, at(days=n % 30, hours=2), draw.choice([1, 2, None]), url) for n, url in enumerate(_URLS * 2)] * 2,
+        "request_log": [
+            (n, at(days=n % 30, hours=2), draw.choice([1, 2, None]), url) for n, url in enumerate(_URLS * 2)
+        ] * 2,
         "areas": [area(*bounds) for bounds in _AREAS],
         "grids": [dict(zip(("x0", "y0", "x1", "y1", "tile_size"), grid, strict=True)) for grid in _GRIDS],
         "zones": [{"rings": rings} for rings in _ZONES],
@@ -81,7 +83,9 @@ def _posts(draw: random.Random) -> list[dict]:
                 number if draw.random() < 0.85 else draw.randrange(10),
                 draw.choice([_position(draw), _position(draw), None, None if number % 9 else (11,)]),
                 created_at=written,
-                received_at=written + (at(minutes=draw.choice([0, 0, 1, 70, 110, 4000, -5]), microseconds=number) - at()),
+                received_at=written + (
+                    at(minutes=draw.choice([0, 0, 1, 70, 110, 4000, -5]), microseconds=number) - at()
+                ),
                 user_id=draw.randrange(12),
                 lang=draw.choice(["it", "de", "*", "und", None]),
                 entities=entities if draw.random() < 0.97 else None,
@@ -100,15 +104,30 @@ def _feed(posts: list[dict]) -> list:
     ]
     lines = _sound_json(whole)
     damaged = [lines[0][:40], lines[1] + "x", lines[2] + lines[3], f"[{lines[4]}]", "<html>busy</html>", "42", "null"]
-    mistyped = ['{"id": "1"}', '{"id": 1.5}', '{"id": 1, "lang": 5}', '{"id": 1, "entities": {"hashtags": [{"text": 5}]}}']
-    others = [None, "", " \t\r", "{}", '{"limit": {"track": 3}}', '{"id": null}', '{"id": 1, "created_at": "2025-03-03"}']
+    mistyped = [
+        '{"id": "1"}',
+        '{"id": 1.5}',
+        '{"id": 1, "lang": 5}',
+        '{"id": 1, "entities": {"hashtags": [{"text": 5}]}}',
+    ]
+    others = [
+        None,
+        "",
+        " \t\r",
+        "{}",
+        '{"limit": {"track": 3}}',
+        '{"id": null}',
+        '{"id": 1, "created_at": "2025-03-03"}',
+    ]
     return lines + damaged + mistyped + others
 
 
 def _files(points: list[dict]) -> list:
     lines = _sound_json(points[:150])
     array = f"[{','.join(lines[:70])}]"
-    mixed = "\n".join([lines[0], lines[1][:20], "", '{"lat": "45"}', '{"topics": [{"keyword": 5}]}', "{}", "[1]", array])
+    mixed = "\n".join(
+        [lines[0], lines[1][:20], "", '{"lat": "45"}', '{"topics": [{"keyword": 5}]}', "{}", "[1]", array]
+    )
     return [array, array, "\r\n".join(lines[70:]) + "\r\n", array[:-30], mixed, "[]", "", None]
 
 
@@ -174,7 +193,10 @@ _GRIDS = [
 ]
 _ZONES = [
     [[[10.05, 45.05], [12.55, 45.15], [11.45, 47.5]]],
-    [[[10.4, 45.5], [12.3, 45.5], [12.3, 46.6], [10.4, 46.6], [10.4, 45.5]], [[11.01, 46.01], [11.3, 46.01], [11.1, 46.3]]],
+    [
+        [[10.4, 45.5], [12.3, 45.5], [12.3, 46.6], [10.4, 46.6], [10.4, 45.5]],
+        [[11.01, 46.01], [11.3, 46.01], [11.1, 46.3]],
+    ],
     [[[10.5, 45.6], [12.21, 46.4], [12.21, 45.6], [10.5, 46.4]], [[0, 0], [NAN, 60], [30, 60]], None],
     [[[-500, -500], [500, -500], [0, 900]]],
     [[[11, 46], [12, 47]], [[10, 45], [12], [11, 47]]],

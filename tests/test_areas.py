@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from geotopics import Box, Grid
 from geotopics.operators.area_reports import distinctive_topics
-from geotopics.operators.areas import query_area, query_areas
-from geotopics.operators.tiles import nest_tiles, non_empty_tiles, tile_topic_weights
-from geotopics.operators.weights import nest_answers
+from geotopics.operators.areas import AreaAnswers, query_area
+from geotopics.operators.tiles import nest_tiles, non_empty_tiles, tile_pieces, tile_topic_weights
 from geotopics.sources.tile_json import tiles_from_json, tiles_to_json
 from tests.support import area, frame, point, rows
 
@@ -46,15 +45,24 @@ ANSWERS = {
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return frame(spark, "ix long, iy long, keyword string, weight double", rows(tile_topic_weights(frame(spark, "points", POINTS), GRID)))
+    return frame(
+        spark,
+        "ix long, iy long, keyword string, weight double",
+        rows(tile_topic_weights(frame(spark, "points", POINTS), GRID)),
+    )
 
 
 def test_only_tiles_with_topics_are_kept(weights):
-    assert rows(non_empty_tiles(weights, GRID)) == [(0, 0, 0, 0, 1, 1), (0, 1, 0, 1, 1, 2), (1, 0, 1, 0, 2, 1), (2, 1, 2, 1, 2.5, 2)]
+    assert rows(non_empty_tiles(weights, GRID)) == [
+        (0, 0, 0, 0, 1, 1),
+        (0, 1, 0, 1, 1, 2),
+        (1, 0, 1, 0, 2, 1),
+        (2, 1, 2, 1, 2.5, 2),
+    ]
 
 
 def test_tiles_are_spelled_as_key_value_entries(weights):
-    entries = rows(tiles_to_json(nest_tiles(weights, GRID)), "tile_key", "tile_json")
+    entries = rows(tiles_to_json(weights, GRID), "tile_key", "tile_json")
     assert {key: json.loads(value) for key, value in entries} == {
         "0.0X0.0": {"coords": [[0, 0], [1, 1]], "topics": [["a", 5], ["b", 4]], "main": ["a", 5]},
         "0.0X1.0": {"coords": [[0, 1], [1, 2]], "topics": [["c", 0.3]], "main": ["c", 0.3]},
@@ -63,21 +71,28 @@ def test_tiles_are_spelled_as_key_value_entries(weights):
     }
 
 
-def test_decoding_undoes_encoding(spark):
-    topics = [('"\\\n', 0.07), ("", -1), ("😀", 0), ("5", 123456789.01), ("null", 1e15)]
-    tiles = nest_tiles(tile_topic_weights(frame(spark, "points", [point(2.5, 2, *topics)]), GRID), GRID)
+def test_decoding_undoes_encoding_of_a_tile_in_several_pieces(strained_spark):
+    topics = [("null", 1e15), ("5", 123456789.01), ("[]", 1), ('"\\\n', 0.07), ("😀", 0), ("", -1)]
+    weights = tile_topic_weights(frame(strained_spark, "points", [point(2.5, 2, *topics)]), GRID)
+    assert tile_pieces(weights).count() > 1
     columns = ["x0", "y0", "x1", "y1", "topics", "main"]
-    assert rows(tiles_from_json(tiles_to_json(tiles).select("tile_json")), *columns) == rows(tiles, *columns)
+    entries = [{"keyword": keyword, "weight": weight} for keyword, weight in topics]
+    for tiles in (tiles_from_json(tiles_to_json(weights, GRID)), nest_tiles(weights, GRID)):
+        assert rows(tiles, *columns) == [(2, 1, 2.5, 2, entries, entries[0])]
 
 
 @pytest.mark.parametrize("bounds", ANSWERS)
 def test_one_rectangle(weights, bounds):
-    assert rows(query_area(weights, GRID, Box(*bounds))) == [(rank, *topic) for rank, topic in enumerate(ANSWERS[bounds])]
+    assert rows(query_area(weights, GRID, Box(*bounds))) == [
+        (rank, *topic) for rank, topic in enumerate(ANSWERS[bounds])
+    ]
 
 
 def test_a_table_of_rectangles(spark, weights):
-    answers = query_areas(weights, GRID, frame(spark, "areas", [area(*bounds) for bounds in ANSWERS]))
-    assert rows(answers) == [(n, rank, *topic) for n, topics in enumerate(ANSWERS.values(), 1) for rank, topic in enumerate(topics)]
+    answers = AreaAnswers(weights, GRID, frame(spark, "areas", [area(*bounds) for bounds in ANSWERS])).ranked()
+    assert rows(answers) == [
+        (n, rank, *topic) for n, topics in enumerate(ANSWERS.values(), 1) for rank, topic in enumerate(topics)
+    ]
 
 
 def test_the_threshold_can_be_set(weights):
@@ -86,7 +101,7 @@ def test_the_threshold_can_be_set(weights):
 
 def test_nested_answers_tell_no_listed_topic_from_no_topic_and_continue_on_pages(spark, weights):
     areas = frame(spark, "areas", [area(0, 0, 2, 2), area(1, 0, 2, 1), area(1, 1, 2, 2)])
-    nested = nest_answers(query_areas(weights, GRID, areas), ["area_id"], page_size=2)
+    nested = AreaAnswers(weights, GRID, areas).nested(page_size=2)
     assert rows(nested, "area_id", "page", "main.weight", "topics.keyword") == [
         (1, 0, 5, ["a", "b"]),
         (1, 1, None, ["c"]),
@@ -98,7 +113,9 @@ def test_nested_answers_tell_no_listed_topic_from_no_topic_and_continue_on_pages
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sums_are_exact_however_rows_are_partitioned(spark, partitions):
     topic = F.struct(F.lit("a").alias("keyword"), F.lit(0.07).alias("weight"))
-    points = spark.range(1_000_001, numPartitions=partitions).withColumns({"lng": F.lit(1.0), "lat": F.lit(1.0), "topics": F.array(topic)})
+    points = spark.range(1_000_001, numPartitions=partitions).withColumns(
+        {"lng": F.lit(1.0), "lat": F.lit(1.0), "topics": F.array(topic)}
+    )
     assert rows(tile_topic_weights(points, GRID)) == [(1, 1, "a", 70000.07)]
 
 

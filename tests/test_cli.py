@@ -11,7 +11,9 @@ from tests.support import rows
 
 def land(path, count, hashtag):
     # A made-up post, delivered `count` times and followed by a line that is cut short.
-    line = json.dumps({"id": 1, "entities": {"hashtags": [{"text": hashtag}]}, "coordinates": {"coordinates": [11, 46]}})
+    line = json.dumps(
+        {"id": 1, "entities": {"hashtags": [{"text": hashtag}]}, "coordinates": {"coordinates": [11, 46]}}
+    )
     path.write_text("\n".join([line] * count + [line[:20]]))
 
 
@@ -40,7 +42,11 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, capsys):
 
 @pytest.mark.parametrize(
     ("command", "complaint"),
-    [("build 9 36 17 48 0 --points none", "positive"), ("query 9 nan 17 48", "finite"), ("query 9 36 17 48", "not been built")],
+    [
+        ("build 9 36 17 48 0 --points none", "positive"),
+        ("query 9 nan 17 48", "finite"),
+        ("query 9 36 17 48", "not been built"),
+    ],
 )
 def test_bad_commands_write_nothing(spark, tmp_path, capsys, command, complaint):
     with pytest.raises(SystemExit):

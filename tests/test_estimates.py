@@ -32,13 +32,17 @@ def test_reach_is_within_eight_percent(spark, data_dir):
 
 
 def test_heavy_topics_are_all_found_and_light_ones_never(spark, data_dir):
-    exact = grouped(duck(data_dir).execute(f"SELECT ix, iy, keyword, count(*) FROM {occurrences(1)} GROUP BY ALL").fetchall())
+    exact = grouped(
+        duck(data_dir).execute(f"SELECT ix, iy, keyword, count(*) FROM {occurrences(1)} GROUP BY ALL").fetchall()
+    )
     reported = rows(estimates.approx_heavy_topics(spark, data_dir))
     totals = {tile: sum(counts.values()) for tile, counts in exact.items()}
     for ix, iy, keyword, estimate, total in reported:
         assert total == totals[ix, iy]
         assert abs(estimate - exact[ix, iy][keyword]) <= total / 200 <= exact[ix, iy][keyword]
-    heavy = {(*tile, keyword) for tile in exact for keyword, count in exact[tile].items() if count * 100 >= totals[tile]}
+    heavy = {
+        (*tile, keyword) for tile in exact for keyword, count in exact[tile].items() if count * 100 >= totals[tile]
+    }
     assert heavy <= {row[:3] for row in reported}
 
 
@@ -70,7 +74,9 @@ def test_colocated_pairs_are_exact_and_nearly_complete(spark, data_dir):
 
 
 def test_balanced_lines_are_near_their_quantiles(spark, data_dir):
-    inside = duck(data_dir).execute(f"SELECT list(lng ORDER BY lng), list(lat ORDER BY lat) FROM points WHERE {IN_ITALY}")
+    inside = duck(data_dir).execute(
+        f"SELECT list(lng ORDER BY lng), list(lat ORDER BY lat) FROM points WHERE {IN_ITALY}"
+    )
     values = dict(zip(("lng", "lat"), inside.fetchall()[0], strict=True))
     lines = rows(estimates.approx_balanced_grid(spark, data_dir))
     assert [line[:2] for line in lines] == [(axis, number) for axis in ("lat", "lng") for number in range(1, 32)]
@@ -84,7 +90,9 @@ def test_sample_draws_up_to_twenty_different_points_of_every_tile(spark, data_di
     points = duck(data_dir).execute(f"SELECT ix, iy, point_id, lng, lat FROM {tiled('points', 0.5)}").fetchall()
     sizes = Counter(row[:2] for row in points)
     sample = rows(estimates.sample_map_points(spark, data_dir))
-    assert [row[:3] for row in sample] == [(*tile, n + 1) for tile in sorted(sizes) for n in range(min(sizes[tile], 20))]
+    assert [row[:3] for row in sample] == [
+        (*tile, n + 1) for tile in sorted(sizes) for n in range(min(sizes[tile], 20))
+    ]
     assert len({(*row[:2], *row[3:6]) for row in sample} & set(points)) == len(sample)
     assert sum(row[-1] for row in sample) == pytest.approx(len(points))
 

@@ -57,7 +57,9 @@ def test_indexes_agree_with_comparing_against_exact_edges(spark, origin, step, t
     axis = Grid(lower[0], 0, end / 100_000, 1, step / 100_000).x
     values = [math.nextafter(edge, to) for edge in [*lower, reach, end / 100_000] for to in (-INF, edge, INF)]
     x = F.col("x")
-    found = frame(spark, "x double", zip([*values, -1e308, 1e308])).select(x, axis.index(x), axis.first_touched(x), axis.last_touched(x))
+    found = frame(spark, "x double", zip([*values, -1e308, 1e308])).select(
+        x, axis.index(x), axis.first_touched(x), axis.last_touched(x)
+    )
     assert axis.count == len(lower)
     for value, index, first, last in rows(found):
         assert index == bisect_right(lower, value) - 1

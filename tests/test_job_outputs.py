@@ -1,5 +1,6 @@
 """What jobs write besides the result that they return."""
 
+import json
 from pathlib import Path
 
 from geotopics.jobs import answers, ingest, stores, tiling
@@ -26,7 +27,9 @@ def test_unreadable_lines_are_kept_with_their_file(spark, tmp_path, out):
 
 
 def test_a_collection_without_history_or_points_saves_nothing(spark, tmp_path, out):
-    read_input(spark, write_tables(tmp_path, posts=[post(1, None, "a")]), "posts").write.parquet(f"{tmp_path}/new/posts.parquet")
+    read_input(spark, write_tables(tmp_path, posts=[post(1, None, "a")]), "posts").write.parquet(
+        f"{tmp_path}/new/posts.parquet"
+    )
     assert ingest.resume_collection(spark, f"{tmp_path}/new", out.root).count() == 0
     assert not Path(out.path("points")).exists()
 
@@ -51,6 +54,16 @@ def test_exported_entries_decode_to_the_tile_weights(spark, odd_dir):
     assert weights == sorted(expected, key=lambda row: (*row[:2], -row[3], row[2]))
 
 
+def test_exported_responses_spell_the_ranked_answers(spark, odd_dir, out):
+    decoded = []
+    for area_id, _, text in rows(answers.export_area_json(spark, odd_dir, out.root)):
+        response = json.loads(text)
+        assert (response["main"] is None) == (response["topics"] is None)
+        pairs = [response["main"] or [None, None], *(response["topics"] or [])]
+        decoded += [(area_id, rank, *pair) for rank, pair in enumerate(pairs)]
+    assert decoded == rows(answers.query_areas(spark, odd_dir, out.root, build=False))
+
+
 def test_a_pyramid_level_can_be_read_alone(spark, odd_dir, out):
     pyramid = rows(tiling.tile_pyramid(spark, odd_dir, out.root))
     (folder,) = out.output("pyramid", by="level").folders([3])

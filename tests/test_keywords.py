@@ -76,7 +76,9 @@ def test_centrality_with_split_hubs_chains_and_islands(spark, tmp_path, monkeypa
     monkeypatch.setattr(keyword_network, "_NEIGHBOURS_PER_PART", 16)
     star = [point(11, 46, "hub", f"leaf{n}", "hub", None) for n in range(200)]
     chain = [point(None, None, f"link{n}", (f"link{n + 1}", None)) for n in range(40)]
-    check_centrality(spark, write_tables(tmp_path, points=star + chain + [point(11, 46, "", " ")] * 300 + [point(1, 1, "alone")]))
+    check_centrality(
+        spark, write_tables(tmp_path, points=star + chain + [point(11, 46, "", " ")] * 300 + [point(1, 1, "alone")])
+    )
 
 
 def test_long_lists_are_paired_in_full(spark, monkeypatch):

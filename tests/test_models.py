@@ -9,7 +9,6 @@ import pytest
 
 from geotopics.jobs import models
 from geotopics.jobs.sql_parts import FIRST_DELIVERIES, POINT_KEYWORDS, post_points, tiled
-from geotopics.learning.vectors import related_keywords
 from tests.support import at, duck, point, post, rows, write_tables
 
 THEMES = {name: [f"{name}{n}" for n in range(12)] for name in ("food", "music", "sport")}
@@ -52,13 +51,17 @@ def test_guessed_tiles_are_as_good_as_keyword_votes(spark, data_dir, out):
     sizes = Counter(row[2] for row in train)
 
     def vote(keywords):
-        shares = [Counter({tile: n / uses[keyword].total() for tile, n in uses[keyword].items()}) for keyword in keywords]
+        shares = [
+            Counter({tile: n / uses[keyword].total() for tile, n in uses[keyword].items()}) for keyword in keywords
+        ]
         return best(sum(shares, Counter()) or sizes)
 
     guesses = rows(models.learn_post_tiles(spark, data_dir, out.root))
     assert [row[:3] for row in guesses] == sorted((post_id, *tile) for post_id, _, tile, _ in test)
     assert {row[3:] for row in guesses} <= set(sizes)
-    hits, voted = sum(row[1:3] == row[3:] for row in guesses), sum(vote(keywords) == tile for _, _, tile, keywords in test)
+    hits, voted = sum(row[1:3] == row[3:] for row in guesses), sum(
+        vote(keywords) == tile for _, _, tile, keywords in test
+    )
     assert hits >= 0.9 * voted
     placed = {post_id for (post_id,) in rows(out.output("placed_posts").read(), "post_id")}
     assert placed and not placed & {row[0] for row in train + test}
@@ -80,10 +83,14 @@ def test_forecast_is_as_good_as_weekday_means(spark, data_dir):
     first, last = min(row[1] for row in train), max(row[1] for row in test)
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
     forecast = rows(models.forecast_tile_volume(spark, data_dir))
-    assert [row[:3] for row in forecast] == [(*tile, day) for tile in sorted({row[2] for row in train}) for day in days[-7:]]
+    assert [row[:3] for row in forecast] == [
+        (*tile, day) for tile in sorted({row[2] for row in train}) for day in days[-7:]
+    ]
     for ix, iy, day, actual, baseline, predicted in forecast:
         assert actual == counts[(ix, iy), day] and predicted >= 0
-        assert baseline == pytest.approx(np.mean([counts[(ix, iy), past] for past in days[:-7] if (day - past).days % 7 == 0]))
+        assert baseline == pytest.approx(
+            np.mean([counts[(ix, iy), past] for past in days[:-7] if (day - past).days % 7 == 0])
+        )
     actual, baseline, predicted = np.array([row[3:] for row in forecast]).T
     assert np.abs(predicted - actual).mean() <= 1.1 * np.abs(baseline - actual).mean()
 
@@ -102,7 +109,9 @@ def test_recommendations_are_new_and_as_good_as_the_most_widespread(spark, data_
     assert len({(ix, iy, keyword) for ix, iy, _, keyword, _ in recommended}) == len(recommended)
     for ix, iy, _, keyword, hit in recommended:
         assert keyword in spread and keyword not in used[ix, iy] and hit == (keyword in later[ix, iy])
-    hits, baseline_hits = sum(row[-1] for row in recommended), sum(len(later[tile] & set(baseline[tile])) for tile in used)
+    hits, baseline_hits = sum(row[-1] for row in recommended), sum(
+        len(later[tile] & set(baseline[tile])) for tile in used
+    )
     assert hits >= 0.8 * baseline_hits
 
 
@@ -136,7 +145,11 @@ def test_held_out_labels_do_not_vote(spark, tmp_path):
 
 
 def test_centres_are_settled_and_beat_square_tiles(spark, data_dir, out):
-    points = np.array(duck(data_dir).execute(f"SELECT point_id, lng, lat, ix * 6 + iy FROM {tiled('points', 2)} ORDER BY 1").fetchall())
+    points = np.array(
+        duck(data_dir).execute(
+            f"SELECT point_id, lng, lat, ix * 6 + iy FROM {tiled('points', 2)} ORDER BY 1"
+        ).fetchall()
+    )
     assigned = np.array(rows(models.learn_activity_centres(spark, data_dir, out.root)))
     saved = np.array(rows(out.output("centres").read()))
     positions, centres = points[:, 1:3], assigned[:, 2:]
@@ -161,6 +174,10 @@ def test_only_authors_who_repeat_themselves_are_automated(spark, tmp_path, machi
     data_dir = write_tables(tmp_path, posts=posts + [posts[-1]] * 100)
     verdicts = dict(rows(models.detect_automated_authors(spark, data_dir), "user_id", "is_automated"))
     assert len(verdicts) == 121 and {author for author in verdicts if verdicts[author]} == machines
+    human = Counter(
+        tag["text"] for row in posts if row["user_id"] not in machines for tag in row["entities"]["hashtags"]
+    )
+    assert dict(rows(models.build_tiles_without_automated(spark, data_dir), "keyword", "weight")) == human
 
 
 def test_communities_are_the_planted_themes(spark, themed_dir):
@@ -181,7 +198,11 @@ def test_tiles_are_mostly_of_their_planted_theme(spark, themed_dir):
 
 
 def test_related_keywords_share_their_theme(spark, themed_dir, out):
-    lengths = {row[0]: np.linalg.norm(row[2:]) for row in rows(models.learn_keyword_vectors(spark, themed_dir, out.root, size=3))}
+    lengths = {
+        row[0]: np.linalg.norm(row[2:])
+        for row in rows(models.learn_keyword_vectors(spark, themed_dir, out.root, size=3))
+    }
     assert lengths.pop("alone") == 0 and list(lengths.values()) == pytest.approx([1] * 36)
-    related = rows(related_keywords(out.output("vectors").read(), ["food1", "sport2", "alone", "unknown"], 11))
+    searches = ["food1", "sport2", "alone", "unknown"]
+    related = rows(models.related_keywords(spark, themed_dir, out.root, searches=searches, limit=11))
     assert len(related) == 22 and all(theme_of(search) == theme_of(keyword) for search, _, keyword, _ in related)

@@ -67,7 +67,13 @@ def test_ranks_continue_across_partitions(strained_spark, keys):
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = random.Random(5).sample(range(300), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(500, 700)), (900, 500), (7, 7), (950, 950)]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *((900, leaf) for leaf in range(500, 700)),
+        (900, 500),
+        (7, 7),
+        (950, 950),
+    ]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in [*range(501, 700), 900]]
     assert rows(connected_components(frame(spark, "a long, b long", links))) == expected
 
@@ -108,6 +114,8 @@ def test_repeated_deliveries_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 1, Partial" in plan_of(history.trending_topics(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [ingest.extract_post_topics, ingest.resolve_locations, tiling.assign_tiles, answers.snap_areas])
+@pytest.mark.parametrize(
+    "job", [ingest.extract_post_topics, ingest.resolve_locations, tiling.assign_tiles, answers.snap_areas]
+)
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample_dir, job):
     assert [steps(job(spark, sample_dir), name) for name in ("Exchange", "Python")] == [0, 0]

@@ -38,7 +38,9 @@ CASES = [
 
 def test_posts_give_the_expected_points(spark):
     points = normalize_posts(frame(spark, "posts", [given for given, _ in CASES]), "post_id")
-    assert rows(points, "post_id", "lng", "lat", "topics.keyword") == [(given["post_id"], *made) for given, made in CASES if made]
+    assert rows(points, "post_id", "lng", "lat", "topics.keyword") == [
+        (given["post_id"], *made) for given, made in CASES if made
+    ]
 
 
 def test_the_prime_meridian_can_be_kept(spark):

@@ -69,7 +69,10 @@ def test_nothing_is_lost_or_counted_twice_after_failures(name, recovered, odd_di
 def test_a_load_rewrites_only_the_days_that_it_touches(spark, out):
     days, loaded = out.output("days", by="day"), out.output("loaded")
     first = [post(n, (11, 46), "a", created_at=at(days=n)) for n in range(2)]
-    second = [first[0] | {"received_at": at(days=5)}, post(9, (11, 46), "a", created_at=at(days=1), received_at=at(days=5))]
+    second = [
+        first[0] | {"received_at": at(days=5)},
+        post(9, (11, 46), "a", created_at=at(days=1), received_at=at(days=5)),
+    ]
     upkeep.load_days(days, loaded, frame(spark, "posts", first), ITALY)
     untouched = days.folders([at().date()])
 

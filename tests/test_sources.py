@@ -17,12 +17,33 @@ from tests.support import INF, NAN, frame, point, rows
 
 # Made-up feed lines, most of them damaged on purpose.
 LINES = {
-    "post": ['{"id": 1}', ' {"id": 1, "text": 5, "more": {"a": 1, "a": 2}}\r', '{"\\u0069d": 1, "lang": null, "damaged": "x"}'],
+    "post": [
+        '{"id": 1}',
+        ' {"id": 1, "text": 5, "more": {"a": 1, "a": 2}}\r',
+        '{"\\u0069d": 1, "lang": null, "damaged": "x"}',
+    ],
     "notice": ["{}", '{"id": null}', '{"ID": 1}', '{"limit": {"track": 1}}'],
     "blank": [None, "", " \t\r\n"],
     "malformed": [
-        *['{"id": 1}}', '{"id": 1}]', '{"id": 1},', '{"id": 1}, "a": 2', '{"id": 1}, {"id": 2}', '[{"id": 1}]', '{"id": 1'],
-        *["{'id': 1}", '{"id": 1,}', '{"id": 01}', '{"id": 1, "x": NaN}', '{"id": 1.0}', '{"id": true}', "null", '"id"'],
+        *[
+            '{"id": 1}}',
+            '{"id": 1}]',
+            '{"id": 1},',
+            '{"id": 1}, "a": 2',
+            '{"id": 1}, {"id": 2}',
+            '[{"id": 1}]',
+            '{"id": 1',
+        ],
+        *[
+            "{'id': 1}",
+            '{"id": 1,}',
+            '{"id": 01}',
+            '{"id": 1, "x": NaN}',
+            '{"id": 1.0}',
+            '{"id": true}',
+            "null",
+            '"id"',
+        ],
         *['{"id": 1, "created_at": 5}', '{"id": 1, "user": []}', '{"id": 1, "place": {"name": {}}}', '{"lang": false}'],
         *['{"id": 1, "coordinates": {"coordinates": ["11", 46]}}', '{"id": 1, "entities": {"symbols": ["a"]}}'],
     ],
@@ -37,11 +58,16 @@ def test_only_whole_and_rightly_typed_objects_are_posts_or_notices(spark):
 
 def test_posts_are_read_from_landed_files(spark, tmp_path):
     (tmp_path / "feed").write_text('{"id": 1, "user": {"id": 2}, "place": {"id": 3, "name": "Forl\\u00ec"}}\n\n{"id"')
-    assert rows(read_posts(spark, str(tmp_path)), "post_id", "user_id", "place_id", "place.name") == [(1, 2, 3, "Forlì")]
+    assert rows(
+        read_posts(spark, str(tmp_path)), "post_id", "user_id", "place_id", "place.name"
+    ) == [(1, 2, 3, "Forlì")]
 
 
 def test_both_layouts_of_point_files_give_the_same_points(spark, tmp_path):
-    points = [{"lat": 43, "lng": 12.5, "topics": [{"keyword": "a", "weight": 1}]}, {"lat": 46.1, "lng": None, "topics": None}]
+    points = [
+        {"lat": 43, "lng": 12.5, "topics": [{"keyword": "a", "weight": 1}]},
+        {"lat": 46.1, "lng": None, "topics": None},
+    ]
     (tmp_path / "array").write_text(json.dumps(points))
     (tmp_path / "lines").write_text("\r\n\r\n".join(map(json.dumps, points)))
     for name in ("array", "lines"):
@@ -81,7 +107,9 @@ def test_a_failed_rebuild_leaves_the_earlier_tiles_and_grid(spark, out):
 
 
 def test_increments_add_up_and_are_folded_together(spark, out):
-    store, increment = TileStore.of(out), frame(spark, "ix long, iy long, keyword string, weight double", [(1, 1, "a", 0.1)])
+    store, increment = TileStore.of(out), frame(
+        spark, "ix long, iy long, keyword string, weight double", [(1, 1, "a", 0.1)]
+    )
     for number in [*range(12), 11, 3]:
         store.add(increment, ITALY, Step("feed", number))
     assert rows(TileStore.of(out).weights()) == [(1, 1, "a", 1.2)] and len(store.output.folders()) < 12
@@ -101,4 +129,9 @@ def test_only_versions_of_the_same_writer_are_ever_removed(spark, out):
     output = out.output("numbers")
     for count in range(2, 6):
         output.replace(spark.range(count, numPartitions=1))
-    assert sorted(path.name for path in Path(out.path("numbers")).iterdir()) == ["notes.txt", "version=1", "version=4", "version=5"]
+    assert sorted(path.name for path in Path(out.path("numbers")).iterdir()) == [
+        "notes.txt",
+        "version=1",
+        "version=4",
+        "version=5",
+    ]

@@ -23,7 +23,14 @@ def deliver(spark, tmp_path):
 
 def chatter(*minutes, received=None):
     return [
-        post(minute, (11, 46), "a", created_at=at(minutes=minute), received_at=at(minutes=received or minute), user_id=minute % 7)
+        post(
+            minute,
+            (11, 46),
+            "a",
+            created_at=at(minutes=minute),
+            received_at=at(minutes=received or minute),
+            user_id=minute % 7,
+        )
         for minute in minutes
     ]
 
