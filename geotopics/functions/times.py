@@ -19,6 +19,11 @@ def hour_start(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def seconds(count: int) -> Column:
+    """A length of time."""
+    return F.make_dt_interval(secs=F.lit(count))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The whole seconds from one time to another."""
     return (later - earlier).cast("bigint")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geotopics.grid import Box, Grid
-from geotopics.operators import clusters, keyword_network, keyword_places
+from geotopics.operators import centrality, clusters, keyword_network, keyword_places
 from geotopics.operators.tiles import tile_topic_weights
 from geotopics.presets import ITALY, ITALY_FINE
 from geotopics.sources.inputs import read_input
@@ -43,4 +43,4 @@ def keyword_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank keywords by their PageRank in the network of keywords used together."""
-    return keyword_network.page_rank(keyword_network.keyword_links(read_input(spark, data_dir, "points")))
+    return centrality.page_rank(keyword_network.keyword_links(read_input(spark, data_dir, "points")))

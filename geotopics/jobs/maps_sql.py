@@ -38,7 +38,8 @@ SIMILAR_TILES = f"""
     pairs AS (
         SELECT a.ix, a.iy, b.ix AS other_ix, b.iy AS other_iy, sum(a.part * b.part) AS similarity
         FROM units a JOIN units b USING (keyword) WHERE (a.ix, a.iy) <> (b.ix, b.iy) GROUP BY ALL)
-    SELECT ix, iy, row_number() OVER (PARTITION BY ix, iy ORDER BY round(similarity, 6) DESC, other_ix, other_iy) AS rank,
+    SELECT ix, iy,
+        row_number() OVER (PARTITION BY ix, iy ORDER BY round(similarity, 6) DESC, other_ix, other_iy) AS rank,
         other_ix, other_iy, similarity
     FROM pairs QUALIFY rank <= 5"""
 

@@ -17,7 +17,7 @@ from geotopics.presets import COLLECTION_FENCE, ITALY, ITALY_HALF, TRENTINO
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 from geotopics.sources.tile_store import TileStore
-from geotopics.streaming import collection, signals, tiles, windows
+from geotopics.streaming import alerts, bursts, collection, tiles, windows
 from geotopics.streaming.replay import DELIVERIES, replay
 
 _ARRIVAL_TIMES = {
@@ -152,7 +152,7 @@ def stream_relevance_alerts(
 ) -> DataFrame:
     """Raise one alert at the moment a keyword first becomes relevant in a tile."""
     out = Workspace(spark, out_dir)
-    start = partial(signals.raise_alerts, grid=grid, out=out)
+    start = partial(alerts.raise_alerts, grid=grid, out=out)
     replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
     return out.output("alerts").read()
 
@@ -162,9 +162,9 @@ def stream_topic_bursts(
 ) -> DataFrame:
     """Detect local happenings as unbroken runs of posts about one keyword in one tile."""
     out = Workspace(spark, out_dir)
-    start = partial(signals.track_bursts, grid=grid, out=out)
+    start = partial(bursts.track_bursts, grid=grid, out=out)
     replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
-    return out.output("bursts").read().drop("first_slot", "last_slot")
+    return out.output("bursts").read().drop("first_slot", "last_slot", "day")
 
 
 def _archived(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Column]:

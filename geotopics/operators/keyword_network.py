@@ -1,19 +1,15 @@
 """The network of keywords that are used together in a point."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, distinct_keywords
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import Lookup, lookup_join, spread
-from geotopics.plans.lineage import Relay, materialize, materialize_measured
+from geotopics.plans.joins import Lookup, lookup_join
+from geotopics.plans.lineage import materialize, materialize_measured
 
-# The longest stretch of one point's keywords, and of one keyword's neighbours, that a row may hold.
+# The longest stretch of one point's keywords that is paired up in one go.
 _KEYWORDS_PER_PIECE = 256
-_NEIGHBOURS_PER_PART = 20_000
-_STEPS_PER_PASS = 7
 
 
 def co_occurrences(points: DataFrame) -> DataFrame:
@@ -91,75 +87,3 @@ def families(points: DataFrame, one_in: int = 20) -> DataFrame:
         F.count("*").alias("family_size"),
     )
     return lookup_join(members, heads, ["root"]).drop("root")
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each linked keyword's number of `neighbours` and weighted PageRank `score`, within a relative tolerance.
-
-    Links go both ways, so Chebyshev acceleration applies and takes about a third of the steps of plain
-    iteration. It stops when the residual proves every single score accurate, not only their sum.
-    """
-    links = materialize(links)
-    nodes, measured = materialize_measured(
-        links.groupBy("keyword").agg(F.count("*").alias("neighbours"), F.sum("strength").alias("total")),
-        count=F.count("*"),
-        mean=F.avg("total"),
-    )
-    if not measured["count"]:
-        return nodes.select("keyword", "neighbours", F.lit(0.0).alias("score"))
-
-    # Scores are scaled to a mean of 1. A relative residual grows into an error at most `horizon` times as large.
-    horizon = (math.log(measured["count"] / (1 - damping)) + 1) / (1 - damping)
-    guess = 1 - damping + damping * F.col("total") / measured["mean"]
-    state = nodes.withColumns({"score": guess, "previous": guess})
-    adjacency = _adjacency(links, nodes).persist()
-    relay, momentum = Relay(links.sparkSession), None
-    try:
-        while relay.measured.get("residual", math.inf) * horizon > tolerance:
-            for _ in range(_STEPS_PER_PASS):
-                momentum = _next_momentum(momentum, damping)
-                state = _rank_step(state, adjacency, damping, momentum)
-            state = relay.hand_on(state, residual=F.max("residual"))
-    finally:
-        adjacency.unpersist()
-    return state.select("keyword", "neighbours", (F.col("score") / measured["count"]).alias("score"))
-
-
-def _next_momentum(momentum: float | None, damping: float) -> float:
-    if momentum is None:
-        return 1.0
-    return 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
-
-
-def _parts() -> Column:
-    return F.ceil(F.col("neighbours") / _NEIGHBOURS_PER_PART)
-
-
-def _adjacency(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each keyword's `links` in parts of bounded size. Part 0 also has an empty link to the keyword itself."""
-    hubs = nodes.where(_parts() > 1).select("keyword", _parts().alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("other"), "parts"), F.lit(0)).alias("part")
-    parted = lookup_join(links, hubs, ["keyword"], "left").select("keyword", part, "other", "strength")
-    loops = nodes.select("keyword", F.lit(0), "keyword", F.lit(0))
-    rows = spread(parted.union(loops), "keyword", "part")
-    return rows.groupBy("keyword", "part").agg(F.collect_list(F.struct("other", "strength")).alias("links"))
-
-
-def _rank_step(state: DataFrame, adjacency: DataFrame, damping: float, momentum: float) -> DataFrame:
-    """One step. A keyword's own state travels along its link to itself, so `state` is read only once."""
-    senders = state.withColumn("part", F.explode(F.sequence(F.lit(0), _parts() - 1))).hint("shuffle_hash")
-    sent = adjacency.join(senders, ["keyword", "part"]).select(*state.columns, F.inline("links"))
-    to_self = F.col("strength") == 0
-    received = sent.groupBy(F.col("other").alias("keyword")).agg(
-        (1 - damping + damping * F.sum(F.col("score") * F.col("strength") / F.col("total"))).alias("target"),
-        *(F.max(F.when(to_self, F.col(name))).alias(name) for name in ("neighbours", "total", "score", "previous")),
-    )
-    target, score, previous = F.col("target"), F.col("score"), F.col("previous")
-    return received.select(
-        "keyword",
-        "neighbours",
-        "total",
-        (previous + momentum * (target - previous)).alias("score"),
-        score.alias("previous"),
-        (F.abs(target - score) / F.greatest(score, F.lit(1 - damping))).alias("residual"),
-    )

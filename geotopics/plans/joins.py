@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from geotopics.plans.lineage import materialize_measured
+from geotopics.plans.lineage import is_local, materialize_measured
 
 _WORD_BYTES = 8
 _HOT_KEYS = 100
@@ -16,8 +16,11 @@ _HOT_KEY_COUNTERS = 1500
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions if it sets one, and otherwise enough for its cores."""
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

@@ -65,6 +65,10 @@ class Output:
         names = self._marker["folders"] if partitions is None else self._folders_of(partitions)
         return [f"{self._root.path}/{name}" for name in names]
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, as text."""
+        return sorted({name.partition(f"/{self._by}=")[2] for name in self._marker["folders"]})
+
     def read(self, partitions: list | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
         if not self.exists:

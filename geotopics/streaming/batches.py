@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geotopics.plans.joins import shuffle_width
 from geotopics.plans.lineage import cached
 from geotopics.sources.outputs import Output, Step, Workspace
 
@@ -40,7 +41,8 @@ def start_stream(
         publish(batch, Step(stream_id, number))
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", out.path("checkpoint"))
-    with _STARTING, _unless_set(rows.sparkSession, _STATE_SETTINGS):
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(rows.sparkSession))}
+    with _STARTING, _unless_set(rows.sparkSession, settings):
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 

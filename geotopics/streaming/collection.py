@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geotopics.functions.times import day_of, hour_start
+from geotopics.functions.times import day_of, hour_start, seconds
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.posts import LOCATED, as_points, first_deliveries, located_texts, occurrence_weights, on_tiles
 from geotopics.plans.lineage import cached
@@ -79,7 +79,7 @@ def watch_feed(
 ) -> StreamingQuery:
     """Keep each hour's counts of line kinds and of late posts in `feed_health`."""
     health = out.output("feed_health", by="day")
-    is_late = F.col("received_at") > F.col("created_at") + F.make_dt_interval(secs=F.lit(late_after_seconds))
+    is_late = F.col("received_at") > F.col("created_at") + seconds(late_after_seconds)
     hours = (
         parse_lines(lines)
         .groupBy(hour_start("received_at").alias("hour_start"))

@@ -10,7 +10,7 @@ import pytest
 
 from geotopics.jobs import keywords
 from geotopics.jobs.sql_parts import IN_ITALY, POINT_KEYWORDS
-from geotopics.operators import keyword_network
+from geotopics.operators import centrality, keyword_network
 from tests.support import duck, frame, point, rows, write_tables
 
 
@@ -73,7 +73,7 @@ def test_centrality_is_page_rank(spark, sample_dir):
 
 
 def test_centrality_with_split_hubs_chains_and_islands(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyword_network, "_NEIGHBOURS_PER_PART", 16)
+    monkeypatch.setattr(centrality, "_NEIGHBOURS_PER_PART", 16)
     star = [point(11, 46, "hub", f"leaf{n}", "hub", None) for n in range(200)]
     chain = [point(None, None, f"link{n}", (f"link{n + 1}", None)) for n in range(40)]
     check_centrality(

@@ -6,7 +6,7 @@ import pytest
 
 from geotopics.presets import ITALY
 from geotopics.schemas import INPUT_TABLES
-from geotopics.streaming import signals, tiles, windows
+from geotopics.streaming import alerts, bursts, tiles, windows
 from tests.support import area, at, frame, point, post, rows
 
 
@@ -38,7 +38,7 @@ def chatter(*minutes, received=None):
 def test_an_alert_comes_once_in_the_batch_that_triggers_it(deliver, out):
     alert = [(at(minutes=1), at(minutes=5))]
     for minutes, expected in (((1, 2, 3, 4), []), ((6, 5), alert), (range(7, 20), alert)):
-        deliver(partial(signals.raise_alerts, grid=ITALY, out=out), "posts", chatter(*minutes))
+        deliver(partial(alerts.raise_alerts, grid=ITALY, out=out), "posts", chatter(*minutes))
         assert rows(out.output("alerts").read(), "first_at", "alert_at") == expected
 
 
@@ -49,7 +49,7 @@ def test_late_posts_grow_and_join_bursts(deliver, out):
         ((179, 510), [(29, 479, 16, 7)]),
         ((480,), [(29, 510, 18, 7)]),
     ):
-        deliver(partial(signals.track_bursts, grid=ITALY, out=out), "posts", chatter(*minutes))
+        deliver(partial(bursts.track_bursts, grid=ITALY, out=out), "posts", chatter(*minutes))
         found = rows(out.output("bursts").read(), "started_at", "ended_at", "weight", "authors")
         assert found == [(at(minutes=start), at(minutes=end), *counts) for start, end, *counts in expected]
 
