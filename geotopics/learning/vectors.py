@@ -41,7 +41,7 @@ def learn_vectors(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
     )
     als = ALS(rank=size, maxIter=_ITERATIONS, implicitPrefs=True, alpha=40.0, regParam=0.1, seed=seed)
     factors = materialize(als.setNumBlocks(blocks).fit(ratings).userFactors)
-    factors = factors.withColumn("length", F.sqrt(_dot(F.col("features"), F.col("features"))))
+    factors = factors.withColumn("length", F.sqrt(_dot("features", "features", size)))
     unit = F.when(F.col("length") > 0, F.transform("features", lambda value: value / F.col("length")))
     return keywords.join(factors, "id", "left").select(
         "keyword", "point_count", F.coalesce(unit, zeros).alias("vector")
@@ -50,20 +50,16 @@ def learn_vectors(points: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 def related_keywords(vectors: DataFrame, searches: list[str], limit: int) -> DataFrame:
     """For each of a few `search` terms, the keywords with the highest cosine `similarity`, in one scan."""
-    sought = vectors.where(F.col("keyword").isin(searches)).agg(F.collect_list(F.struct("keyword", "vector"))).scalar()
-    scored = vectors.withColumn("sought", sought).select("keyword", "vector", F.explode("sought").alias("sought"))
-    scored = scored.select(
-        F.col("sought.keyword").alias("search"), "keyword", _dot(
-            F.col("vector"), F.col("sought.vector")
-        ).alias("similarity")
-    )
+    sought = vectors.where(F.col("keyword").isin(searches)).select("keyword", "vector").collect()
+    entries = [F.struct(F.lit(keyword), F.lit(vector)) for keyword, vector in sought]
+    paired = vectors.select("*", F.inline(F.array(entries).cast("array<struct<search string, sought array<double>>>")))
+    size = len(sought[0].vector) if sought else 0
+    scored = paired.select("search", "keyword", _dot("vector", "sought", size).alias("similarity"))
     best = top_rows(
         scored.where(F.col("keyword") != F.col("search")), ["search"], [F.desc("similarity"), "keyword"], limit
     )
     return best.where(F.col("similarity") > 0).select("search", "rank", "keyword", "similarity")
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(
-        F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, term: total + term
-    )
+def _dot(left: str, right: str, size: int) -> Column:
+    return sum((F.col(left)[n].cast("double") * F.col(right)[n] for n in range(size)), F.lit(0.0))

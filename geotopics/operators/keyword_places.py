@@ -3,13 +3,14 @@
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotopics.functions.kernels import geometric_medians
-from geotopics.functions.numbers import sum_weights
+from geotopics.functions.numbers import hundredths, sum_weights
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
+from geotopics.operators.contenders import keyword_bounds
 from geotopics.operators.points import point_keywords
 from geotopics.operators.tiles import of_relevant_keywords
 from geotopics.operators.weights import keyword_weights, summarize
@@ -45,14 +46,19 @@ def footprints(weights: DataFrame) -> DataFrame:
 def best_windows(weights: DataFrame, grid: Grid, side: int) -> DataFrame:
     """The block of `side` by `side` tiles, named by its lower left, where each relevant keyword weighs most.
 
-    Sums slide along one axis and then the other, inside partitions of whole keywords.
+    Sums slide along one axis and then the other, inside partitions of whole keywords. Only windows that
+    reach what the one over the heaviest tile is sure to hold are compared.
     """
-    windows = of_relevant_keywords(weights)
+    keyword = Window.partitionBy("keyword")
+    bar = F.max(hundredths("weight")).over(keyword) + keyword_bounds()["drag"].over(keyword)
+    windows = of_relevant_keywords(weights).withColumn("bar", bar)
     for name, axis in (("ix", grid.x), ("iy", grid.y)):
         slid = windows.withColumn(name, F.explode(F.sequence(F.col(name) - side + 1, F.col(name))))
-        windows = keyword_weights(slid.where(F.col(name).between(0, axis.count - side)), ["keyword_total", *TILE])
+        windows = keyword_weights(
+            slid.where(F.col(name).between(0, axis.count - side)), ["keyword_total", "bar", *TILE]
+        )
     ix, iy, weight = _heaviest_tile()
-    return windows.groupBy("keyword").agg(
+    return windows.where(hundredths("weight") >= F.col("bar")).groupBy("keyword").agg(
         ix.alias("ix"), iy.alias("iy"), weight.alias("weight"), (weight / F.max("keyword_total")).alias("share")
     )
 
