@@ -3,49 +3,54 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geotopics.functions.numbers import is_finite
+from geotopics.functions.numbers import finite_or_null, is_finite
 
+SIDES = ["west", "south", "east", "north"]
 # A place up to this many degrees of longitude wide locates a post whatever its name.
 NARROW_PLACE_DEGREES = 1
 EARTH_RADIUS_KM = 6371
 
 
-def exact_location() -> tuple[Column, Column]:
-    """A post's own longitude and latitude, unrounded; null where missing."""
+def exact_location() -> dict[str, Column]:
+    """A post's own `lng` and `lat`, unrounded; null where missing or not finite."""
     position = F.col("coordinates.coordinates")
-    return F.get(position, 0), F.get(position, 1)
+    return {"lng": finite_or_null(F.get(position, 0)), "lat": finite_or_null(F.get(position, 1))}
 
 
-class Place:
-    """The place that a post is tagged with, as columns.
+def place_sides() -> dict[str, Column]:
+    """The sides of a post's place, from vertices 0 and 2 of its first ring; null where missing or not finite.
 
-    Its box is given by vertices 0 (south-west) and 2 (north-east) of its first ring.
+    The functions below read them as columns. Repeating these expressions in each of them would make
+    the generated code too long for the JVM to compile.
     """
+    outline = F.get("place.bounding_box.coordinates", 0)
+    numbers = (F.get(F.get(outline, vertex), axis) for vertex in (0, 2) for axis in (0, 1))
+    return dict(zip(SIDES, map(finite_or_null, numbers), strict=True))
 
-    def __init__(self) -> None:
-        outline = F.get("place.bounding_box.coordinates", 0)
-        south_west, north_east = F.get(outline, 0), F.get(outline, 2)
-        self.west, self.south = F.get(south_west, 0), F.get(south_west, 1)
-        self.east, self.north = F.get(north_east, 0), F.get(north_east, 1)
-
-    def has_box(self) -> Column:
-        """Whether all four sides exist and are finite."""
-        return is_finite(self.west, self.south, self.east, self.north)
-
-    def centre(self) -> tuple[Column, Column]:
-        """The longitude and latitude of the middle of the box, unrounded."""
-        return self.west / 2 + self.east / 2, self.south / 2 + self.north / 2
-
-    def holds(self, lng: Column, lat: Column, margin: float) -> Column:
-        """Whether a position is within `margin` degrees of the box, which may cross the antimeridian."""
-        from_west, to_east = lng >= self.west - margin, lng <= self.east + margin
-        across = F.when(self.west <= self.east, from_west & to_east).otherwise(from_west | to_east)
-        return across & lat.between(self.south - margin, self.north + margin)
-
-    def is_specific(self, max_width: float = NARROW_PLACE_DEGREES) -> Column:
-        """Whether the place is narrow, or is known to be something other than its whole country."""
-        named_differently = F.lower("place.name") != F.lower("place.country")
-        return F.coalesce((self.east - self.west <= max_width) | named_differently, F.lit(False))
+
+def place_has_box() -> Column:
+    """Whether the place has all four sides."""
+    return is_finite(*SIDES)
+
+
+def place_centre() -> dict[str, Column]:
+    """The `lng` and `lat` of the middle of the place's box, unrounded."""
+    west, south, east, north = map(F.col, SIDES)
+    return {"lng": west / 2 + east / 2, "lat": south / 2 + north / 2}
+
+
+def place_is_specific(max_width: float = NARROW_PLACE_DEGREES) -> Column:
+    """Whether the place is narrow, or is known to be something other than its whole country."""
+    named_differently = F.lower("place.name") != F.lower("place.country")
+    return F.coalesce((F.col("east") - F.col("west") <= max_width) | named_differently, F.lit(False))
+
+
+def place_holds(lng: Column, lat: Column, margin: float) -> Column:
+    """Whether a position is within `margin` degrees of the place's box, which may cross the antimeridian."""
+    west, south, east, north = map(F.col, SIDES)
+    from_west, to_east = lng >= west - margin, lng <= east + margin
+    across = F.when(west <= east, from_west & to_east).otherwise(from_west | to_east)
+    return across & lat.between(south - margin, north + margin)
 
 
 def on_earth(lng: Column, lat: Column) -> Column:

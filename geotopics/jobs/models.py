@@ -117,20 +117,22 @@ def learn_activity_centres(
 
 
 def learn_tile_themes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY_HALF, theme_count: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Grid = ITALY_HALF,
+    theme_count: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """Describe every tile as a mixture of learned themes, each named by its likeliest keywords.
 
     Writes each theme's keyword probabilities to `themes`.
     """
-    keywords, shares = themes.learn_themes(tile_topic_weights(read_input(spark, data_dir, "points"), grid), theme_count)
-    leading = (
-        Workspace(spark, out_dir)
-        .output("themes")
-        .replace(keywords)
-        .read()
-        .where(F.col("rank") <= _KEYWORDS_PER_THEME_NAME)
-    )
+    weights = tile_topic_weights(read_input(spark, data_dir, "points"), grid)
+    keywords, shares = themes.learn_themes(weights, theme_count, seed)
+    stored = Workspace(spark, out_dir).output("themes").replace(keywords)
+    leading = stored.read().where(F.col("rank") <= _KEYWORDS_PER_THEME_NAME)
     name = F.concat_ws(",", F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"])
     named = shares.join(leading.groupBy("theme_no").agg(name.alias("theme_keywords")), "theme_no")
     return named.select(*TILE, "theme_no", "share", "theme_keywords")

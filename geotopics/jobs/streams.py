@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotopics.functions.times import day_of, epoch_seconds
-from geotopics.grid import TILE, Box, Grid
+from geotopics.functions.times import epoch_seconds
+from geotopics.grid import Box, Grid
 from geotopics.operators.points import describe_points, topic_entries
-from geotopics.operators.posts import occurrence_weights, tiled_posts
 from geotopics.presets import COLLECTION_FENCE, ITALY, ITALY_HALF, TRENTINO
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 from geotopics.sources.tile_store import TileStore
-from geotopics.streaming import alerts, bursts, collection, tiles, windows
+from geotopics.streaming import alerts, bursts, collection, requests, tiles, windows
 from geotopics.streaming.replay import DELIVERIES, replay
 
 _ARRIVAL_TIMES = {
@@ -103,9 +102,8 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Answer arriving requests from the posts that had been received by the midnight before each."""
     out = Workspace(spark, out_dir)
-    received = tiled_posts(read_input(spark, data_dir, "posts"), grid).withColumn("day", day_of("received_at"))
-    out.output("nightly_tiles").replace(occurrence_weights(received, ["day", *TILE]))
-    start = partial(tiles.answer_request_stream, nightly_path=out.path("nightly_tiles"), grid=grid, out=out)
+    requests.refresh_midnight_tiles(read_input(spark, data_dir, "posts"), grid, out)
+    start = partial(requests.answer_request_stream, out=out)
     replay(out, start, _archived(spark, data_dir, "request_log"), deliveries=deliveries)
     return out.output("answers").read()
 

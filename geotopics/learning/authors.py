@@ -52,31 +52,32 @@ def learn_habits(profiles: DataFrame) -> list[Habit]:
     """Fit the mixture; the last habit is the automated one. Authors with equal counts are fitted as one row."""
     histogram = materialize(profiles.groupBy("post_count", "favourite_posts").count())
     habits = list(_FIRST_GUESS)
-    chances, repeats = _chances_and_repeats()
-    sums = [
-        F.struct(
-            *(
-                F.coalesce(F.sum(F.col("belief")[n] * F.col("count") * value), F.lit(0.0))
-                for value in (1, chances, repeats)
-            )
-        )
-        for n in range(len(habits))
-    ]
     for _ in range(_MOST_ITERATIONS):
-        totals = _with_belief(histogram, habits).agg(*sums).first()
-        everyone = sum(authors for authors, _, _ in totals)
-        previous, habits = habits, [
-            Habit(
-                (authors + guess.share) / (everyone + 1),
-                (repeated + guess.rate * _GUESS_POSTS) / (posts + _GUESS_POSTS),
-            )
-            for (authors, posts, repeated), guess in zip(totals, _FIRST_GUESS, strict=True)
-        ]
+        previous, habits = habits, _refit(histogram, habits)
         if max(abs(new.rate - old.rate) for new, old in zip(habits, previous, strict=True)) < _SETTLED:
             break
     return habits
 
 
+def _refit(histogram: DataFrame, habits: list[Habit]) -> list[Habit]:
+    """One iteration: share the authors out between the habits, and estimate each habit from its share."""
+    chances, repeats = _chances_and_repeats()
+    authors = F.col("belief") * F.col("count")
+    totals = (
+        _with_belief(histogram, habits)
+        .select(*histogram.columns, F.posexplode("belief").alias("habit", "belief"))
+        .groupBy("habit")
+        .agg(F.sum(authors).alias("authors"), F.sum(authors * chances), F.sum(authors * repeats))
+        .collect()
+    )
+    everyone, refitted = sum(total.authors for total in totals), list(habits)
+    for habit, its_authors, its_chances, its_repeats in totals:
+        guess = _FIRST_GUESS[habit]
+        rate = (its_repeats + guess.rate * _GUESS_POSTS) / (its_chances + _GUESS_POSTS)
+        refitted[habit] = Habit((its_authors + guess.share) / (everyone + 1), rate)
+    return refitted
+
+
 def score_authors(profiles: DataFrame, habits: list[Habit]) -> DataFrame:
     """Add the `probability` that an author has the automated habit, and `is_automated` if that is likelier than not."""
     probability = F.col("belief")[len(habits) - 1]

@@ -1,6 +1,6 @@
 """Learning each keyword's category from hand labels, by label propagation through shared points."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
@@ -36,22 +36,19 @@ def predict_categories(points: DataFrame, keywords: DataFrame) -> DataFrame:
     known = keywords.withColumn("predicted", taught)
     for _ in range(2):
         votes = F.when(taught.isNotNull(), _LABEL_VOTES).otherwise(1).alias("votes")
-        voters = known.dropna(subset="predicted").select(
-            "keyword", F.struct("keyword", "predicted", votes).alias("voter")
-        )
+        voters = known.dropna(subset="predicted").select("keyword", F.col("predicted").alias("own"), votes)
         guesses = _elect(lookup_join(uses, voters, ["keyword"], "left"))
         known = keywords.join(guesses, "keyword", "left").withColumn("predicted", F.coalesce(taught, "predicted"))
     return known.withColumn("predicted", F.coalesce("predicted", F.lit(measured["commonest"])))
 
 
 def _elect(uses: DataFrame) -> DataFrame:
-    """The category that gets most votes from the other keywords of each keyword's points."""
-    ballots = (
-        uses.withColumn("voters", F.collect_list("voter").over(Window.partitionBy("point_id")))
-        .select("keyword", F.explode("voters").alias("voter"))
-        .where(F.col("keyword") != F.col("voter.keyword"))
-    )
-    tally = ballots.groupBy("keyword", "voter.predicted").agg(F.sum("voter.votes").alias("votes"))
-    return tally.groupBy("keyword").agg(
-        F.min_by("predicted", F.struct(-F.col("votes"), "predicted")).alias("predicted")
-    )
+    """The category that gets most votes from the other keywords of each keyword's points.
+
+    A point's votes are summed once and each keyword takes its own off again, so no pairs are formed.
+    """
+    ballots = uses.groupBy("point_id", F.col("own").alias("predicted")).agg(F.sum("votes").alias("cast")).dropna()
+    from_others = F.col("cast") - F.when(F.col("own") == F.col("predicted"), F.col("votes")).otherwise(0)
+    tally = uses.join(ballots, "point_id").groupBy("keyword", "predicted").agg(F.sum(from_others).alias("votes"))
+    winner = F.min_by("predicted", F.struct(-F.col("votes"), "predicted"))
+    return tally.where(F.col("votes") > 0).groupBy("keyword").agg(winner.alias("predicted"))

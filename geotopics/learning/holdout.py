@@ -1,4 +1,4 @@
-"""The split that models on posts are judged by: the last week is held out, and earlier posts train."""
+"""The split that models on posts are tested on: the last week is held out, and earlier posts train."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta

@@ -9,8 +9,8 @@ from geotopics.functions.topics import heaviest_first
 from geotopics.grid import TILE
 from geotopics.operators.weights import keyword_weights
 from geotopics.plans.joins import lookup_join, spread
-from geotopics.plans.lineage import materialize, materialize_measured
-from geotopics.plans.ranking import top_rows
+from geotopics.plans.lineage import materialize
+from geotopics.plans.ranking import rank_rows, top_rows
 
 # The model has a fixed size: the heaviest keywords get a feature each, and all others share a few.
 _NAMED_FEATURES = 1000
@@ -24,28 +24,32 @@ def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFr
     Returns each theme as a mixture of keywords (`theme_no`, `rank`, `keyword`, `probability`), and
     each tile as a mixture of themes (`ix`, `iy`, `theme_no`, `share`).
     """
-    weights, measured = materialize_measured(weights.where(F.col("weight") > 0), count=F.count("*"))
-    if not measured["count"]:
+    weights = materialize(weights.where(F.col("weight") > 0))
+    heaviest = keyword_weights(weights, []).orderBy(heaviest_first()).limit(_NAMED_FEATURES)
+    named = rank_rows(heaviest, [], ["keyword"]).select("keyword", (F.col("rank") - 1).cast("int").alias("feature"))
+    named_count = named.count()
+    if not named_count:
         number, fraction = F.lit(0).cast("bigint"), F.lit(0.0)
         return (
             weights.select(number.alias("theme_no"), number.alias("rank"), "keyword", fraction.alias("probability")),
             weights.select(*TILE, number.alias("theme_no"), fraction.alias("share")),
         )
 
-    named = top_rows(keyword_weights(weights, []), [], heaviest_first(), _NAMED_FEATURES)
-    named = materialize(named.select("keyword", (F.col("rank") - 1).cast("int").alias("feature")))
-    documents = materialize(_documents(weights, named))
+    size = named_count + (_SHARED_FEATURES if named_count == _NAMED_FEATURES else 0)
+    documents = materialize(_documents(weights, named, size))
+    # Every iteration sees all tiles. A flat prior keeps them from settling on a theme before themes differ.
     lda = LDA(
         k=themes,
         maxIter=_ITERATIONS,
         subsamplingRate=1.0,
         learningOffset=1.0,
+        docConcentration=[1.0],
         optimizeDocConcentration=False,
         seed=seed,
     )
     model = lda.fit(documents)
 
-    terms = model.describeTopics(_NAMED_FEATURES + _SHARED_FEATURES).select(
+    terms = model.describeTopics(size).select(
         F.col("topic").cast("bigint").alias("theme_no"),
         F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "probability"),
     )
@@ -59,7 +63,7 @@ def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFr
     )
 
 
-def _documents(weights: DataFrame, named: DataFrame) -> DataFrame:
+def _documents(weights: DataFrame, named: DataFrame, size: int) -> DataFrame:
     """Each tile's `features`. Square roots keep one big city from claiming every theme."""
     shared = (_NAMED_FEATURES + F.pmod(F.xxhash64("keyword"), F.lit(_SHARED_FEATURES))).cast("int")
     features = (
@@ -72,6 +76,6 @@ def _documents(weights: DataFrame, named: DataFrame) -> DataFrame:
         .groupBy(*TILE)
         .agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("values"))
     )
-    every_feature = F.sequence(F.lit(0), F.lit(_NAMED_FEATURES + _SHARED_FEATURES - 1))
+    every_feature = F.sequence(F.lit(0), F.lit(size - 1))
     dense = F.transform(every_feature, lambda feature: F.coalesce(F.try_element_at("values", feature), F.lit(0.0)))
     return tiles.select(*TILE, array_to_vector(dense).alias("features")).sortWithinPartitions(*TILE)

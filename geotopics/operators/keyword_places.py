@@ -91,11 +91,11 @@ def median_centres(points: DataFrame, box: Box, above_points: int = RELEVANCE_TH
     for number in range(1, _MOST_MEDIAN_PASSES + 1):
         proven = F.col("mean_distance") <= F.col("median.distance") * (1 + _MEDIAN_TOLERANCE)
         done = proven | F.lit(number == _MOST_MEDIAN_PASSES)
-        judged, measured = materialize_measured(_median_of_cells(positions, centres), open=F.count_if(~done))
-        settled.append(judged.where(done).select("keyword", "point_count", "lng", "lat", "mean_distance"))
+        tried, measured = materialize_measured(_median_of_cells(positions, centres), open=F.count_if(~done))
+        settled.append(tried.where(done).select("keyword", "point_count", "lng", "lat", "mean_distance"))
         if not measured["open"]:
             break
-        centres = judged.where(~done).select(
+        centres = tried.where(~done).select(
             "keyword", (F.col("lng") + F.col("median.x")).alias("lng"), (F.col("lat") + F.col("median.y")).alias("lat")
         )
     return reduce(DataFrame.union, settled)

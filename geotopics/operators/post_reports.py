@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.locations import Place
+from geotopics.functions.locations import SIDES, place_has_box, place_holds, place_sides
 from geotopics.functions.times import day_of
 from geotopics.functions.topics import ENTITY_TEXTS, entity_texts, heaviest_first, list_length
 from geotopics.grid import TILE, Box, Grid
@@ -16,7 +16,7 @@ from geotopics.operators.posts import (
     tiled_posts,
 )
 from geotopics.operators.weights import summarize
-from geotopics.plans.lineage import materialize
+from geotopics.plans.lineage import evaluate_once, materialize
 from geotopics.plans.ranking import top_rows
 
 # What a subtotal shows for the dimension that it sums over, and what stands for an unknown language.
@@ -48,14 +48,11 @@ def conflicting_locations(posts: DataFrame, margin: float) -> DataFrame:
 
     That is `no_fix` for (0, 0), `swapped` if exchanging the two numbers mends it, or else `elsewhere`.
     """
-    place, lng, lat = Place(), F.col("lng"), F.col("lat")
-    cause = (
-        F.when((lng == 0) & (lat == 0), "no_fix")
-        .when(place.holds(lat, lng, margin), "swapped")
-        .otherwise("elsewhere")
-    )
-    at_odds = (F.col("source") == "exact") & place.has_box() & ~place.holds(lng, lat, margin)
-    return resolve_locations(posts).where(at_odds).withColumn("cause", cause)
+    lng, lat = F.col("lng"), F.col("lat")
+    both = resolve_locations(posts).withColumns(place_sides()).where(F.col("source") == "exact")
+    at_odds = evaluate_once(both, *SIDES).where(place_has_box() & ~place_holds(lng, lat, margin))
+    cause = F.when((lng == 0) & (lat == 0), "no_fix").when(place_holds(lat, lng, margin), "swapped")
+    return at_odds.withColumn("cause", cause.otherwise("elsewhere"))
 
 
 def top_place_topics(posts: DataFrame, limit: int) -> DataFrame:

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.locations import Place, exact_location
+from geotopics.functions.locations import (
+    SIDES,
+    exact_location,
+    place_centre,
+    place_has_box,
+    place_is_specific,
+    place_sides,
+)
 from geotopics.functions.numbers import count_as_weight, is_finite, round_coordinate
 from geotopics.functions.topics import ENTITY_TEXTS, entity_texts, has_text, normalize_keyword, text_topics
 from geotopics.grid import Box, Grid
@@ -22,21 +29,20 @@ def resolve_locations(posts: DataFrame) -> DataFrame:
     `too_wide` for a whole country and `none` otherwise. A post that carries a broken position does
     not fall back on its place.
     """
-    place, exact = Place(), exact_location()
-    source = (
-        F.when(F.col("coordinates").isNotNull(), F.when(is_finite(*exact), "exact").otherwise("none"))
-        .when(~place.has_box(), "none")
-        .when(place.is_specific(), "place")
-        .otherwise("too_wide")
+    has_own, source = F.isnotnull("coordinates"), F.col("source")
+    decided = posts.withColumns(exact_location() | place_sides()).withColumn(
+        "source",
+        F.when(has_own, F.when(is_finite("lng", "lat"), "exact").otherwise("none"))
+        .when(~place_has_box(), "none")
+        .when(place_is_specific(), "place")
+        .otherwise("too_wide"),
     )
-    is_exact, is_place = F.col("source") == "exact", F.col("source") == "place"
-    position = {
-        name: F.when(is_exact, own).when(is_place, centre)
-        for name, own, centre in zip(("lng", "lat"), exact, place.centre(), strict=True)
+    chosen = {
+        name: F.when(source == "exact", F.col(name)).when(source == "place", middle)
+        for name, middle in place_centre().items()
     }
-    located = posts.withColumn("source", source).withColumns(position)
-    rounded = located.withColumns({name: round_coordinate(F.col(name)) for name in position})
-    return evaluate_once(rounded, "source", "lng", "lat")
+    rounded = decided.withColumns(chosen).withColumns({name: round_coordinate(F.col(name)) for name in chosen})
+    return evaluate_once(rounded.drop(*SIDES), "source", "lng", "lat")
 
 
 def geofence_posts(posts: DataFrame, fence: Box) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotopics.functions.locations import EARTH_RADIUS_KM, great_circle_km, on_earth
+from geotopics.functions.locations import EARTH_RADIUS_KM, SIDES, great_circle_km, on_earth
 from geotopics.functions.numbers import is_finite
 from geotopics.grid import BOUNDS, TILE, Grid, tile_edges
 from geotopics.operators.contenders import LEADERS_ONLY, bars, contends, keyword_bounds
@@ -21,7 +21,6 @@ from geotopics.plans.lineage import materialize
 _CELL_DEGREES = 0.1
 _EARTH = Grid(-180, -90, 180, 90, _CELL_DEGREES)
 _EDGES_PER_BAND = 4
-_SIDES = ["west", "south", "east", "north"]
 
 
 def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     cells = boxes.withColumn("cell_x", F.explode(F.sequence(cell("west", 180), cell("east", 180))))
     cells = cells.withColumn("cell_y", F.explode(F.sequence(cell("south", 90), cell("north", 90))))
     placed = points.where(is_finite("lng", "lat")).withColumns({"cell_x": cell("lng", 180), "cell_y": cell("lat", 90)})
-    west, south, east, north = map(F.col, _SIDES)
+    west, south, east, north = map(F.col, SIDES)
     inside = F.col("lng").between(west, east) & F.col("lat").between(south, north)
     return lookup_join(placed, cells, ["cell_x", "cell_y"]).where(inside).drop("cell_x", "cell_y")
 
@@ -83,7 +82,7 @@ def circle_topic_weights(points: DataFrame, areas: DataFrame, radius_km: float,
 
 
 def _circle_range(lng: Column, lat: Column, angle: float) -> dict[str, Column]:
-    """The cells around a circle. Columns may run past the antimeridian, and go all the way round a pole."""
+    """The cells around a circle. Columns may run past the antimeridian, and cover all longitudes near a pole."""
     height = math.degrees(angle)
     width = F.when(F.abs(lat) + height < 90, F.degrees(F.asin(math.sin(angle) / F.cos(F.radians(lat))))).otherwise(180)
     first = F.floor((lng - width - _EARTH.x0) / _CELL_DEGREES) - 1
@@ -129,7 +128,7 @@ def zone_topic_weights(points: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("zone_id", "band")
         .agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"))
     )
-    nearby = join_boxes(points.select("lng", "lat", "topics"), edges.select("zone_id", *_SIDES, "bands").distinct())
+    nearby = join_boxes(points.select("lng", "lat", "topics"), edges.select("zone_id", *SIDES, "bands").distinct())
     nearby = lookup_join(nearby.withColumn("band", band(F.col("lat"))), bands, ["zone_id", "band"])
     inside = nearby.where(F.aggregate("edges", F.lit(False), lambda odd, edge: odd != _crosses_to_the_east(edge)))
     return keyword_weights(usable_topics(inside, ["zone_id"]), ["zone_id"])

@@ -9,7 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.locations import Place
+from geotopics.functions.locations import place_centre, place_has_box, place_is_specific, place_sides
 from geotopics.functions.numbers import count_as_weight, round_coordinate, sum_weights
 from geotopics.functions.times import day_of
 from geotopics.grid import TILE, Grid
@@ -105,15 +105,12 @@ def upsert_places(catalog: Output, counted: Output, delivery: DataFrame) -> None
     pending = ledger.record(ledger.unseen(tagged.select("place_id", "post_id").distinct()), catalog)
     new_posts = pending.groupBy("place_id").agg(F.count("*").alias("post_count"))
 
-    place = Place()
-    lng, lat = (F.when(place.has_box(), middle) for middle in place.centre())
-    sightings = tagged.select(
+    sightings = tagged.withColumns(place_sides()).select(
         "place_id",
         F.col("place.name").alias("place_name"),
         "place.country",
-        lng.alias("lng"),
-        lat.alias("lat"),
-        (place.has_box() & place.is_specific()).alias("is_specific"),
+        *(F.when(place_has_box(), middle).alias(name) for name, middle in place_centre().items()),
+        (place_has_box() & place_is_specific()).alias("is_specific"),
         F.lit(0).cast("bigint").alias("post_count"),
         F.col("created_at").alias("first_seen"),
         F.col("created_at").alias("last_seen"),

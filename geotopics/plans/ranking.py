@@ -22,16 +22,29 @@ def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str]) -> D
 
 
 def rank_rows(rows: DataFrame, keys: list[str], order: list[Column | str], rank: str = "rank") -> DataFrame:
-    """All rows, numbered from 1 within their group. Without `keys` they form a single group.
+    """All rows, numbered from 1 within their group. `keys` are never null; without any there is one group.
 
     A distributed sort cuts large groups into ranges. A row's rank is its place in its range plus the
-    sizes of the group's earlier ranges, so the only window is over one row per group and partition.
+    sizes of the group's earlier ranges, so only one number per group and partition is added up.
     The sorted rows are checkpointed because range boundaries differ from one computation to the next.
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
     ranges = placed.groupBy(*keys, "_range").agg(F.max("_place").alias("_last"), F.count("*").alias("_size"))
-    rank_of_last = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
-    shifts = ranges.select(*keys, "_range", (rank_of_last - F.col("_last")).alias("_shift"))
-    shifted = lookup_join(placed, shifts, [*keys, "_range"])
+    if keys:
+        rank_of_last = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+        shifts = ranges.select(*keys, "_range", (rank_of_last - F.col("_last")).alias("_shift"))
+        shifted = lookup_join(placed, shifts, [*keys, "_range"])
+    else:
+        shifted = placed.withColumn("_shift", _shift_of_single_group(ranges))
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(rank))
+
+
+def _shift_of_single_group(ranges: DataFrame) -> Column:
+    """A single group has at most one range per partition, so its shifts can be a constant."""
+    shifts, rank_of_last = {}, 0
+    for number, last, size in sorted(ranges.collect()):
+        rank_of_last += size
+        shifts[number] = rank_of_last - last
+    by_range = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+    return F.lit(by_range).cast("array<bigint>")[F.col("_range")]

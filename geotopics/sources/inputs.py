@@ -1,6 +1,8 @@
 """The input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geotopics.schemas import INPUT_TABLES
 from geotopics.sources.folders import Folder
@@ -11,6 +13,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, optional: bool = F
 
     An `optional` table that is missing reads as empty.
     """
-    missing = optional and not Folder(spark, data_dir).exists(f"{name}.parquet")
-    paths = [] if missing else [f"{data_dir}/{name}.parquet"]
-    return spark.read.schema(INPUT_TABLES[name]).parquet(*paths)
+    if optional and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        return no_rows(spark, StructType.fromDDL(INPUT_TABLES[name]))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

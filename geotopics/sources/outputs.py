@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from geotopics.plans.lineage import scratch_folder
 from geotopics.sources.folders import Folder
+from geotopics.sources.inputs import no_rows
 
 _MARKER = "_PUBLISHED"
 
@@ -74,8 +75,11 @@ class Output:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been published in {self._root.path}")
         schema = StructType.fromJson(self._marker["schema"])
+        folders = self.folders(partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.format(self._marker["format"]).schema(schema).option("basePath", self._root.path)
-        return reader.load(self.folders(partitions)).select(*schema.names)
+        return reader.load(folders).select(*schema.names)
 
     def with_stored(self, rows: DataFrame, partitions: list | None = None) -> DataFrame:
         """`rows` together with the same columns of the current rows, if there are any."""

@@ -1,21 +1,14 @@
 """Streams that keep all-time tiles, and the answers drawn from them, current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geotopics.functions.times import day_of
-from geotopics.grid import TILE, Grid
-from geotopics.operators.areas import join_spans, span_topic_weights, summarize_areas
-from geotopics.operators.contenders import LEADERS_ONLY
+from geotopics.grid import Grid
+from geotopics.operators.areas import join_spans, summarize_areas
 from geotopics.operators.grids import with_span
-from geotopics.operators.requests import parse_requests, rejected_requests
 from geotopics.operators.tiles import tile_point_counts, tile_topic_weights
-from geotopics.operators.weights import keyword_weights, summarize
-from geotopics.plans.joins import lookup_join, spread
-from geotopics.plans.lineage import cached, materialize
-from geotopics.sources.ledgers import not_yet_in
-from geotopics.sources.outputs import Output, Step, Workspace
+from geotopics.plans.joins import lookup_join
+from geotopics.sources.outputs import Step, Workspace
 from geotopics.sources.tile_store import TileStore
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
 
@@ -48,35 +41,3 @@ def watch_areas(
         answers.replace(unaffected.union(summarize_areas(store.weights(), grid, affected)), step)
 
     return start_stream(points, publish, out, trigger)
-
-
-def answer_request_stream(
-    log: DataFrame, nightly_path: str, grid: Grid, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Append each request's main topic, as of the midnight before it, to `answers`; bad ones to `rejected`.
-
-    The output at `nightly_path` holds the tile weights that each `day` added, and is opened afresh for every batch.
-    """
-    answers, rejected = out.output("answers"), out.output("rejected")
-
-    def publish(requests: DataFrame, step: Step) -> None:
-        with cached(requests):
-            rejected.append(rejected_requests(requests), step)
-            accepted = requests.where(F.col("fault").isNull()).withColumn("day", day_of("requested_at"))
-            fresh = not_yet_in(answers, accepted.select("request_id", "span", "day").distinct(), ["request_id"])
-        mains = _mains_at_midnight(Output(out.spark, nightly_path).read(), fresh.select("span", "day"), grid)
-        answers.append(lookup_join(fresh, mains, ["span", "day"], "left").drop("span", "day"), step)
-
-    return start_stream(parse_requests(log, grid), publish, out, trigger)
-
-
-def _mains_at_midnight(daily: DataFrame, asked: DataFrame, grid: Grid) -> DataFrame:
-    """The main topic of each asked `span` and `day`, over all days before it. A batch asks about few days."""
-    midnights = F.lit(asked.agg(F.collect_set("day")).first()[0]).cast("array<date>")
-    visible = (
-        spread(daily, "keyword")
-        .withColumn("midnight", F.explode(midnights))
-        .where(F.col("day") < F.col("midnight"))
-    )
-    tiles = materialize(keyword_weights(visible.withColumn("day", F.col("midnight")), ["day", *TILE]))
-    return summarize(span_topic_weights(tiles, asked, grid, "day", threshold=LEADERS_ONLY), ["span", "day"])

@@ -85,7 +85,7 @@ def track_sliding_area(
 class ClosedHours:
     """Appends each hour's tile weights to `closed_hours` once, when `wait_seconds` have passed since it began.
 
-    Rows received after that go to `late_posts`. A watermark would judge them by the batches before
+    Rows received after that go to `late_posts`. A watermark would measure them against the batches before
     them and drop them unseen; here only a row's own times decide. Hours that are still waiting are the
     only state, in `open_hours`.
     """

@@ -31,9 +31,9 @@ _PLACES = [
 ]
 
 
-def odd_tables() -> dict[str, list]:
-    """Rows for every input table, the same on each call."""
-    draw = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list]:
+    """Rows for every input table, the same for the same seed."""
+    draw = random.Random(seed)
     points = [_point(draw) for _ in range(600)] + [{"run_no": 1, "lng": 11, "lat": 46, "topics": None}]
     points += [point(*position, ("far", 3), ("far", 3)) for position in _ODD_POSITIONS]
     points += [point(13 + n * 0.015, 42 + n % 3 * 0.004, "road", "trip") for n in range(40) for _ in range(2)]

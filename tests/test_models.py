@@ -187,9 +187,10 @@ def test_communities_are_the_planted_themes(spark, themed_dir):
     assert members == {(theme, 12): sorted(keywords) for theme, keywords in THEMES.items()}
 
 
-def test_tiles_are_mostly_of_their_planted_theme(spark, themed_dir):
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_tiles_are_mostly_of_their_planted_theme(spark, themed_dir, seed):
     mixtures = defaultdict(dict)
-    for ix, _, _, share, keywords in rows(models.learn_tile_themes(spark, themed_dir, theme_count=3)):
+    for ix, _, _, share, keywords in rows(models.learn_tile_themes(spark, themed_dir, theme_count=3, seed=seed)):
         mixtures[ix][keywords] = share
     assert len(mixtures) == 12
     for ix, shares in mixtures.items():

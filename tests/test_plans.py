@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from geotopics.jobs import answers, history, ingest, tiling
+from geotopics.jobs import answers, history, ingest, maps, tiling
 from geotopics.operators.areas import span_topic_weights
 from geotopics.operators.grids import with_span
 from geotopics.operators.tiles import tile_topic_weights
@@ -24,9 +24,9 @@ from geotopics.sources.inputs import read_input
 from tests.support import frame, rows
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     execution = result._jdf.queryExecution()
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, mode)
 
 
 def steps(result, name):
@@ -110,6 +110,14 @@ def test_each_feed_line_is_parsed_once(spark, sample_dir):
     assert plan_of(posts.where(F.col("place.name") != F.col("lang"))).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("job", [ingest.location_conflicts, history.main_topic_spells, maps.topic_breakdown])
+def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark, sample_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(session, sample_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_repeated_deliveries_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 1, Partial" in plan_of(history.trending_topics(spark, sample_dir))
 
