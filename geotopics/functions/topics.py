@@ -70,6 +70,11 @@ def distinct_keywords(topics: str = "topics") -> Column:
     return F.array_except(F.col(topics)["keyword"], F.array(F.lit(None).cast("string")))
 
 
+def as_pair(topic: Column) -> Column:
+    """A topic that `to_json` spells as `[keyword, weight]`. Only variants let one array mix the two."""
+    return F.array(topic["keyword"].cast("variant"), topic["weight"].cast("variant"))
+
+
 def heaviest_first() -> list[Column]:
     """The order of every ranking: weight descending, then keyword by code point."""
     return [F.desc("weight"), F.asc("keyword")]

@@ -18,7 +18,6 @@ from geotopics.presets import COLLECTION_FENCE, ITALY, ITALY_FINE, ITALY_HALF, I
 from geotopics.sources import feed
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
-from geotopics.sources.tile_json import answers_to_json
 from geotopics.sources.tile_store import TileStore, build_store
 
 
@@ -65,7 +64,7 @@ def export_area_json(
     """
     out = Workspace(spark, out_dir)
     answers = _area_answers(_tile_store(out, data_dir, grid, build), data_dir)
-    return out.output("responses").replace(answers_to_json(answers.nested())).read()
+    return out.output("responses").replace(answers.responses()).read()
 
 
 def answer_requests(

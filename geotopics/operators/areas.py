@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import hundredths, sum_weights
-from geotopics.functions.topics import RELEVANCE_THRESHOLD
+from geotopics.functions.topics import RELEVANCE_THRESHOLD, as_pair
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.contenders import contends, mark_contenders
 from geotopics.operators.grids import span_range, tiles_under, with_span
@@ -105,9 +105,19 @@ class AreaAnswers:
         return mains.union(for_each_area(self._rankings.where(~is_main), self._areas))
 
     def nested(self, page_size: int = TOPICS_PER_PAGE) -> DataFrame:
-        """Records (`area_id`, `page`, `main`, `topics`); see `nest_answers`."""
+        """Records (`area_id`, `page`, `main`, `topics`); see `nest_answers`. Both are null without a topic."""
         return self._for_all_areas(nest_answers(self._rankings, ["span"], page_size)).fillna(0, ["page"])
 
+    def responses(self) -> DataFrame:
+        """The records of `nested` with a JSON `response`, in which each topic is `[keyword, weight]`."""
+        members = F.struct(
+            F.when(F.isnotnull("main"), as_pair(F.col("main"))).alias("main"),
+            F.transform("topics", as_pair).alias("topics"),
+        )
+        response = F.to_json(members, {"ignoreNullFields": "false"}).alias("response")
+        pages = nest_answers(self._rankings, ["span"]).select("span", "page", response)
+        return self._for_all_areas(pages).fillna({"page": 0, "response": '{"main":null,"topics":null}'})
+
     def summaries(self) -> DataFrame:
         """Each area's main topic, number of `listed` topics and `total_weight`; null without topics."""
         totals = span_totals(self._weights, self._areas, self._grid)

@@ -125,7 +125,7 @@ def _dot_products(entries: DataFrame, count: int, grid: Grid) -> DataFrame:
         }
     )
     piece = ["low", "high", "shard"]
-    partial = spread(pieces, *piece).groupBy(piece).applyInPandas(
+    partial = pieces.repartitionByRange(shards * blocks, *piece).groupBy(piece).applyInPandas(
         lambda key, matrix: column_products(matrix).assign(low=key[0], high=key[1]),
         "a bigint, b bigint, dot double, low bigint, high bigint",
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from geotopics.plans.lineage import is_local, materialize_measured
 
 _WORD_BYTES = 8
+_SLICES_PER_PARTITION = 3
 _HOT_KEYS = 100
 _HOT_KEY_COUNTERS = 1500
 
@@ -57,22 +58,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Shuffle join that gives a hot key one salt for each partition's share of the facts that it holds.
+    """Shuffle join that cuts each hot key into slices of a fraction of a partition.
 
-    A sketch of fixed size finds the hot keys, and only their lookup rows are copied. Salts come from
-    the rows' content, so a task that is run again sends every row to the same place. Milder skew, and
-    that of wholly equal rows, is left to adaptive execution.
+    A sketch of fixed size finds the hot keys, and only their lookup rows are copied. A salt comes from
+    a row's content and its input partition. That parts wholly equal rows too, and unlike a random salt
+    it sends every row to the same place when a task is run again.
     """
     key = F.xxhash64(*keys)
     sketch = F.call_function("approx_top_k", key, F.lit(_HOT_KEYS), F.lit(_HOT_KEY_COUNTERS))
     frequent, total = facts.agg(sketch, F.count("*")).first()
-    share = total / shuffle_width(facts.sparkSession)
+    share = total / (shuffle_width(facts.sparkSession) * _SLICES_PER_PARTITION)
     hot = [F.lit(value) for item, count in frequent if count > share for value in (item, math.ceil(count / share))]
     if not hot:
         return facts.join(lookup.hint("merge"), keys, how)
 
     salts = F.coalesce(F.try_element_at(F.create_map(hot), key), F.lit(1))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts))
     typed = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import tile_key
+from geotopics.functions.topics import as_pair
 from geotopics.grid import BOUNDS, TILE, Grid
 from geotopics.operators.tiles import in_piece_order, tile_pieces, with_edges
 from geotopics.plans.lineage import evaluate_once
 from geotopics.sources.strict_json import is_number, is_string, with_json
 
-# A pair mixes a string with a number, which only variants can hold in one array.
 _TILE_VALUE = "coords array<array<double>>, topics array<array<variant>>, main variant"
 _DECODED = ["readable", *BOUNDS, "topics", "main"]
 
@@ -23,28 +23,19 @@ def tiles_to_json(weights: DataFrame, grid: Grid) -> DataFrame:
 
     A tile's pieces are encoded separately, and only their finished text is put together.
     """
-    pairs = F.regexp_replace(F.to_json(F.transform("topics", _as_pair)), r"^\[|\]\z", "")
+    pairs = F.regexp_replace(F.to_json(F.transform("topics", as_pair)), r"^\[|\]\z", "")
     tiles = tile_pieces(weights).groupBy(*TILE).agg(
         F.concat_ws(",", in_piece_order(pairs)).alias("pairs"),
         F.min_by(F.col("topics")[0], "piece").alias("main"),
         F.sum(F.size("topics")).alias("keyword_count"),
     )
-    coords, main = F.array(F.array("x0", "y0"), F.array("x1", "y1")), _as_pair(F.col("main"))
+    coords, main = F.array(F.array("x0", "y0"), F.array("x1", "y1")), as_pair(F.col("main"))
     value = F.format_string('{"coords":%s,"topics":[%s],"main":%s}', F.to_json(coords), "pairs", F.to_json(main))
     return with_edges(tiles, grid).select(
         tile_key(F.col("x0"), F.col("y0")).alias("tile_key"), value.alias("tile_json"), "keyword_count"
     )
 
 
-def answers_to_json(answers: DataFrame) -> DataFrame:
-    """Replace the `main` and `topics` of nested answers by a `response` that spells them like a tile's."""
-    members = F.struct(
-        F.when(F.isnotnull("main"), _as_pair(F.col("main"))).alias("main"),
-        F.transform("topics", _as_pair).alias("topics"),
-    )
-    return answers.withColumn("response", F.to_json(members, {"ignoreNullFields": "false"})).drop("main", "topics")
-
-
 def tiles_from_json(entries: DataFrame) -> DataFrame:
     """Add `readable` and the bounds, `topics` and `main` that each `tile_json` holds.
 
@@ -69,10 +60,6 @@ def unreadable_entries(tiles: DataFrame) -> DataFrame:
     return tiles.where(~F.col("readable")).drop(*_DECODED)
 
 
-def _as_pair(topic: Column) -> Column:
-    return F.array(topic["keyword"].cast("variant"), topic["weight"].cast("variant"))
-
-
 def _as_topic(pair: Column) -> Column:
     keyword, weight = F.get(pair, 0), F.get(pair, 1)
     topic = F.struct(keyword.cast("string").alias("keyword"), weight.try_cast("double").alias("weight"))

@@ -36,7 +36,7 @@ def steps(result, name):
 def skewed(spark):
     """Rows of which two thirds have key 0, and some a null key."""
     key = F.when(F.col("id") % 3 > 0, 0).when(F.col("id") % 50 > 0, F.col("id") % 50)
-    return spark.range(3000).select("id", key.alias("key"))
+    return spark.range(3000, numPartitions=30).select("id", key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,13 +48,15 @@ def test_a_lookup_too_large_to_broadcast_is_salted(strained_spark, how):
     assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
-def test_salting_splits_the_hot_key(strained_spark):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "equal rows"])
+def test_salting_splits_the_hot_key(strained_spark, columns):
     session = strained_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")
     lookup = session.range(1).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 2000)).alias("bulk"))
-    tasks = Counter(rows(lookup_join(skewed(session), lookup, ["key"]).select(F.spark_partition_id())))
+    facts = skewed(session).select(columns)
+    tasks = Counter(rows(lookup_join(facts, lookup, ["key"]).select(F.spark_partition_id())))
     assert tasks.total() == 2000 and max(tasks.values()) < 700
 
 
