@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, distinct_keywords
+from geotopics.operators.points import point_keywords
 from geotopics.plans.components import connected_components
 from geotopics.plans.joins import Lookup, lookup_join
 from geotopics.plans.lineage import materialize, materialize_measured
@@ -12,8 +13,13 @@ from geotopics.plans.lineage import materialize, materialize_measured
 _KEYWORDS_PER_PIECE = 256
 
 
-def co_occurrences(points: DataFrame) -> DataFrame:
-    """How many points hold both of two keywords, as (`keyword_a` < `keyword_b`, `together`).
+def keyword_lists(points: DataFrame) -> DataFrame:
+    """Each point's different `keywords`."""
+    return points.select(distinct_keywords().alias("keywords"))
+
+
+def co_occurrences(lists: DataFrame) -> DataFrame:
+    """How many lists hold both of two keywords, as (`keyword_a` < `keyword_b`, `together`).
 
     Pairs come from within a point's own list, never from a join of points. Equal lists are counted
     before they are expanded, and a very long list is cut into pieces that expand in different tasks.
@@ -27,7 +33,7 @@ def co_occurrences(points: DataFrame) -> DataFrame:
         return F.explode(F.when(F.size(keywords) > 1, F.sequence(first, F.size(keywords), F.lit(_KEYWORDS_PER_PIECE))))
 
     pieces = (
-        points.select(F.sort_array(distinct_keywords()).alias("keywords"))
+        lists.select(F.sort_array(keywords).alias("keywords"))
         .withColumn("start", starts(F.lit(1)))
         .withColumn("later_start", starts(F.col("start")))
         .groupBy(
@@ -48,7 +54,7 @@ def co_occurrences(points: DataFrame) -> DataFrame:
 def keyword_links(points: DataFrame) -> DataFrame:
     """`co_occurrences` in both directions, as (`keyword`, `other`, `strength`)."""
     both_ways = F.stack(F.lit(2), "keyword_a", "keyword_b", "keyword_b", "keyword_a").alias("keyword", "other")
-    return co_occurrences(points).select(both_ways, F.col("together").alias("strength"))
+    return co_occurrences(keyword_lists(points)).select(both_ways, F.col("together").alias("strength"))
 
 
 def frequent_pairs(points: DataFrame, above_points: int = RELEVANCE_THRESHOLD) -> DataFrame:
@@ -56,17 +62,29 @@ def frequent_pairs(points: DataFrame, above_points: int = RELEVANCE_THRESHOLD) -
     counts, measured = materialize_measured(
         points.select(F.posexplode(distinct_keywords()).alias("offset", "keyword"))
         .groupBy("keyword")
-        .agg(F.count("*").alias("points"), F.count_if(F.col("offset") == 0).alias("leads")),
+        .agg(
+            F.count("*").alias("points"), F.count_if(F.col("offset") == 0).alias("leads"), F.max("offset").alias("last")
+        ),
         points=F.sum("leads"),
+        has_long_lists=F.max("last") >= _KEYWORDS_PER_PIECE,
     )
-    common = Lookup(counts.where(F.col("points") > above_points).drop("leads"))
-    pairs = materialize(co_occurrences(points).where(F.col("together") > above_points))
+    common = Lookup(counts.where(F.col("points") > above_points).select("keyword", "points"))
+    lists = _shortened_lists(points, common) if measured["has_long_lists"] else keyword_lists(points)
+    pairs = materialize(co_occurrences(lists).where(F.col("together") > above_points))
     for side in "ab":
         pairs = common.join(pairs, [f"keyword_{side}"], names=[f"keyword_{side}", f"count_{side}"])
     lift = F.col("together") / F.col("count_a") * F.lit(measured["points"]) / F.col("count_b")
     return pairs.select("keyword_a", "keyword_b", "together", "count_a", "count_b", lift.alias("lift"))
 
 
+def _shortened_lists(points: DataFrame, common: Lookup) -> DataFrame:
+    """`keyword_lists` where long lists keep only the `common` keywords, as no other can be in a frequent pair."""
+    is_long = F.size("topics") > _KEYWORDS_PER_PIECE
+    kept = common.join(point_keywords(points.where(is_long), "point_id"), ["keyword"], "left_semi")
+    shortened = kept.groupBy("point_id").agg(F.collect_list("keyword")).drop("point_id")
+    return keyword_lists(points.where(~is_long)).union(shortened)
+
+
 def families(points: DataFrame, one_in: int = 20) -> DataFrame:
     """Groups of keywords chained by frequent pairs that share one in `one_in` of the points holding either.
 

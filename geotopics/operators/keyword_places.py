@@ -21,6 +21,7 @@ from geotopics.plans.lineage import materialize, materialize_measured
 # centre by at most 0.03%. That leaves room to prove a centre within the tolerance.
 _SECTOR = 2 * math.pi / 128
 _MEDIAN_TOLERANCE = 0.0008
+# Two or three passes are usual. Only positions within a few floating-point steps of each other need the limit.
 _MOST_MEDIAN_PASSES = 12
 
 

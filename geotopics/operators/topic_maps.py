@@ -23,11 +23,16 @@ _WEIGHTS_PER_PRODUCT = 1_000_000
 
 def zoom_levels(finest: DataFrame, levels: int, limit: int) -> DataFrame:
     """The heaviest keywords and `tile_weight` of every tile at each `level`; the last level is `finest`."""
-    zoomed = spread(finest, "keyword").withColumn("level", F.explode(F.lit(list(range(levels))).cast("array<bigint>")))
-    merged = F.pow(2, levels - 1 - F.col("level"))
     keys = ["level", *TILE]
-    weights = keyword_weights(zoomed.withColumns({name: F.floor(F.col(name) / merged) for name in TILE}), keys)
-    totals = weights.groupBy(keys).agg(sum_weights().alias("tile_weight"))
+
+    def zoomed_out(rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("level", F.explode(F.lit(list(range(levels))).cast("array<bigint>")))
+        merged = F.pow(2, levels - 1 - F.col("level"))
+        return copies.withColumns({name: F.floor(F.col(name) / merged) for name in TILE})
+
+    weights = keyword_weights(zoomed_out(spread(finest, "keyword")), keys)
+    finest_totals = finest.groupBy(*TILE).agg(sum_weights().alias("weight"))
+    totals = zoomed_out(finest_totals).groupBy(keys).agg(sum_weights().alias("tile_weight"))
     top = top_rows(weights, keys, heaviest_first(), limit).join(totals, keys)
     return top.select(*keys, "rank", "keyword", "weight", "tile_weight")
 

@@ -25,7 +25,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partition rows by `keys` ahead of a step that multiplies them.
+    """Partition rows by `keys`, or evenly without any, ahead of a step that multiplies them or is costly.
 
     The width is explicit so that adaptive execution does not merge the partitions while they are
     still small. Later grouping by any superset of `keys` then needs no shuffle of the larger result.

@@ -1,58 +1,37 @@
 """Points as JSON. Each line of a file holds an array of points or a single point."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import finite_or_null
-from geotopics.plans.lineage import materialize
+from geotopics.plans.joins import Lookup, spread
+from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.schemas import POINT
 from geotopics.sources.outputs import Output, Workspace
 from geotopics.sources.strict_json import is_blank, with_json
 
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Replace each whole `file_text` by one row per `line`."""
-    return files.withColumn("line", F.explode(F.split("file_text", "\n"))).drop("file_text")
-
-
-def parse_point_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and replace the text of the others by their `points`. An unreadable `line` stays."""
-    line, many, one = F.col("line"), F.col("many"), F.col("one")
-    holds_array = line.rlike(r"^\s*\[")
-    parsed = with_json(lines.where(~is_blank(line)), "many", F.when(holds_array, line), f"array<struct<{POINT}>>")
-    parsed = with_json(parsed, "one", F.when(~holds_array, line), POINT)
-    points = F.when(one.isNotNull(), F.array(one)).when(F.forall(many, F.isnotnull), many)
-    parsed = parsed.select(*lines.columns, points.alias("points"))
-    return parsed.withColumn("line", F.when(F.col("points").isNull(), line))
-
-
-def readable_points(parsed: DataFrame) -> DataFrame:
-    """One row (`lat`, `lng`, `topics`) per point of the readable lines."""
-    return parsed.select("*", F.inline("points")).drop("line", "points")
-
-
-def unreadable_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that gave no points because they are damaged."""
-    return parsed.where(F.col("points").isNull()).drop("points")
+# Texts longer than this are parsed by several tasks.
+_PIECE_LENGTH = 262_144
 
 
 def unpack_files(files: DataFrame, out: Workspace) -> DataFrame:
     """The points in a table of whole files. Damaged lines are set aside in the output `unreadable_lines`."""
-    parsed = materialize(parse_point_lines(file_lines(files)))
-    out.output("unreadable_lines").replace(unreadable_lines(parsed))
-    return readable_points(parsed)
 
+    def lines_of(chosen: Column) -> DataFrame:
+        return files.where(chosen).withColumn("line", F.explode(F.split("file_text", "\n"))).drop("file_text")
 
-def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed lines of the point files at a path."""
-    lines = spark.read.text(path, lineSep="\n")
-    return parse_point_lines(lines.select(F.col("_metadata.file_path"), F.col("value").alias("line")))
+    is_large = F.octet_length("file_text") > _PIECE_LENGTH
+    parsed = materialize(_parse(lines_of(~is_large))).unionByName(_parse_in_pieces(lines_of(is_large)))
+    out.output("unreadable_lines").replace(parsed.where(F.isnull("points")).drop("points"))
+    return _points_of(parsed)
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """The points at a path: an output that a job has written, or JSON files in either layout."""
-    output = Output(spark, path)
-    return output.read() if output.exists else readable_points(read_point_lines(spark, path)).drop("file_path")
+    """The points at a path: an output that a job has written, or the readable lines of JSON files."""
+    if (output := Output(spark, path)).exists:
+        return output.read()
+    lines, is_long = spark.read.text(path, lineSep="\n").toDF("line"), F.octet_length("line") > _PIECE_LENGTH
+    return _points_of(_parse(lines.where(~is_long)).unionByName(_parse_in_pieces(lines.where(is_long))))
 
 
 def json_safe(points: DataFrame) -> DataFrame:
@@ -66,3 +45,42 @@ def json_safe(points: DataFrame) -> DataFrame:
 def write_points(points: DataFrame, path: str) -> Output:
     """Publish points as JSON lines, which can be read in parallel, instead of any earlier ones."""
     return Output(points.sparkSession, path, file_format="json").replace(json_safe(points))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """Drop blank lines and replace the text of the others by their `points`. An unreadable `line` stays."""
+    line, many, one = F.col("line"), F.col("many"), F.col("one")
+    parsed = with_json(lines.where(~is_blank(line)), "many", F.when(_holds_array(), line), f"array<struct<{POINT}>>")
+    parsed = with_json(parsed, "one", F.when(~_holds_array(), line), POINT)
+    points = F.when(one.isNotNull(), F.array(one)).when(F.forall(many, F.isnotnull), many)
+    return parsed.select(*lines.columns, points.alias("points")).withColumn("line", F.when(F.isnull("points"), line))
+
+
+def _parse_in_pieces(lines: DataFrame) -> DataFrame:
+    """`_parse` on all executors. A whole collection may be one array, so long arrays are cut into shorter ones.
+
+    Cuts are made where a point seems to begin. If every piece is a sound array, they were right and the
+    line is sound too. Otherwise the line is parsed again as a whole.
+    """
+    piece = rf'(?s).{{{_PIECE_LENGTH}}}.*?\}}(?=,\s*\{{"l(?:at|ng)")|.+'
+    pieces = F.when(_holds_array(), F.regexp_extract_all("line", F.lit(piece), 0)).otherwise(F.array("line"))
+    hashed = lines.withColumn("line_hash", F.xxhash64("line"))
+    cut = hashed.withColumn("pieces", pieces).select("*", F.posexplode_outer("pieces").alias("offset", "piece"))
+    opened = F.when(F.col("offset") > 0, F.overlay("piece", F.lit("["), 1)).otherwise(F.col("piece"))
+    closed = F.concat(opened, F.when(F.col("offset") < F.size("pieces") - 1, "]").otherwise(""))
+    parsed, measured = materialize_measured(
+        _parse(spread(cut.withColumn("line", closed).select(hashed.columns))), failures=F.count_if(F.isnull("points"))
+    )
+    if measured["failures"]:
+        failed = Lookup(parsed.where(F.isnull("points")).select("line_hash").distinct())
+        whole = _parse(failed.join(hashed, ["line_hash"], "left_semi"))
+        parsed = failed.join(parsed, ["line_hash"], "left_anti").unionByName(whole)
+    return parsed.drop("line_hash")
+
+
+def _holds_array() -> Column:
+    return F.col("line").rlike(r"^\s*\[")
+
+
+def _points_of(parsed: DataFrame) -> DataFrame:
+    return parsed.select("*", F.inline("points")).drop("line", "points")

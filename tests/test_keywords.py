@@ -86,4 +86,6 @@ def test_long_lists_are_paired_in_full(spark, monkeypatch):
     lists = [[f"k{n:02}" for n in range(length)] for length in (0, 1, 2, 4, 5, 8, 9, 23, 23)]
     expected = Counter(pair for held in lists for pair in combinations(held, 2))
     points = frame(spark, "points", [point(11, 46, *reversed(held), *held, None) for held in lists])
-    assert rows(keyword_network.co_occurrences(points)) == sorted((*pair, count) for pair, count in expected.items())
+    pairs = sorted((*pair, count) for pair, count in expected.items())
+    assert rows(keyword_network.co_occurrences(keyword_network.keyword_lists(points))) == pairs
+    assert [row[:3] for row in rows(keyword_network.frequent_pairs(points))] == [row for row in pairs if row[2] > 4]

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from geotopics.presets import ITALY, ITALY_UNEVEN
+from geotopics.sources import point_files
 from geotopics.sources.feed import parse_lines, read_posts
 from geotopics.sources.outputs import Step
 from geotopics.sources.point_files import read_points, write_points
@@ -74,6 +75,26 @@ def test_both_layouts_of_point_files_give_the_same_points(spark, tmp_path):
         assert rows(read_points(spark, f"{tmp_path}/{name}")) == [tuple(saved.values()) for saved in points]
 
 
+def test_long_lines_give_the_same_points_when_they_are_cut_into_pieces(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(point_files, "_PIECE_LENGTH", 90)
+    plain = [{"lat": n, "lng": 9, "topics": [{"keyword": '😀},{"lat"},{', "weight": 1}]} for n in range(40)]
+    misleading = [{"lat": 50, "lng": 9, "topics": None, "route": plain}]
+    # Made up: the third line is cut short, and the fourth has a member of a wrong type in its middle.
+    lines = [
+        json.dumps(plain),
+        json.dumps(misleading),
+        json.dumps(plain)[:-1],
+        json.dumps([*plain, {"lat": ""}, *plain]),
+    ]
+    text = "\r\n".join([*lines, json.dumps(plain[0]), ""])
+    (tmp_path / "points").write_text(text)
+    expected = [tuple(saved.values())[:3] for saved in [plain[0], *plain, *misleading]]
+    assert rows(read_points(spark, f"{tmp_path}/points")) == expected
+    assert rows(point_files.unpack_files(frame(spark, "file_text string", [(text,)]), out)) == expected
+    assert rows(out.output("unreadable_lines").read()) == sorted((f"{line}\r",) for line in lines[2:])
+    assert point_files._parse_in_pieces(frame(spark, "line string", [(lines[0],)])).count() == 20
+
+
 def test_exports_are_valid_json_lines_and_replace_earlier_ones(spark, out):
     def exported(points):
         (folder,) = write_points(frame(spark, "points", points), out.root).folders()
