@@ -126,9 +126,9 @@ class Grid(Box):
         """A tile as one number from 0, ordered like (ix, iy)."""
         return ix * self.y.count + iy
 
-    def tile_of(self, number: Column) -> tuple[Column, Column]:
+    def tile_of(self, number: Column, prefix: str = "") -> tuple[Column, Column]:
         """The `ix` and `iy` of a tile number."""
-        return F.floor(number / self.y.count).alias("ix"), (number % self.y.count).alias("iy")
+        return F.floor(number / self.y.count).alias(f"{prefix}ix"), (number % self.y.count).alias(f"{prefix}iy")
 
     def _axis(self, low: float, high: float) -> Axis:
         origin, end, step = _units(low), _units(high), _units(self.tile_size)

@@ -66,12 +66,8 @@ def detect_automated_authors(spark: SparkSession, data_dir: str, out_dir: str |
     """
     profiles = materialize(authors.author_profiles(read_input(spark, data_dir, "posts")))
     habits = authors.learn_habits(profiles)
-    return (
-        Workspace(spark, out_dir)
-        .output("authors")
-        .replace(authors.score_authors(profiles, habits), habits=habits)
-        .read()
-    )
+    scored = authors.score_authors(profiles, habits)
+    return Workspace(spark, out_dir).output("authors").replace(scored, habits=habits).read()
 
 
 def build_tiles_without_automated(
@@ -95,12 +91,8 @@ def learn_keyword_categories(spark: SparkSession, data_dir: str, out_dir: str |
     """
     points = read_input(spark, data_dir, "points")
     keywords = categories.split_keywords(points, read_input(spark, data_dir, "keyword_labels"))
-    return (
-        Workspace(spark, out_dir)
-        .output("categories")
-        .replace(categories.predict_categories(points, keywords))
-        .read()
-    )
+    predicted = categories.predict_categories(points, keywords)
+    return Workspace(spark, out_dir).output("categories").replace(predicted).read()
 
 
 def learn_activity_centres(

@@ -30,9 +30,8 @@ _ENTRIES = f"""(
     SELECT store_id, grid_id, tile_key, copies,
         try_cast(j ->> '$.coords[0][0]' AS DOUBLE) AS x0, try_cast(j ->> '$.coords[0][1]' AS DOUBLE) AS y0,
         try_cast(j ->> '$.coords[1][0]' AS DOUBLE) AS x1, try_cast(j ->> '$.coords[1][1]' AS DOUBLE) AS y1,
-        [{_topic("p")} FOR p IN json_extract(j, '$.topics[*]')] AS topics, {
-            _topic("json_extract(j, '$.main')")
-        } AS main,
+        [{_topic("p")} FOR p IN json_extract(j, '$.topics[*]')] AS topics,
+        {_topic("json_extract(j, '$.main')")} AS main,
         coalesce([{_is_pair("c", _NUMBER)} FOR c IN json_extract(j, '$.coords[*]')] = [true, true]
             AND json_type(j, '$.topics') = 'ARRAY' AND list_count(topics) = len(topics), false) AS readable
     FROM (SELECT *, try_cast(tile_json AS JSON) AS j

@@ -92,9 +92,14 @@ def _chances_and_repeats() -> tuple[Column, Column]:
 def _with_belief(profiles: DataFrame, habits: list[Habit]) -> DataFrame:
     """Add `belief`: the probability of each habit given an author's counts."""
     chances, repeats = _chances_and_repeats()
-    logs = [
+    logs = (
         math.log(share) + repeats * math.log(rate) + (chances - repeats) * math.log1p(-rate) for share, rate in habits
-    ]
-    odds = [F.exp(log - F.greatest(*logs)) for log in logs]
-    total = sum(odds)
-    return profiles.withColumn("belief", F.array(*(odd / total for odd in odds)))
+    )
+    odds = F.transform("logs", lambda log: F.exp(log - F.array_max("logs")))
+    belief = F.transform("odds", lambda odd: odd / F.aggregate("odds", F.lit(0.0), lambda total, term: total + term))
+    return (
+        profiles.withColumn("logs", F.array(*logs))
+        .withColumn("odds", odds)
+        .withColumn("belief", belief)
+        .drop("logs", "odds")
+    )

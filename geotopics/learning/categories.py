@@ -1,6 +1,8 @@
 """Learning each keyword's category from hand labels, by label propagation through shared points."""
 
-from pyspark.sql import DataFrame
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
@@ -47,8 +49,19 @@ def _elect(uses: DataFrame) -> DataFrame:
 
     A point's votes are summed once and each keyword takes its own off again, so no pairs are formed.
     """
-    ballots = uses.groupBy("point_id", F.col("own").alias("predicted")).agg(F.sum("votes").alias("cast")).dropna()
+
+    def ballot(category: Column) -> Column:
+        in_favour = F.filter("members", lambda member: member["own"] == category)["votes"]
+        return F.struct(category.alias("predicted"), F.aggregate(in_favour, F.lit(0), operator.add).alias("cast"))
+
     from_others = F.col("cast") - F.when(F.col("own") == F.col("predicted"), F.col("votes")).otherwise(0)
-    tally = uses.join(ballots, "point_id").groupBy("keyword", "predicted").agg(F.sum(from_others).alias("votes"))
+    tally = (
+        uses.groupBy("point_id")
+        .agg(F.collect_list(F.struct("keyword", "own", "votes")).alias("members"))
+        .select("members", F.inline(F.transform(F.array_distinct(F.array_compact("members.own")), ballot)))
+        .select("predicted", "cast", F.inline("members"))
+        .groupBy("keyword", "predicted")
+        .agg(F.sum(from_others).alias("votes"))
+    )
     winner = F.min_by("predicted", F.struct(-F.col("votes"), "predicted"))
     return tally.where(F.col("votes") > 0).groupBy("keyword").agg(winner.alias("predicted"))

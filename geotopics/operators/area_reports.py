@@ -1,5 +1,6 @@
 """Further ways to look at saved rectangles: by day, by what sets them apart, by author, by accuracy."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -97,10 +98,13 @@ def author_votes(posts: DataFrame, areas: DataFrame, grid: Grid, limit: int) ->
 
 def answer_errors(points: DataFrame, areas: DataFrame, grid: Grid, tiles_per_degree: Sequence[int]) -> DataFrame:
     """Each area's total weight and main keyword from whole tiles of each size, beside the point-exact ones."""
+    finest_count = math.lcm(*tiles_per_degree)
+    finest = materialize(tile_topic_weights(points, grid.resized(1 / finest_count)))
 
     def tiled(count: int) -> DataFrame:
         sized = grid.resized(1 / count)
-        spanned, tiles = with_span(areas, sized), _pool_also_rans(tile_topic_weights(points, sized))
+        merged = finest.withColumns({name: F.floor(F.col(name) / (finest_count // count)) for name in TILE})
+        spanned, tiles = with_span(areas, sized), _pool_also_rans(keyword_weights(merged, TILE))
         answers = summarize(keyword_weights(join_spans(tiles, spanned, sized), ["span"]), ["span"], "total_weight")
         return lookup_join(spanned, answers, ["span"], "left").select(
             "area_id",

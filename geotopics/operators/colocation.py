@@ -20,7 +20,7 @@ from geotopics.plans.lineage import evaluate_once, materialize
 _SLOTS_PER_ORDER = 10
 _BITMAP_WORDS = 4
 # The number of signatures that a pair right at the threshold is expected to share.
-_EXPECTED_MATCHES = 7
+_EXPECTED_MATCHES = 9
 
 
 def colocated_keywords(
@@ -28,7 +28,7 @@ def colocated_keywords(
 ) -> DataFrame:
     """Pairs whose footprints have an exact Jaccard `similarity` of at least `min_similarity`.
 
-    About one in a hundred of the pairs right at the threshold is missed, and fewer above it.
+    Under one in a hundred of the pairs right at the threshold is missed, and fewer above it.
     """
     hour = F.floor(epoch_seconds("created_at") / 3600)
     slot = hour * grid.tile_count + grid.tile_number(F.col("ix"), F.col("iy"))
@@ -86,9 +86,8 @@ def _signatures(min_similarity: float) -> Column:
         return F.transform(later, lambda slot, before: F.xxhash64(slot).bitwiseXOR(F.xxhash64(slots[before])))
 
     orders = math.ceil(_EXPECTED_MATCHES / ((_SLOTS_PER_ORDER - 1) * min_similarity**2))
-    return F.array_distinct(
-        F.flatten(F.transform(F.transform(F.lit(list(range(orders))), early_slots), successive_pairs))
-    )
+    beginnings = F.transform(F.lit(list(range(orders))), early_slots)
+    return F.array_distinct(F.flatten(F.transform(beginnings, successive_pairs)))
 
 
 def _bitmap_word(word: int) -> Column:

@@ -59,14 +59,14 @@ def keyword_links(points: DataFrame) -> DataFrame:
 
 def frequent_pairs(points: DataFrame, above_points: int = RELEVANCE_THRESHOLD) -> DataFrame:
     """Pairs in more than `above_points` points, with each keyword's own count and their `lift` over chance."""
+    uses = keyword_lists(points).select(F.posexplode("keywords").alias("offset", "keyword"))
+    counts = uses.groupBy("keyword").agg(
+        F.count("*").alias("points"),
+        F.count_if(F.col("offset") == 0).alias("times_first"),
+        F.max("offset").alias("latest_offset"),
+    )
     counts, measured = materialize_measured(
-        points.select(F.posexplode(distinct_keywords()).alias("offset", "keyword"))
-        .groupBy("keyword")
-        .agg(
-            F.count("*").alias("points"), F.count_if(F.col("offset") == 0).alias("leads"), F.max("offset").alias("last")
-        ),
-        points=F.sum("leads"),
-        has_long_lists=F.max("last") >= _KEYWORDS_PER_PIECE,
+        counts, points=F.sum("times_first"), has_long_lists=F.max("latest_offset") >= _KEYWORDS_PER_PIECE
     )
     common = Lookup(counts.where(F.col("points") > above_points).select("keyword", "points"))
     lists = _shortened_lists(points, common) if measured["has_long_lists"] else keyword_lists(points)

@@ -113,9 +113,14 @@ def occurrence_weights(posts: DataFrame, keys: list[str]) -> DataFrame:
     return occurrences(posts).groupBy(*keys, "keyword").agg(count_as_weight().alias("weight"))
 
 
+def marked_occurrences(posts: DataFrame) -> DataFrame:
+    """`occurrences` with `is_first` on one keyword of each post, so that one aggregate can count both."""
+    exploded = posts.select("*", F.posexplode(F.array_compact("texts")).alias("offset", "text"))
+    marked = exploded.withColumns({"keyword": normalize_keyword(F.col("text")), "is_first": F.col("offset") == 0})
+    return marked.drop("texts", "offset", "text")
+
+
 def occurrence_tallies(posts: DataFrame, keys: list[str]) -> DataFrame:
-    """`occurrence_weights` with `points`, which adds up to a group's rows: each counts at its first keyword."""
-    exploded = posts.select(*keys, F.posexplode(F.array_compact("texts")).alias("offset", "text"))
-    return exploded.groupBy(*keys, normalize_keyword(F.col("text")).alias("keyword")).agg(
-        count_as_weight().alias("weight"), F.count_if(F.col("offset") == 0).alias("points")
-    )
+    """`occurrence_weights` with `points`, which adds up to the number of a group's posts."""
+    tallies = [count_as_weight().alias("weight"), F.count_if("is_first").alias("points")]
+    return marked_occurrences(posts).groupBy(*keys, "keyword").agg(*tallies)

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.topics import heaviest_first, normalize_keyword
+from geotopics.functions.topics import heaviest_first
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.areas import for_each_area, join_spans
 from geotopics.operators.grids import assign_tiles, with_span
-from geotopics.operators.posts import occurrences
+from geotopics.operators.posts import marked_occurrences, occurrences
 from geotopics.operators.tiles import tile_point_counts
 from geotopics.plans.joins import lookup_join, shuffle_width
 from geotopics.plans.ranking import first_rows, top_rows
@@ -22,13 +22,11 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def reach_summaries(tiled: DataFrame) -> DataFrame:
     """Each tile's exact `point_count` and HyperLogLog sketches of its `authors` and `keywords`."""
-    texts = tiled.select(*TILE, "user_id", F.posexplode(F.array_compact("texts")).alias("offset", "text"))
-    is_first = F.col("offset") == 0
     # Keywords go in as hashes because the sketch would skip the empty string.
-    return texts.groupBy(*TILE).agg(
-        F.count_if(is_first).alias("point_count"),
-        F.hll_sketch_agg(F.when(is_first, F.col("user_id")), _REGISTER_BITS).alias("authors"),
-        F.hll_sketch_agg(F.xxhash64(normalize_keyword(F.col("text"))), _REGISTER_BITS).alias("keywords"),
+    return marked_occurrences(tiled).groupBy(*TILE).agg(
+        F.count_if("is_first").alias("point_count"),
+        F.hll_sketch_agg(F.when(F.col("is_first"), F.col("user_id")), _REGISTER_BITS).alias("authors"),
+        F.hll_sketch_agg(F.xxhash64("keyword"), _REGISTER_BITS).alias("keywords"),
     )
 
 

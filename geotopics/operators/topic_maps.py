@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.kernels import column_products
@@ -83,12 +83,8 @@ def regions(weights: DataFrame, grid: Grid) -> DataFrame:
     sizes = members.groupBy("root").agg(
         F.count("*").alias("region_tiles"), sum_weights("main_weight").alias("region_weight")
     )
-    region_ix, region_iy = grid.tile_of(F.col("root"))
-    return lookup_join(members, sizes, ["root"]).select(
-        *TILE, "main_keyword", region_ix.alias(
-            "region_ix"
-        ), region_iy.alias("region_iy"), "region_tiles", "region_weight"
-    )
+    region = grid.tile_of(F.col("root"), prefix="region_")
+    return lookup_join(members, sizes, ["root"]).select(*TILE, "main_keyword", *region, "region_tiles", "region_weight")
 
 
 def most_similar_tiles(weights: DataFrame, grid: Grid, limit: int) -> DataFrame:
@@ -107,10 +103,8 @@ def most_similar_tiles(weights: DataFrame, grid: Grid, limit: int) -> DataFrame:
         (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"),
     )
     best = top_rows(cosines, ["tile"], [F.round("similarity", 6).desc(), "other"], limit)
-    other_ix, other_iy = grid.tile_of(F.col("other"))
-    return best.select(
-        *grid.tile_of(F.col("tile")), "rank", other_ix.alias("other_ix"), other_iy.alias("other_iy"), "similarity"
-    )
+    other = grid.tile_of(F.col("other"), prefix="other_")
+    return best.select(*grid.tile_of(F.col("tile")), "rank", *other, "similarity")
 
 
 def _dot_products(entries: DataFrame, count: int, grid: Grid) -> DataFrame:
@@ -119,22 +113,27 @@ def _dot_products(entries: DataFrame, count: int, grid: Grid) -> DataFrame:
     A self-join on the keyword would emit every pair of its tiles. Instead each shard multiplies its
     own keyword-by-tile matrix, for one pair of tile blocks at a time, and emits a pair only once.
     """
+
+    def block(tile: str) -> Column:
+        return F.floor(F.col(tile) / _TILES_PER_BLOCK)
+
     blocks = math.ceil(grid.tile_count / _TILES_PER_BLOCK)
     shards = max(shuffle_width(entries.sparkSession), math.ceil(count / _WEIGHTS_PER_PRODUCT))
-    own = F.floor(F.col("column") / _TILES_PER_BLOCK)
-    pieces = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumns(
-        {
-            "low": F.least(own, "partner"),
-            "high": F.greatest(own, "partner"),
-            "shard": F.pmod(F.xxhash64("row"), F.lit(shards)),
-        }
-    )
-    piece = ["low", "high", "shard"]
-    partial = pieces.repartitionByRange(shards * blocks, *piece).groupBy(piece).applyInPandas(
-        lambda key, matrix: column_products(matrix).assign(low=key[0], high=key[1]),
-        "a bigint, b bigint, dot double, low bigint, high bigint",
-    )
-    due = (F.floor(F.col("a") / _TILES_PER_BLOCK) == F.col("low")) & (
-        F.floor(F.col("b") / _TILES_PER_BLOCK) == F.col("high")
+    piece = {
+        "low": F.least(block("column"), "partner"),
+        "high": F.greatest(block("column"), "partner"),
+        "shard": F.pmod(F.xxhash64("row"), F.lit(shards)),
+    }
+    return (
+        entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns(piece)
+        .repartitionByRange(shards * blocks, *piece)
+        .groupBy(*piece)
+        .applyInPandas(
+            lambda key, matrix: column_products(matrix).assign(low=key[0], high=key[1]),
+            "a bigint, b bigint, dot double, low bigint, high bigint",
+        )
+        .where((block("a") == F.col("low")) & (block("b") == F.col("high")))
+        .groupBy("a", "b")
+        .agg(F.sum("dot").alias("dot"))
     )
-    return partial.where(due).groupBy("a", "b").agg(F.sum("dot").alias("dot"))

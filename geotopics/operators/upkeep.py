@@ -27,7 +27,9 @@ def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
     Each stored row tells its `previous_weight` and whether this merge `inserted`, `updated` or `kept` it.
     """
     check_grid(store.output, grid)
-    merged = store.output.notes.get("runs", [])
+    merged = store.output.notes.get("runs") if store.output.exists else []
+    if merged is None:
+        raise ValueError("the store was not built run by run, so merging could count a run twice")
     fresh = points.where(~F.col("run_no").isin(merged))
     runs = fresh.agg(F.collect_set("run_no")).first()[0]
     if store.output.exists and not runs:
@@ -41,7 +43,7 @@ def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
         sum_weights(F.when(~F.col("is_new"), F.col("weight"))).alias("previous_weight"),
         F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("kept").alias("outcome"),
     )
-    store.save(updated, grid, runs=sorted(merged + runs))
+    store.update(updated, grid, runs=sorted(merged + runs))
 
 
 def retract_posts(store: TileStore, retracted: Output, posts: DataFrame, deletions: DataFrame) -> None:
@@ -64,7 +66,7 @@ def retract_posts(store: TileStore, retracted: Output, posts: DataFrame, deletio
         sum_weights().alias("weight"), sum_weights("removed_weight").alias("removed_weight")
     )
     emptied = (F.col("weight") == 0) & (F.col("removed_weight") > 0)
-    store.save(remaining.where(~emptied), store.grid, loads=ledger.loads)
+    store.update(remaining.where(~emptied), store.grid, loads=ledger.loads)
 
 
 def load_days(days: Output, loaded: Output, delivery: DataFrame, grid: Grid) -> None:

@@ -30,8 +30,8 @@ class Step(NamedTuple):
 class Output:
     """A Parquet or JSON output with one writer at a time.
 
-    Writes accept `notes`, JSON values that are published together with the rows and kept until they
-    are set again, and a `step`, which makes repeating the write harmless.
+    Writes accept `notes`, JSON values that describe the rows and are published together with them, and
+    a `step`, which makes repeating the write harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, file_format: str = "parquet", by: str | None = None) -> None:
@@ -86,17 +86,18 @@ class Output:
         return rows.union(self.read(partitions).select(*rows.columns)) if self.exists else rows
 
     def replace(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> Output:
-        """Publish `rows` instead of the current rows."""
+        """Publish `rows` and `notes` instead of the current ones."""
         return self._publish(rows, [], step, notes)
 
     def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> Output:
         """Publish `rows` in addition to the current rows."""
-        return self._publish(rows, self._marker["folders"], step, notes)
+        return self._publish(rows, self._marker["folders"], step, self.notes | notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: list, step: Step | None = None, **notes: Any) -> Output:
         """Publish `rows` instead of some partitions, leaving the files of the others as they are."""
         replaced = set(self._folders_of(partitions))
-        return self._publish(rows, [name for name in self._marker["folders"] if name not in replaced], step, notes)
+        kept = [name for name in self._marker["folders"] if name not in replaced]
+        return self._publish(rows, kept, step, self.notes | notes)
 
     def _folders_of(self, partitions: list) -> list[str]:
         wanted = {f"{self._by}={value}" for value in partitions}
@@ -111,7 +112,7 @@ class Output:
             "format": self._format,
             "schema": rows.schema.jsonValue(),
             "folders": kept + self._write(rows, version),
-            "notes": self.notes | notes,
+            "notes": notes,
             "steps": self._marker["steps"] | ({step.writer: step.number} if step else {}),
         }
         self._root.write_text(f"{version}/{_MARKER}", json.dumps(marker))

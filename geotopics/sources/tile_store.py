@@ -47,16 +47,23 @@ class TileStore:
         """The weights of the tiles that a rectangle touches."""
         return tiles_under(self.weights(), self.grid, box)
 
-    def save(self, weights: DataFrame, grid: Grid, step: Step | None = None, **notes: Any) -> TileStore:
-        """Replace the tiles and the grid together. Extra columns are stored too."""
-        self.output.replace(weights.orderBy(*TILE, "keyword"), step, grid=asdict(grid), **notes)
+    def save(self, weights: DataFrame, grid: Grid) -> TileStore:
+        """Replace the tiles and the grid together, and forget what was noted about the earlier ones."""
+        self.output.replace(weights.orderBy(*TILE, "keyword"), grid=asdict(grid))
+        return self
+
+    def update(self, weights: DataFrame, grid: Grid, step: Step | None = None, **notes: Any) -> TileStore:
+        """Publish weights that were made from the stored ones, keeping the notes. Extra columns are stored too."""
+        check_grid(self.output, grid)
+        notes = self.output.notes | notes | {"grid": asdict(grid)}
+        self.output.replace(weights.orderBy(*TILE, "keyword"), step, **notes)
         return self
 
     def add(self, weights: DataFrame, grid: Grid, step: Step | None = None) -> TileStore:
         """Add weights to the stored ones, usually without rewriting those."""
         check_grid(self.output, grid)
         if len(self.output.folders()) > _MOST_INCREMENTS:
-            return self.save(keyword_weights(self.output.with_stored(weights), TILE), grid, step)
+            return self.update(keyword_weights(self.output.with_stored(weights), TILE), grid, step)
         self.output.append(weights.sortWithinPartitions(*TILE), step, grid=asdict(grid))
         return self
 

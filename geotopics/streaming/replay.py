@@ -13,10 +13,10 @@ DELIVERIES = 3
 
 
 def replay(
-    out: Workspace, start: Callable[
-        ...,
-        StreamingQuery,
-    ], *tables: tuple[DataFrame, Column], deliveries: int = DELIVERIES
+    out: Workspace,
+    start: Callable[..., StreamingQuery],
+    *tables: tuple[DataFrame, Column],
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Land tables in consecutive deliveries, and run the stream from a standstill after each.
 
@@ -24,24 +24,24 @@ def replay(
     separate the deliveries. `start` gets one stream per table. Replaying into the same workspace again
     lands nothing twice and goes on where the earlier replay stopped.
     """
-    folder = Folder(out.spark, out.path("replay"))
-    first, order = tables[0]
-    cuts = first.select(order.alias("order")).approxQuantile(
-        "order", [n / deliveries for n in range(1, deliveries)], 0.01
-    )
+    first, first_order = tables[0]
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = first.select(first_order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
 
-    streams = []
+    staged, streams = [], []
     for table, (rows, order) in enumerate(tables):
-        inbox = f"{folder.path}/inbox/{table}"
-        if not folder.exists(f"inbox/{table}"):
-            delivery = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-            rows.withColumn("delivery", delivery).write.parquet(f"{folder.path}/staged/{table}", partitionBy="delivery")
+        waiting, inbox = out.output(f"staged/{table}", by="delivery"), out.path(f"inbox/{table}")
+        if not waiting.exists:
             # An empty file makes even an empty table give one batch, and with it all the outputs.
-            rows.limit(0).write.parquet(inbox)
+            rows.limit(0).write.parquet(inbox, mode="append")
+            waiting.replace(rows.withColumn("delivery", sum(((order > cut).cast("int") for cut in cuts), F.lit(0))))
+        staged.append(waiting)
         streams.append(out.spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
 
+    workspace = Folder(out.spark, out.root)
     for number in range(deliveries):
-        for table in range(len(tables)):
-            if folder.exists(staged := f"staged/{table}/delivery={number}"):
-                folder.rename(staged, f"inbox/{table}/{number}")
+        for table, waiting in enumerate(staged):
+            for path in waiting.folders([number]):
+                if workspace.exists(name := path.removeprefix(f"{out.root}/")):
+                    workspace.rename(name, f"inbox/{table}/{number}")
         start(*streams).awaitTermination()

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotopics.functions.numbers import count_as_weight
 from geotopics.functions.times import day_of, epoch_seconds, hour_start
-from geotopics.functions.topics import main_columns, normalize_keyword
+from geotopics.functions.topics import main_columns
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.points import points_in_box
-from geotopics.operators.posts import occurrence_weights, tiled_posts
+from geotopics.operators.posts import marked_occurrences, occurrence_weights, tiled_posts
 from geotopics.operators.weights import keyword_weights, rank_topics
 from geotopics.plans.lineage import cached
 from geotopics.sources.outputs import Step, Workspace
@@ -28,15 +28,10 @@ def track_hourly_topics(
     batch never reads the other keywords of an hour.
     """
     table = out.output("hourly_topics", by="day")
-    texts = tiled_posts(posts, grid).select(
-        hour_start("created_at").alias("hour_start"), *TILE, F.posexplode(
-            F.array_compact("texts")
-        ).alias("offset", "text")
-    )
     counts = (
-        texts.withColumn("keyword", normalize_keyword(F.col("text")))
+        marked_occurrences(tiled_posts(posts, grid).withColumn("hour_start", hour_start("created_at")))
         .groupingSets([[*_HOUR_TILE, "keyword"], _HOUR_TILE], *_HOUR_TILE, "keyword")
-        .agg(count_as_weight().alias("total_weight"), F.count_if(F.col("offset") == 0).alias("point_count"))
+        .agg(count_as_weight().alias("total_weight"), F.count_if("is_first").alias("point_count"))
     )
     candidates = counts.select(
         *_HOUR_TILE,

@@ -10,7 +10,7 @@ from geotopics.jobs.sql_parts import IN_ITALY, cover, occurrences, post_points,
 from geotopics.operators.sketches import sample_per_tile
 from geotopics.presets import ITALY_HALF
 from geotopics.sources.inputs import read_input
-from tests.support import duck, rows
+from tests.support import at, duck, post, rows, write_tables
 
 
 def grouped(records):
@@ -73,6 +73,19 @@ def test_colocated_pairs_are_exact_and_nearly_complete(spark, data_dir):
     assert len(set(found) & set(exact)) == len(found) >= 0.95 * len(exact) > 0
 
 
+def test_few_pairs_right_at_the_threshold_are_missed(spark, tmp_path):
+    shapes = [(2, 4, 4), (5, 0, 20), (8, 16, 16)] * 100
+    posts = []
+    for number, sizes in enumerate(shapes):
+        a, b = f"a{number}", f"b{number}"
+        for keywords, size in zip(([a, b], [a], [b]), sizes, strict=True):
+            posts += [
+                post(n, (11, 46), *keywords, created_at=at(hours=n)) for n in range(len(posts), len(posts) + size)
+            ]
+    found = rows(estimates.approx_colocated_keywords(spark, write_tables(tmp_path, posts=posts)))
+    assert {similarity for _, _, similarity in found} == {0.2} and len(found) >= 0.99 * len(shapes)
+
+
 def test_balanced_lines_are_near_their_quantiles(spark, data_dir):
     inside = duck(data_dir).execute(
         f"SELECT list(lng ORDER BY lng), list(lat ORDER BY lat) FROM points WHERE {IN_ITALY}"

@@ -145,11 +145,8 @@ def test_held_out_labels_do_not_vote(spark, tmp_path):
 
 
 def test_centres_are_settled_and_beat_square_tiles(spark, data_dir, out):
-    points = np.array(
-        duck(data_dir).execute(
-            f"SELECT point_id, lng, lat, ix * 6 + iy FROM {tiled('points', 2)} ORDER BY 1"
-        ).fetchall()
-    )
+    inside = f"SELECT point_id, lng, lat, ix * 6 + iy FROM {tiled('points', 2)} ORDER BY 1"
+    points = np.array(duck(data_dir).execute(inside).fetchall())
     assigned = np.array(rows(models.learn_activity_centres(spark, data_dir, out.root)))
     saved = np.array(rows(out.output("centres").read()))
     positions, centres = points[:, 1:3], assigned[:, 2:]

@@ -10,7 +10,8 @@ from geotopics.jobs import stores, stores_sql, streams, streams_sql
 from geotopics.operators import upkeep
 from geotopics.presets import ITALY
 from geotopics.sources.folders import Folder
-from tests.support import assert_same_rows, at, duck, frame, place, post, rows
+from geotopics.sources.tile_store import TileStore, build_store
+from tests.support import assert_same_rows, at, duck, frame, place, point, post, rows
 
 # Each job with the output that it writes last. Its second version is where a failure does most harm.
 LAST_OUTPUTS = {
@@ -66,6 +67,19 @@ def test_nothing_is_lost_or_counted_twice_after_failures(name, recovered, odd_di
     assert_same_rows(recovered[name].result(), duck(odd_dir).execute(statement).fetchall())
 
 
+def test_runs_are_not_merged_into_a_store_that_has_been_rebuilt_since(spark, out):
+    points = frame(spark, "points", [point(11, 46, "a", run_no=number) for number in (1, 2)])
+    upkeep.merge_runs(TileStore.of(out), points.where("run_no = 1"), ITALY)
+    with pytest.raises(ValueError, match="count a run twice"):
+        upkeep.merge_runs(build_store(points, ITALY, out), points, ITALY)
+
+
+@pytest.mark.parametrize("deliveries", [1, 11])
+def test_the_number_of_batches_does_not_matter(spark, odd_dir, deliveries):
+    refreshed = rows(streams.stream_refresh_tiles(spark, odd_dir, deliveries=deliveries))
+    assert_same_rows(refreshed, duck(odd_dir).execute(streams_sql.STREAM_REFRESH_TILES).fetchall())
+
+
 def test_a_load_rewrites_only_the_days_that_it_touches(spark, out):
     days, loaded = out.output("days", by="day"), out.output("loaded")
     first = [post(n, (11, 46), "a", created_at=at(days=n)) for n in range(2)]

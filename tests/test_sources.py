@@ -59,9 +59,8 @@ def test_only_whole_and_rightly_typed_objects_are_posts_or_notices(spark):
 
 def test_posts_are_read_from_landed_files(spark, tmp_path):
     (tmp_path / "feed").write_text('{"id": 1, "user": {"id": 2}, "place": {"id": 3, "name": "Forl\\u00ec"}}\n\n{"id"')
-    assert rows(
-        read_posts(spark, str(tmp_path)), "post_id", "user_id", "place_id", "place.name"
-    ) == [(1, 2, 3, "Forlì")]
+    posts = read_posts(spark, str(tmp_path))
+    assert rows(posts, "post_id", "user_id", "place_id", "place.name") == [(1, 2, 3, "Forlì")]
 
 
 def test_both_layouts_of_point_files_give_the_same_points(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from geotopics.presets import ITALY
 from geotopics.schemas import INPUT_TABLES
-from geotopics.streaming import alerts, bursts, tiles, windows
+from geotopics.streaming import alerts, bursts, requests, tiles, windows
 from tests.support import area, at, frame, point, post, rows
 
 
@@ -78,3 +78,13 @@ def test_watched_areas_follow_totals_that_rise_and_fall(spark, deliver, out):
     ):
         deliver(partial(tiles.watch_areas, areas=areas, grid=ITALY, out=out), "points", points)
         assert rows(out.output("answers").read()) == [(1, *expected), (2, "c", 1, 0), (3, None, None, None)]
+
+
+def test_requests_see_the_tiles_of_their_own_midnight_across_refreshes(spark, deliver, out):
+    posts = [post(n, (11, 46), *"abbccc"[n : 2 * n + 1], created_at=at(days=n)) for n in range(3)]
+    url = "/?x0=10&y0=45&x1=12&y1=47"
+    for received, asked in ((posts[:2], (0, 2)), (posts, (1, 2, 9))):
+        requests.refresh_midnight_tiles(frame(spark, "posts", received), ITALY, out)
+        log = [(day, at(days=day), None, url) for day in asked]
+        deliver(partial(requests.answer_request_stream, out=out), "request_log", log)
+    assert rows(out.output("answers").read()) == [(0, None, None), (1, "a", 1), (2, "b", 2), (9, "b", 3)]
