@@ -84,6 +84,11 @@ class Relay:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, for later passes that read some of its columns."""
+    return Relay(rows.sparkSession).hand_on(rows)
+
+
 def _observed(rows: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
 
