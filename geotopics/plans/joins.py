@@ -44,7 +44,8 @@ class Lookup:
         """Compute `rows`, and leave any further aggregates over them in `measured`."""
         row_bytes = _bytes_of({field.name: field.dataType for field in rows.schema}, F.col)
         self.rows, self.measured = materialize_measured(rows, _size=F.sum(row_bytes), **metrics)
-        self._fits = (self.measured.pop("_size") or 0) <= _broadcast_limit(rows.sparkSession)
+        size = self.measured.pop("_size") or 0
+        self.is_empty, self._fits = size == 0, size <= _broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, keys: list[str], how: str = "inner", names: list[str] | None = None) -> DataFrame:
         """Join as `inner`, `left`, `left_semi` or `left_anti`. `names` renames the table's columns first."""
@@ -73,12 +74,18 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         return facts.join(lookup.hint("merge"), keys, how)
 
     salts = F.coalesce(F.try_element_at(F.create_map(hot), key), F.lit(1))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*_hashable(facts), F.spark_partition_id()), salts))
     typed = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """The columns that Spark can hash, whatever their names are."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names if rows.columns.count(name) == 1]
+
+
 def _bytes_of(members: dict[str, DataType], member: Callable[[str], Column]) -> Column:
     """Roughly the room that the members of a row, a struct or an array's element take."""
     total = F.lit(_WORD_BYTES * len(members)).cast("bigint")
