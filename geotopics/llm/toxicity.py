@@ -1,7 +1,8 @@
 """Toxicity as ordered grades of severity, by cumulative-link regression on the words that a text contains.
 
 The model is McCullagh's proportional odds: P(grade > k) = sigmoid(w . x - threshold k). All grades share
-one weight per word, so a rare severe grade borrows strength from the milder ones.
+one weight per word, so a rare severe grade borrows strength from the milder ones. A word's value is the
+root of its rate in the text, so that a long text does not grow toxic by stray words alone.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +20,8 @@ from geotopics.llm.words import ALPHANUMERIC, split_words
 from geotopics.plans.lineage import cached
 
 _WORD_BITS = 40
+# Rates are per this many words. Each text is padded with a few more, which tempers those of very short ones.
+_RATE_WORDS, _PADDING_WORDS = 200, 20
 _SIGNIFICANCE = 10.83  # The G statistic that chance exceeds once in a thousand times.
 _ABUSIVE_SHARE = 0.9
 _DENSE_ROWS = 1024
@@ -36,9 +39,9 @@ class SeverityModel:
 
     def grade_probabilities(self, texts: pa.LargeBinaryArray) -> np.ndarray:
         """A row for each text with the probability of each grade."""
-        owners, words = _distinct_words(texts)
+        owners, words, values = _word_values(texts)
         known, columns = _find(words, self.words)
-        margins = np.bincount(owners[known], self.weights[columns], minlength=len(texts))
+        margins = np.bincount(owners[known], self.weights[columns] * values[known], minlength=len(texts))
         return np.diff(sigmoid(self.thresholds - margins[:, None]), prepend=0, append=1)
 
 
@@ -66,10 +69,11 @@ def train_severity_model(
     """
     grade = F.col(label_col).cast("int")
     sample = labelled_sample(docs, labels.where(grade >= 0), F.max(grade), max_rows, id_col, text_col)
-    with cached(sample.select("label", _word_set("text").alias("words"))) as worded:
+    vectors = text_record("text", _word_vectors, "words array<long>, values array<double>")
+    with cached(with_fields(sample, vectors).drop("text")) as worded:
         words, scales, abusive = _telling_words(worded, max_words)
         encode = partial(_encode, words, abusive, np.sort(escalate_at))
-        with cached(worded.mapInArrow(encode, "grade long, columns array<long>")) as examples:
+        with cached(worded.mapInArrow(encode, "grade long, columns array<long>, values array<double>")) as examples:
             counts = dict(sorted(examples.groupBy("grade").count().collect())) or {0: 1}
             grades, below = np.array(list(counts)), np.cumsum(list(counts.values()))
             start = np.append(np.zeros(len(words)), np.log(below[:-1] / (below[-1] - below[:-1])))
@@ -102,18 +106,19 @@ def score_toxicity(
     return with_fields(docs, text_record(text_col, kernel, schema))
 
 
-def _distinct_words(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def _word_values(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different word of each text: the text's number, the word's hash and its value."""
     words = split_words(texts, ALPHANUMERIC)
-    cells = np.sort(words.owners << _WORD_BITS | (words.hashes >> 64 - _WORD_BITS).astype(np.int64))
-    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], 1 << _WORD_BITS)
+    cells = words.owners << _WORD_BITS | (words.hashes >> 64 - _WORD_BITS).astype(np.int64)
+    cells, counts = np.unique(cells, return_counts=True)
+    owners, hashes = np.divmod(cells, 1 << _WORD_BITS)
+    return owners, hashes, np.sqrt(counts * _RATE_WORDS / (words.counts[owners] + _PADDING_WORDS))
 
 
-def _word_set(text_col: str) -> Column:
-    def kernel(texts: pa.LargeBinaryArray) -> dict:
-        owners, words = _distinct_words(texts)
-        return {"words": as_lists(words, np.bincount(owners, minlength=len(texts)))}
-
-    return text_record(text_col, kernel, "words array<long>")["words"]
+def _word_vectors(texts: pa.LargeBinaryArray) -> dict:
+    owners, words, values = _word_values(texts)
+    sizes = np.bincount(owners, minlength=len(texts))
+    return {"words": as_lists(words, sizes), "values": as_lists(values, sizes)}
 
 
 def _find(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,21 +129,25 @@ def _find(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _telling_words(worded: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words that a G-test ties to harm or its absence: their hashes, prior scales, and which are abusive."""
+    """The words that a G-test ties to harm or its absence, the prior scale of their weights, and which are abusive.
+
+    The scale is the log odds ratio, as in Wang and Manning, "Baselines and Bigrams" (2012).
+    """
     harmful = (F.col("label") > 0).cast("double")
     base = worded.agg(F.avg(harmful)).first()[0] or 0.0
     uses = worded.select(F.explode("words").alias("word"), harmful.alias("harmful"))
-    shares = uses.groupBy("word").agg(F.count("*").alias("texts"), F.avg("harmful").alias("share"))
+    counted = uses.groupBy("word").agg(F.count("*").alias("texts"), F.avg("harmful").alias("share"))
 
     def surprise(seen: Column, expected: float) -> Column:
         return F.zeroifnull(seen * F.log(F.try_divide(seen, F.lit(expected))))
 
     share = F.col("share")
-    tested = shares.withColumn("g", 2 * F.col("texts") * (surprise(share, base) + surprise(1 - share, 1 - base)))
+    tested = counted.withColumn("g", 2 * F.col("texts") * (surprise(share, base) + surprise(1 - share, 1 - base)))
     chosen = sorted(tested.where(F.col("g") >= _SIGNIFICANCE).orderBy(F.desc("g"), "word").limit(max_words).collect())
     words = np.array([row.word for row in chosen], np.int64)
-    scales = np.array([np.log1p(row.g / _SIGNIFICANCE) ** 2 for row in chosen])
-    return words, scales, np.array([row.share >= _ABUSIVE_SHARE for row in chosen], bool)
+    texts, shares = (np.array([row[name] for row in chosen], float) for name in ("texts", "share"))
+    odds_ratios = (texts * shares + base) * (1 - base) / ((texts * (1 - shares) + 1 - base) * base)
+    return words, np.abs(np.log(odds_ratios)), shares >= _ABUSIVE_SHARE
 
 
 def _encode(
@@ -150,8 +159,8 @@ def _encode(
         owners, labels = np.repeat(np.arange(len(batch)), lengths)[known], batch["label"].to_numpy()
         insults = np.bincount(owners[abusive[columns]], minlength=len(batch))
         grades = labels + (labels > 0) * np.searchsorted(escalate_at, insults, side="right")
-        present = as_lists(columns, np.bincount(owners, minlength=len(batch)))
-        yield pa.record_batch({"grade": grades, "columns": present})
+        sizes, values = np.bincount(owners, minlength=len(batch)), from_lists(batch["values"])[0][known]
+        yield pa.record_batch({"grade": grades, "columns": as_lists(columns, sizes), "values": as_lists(values, sizes)})
 
 
 def _objective(examples: DataFrame, grades: np.ndarray, penalties: np.ndarray, parameters: np.ndarray) -> tuple:
@@ -174,10 +183,10 @@ def _likelihood(grades: np.ndarray, parameters: np.ndarray, batches: Iterator[pa
     for block in (batch.slice(start, _DENSE_ROWS) for batch in batches for start in range(0, len(batch), _DENSE_ROWS)):
         columns, lengths = from_lists(block["columns"])
         ranks = np.searchsorted(grades, block["grade"].to_numpy())
-        present = np.zeros((len(block), len(parameters) - thresholds))
-        present[np.repeat(np.arange(len(block)), lengths), columns] = 1
-        upper = np.hstack([-present, ranks[:, None] == np.arange(thresholds)])
-        lower = np.hstack([-present, ranks[:, None] == np.arange(thresholds) + 1])
+        dense = np.zeros((len(block), len(parameters) - thresholds))
+        dense[np.repeat(np.arange(len(block)), lengths), columns] = from_lists(block["values"])[0]
+        upper = np.hstack([-dense, ranks[:, None] == np.arange(thresholds)])
+        lower = np.hstack([-dense, ranks[:, None] == np.arange(thresholds) + 1])
 
         sides = np.vstack([upper[ranks < thresholds], -lower[ranks > 0]])
         gaps = (upper - lower)[(ranks > 0) & (ranks < thresholds)]
