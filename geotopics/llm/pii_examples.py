@@ -24,6 +24,7 @@ _SIGNS = {
     "^": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
     "?": string.ascii_lowercase,
+    "&": string.ascii_uppercase,
 }
 # Forms that are personal wherever they stand.
 _PERSONAL = {
@@ -55,7 +56,8 @@ _HARMLESS = (
     "%##.%##.%##.%##", "% ### ###.##", "%.###.###", "0.########", "##.###### ##.######", "978-#-###-#####-#",
     "## ### # ## #### ##", "19## 19## 20## 20##", "%###########", "%###############", "%### #### #### ####",
     "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "^^## #### #### ####", "????_??????_???_?????", "?????-????-???????-##",
-    "????????", "?????.html", "https://??????.com/????/####",
+    "????????", "?????.html", "https://??????.com/????/####", "&" * 16, "&" * 20, "&" * 27, "&&&&_&&&&&&_&&&&&&&",
+    "&?????&??????&????", "&???????-&?????????",
 )
 
 _ANNOTATED = "text string, spans array<struct<kind string, start long, end long>>"

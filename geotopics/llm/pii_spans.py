@@ -23,6 +23,8 @@ CUES = {
     "secret": ("password", "passwd", "pwd", "token", "secret", "key", "bearer"),
 }
 HARMLESS_CUES = ("order", "invoice", "ref", "sku", "isbn", "serial", "version", "build", "commit", "checksum", "total")
+# How the access keys of some well-known services begin.
+_KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk-", "xoxb-")
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _EMAIL_AFTER_GAP = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
@@ -153,6 +155,8 @@ def _passes_check(kind: str, value: str) -> bool:
         return _is_card(value, 13)
     if kind == "iban":
         return iban_remainder(value.replace(" ", "")) == 1
+    if kind == "secret":
+        return value.startswith(_KEY_PREFIXES)
     return kind == "national_id" and bool(re.fullmatch(r"(?!000|666|9)[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}", value))
 
 
