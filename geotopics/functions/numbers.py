@@ -1,11 +1,12 @@
 """Rounding and exact sums.
 
-A weight is always the double nearest to a number with two decimals. `sum_weights` adds whole
-hundredths, so sums are exact up to about 2e13 and do not depend on row order or partitioning, while
-aggregation buffers stay primitive, which wide decimals would not.
+A weight is always the double nearest to a number with two decimals. `sum_weights` adds whole blocks and
+the hundredths that are left apart, so sums are exact up to about 9e21 and do not depend on row order or
+partitioning, while aggregation buffers stay primitive, which wide decimals would not.
 """
 
 import operator
+import sys
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ from geotopics.grid import UNITS_PER_DEGREE
 
 # From this magnitude on, doubles are too far apart to have a fifth decimal.
 _NO_FIFTH_DECIMAL = 1e11
+_BLOCK = 2.0**20
+# Blocks are summed at a scale so much smaller that no number of rows can overflow.
+_HEADROOM = 2.0**64
 
 
 def is_finite(*values: Column | str) -> Column:
@@ -53,8 +57,12 @@ def round_weight(weight: Column) -> Column:
 
 
 def sum_weights(weight: Column | str = "weight") -> Column:
-    """Aggregate: the exact sum of weights that have 2 decimals."""
-    return F.sum(hundredths(weight)) / 100
+    """Aggregate: the exact sum of finite weights that have 2 decimals. It stops at the largest double."""
+    weight = F.col(weight) if isinstance(weight, str) else weight
+    rest = F.when(F.abs(weight) < _BLOCK, weight).otherwise(weight % _BLOCK)
+    blocks, cents = F.sum((weight - rest) * (1 / _HEADROOM)) * _HEADROOM, F.sum(hundredths(rest).cast("bigint"))
+    rough = F.greatest(F.least(blocks + cents / 100, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+    return F.when(F.abs(blocks) > 2**53 / 100, rough).otherwise((blocks * 100 + cents) / 100)
 
 
 def count_as_weight() -> Column:
@@ -68,4 +76,4 @@ def tile_key(x0: Column, y0: Column) -> Column:
 
 
 def _plain_decimal(degrees: Column) -> Column:
-    return F.regexp_replace(degrees.cast("decimal(18,5)").cast("string"), "0{1,4}$", "")
+    return F.regexp_replace(F.format_string("%.5f", degrees + 0.0), "0{1,4}$", "")

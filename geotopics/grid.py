@@ -7,14 +7,20 @@ tile edges ((9.1 - 9) / 0.1 is just under 1), so grids are held in whole units o
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNITS_PER_DEGREE = 100_000
-# Up to this many degrees, units and their sums are whole numbers that a double holds exactly.
-LARGEST_DEGREES = 1e9
+# Up to this many units, they and their sums are whole numbers that a double holds exactly. A grid that
+# reaches further counts in the first of these units that fits, so its edges keep 14 significant digits.
+MOST_UNITS = 1e14
+UNIT_SCALES = (UNITS_PER_DEGREE, 10_000, 1000, 100, 10, 1)
+# Less than any true remainder of a division of units, and more than the rounding of one beyond `MOST_UNITS`.
+ALMOST_ONE = 1 - 2**-50
 
 TILE = ["ix", "iy"]
 BOUNDS = ["x0", "y0", "x1", "y1"]
@@ -43,10 +49,11 @@ class Box:
 class Axis:
     """One direction of a grid, in units. The fields are numbers, or columns if each row has its own grid."""
 
-    origin: int | Column
-    end: int | Column
-    step: int | Column
+    origin: float | Column
+    end: float | Column
+    step: float | Column
     count: int | Column
+    scale: int | Column
 
     def index(self, degrees: Column) -> Column:
         """The tile holding a coordinate that is on the axis. The last tile includes the axis's end."""
@@ -62,16 +69,16 @@ class Axis:
 
     def lower_edge(self, index: Column) -> Column:
         """The double nearest to the tile's exact decimal lower edge."""
-        return (index * self.step + self.origin) / UNITS_PER_DEGREE
+        return (index * self.step + self.origin) / self.scale
 
     def upper_edge(self, index: Column) -> Column:
         """The tile's upper edge, clipped to the end of the axis."""
-        return F.least((index + 1) * self.step + self.origin, F.lit(self.end)) / UNITS_PER_DEGREE
+        return F.least((index + 1) * self.step + self.origin, F.lit(self.end)) / self.scale
 
     def _steps_to(self, degrees: Column, strictly_below: bool) -> Column:
         """Number of the last edge at or below (or strictly below) a coordinate, held to -1..count."""
-        nearest = F.rint(degrees * UNITS_PER_DEGREE)
-        snapped = nearest / UNITS_PER_DEGREE
+        nearest = F.rint(degrees * self.scale)
+        snapped = nearest / self.scale
         overshoots = degrees <= snapped if strictly_below else degrees < snapped
         steps = (nearest - overshoots.cast("int") - self.origin) / self.step
         return F.floor(F.least(F.greatest(steps, F.lit(-1)), F.lit(self.count)))
@@ -90,9 +97,7 @@ class Grid(Box):
     def __post_init__(self) -> None:
         super().__post_init__()
         for name, value in vars(self).items():
-            if abs(value) > LARGEST_DEGREES:
-                raise ValueError(f"{name} is out of range: {value}")
-            if _units(value) / UNITS_PER_DEGREE != value:
+            if round(value, 5) != value:
                 raise ValueError(f"{name} has more than 5 decimals: {value}")
         if self.tile_size <= 0:
             raise ValueError(f"tile_size must be positive, not {self.tile_size}")
@@ -131,12 +136,13 @@ class Grid(Box):
         return F.floor(number / self.y.count).alias(f"{prefix}ix"), (number % self.y.count).alias(f"{prefix}iy")
 
     def _axis(self, low: float, high: float) -> Axis:
-        origin, end, step = _units(low), _units(high), _units(self.tile_size)
-        return Axis(origin, end, step, count=(end - origin + step - 1) // step)
+        scale = next((scale for scale in UNIT_SCALES if max(-low, high) * scale <= MOST_UNITS), 1)
+        origin, end, step = (_units(degrees, scale) for degrees in (low, high, self.tile_size))
+        return Axis(origin, end, step, max(math.ceil((end - origin) / step * ALMOST_ONE), 1), scale)
 
 
-def _units(degrees: float) -> int:
-    return round(degrees * UNITS_PER_DEGREE)
+def _units(degrees: float, scale: int) -> float:
+    return min(float(Decimal(str(degrees)) * scale), sys.float_info.max)
 
 
 def tile_edges(x: Axis, y: Axis) -> dict[str, Column]:

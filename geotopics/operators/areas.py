@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import hundredths, sum_weights
-from geotopics.functions.topics import RELEVANCE_THRESHOLD, as_pair
+from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.contenders import contends, mark_contenders
 from geotopics.operators.grids import span_range, tiles_under, with_span
 from geotopics.operators.weights import (
-    TOPICS_PER_PAGE,
+    as_response,
     keyword_weights,
     nest_answers,
     rank_shortlist,
@@ -20,8 +20,9 @@ from geotopics.operators.weights import (
     summarize_answers,
     with_empty_answers,
 )
-from geotopics.plans.joins import lookup_join, spread
-from geotopics.plans.lineage import materialize
+from geotopics.plans.joins import Lookup, lookup_join, spread
+from geotopics.plans.lineage import materialize, materialize_measured
+from geotopics.sources.outputs import Output
 
 # Spans meet tiles in blocks of tiles. A span has at most this many blocks per axis, however fine the grid.
 _BLOCKS_PER_AXIS = 32
@@ -49,7 +50,10 @@ def join_spans(tiles: DataFrame, areas: DataFrame, grid: Grid, *by: str) -> Data
         .drop("block_x", "block_y")
     )
     placed = tiles.withColumn("block", block("ix") * _BLOCKS_PER_AXIS + block("iy"))
-    return lookup_join(placed, blocks, ["block", *by]).where(in_span(F.col("ix"), F.col("iy"))).drop("block")
+    # All the spans that an axis of n tiles allows cover n + 2 choose 3 tiles between them.
+    most = None if by else math.comb(grid.x.count + 2, 3) * math.comb(grid.y.count + 2, 3)
+    met = lookup_join(placed, blocks, ["block", *by], max_rows=most)
+    return met.where(in_span(F.col("ix"), F.col("iy"))).drop("block")
 
 
 def span_topic_weights(
@@ -60,7 +64,7 @@ def span_topic_weights(
     Other keywords may be missing. The rows are partitioned by keyword before they meet the spans, so
     busy tiles are spread out, and the overlap of the rectangles multiplies no shuffled row.
     """
-    contenders = mark_contenders(weights, threshold, *by).where("contends")
+    contenders = mark_contenders(weights, threshold, *by, max_bars=None if by else grid.tile_count).where("contends")
     sums = (
         join_spans(contenders, areas, grid, *by)
         .groupBy("span", *by, "keyword")
@@ -71,8 +75,9 @@ def span_topic_weights(
 
 def rank_spans(weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
     """The answer of each `span` that has a topic, as rows; see `rank_topics`."""
-    shortlist = materialize(span_topic_weights(weights, areas, grid, threshold=threshold))
-    return rank_shortlist(shortlist, ["span"], threshold)
+    contenders = span_topic_weights(weights, areas, grid, threshold=threshold)
+    shortlist, measured = materialize_measured(contenders, count=F.count("*"))
+    return rank_shortlist(shortlist, ["span"], threshold, measured["count"])
 
 
 def for_each_area(answers: DataFrame, areas: DataFrame) -> DataFrame:
@@ -92,39 +97,43 @@ class AreaAnswers:
     """The answers to a table of rectangles. Each span is ranked once, and its areas share the ranking."""
 
     def __init__(
-        self, weights: DataFrame, grid: Grid, areas: DataFrame, threshold: float = RELEVANCE_THRESHOLD
+        self,
+        weights: DataFrame,
+        grid: Grid,
+        areas: DataFrame,
+        threshold: float = RELEVANCE_THRESHOLD,
+        rankings: Output | None = None,
     ) -> None:
+        """Rank the spans. The rows are published in `rankings`, if given, for readers that want no long records."""
         self._weights, self._grid = weights, grid
-        self._areas = with_span(areas, grid).select("area_id", "span")
-        self._rankings = rank_spans(weights, self._areas, grid, threshold)
+        self._areas = Lookup(with_span(areas, grid).select("area_id", "span"))
+        ranked = rank_spans(weights, self._areas.rows, grid, threshold)
+        self._rankings = rankings.replace(ranked).read() if rankings else materialize(ranked)
 
     def ranked(self) -> DataFrame:
         """Rows (`area_id`, `rank`, `keyword`, `weight`); see `rank_topics`. Every area has a rank 0."""
         is_main = F.col("rank") == 0
-        mains = self._for_all_areas(self._rankings.where(is_main)).fillna(0, ["rank"])
-        return mains.union(for_each_area(self._rankings.where(~is_main), self._areas))
+        mains = self._for_all_areas(self._rankings.where(is_main)).fillna(0, ["rank"]).drop("span")
+        listed = self._areas.join(spread(self._rankings.where(~is_main), "span", "rank"), ["span"])
+        return mains.union(listed.select(mains.columns))
 
-    def nested(self, page_size: int = TOPICS_PER_PAGE) -> DataFrame:
-        """Records (`area_id`, `page`, `main`, `topics`); see `nest_answers`. Both are null without a topic."""
-        return self._for_all_areas(nest_answers(self._rankings, ["span"], page_size)).fillna(0, ["page"])
+    def nested(self) -> DataFrame:
+        """One record per area: its `span`, and `main` and `topics` as in `nest_answers`, or null without a topic."""
+        return self._for_all_areas(nest_answers(self._rankings, ["span"]))
 
     def responses(self) -> DataFrame:
-        """The records of `nested` with a JSON `response`, in which each topic is `[keyword, weight]`."""
-        members = F.struct(
-            F.when(F.isnotnull("main"), as_pair(F.col("main"))).alias("main"),
-            F.transform("topics", as_pair).alias("topics"),
-        )
-        response = F.to_json(members, {"ignoreNullFields": "false"}).alias("response")
-        pages = nest_answers(self._rankings, ["span"]).select("span", "page", response)
-        return self._for_all_areas(pages).fillna({"page": 0, "response": '{"main":null,"topics":null}'})
+        """One JSON `response` per `area_id`; see `as_response`."""
+        responses = self._for_all_areas(nest_answers(self._rankings, ["span"]).select("span", as_response()))
+        return responses.drop("span").fillna({"response": '{"main":null,"topics":null}'})
 
     def summaries(self) -> DataFrame:
         """Each area's main topic, number of `listed` topics and `total_weight`; null without topics."""
-        totals = span_totals(self._weights, self._areas, self._grid)
-        return self._for_all_areas(summarize_answers(self._rankings, ["span"]).join(totals, "span"))
+        totals = span_totals(self._weights, self._areas.rows, self._grid)
+        return self._for_all_areas(summarize_answers(self._rankings, ["span"]).join(totals, "span")).drop("span")
 
     def _for_all_areas(self, answers: DataFrame) -> DataFrame:
-        return lookup_join(spread(self._areas, "area_id"), answers, ["span"], "left").drop("span")
+        answered = lookup_join(spread(self._areas.rows, "area_id"), answers, ["span"], "left")
+        return answered.select("area_id", *answers.columns)
 
 
 def summarize_areas(weights: DataFrame, grid: Grid, areas: DataFrame) -> DataFrame:

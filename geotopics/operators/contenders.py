@@ -39,15 +39,15 @@ def contends(at_most: Column, threshold: float) -> Column:
     return F.isnull("bar") | (at_most >= F.col("bar")) | (at_most / 100 > threshold)
 
 
-def mark_contenders(weights: DataFrame, threshold: float, *by: str) -> DataFrame:
+def mark_contenders(weights: DataFrame, threshold: float, *by: str, max_bars: int | None = None) -> DataFrame:
     """Add each tile's `bar`, and whether the row `contends` for an area's main or listed topics.
 
     Each value of the columns in `by` is a contest of its own. The result is partitioned by those
-    columns and the keyword, whose rows are at most as many as the grid's tiles. `weights` is read
-    twice, so it should be stored or materialized.
+    columns and the keyword, whose rows are at most as many as the grid's tiles. If the number of bars
+    is known to be at most a small `max_bars`, they share that shuffle; otherwise `weights` is read twice.
     """
     keyword, tile = [*by, "keyword"], [*by, *TILE]
     bounds = {name: total.over(Window.partitionBy(keyword)) for name, total in keyword_bounds().items()}
     bounded = spread(weights, *keyword).withColumns(bounds)
-    barred = lookup_join(bounded, bars(bounded, tile), tile)
+    barred = lookup_join(bounded, bars(bounded, tile), tile, max_rows=max_bars)
     return barred.select(*weights.columns, "bar", contends(F.col("ceiling"), threshold).alias("contends"))

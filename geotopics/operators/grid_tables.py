@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import is_finite, tile_key
-from geotopics.grid import BOUNDS, LARGEST_DEGREES, TILE, UNITS_PER_DEGREE, Axis, tile_edges
+from geotopics.grid import ALMOST_ONE, BOUNDS, MOST_UNITS, TILE, UNIT_SCALES, Axis, tile_edges
 from geotopics.operators.shapes import join_boxes
-from geotopics.operators.weights import keyword_weights, usable_topics
+from geotopics.operators.weights import keyword_weights, spot_weights
 from geotopics.plans.joins import spread
 
-_AXIS_FIELDS = ("origin", "end", "step", "count")
+_AXIS_FIELDS = ("origin", "end", "step", "count", "scale")
 
 
 def check_grids(grids: DataFrame) -> DataFrame:
@@ -21,7 +21,6 @@ def check_grids(grids: DataFrame) -> DataFrame:
     too_fine = reduce(operator.or_, (F.round(value, 5) != value for value in parameters))
     fault = (
         F.when(~is_finite(*parameters), "missing or non-finite value")
-        .when(F.greatest(*map(F.abs, BOUNDS)) > LARGEST_DEGREES, "corner out of range")
         .when(too_fine, "more than 5 decimals")
         .when(F.col("tile_size") <= 0, "tile size is not positive")
         .when((F.col("x1") <= F.col("x0")) | (F.col("y1") <= F.col("y0")), "empty box")
@@ -42,13 +41,16 @@ def invalid_grids(grids: DataFrame) -> DataFrame:
 def grid_axes(grids: DataFrame) -> DataFrame:
     """`grid_id` and the axes `x` and `y` of each valid grid, for use with `row_axes`."""
 
-    def units(degrees: Column) -> Column:
-        return F.rint(degrees * UNITS_PER_DEGREE)
-
     def axis(low: str, high: str) -> Column:
-        origin, end = units(F.col(low)), units(F.col(high))
-        step = F.least(units(F.col("tile_size")), end - origin)
-        fields = (origin, end, step, F.ceil(F.try_divide(end - origin, step)))
+        reach = F.greatest(-F.col(low), F.col(high))
+        scale = F.coalesce(*(F.when(reach * scale <= MOST_UNITS, scale) for scale in UNIT_SCALES), F.lit(1))
+
+        def units(name: str) -> Column:
+            return F.coalesce((F.col(name).try_cast("decimal(25,5)") * scale).cast("double"), F.col(name) * scale)
+
+        origin, end = units(low), units(high)
+        step = F.least(units("tile_size"), end - origin)
+        fields = (origin, end, step, F.ceil(F.try_divide(end - origin, step) * ALMOST_ONE), scale)
         return F.struct(*(field.alias(name) for field, name in zip(fields, _AXIS_FIELDS, strict=True)))
 
     return valid_grids(grids).select("grid_id", axis("x0", "x1").alias("x"), axis("y0", "y1").alias("y"))
@@ -71,16 +73,16 @@ def list_tiles(grids: DataFrame) -> DataFrame:
 def join_grids(points: DataFrame, grids: DataFrame) -> DataFrame:
     """Pair points with the `grid_axes` of each valid grid that holds them."""
     x, y = row_axes()
-    sides = {"west": x.origin, "south": y.origin, "east": x.end, "north": y.end}
-    boxes = grid_axes(grids).withColumns({name: units / UNITS_PER_DEGREE for name, units in sides.items()})
-    return join_boxes(points, boxes).drop(*sides)
+    sides = {"west": x.origin / x.scale, "south": y.origin / y.scale, "east": x.end / x.scale, "north": y.end / y.scale}
+    return join_boxes(points, grid_axes(grids).withColumns(sides)).drop(*sides)
 
 
 def all_grid_weights(points: DataFrame, grids: DataFrame) -> DataFrame:
-    """The `weight` of each `grid_id`, tile and `keyword`, from a single scan of the points."""
+    """The `weight` of each `grid_id`, tile and `keyword`, from a single scan of the points.
+
+    Most points share a position, so they are summed there before the grids multiply them.
+    """
     x, y = row_axes()
-    tiled = join_grids(points.select("lng", "lat", "topics"), grids).withColumns(
-        {"ix": x.index(F.col("lng")), "iy": y.index(F.col("lat"))}
-    )
-    keys = ["grid_id", *TILE]
-    return keyword_weights(usable_topics(tiled, keys), keys)
+    spots = spread(spot_weights(points), "keyword", "lng")
+    tiled = join_grids(spots, grids).withColumns({"ix": x.index(F.col("lng")), "iy": y.index(F.col("lat"))})
+    return keyword_weights(tiled, ["grid_id", *TILE])

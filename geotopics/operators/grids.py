@@ -39,8 +39,18 @@ def touched_range(grid: Grid, x0: Column, y0: Column, x1: Column, y1: Column) ->
 
 def tiles_under(tiles: DataFrame, grid: Grid, box: Box) -> DataFrame:
     """The rows of the tiles that one rectangle touches. The range folds to constants and reaches the scan."""
-    ix0, iy0, ix1, iy1 = touched_range(grid, *(F.lit(float(getattr(box, name))) for name in BOUNDS)).values()
-    return tiles.where(F.col("ix").between(ix0, ix1) & F.col("iy").between(iy0, iy1))
+    return within_bounds(tiles, touched_range(grid, *(F.lit(float(getattr(box, name))) for name in BOUNDS)))
+
+
+def tile_bounds() -> dict[str, Column]:
+    """Aggregates: the first and last column (`ix0`, `ix1`) and row (`iy0`, `iy1`) of some tiles."""
+    return {"ix0": F.min("ix"), "iy0": F.min("iy"), "ix1": F.max("ix"), "iy1": F.max("iy")}
+
+
+def within_bounds(tiles: DataFrame, bounds: dict) -> DataFrame:
+    """The rows of the tiles in a range. Constant bounds reach the scan, and null ones leave no row."""
+    columns, rows = F.col("ix").between(bounds["ix0"], bounds["ix1"]), F.col("iy").between(bounds["iy0"], bounds["iy1"])
+    return tiles.where(columns & rows)
 
 
 def with_span(areas: DataFrame, grid: Grid) -> DataFrame:

@@ -14,7 +14,7 @@ from geotopics.grid import BOUNDS, TILE, Grid, tile_edges
 from geotopics.operators.contenders import LEADERS_ONLY, bars, contends, keyword_bounds
 from geotopics.operators.grids import assign_tiles, explode_range
 from geotopics.operators.points import inside_bounds
-from geotopics.operators.weights import keyword_weights, usable_topics
+from geotopics.operators.weights import keyword_weights, spot_weights, usable_topics
 from geotopics.plans.joins import Lookup, lookup_join, spread
 from geotopics.plans.lineage import materialize
 
@@ -128,10 +128,10 @@ def zone_topic_weights(points: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("zone_id", "band")
         .agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"))
     )
-    nearby = join_boxes(points.select("lng", "lat", "topics"), edges.select("zone_id", *SIDES, "bands").distinct())
+    nearby = join_boxes(spot_weights(points), edges.select("zone_id", *SIDES, "bands").distinct())
     nearby = lookup_join(nearby.withColumn("band", band(F.col("lat"))), bands, ["zone_id", "band"])
     inside = nearby.where(F.aggregate("edges", F.lit(False), lambda odd, edge: odd != _crosses_to_the_east(edge)))
-    return keyword_weights(usable_topics(inside, ["zone_id"]), ["zone_id"])
+    return keyword_weights(inside, ["zone_id"])
 
 
 def _zone_edges(zones: DataFrame) -> DataFrame:

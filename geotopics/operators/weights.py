@@ -3,15 +3,15 @@
 A group is whatever `keys` names: a tile, an area, a zone, a day of a tile, or everything.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import round_weight, sum_weights
-from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first, is_usable, main_columns, main_topic
+from geotopics.functions.topics import RELEVANCE_THRESHOLD, as_pair, heaviest_first, is_usable, main_columns, main_topic
 from geotopics.plans.ranking import rank_rows
 
-# A stored answer continues in a further record after this many topics, which bounds the size of a row.
-TOPICS_PER_PAGE = 100_000
+# A long list of topics is sorted in pieces of this many, which different tasks can take.
+_TOPICS_PER_PIECE = 50_000
 
 
 def usable_topics(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -26,6 +26,11 @@ def keyword_weights(topics: DataFrame, keys: list[str]) -> DataFrame:
     return topics.groupBy(*keys, "keyword").agg(sum_weights().alias("weight"))
 
 
+def spot_weights(points: DataFrame) -> DataFrame:
+    """The summed `weight` of each exact position (`lng`, `lat`) and keyword."""
+    return keyword_weights(usable_topics(points, ["lng", "lat"]), ["lng", "lat"])
+
+
 def relevant_topics(weights: DataFrame, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
     """The rows whose total weight is strictly above the threshold."""
     return weights.where(F.col("weight") > threshold)
@@ -56,10 +61,10 @@ def rank_topics(weights: DataFrame, keys: list[str], threshold: float = RELEVANC
     return rank_shortlist(shortlist, keys, threshold)
 
 
-def rank_shortlist(shortlist: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """`rank_topics` for weights that have lost their long tail already."""
+def rank_shortlist(shortlist: DataFrame, keys: list[str], threshold: float, max_rows: int | None = None) -> DataFrame:
+    """`rank_topics` for weights that have lost their long tail already, and have at most `max_rows` if that is known."""
     ranks = F.array(F.when(F.col("rank") == 1, 0), F.when(F.col("weight") > threshold, F.col("rank")))
-    ranked = rank_rows(shortlist, keys, heaviest_first())
+    ranked = rank_rows(shortlist, keys, heaviest_first(), max_rows=max_rows)
     return ranked.select(*keys, F.explode(ranks).alias("rank"), "keyword", "weight").where(F.isnotnull("rank"))
 
 
@@ -73,20 +78,31 @@ def with_empty_answers(ranked: DataFrame, groups: DataFrame) -> DataFrame:
 
 def summarize_answers(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """The `main_keyword`, `main_weight` and number of `listed` topics of each answer of `rank_topics`."""
-    mains = ranked.where(F.col("rank") == 0).select(
-        *keys, F.col("keyword").alias("main_keyword"), F.col("weight").alias("main_weight")
+    main = F.max(F.when(F.col("rank") == 0, F.struct("keyword", "weight")))
+    return ranked.groupBy(*keys).agg(
+        main["keyword"].alias("main_keyword"), main["weight"].alias("main_weight"), F.max("rank").alias("listed")
     )
-    return mains.join(ranked.groupBy(*keys).agg(F.max("rank").alias("listed")), keys)
 
 
-def nest_answers(ranked: DataFrame, keys: list[str], page_size: int = TOPICS_PER_PAGE) -> DataFrame:
-    """The answers of `rank_topics` as records (`keys`, `page`, `main`, `topics`).
+def nest_answers(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """Each answer of `rank_topics` as one record (`keys`, `main`, `topics`), however long it is.
 
-    `topics` is empty if nothing passes the threshold. An answer is one record unless its list is
-    longer than a page; only page 0 has `main`.
+    `topics` is empty if nothing passes the threshold. Only the sorted pieces of a list meet in one task.
     """
     rank, topic = F.col("rank"), F.struct("keyword", "weight")
     entries = F.sort_array(F.collect_list(F.when(rank > 0, F.struct(rank, topic.alias("topic")))))
-    return ranked.groupBy(*keys, F.floor(F.greatest(rank - 1, F.lit(0)) / page_size).alias("page")).agg(
+    pieces = ranked.groupBy(*keys, F.floor(rank / _TOPICS_PER_PIECE).alias("piece")).agg(
         F.max(F.when(rank == 0, topic)).alias("main"), entries["topic"].alias("topics")
     )
+    topics = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "topics")))["topics"])
+    return pieces.groupBy(*keys).agg(F.max("main").alias("main"), topics.alias("topics"))
+
+
+def as_response() -> Column:
+    """A record of `nest_answers` as JSON, in which each topic is `[keyword, weight]`. Without a topic both are null."""
+    answered = F.col("main.keyword").isNotNull()
+    members = F.struct(
+        F.when(answered, as_pair(F.col("main"))).alias("main"),
+        F.when(answered, F.transform("topics", as_pair)).alias("topics"),
+    )
+    return F.to_json(members, {"ignoreNullFields": "false"}).alias("response")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from geotopics.plans.lineage import is_local, materialize_measured
 
@@ -53,8 +53,16 @@ class Lookup:
         return facts.join(F.broadcast(rows), keys, how) if self._fits else _salted_join(facts, rows, keys, how)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join with a `Lookup` that is needed only once."""
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Join with a `Lookup` that is needed only once.
+
+    A lookup of numbers that cannot have more than `max_rows` rows needs no measuring if so many would fit.
+    """
+    fixed_width = all(isinstance(field.dataType, NumericType) for field in lookup.schema)
+    if max_rows and fixed_width and max_rows * len(lookup.columns) * _WORD_BYTES <= _broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(lookup), keys, how)
     return Lookup(lookup).join(facts, keys, how)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import materialize
 
+_ROWS_PER_RANGE = 2_000_000
+
 
 def top_rows(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int, rank: str = "rank") -> DataFrame:
     """The first `limit` rows of each group, numbered from 1.
@@ -21,13 +23,18 @@ def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str]) -> D
     return top_rows(rows, keys, order, 1, rank="_first").drop("_first")
 
 
-def rank_rows(rows: DataFrame, keys: list[str], order: list[Column | str], rank: str = "rank") -> DataFrame:
+def rank_rows(
+    rows: DataFrame, keys: list[str], order: list[Column | str], rank: str = "rank", max_rows: int | None = None
+) -> DataFrame:
     """All rows, numbered from 1 within their group. `keys` are never null; without any there is one group.
 
     A distributed sort cuts large groups into ranges. A row's rank is its place in its range plus the
     sizes of the group's earlier ranges, so only one number per group and partition is added up.
     The sorted rows are checkpointed because range boundaries differ from one computation to the next.
+    None of that is needed if there are known to be at most `max_rows`, and one range could hold them all.
     """
+    if keys and max_rows is not None and max_rows <= _ROWS_PER_RANGE:
+        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
     ranges = placed.groupBy(*keys, "_range").agg(F.max("_place").alias("_last"), F.count("*").alias("_size"))

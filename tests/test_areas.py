@@ -2,6 +2,9 @@
 
 import json
 
+import json
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,15 +102,32 @@ def test_the_threshold_can_be_set(weights):
     assert rows(query_area(weights, GRID, Box(1, 0, 2, 1), threshold=0)) == [(0, "c", 4), (1, "c", 4), (2, "b", 1)]
 
 
-def test_nested_answers_tell_no_listed_topic_from_no_topic_and_continue_on_pages(spark, weights):
+def test_nested_answers_tell_no_listed_topic_from_no_topic(spark, weights):
     areas = frame(spark, "areas", [area(0, 0, 2, 2), area(1, 0, 2, 1), area(1, 1, 2, 2)])
-    nested = AreaAnswers(weights, GRID, areas).nested(page_size=2)
-    assert rows(nested, "area_id", "page", "main.weight", "topics.keyword") == [
-        (1, 0, 5, ["a", "b"]),
-        (1, 1, None, ["c"]),
-        (2, 0, 4, []),
-        (3, 0, None, None),
-    ]
+    nested = rows(AreaAnswers(weights, GRID, areas).nested(), "area_id", "main.weight", "topics.keyword")
+    assert nested == [(1, 5, ["a", "b", "c"]), (2, 4, []), (3, None, None)]
+
+
+def test_a_very_long_answer_is_one_record_and_one_response(spark):
+    count = 100_005
+    weights = spark.range(count).selectExpr("0L AS ix", "id % 2 AS iy", "string(id) AS keyword", "id + 5D AS weight")
+    answers = AreaAnswers(weights, GRID, frame(spark, "areas", [area(0, 0, 2, 2)]))
+    pairs = [[str(number), number + 5] for number in reversed(range(count))]
+    assert rows(answers.nested(), "topics.keyword") == [([keyword for keyword, _ in pairs],)]
+    assert [json.loads(text) for _, text in rows(answers.responses())] == [{"main": pairs[0], "topics": pairs}]
+
+
+def test_sums_of_huge_weights_are_exact_and_finite(spark):
+    cases = {
+        "cancelled": ([1e15, 0.01, -1e15], 0.01),
+        "far apart": ([1e20, 12345678.91, -1e20], 12345678.91),
+        "alone": ([1e307], 1e307),
+        "there and back": ([1.5e308, 1.5e308, 5, -1.5e308, -1.5e308], 5),
+        "too much": ([-1.5e308] * 2, -sys.float_info.max),
+    }
+    points = [point(0, 0, *((name, weight) for weight in weights)) for name, (weights, _) in cases.items()]
+    sums = rows(tile_topic_weights(frame(spark, "points", points), GRID), "keyword", "weight")
+    assert dict(sums) == {name: total for name, (_, total) in cases.items()}
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

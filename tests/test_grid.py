@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from geotopics import Box, Grid
 from geotopics.functions.numbers import tile_key
-from geotopics.operators.grid_tables import invalid_grids
+from geotopics.operators.grid_tables import all_grid_weights, invalid_grids, list_tiles
 from geotopics.operators.grids import snap_to_grid
+from geotopics.operators.tiles import tile_topic_weights
 from geotopics.presets import ITALY_UNEVEN
 from geotopics.sources.inputs import read_input
-from tests.support import INF, NAN, frame, rows
+from tests.support import INF, NAN, frame, point, rows
 
 BAD_GRIDS = {
     (9, 36, 17, 48, 0): "tile size is not positive",
@@ -24,7 +26,6 @@ BAD_GRIDS = {
     (9.000001, 36, 17, 48, 1): "more than 5 decimals",
     (17, 48, 9, 36, 1): "empty box",
     (9, 36, 17, 36, 1): "empty box",
-    (9, 36, 1e300, 48, 1): "corner out of range",
     (9, 36, None, 48, 1): "missing or non-finite value",
     (9, 36, 17, 48, NAN): "missing or non-finite value",
 }
@@ -41,6 +42,17 @@ def test_bad_grids_in_a_table_are_reported_with_their_fault(spark):
     assert rows(invalid_grids(entered), "grid_id", "fault") == list(enumerate(BAD_GRIDS.values()))
 
 
+@pytest.mark.parametrize("size", [1e9, 123456789012.5, 1e18, 1e300])
+def test_a_grid_may_reach_any_distance(spark, size):
+    parameters = (-size, 0.0, size, 2 * size, size)
+    entered, points = frame(spark, "grids", [(1, None, *parameters)]), frame(spark, "points", [point(-size / 2, size, "a")])
+    tiles = rows(list_tiles(entered), "ix", "iy", "x1", "y1", "tile_key")
+    assert [tile[:4] for tile in tiles] == [(ix, iy, ix * size, (iy + 1) * size) for ix in (0, 1) for iy in (0, 1)]
+    assert tiles[-1][-1] == f"0.0X{Decimal(str(size)):.1f}"
+    assert rows(all_grid_weights(points, entered), "ix", "iy") == [(0, 1)]
+    assert rows(tile_topic_weights(points, Grid(*parameters)), "ix", "iy") == [(0, 1)]
+
+
 @pytest.mark.parametrize("bound", [None, NAN, INF])
 def test_a_box_needs_finite_bounds(bound):
     with pytest.raises(ValueError, match="y1"):
