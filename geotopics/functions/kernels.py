@@ -65,35 +65,3 @@ def geometric_medians(xs: pd.Series, ys: pd.Series, masses: pd.Series) -> pd.Dat
         centres[open_] -= reach / 3
         axes[open_] = (axes[open_] + (3**-0.5 - 1) * reach[:, :, None] * normals[:, None, :]) * 2 * 3**-0.5
     return pd.DataFrame({"x": best[:, 0], "y": best[:, 1], "distance": least})
-
-
-def louvain(links: pd.DataFrame) -> pd.DataFrame:
-    """Partition a small network of (`keyword`, `other`, `strength`) links that go both ways.
-
-    Returns each `keyword` with its `community`, named after one of the members.
-    """
-    ends, names = pd.factorize(pd.concat([links["keyword"], links["other"]]), sort=True)
-    communities = np.arange(len(names))
-    while True:
-        network = np.zeros((communities.max() + 1,) * 2)
-        np.add.at(network, tuple(communities[ends].reshape(2, -1)), links["strength"].to_numpy())
-        labels = _settle(network)
-        if labels.max() + 1 == len(network):
-            first_members = np.unique(communities, return_index=True)[1]
-            return pd.DataFrame({"keyword": names, "community": names[first_members[communities]]})
-        communities = labels[communities]
-
-
-def _settle(network: np.ndarray) -> np.ndarray:
-    """Move single nodes between communities for as long as modularity rises."""
-    degrees, labels = network.sum(axis=1), np.arange(len(network))
-    surplus = network - np.outer(degrees, degrees) / degrees.sum()
-    np.fill_diagonal(surplus, 0)
-    moving = True
-    while moving:
-        moving = False
-        for node, row in enumerate(surplus):
-            gains = np.bincount(labels, row)
-            if gains.max() > gains[labels[node]] + 1e-9 * degrees[node]:
-                labels[node], moving = gains.argmax(), True
-    return np.unique(labels, return_inverse=True)[1]

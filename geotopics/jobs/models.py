@@ -1,4 +1,7 @@
-"""Jobs that learn from posts and points. Models on posts never see the last week, which tests them."""
+"""Jobs that learn from posts and points.
+
+Models on posts never see the last week, which tests them. Their settings are chosen on the week before it.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -43,7 +46,8 @@ def learn_post_tiles(
     Writes `model`, and to `placed_posts` the guesses for posts that have keywords but no location.
     """
     out, holdout = Workspace(spark, out_dir), hold_out_last_week(read_input(spark, data_dir, "posts"), grid)
-    model = post_tiles.train_tile_model(holdout.train, out.output("model"))
+    smoothing = post_tiles.choose_smoothing(*holdout.validation())
+    model = post_tiles.train_tile_model(holdout.train, smoothing, out.output("model"))
     out.output("placed_posts").replace(post_tiles.predict_tiles(holdout.unlocated, model), grid=asdict(grid))
     return holdout.test.select("post_id", *TILE).join(post_tiles.predict_tiles(holdout.test, model), "post_id")
 
@@ -56,7 +60,8 @@ def forecast_tile_volume(spark: SparkSession, data_dir: str, *, grid: Grid = ITA
 def recommend_tile_topics(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF, limit: int = 10) -> DataFrame:
     """Predict which keywords will next reach each tile, and show whether they did in the test week."""
     holdout = hold_out_last_week(read_input(spark, data_dir, "posts"), grid)
-    return recommend.with_hits(recommend.recommend(holdout.train, grid, limit), holdout.test)
+    bonus = recommend.choose_bonus(*holdout.validation(), grid, limit)
+    return recommend.with_hits(recommend.recommend(holdout.train, grid, limit, bonus), holdout.test)
 
 
 def detect_automated_authors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,67 +1,112 @@
-"""Broad communities of keywords, by modularity.
+"""Broad communities of keywords, by the Louvain method (Blondel et al., 2008) as joins over the whole network.
 
-A broad conversation always has some much-used keywords. Communities are therefore seeded by the
-Louvain method (Blondel et al., 2008) on a backbone of fixed size. A few passes over the whole network
-then move every keyword, those of the backbone too, to the community where it adds most modularity.
-That is as good as running all of Louvain's levels as joins, in a fifth of the passes.
+Every keyword starts as its own community. Nodes move to the neighbouring community that adds most
+modularity, communities are contracted to nodes, and so on until modularity stops rising. A last round
+of moves on the keywords themselves mends those that an early merger took along.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.kernels import louvain
-from geotopics.plans.components import connected_components
 from geotopics.plans.joins import Lookup, lookup_join
-from geotopics.plans.lineage import Relay, materialize
+from geotopics.plans.lineage import Relay, stored
 
-_BACKBONE_KEYWORDS = 1500
-_PASSES = 3
+# Modularity lies between -0.5 and 1. Moves go on while a pass adds this much, and levels while a level does.
+_LEAST_PASS_GAIN = 0.005
+_LEAST_LEVEL_GAIN = 0.0005
 
 
 def find_communities(links: DataFrame) -> DataFrame:
     """Each linked `keyword`'s total link `strength`, its `community` and the `community_size`.
 
-    A community is named after its strongest member. Keywords that no seed reaches, such as islands
-    of the network, form a community with those that they are connected to.
+    `links` go both ways. A community is named after its strongest member.
     """
-    links = materialize(links)
-    keywords = materialize(links.groupBy("keyword").agg(F.sum("strength").alias("degree")))
-    backbone = keywords.orderBy(F.desc("degree"), "keyword").limit(_BACKBONE_KEYWORDS)
-    seeds = _links_among(links, backbone).groupBy().applyInPandas(louvain, "keyword string, community string")
-
+    pairs = stored(links.select("keyword", "other", "strength").toDF("node", "other", "strength"))
+    degrees = pairs.groupBy("node").agg(F.sum("strength").alias("degree"))
     relay = Relay(links.sparkSession)
-    members = relay.hand_on(keywords.join(seeds, "keyword", "left"))
-    for _ in range(_PASSES):
-        members = relay.hand_on(keywords.join(_best_communities(links, members), "keyword", "left"))
+    keywords = relay.hand_on(degrees.withColumn("community", F.col("node")), total=F.sum("degree"))
+    total = relay.measured["total"] or 1
+    network = pairs.union(keywords.select("node", "node", F.lit(0)))
+
+    level, nodes = network, keywords
+    while True:
+        moved, gain = _settle(level, nodes, total)
+        merged = Lookup(moved.select("node", "community"))
+        placed = merged.join(keywords.withColumnRenamed("community", "old"), ["old"], names=["old", "community"])
+        keywords = stored(placed.drop("old"))
+        if gain < _LEAST_LEVEL_GAIN:
+            break
+        level = stored(_contract(level, merged))
+        nodes = moved.groupBy("community").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("community"))
 
-    strays = _links_among(links, members.where(F.col("community").isNull())).select("keyword", "other")
-    roots = connected_components(strays.toDF("a", "b")).toDF("keyword", "root")
-    members = members.join(roots, "keyword", "left").withColumn("community", F.coalesce("community", "root", "keyword"))
+    members, _ = _settle(network, keywords, total)
     heads = members.groupBy("community").agg(
-        F.min_by("keyword", F.struct(-F.col("degree"), "keyword")).alias("head"), F.count("*").alias("size")
+        F.min_by("node", F.struct(-F.col("degree"), "node")).alias("head"), F.count("*").alias("size")
     )
-    named = lookup_join(members, heads, ["community"]).select("keyword", "degree", "head", "size")
+    named = lookup_join(members, heads, ["community"]).select("node", "degree", "head", "size")
     return named.toDF("keyword", "strength", "community", "community_size")
 
 
-def _links_among(links: DataFrame, keywords: DataFrame) -> DataFrame:
-    wanted = Lookup(keywords.select("keyword"))
-    for end in ("keyword", "other"):
-        links = wanted.join(links, [end], "left_semi", names=[end])
-    return links
+def _settle(network: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """Move `members` (`node`, `degree`, `community`) for as long as it pays, and tell the modularity gained.
+
+    Nodes move all at once, so good moves can spoil each other. If modularity falls, half of them are undone.
+    """
+    first, best = None, -math.inf
+    members = members.withColumn("before", F.col("community"))
+    relay = Relay(network.sparkSession)
+    for number in count():
+        members = relay.hand_on(
+            _proposals(network, members, total, number),
+            modularity=F.sum("surplus") / total,
+            moves=F.count_if(F.col("proposal") != F.col("community")),
+            on_trial=F.count_if(F.col("before") != F.col("community")),
+        )
+        modularity = relay.measured["modularity"] or 0
+        first = modularity if first is None else first
+        if modularity < best and relay.measured["on_trial"]:
+            undone = F.xxhash64("node", F.lit(number)) < 0
+            members = members.withColumn("community", F.when(undone, F.col("before")).otherwise(F.col("community")))
+        elif modularity - best < _LEAST_PASS_GAIN or not relay.measured["moves"]:
+            return members, modularity - first
+        else:
+            best, members = modularity, members.withColumns({"before": F.col("community"), "community": F.col("proposal")})
+
 
+def _proposals(network: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
+    """Add each node's `surplus` of links in its community over chance, and the community that is its `proposal`.
 
-def _best_communities(links: DataFrame, members: DataFrame) -> DataFrame:
-    """For each keyword, the neighbouring community that its links favour most beyond chance."""
-    placed = members.where(F.col("community").isNotNull())
-    volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
-    pulls = (
-        lookup_join(links, placed.select(F.col("keyword").alias("other"), "community"), ["other"])
-        .groupBy("keyword", "community")
-        .agg(F.sum("strength").alias("pull"))
+    Every node has a link to itself, so its own community is always among its options. It goes to a smaller
+    one only half of the time, and never when it is alone, so two nodes seldom swap.
+    """
+    sized = lookup_join(members, members.groupBy("community").agg(F.sum("degree").alias("volume")), ["community"])
+    neighbours = sized.select(F.col("node").alias("other"), "community", "volume")
+    is_self = F.col("node") == F.col("other")
+    options = (
+        lookup_join(network, neighbours, ["other"])
+        .groupBy("node", F.col("community").alias("option"), "volume")
+        .agg(F.sum("strength").alias("links"), F.sum(F.when(is_self, F.col("strength"))).alias("loop"))
+        .join(members.select("node", "degree", "before", "community"), "node")
+    )
+    degree, volume, is_own = F.col("degree"), F.col("volume"), F.col("option") == F.col("community")
+    surplus = F.col("links") - degree / total * volume
+    gain = surplus - F.when(is_own, F.col("loop") - degree / total * degree).otherwise(0)
+    size = F.struct("volume", "option")
+    chosen = options.groupBy("node", "degree", "before", "community").agg(
+        F.max(F.when(is_own, surplus)).alias("surplus"),
+        F.max(F.when(is_own, size)).alias("own"),
+        F.max_by(size, F.struct(gain, is_own, "option")).alias("best"),
     )
-    options = lookup_join(pulls, volumes, ["community"]).join(members.withColumnRenamed("community", "own"), "keyword")
-    others = F.col("volume") - F.when(F.col("own") == F.col("community"), F.col("degree")).otherwise(0)
-    loss = F.col("degree") / members.agg(F.sum("degree")).scalar() * others - F.col("pull")
-    ranked = options.withColumn("loss", loss).groupBy("keyword")
-    return ranked.agg(F.min_by("community", F.struct("loss", "community")).alias("community"))
+    ventures = (F.col("own.volume") > degree) & (F.xxhash64(F.lit(seed), "node") < 0)
+    proposal = F.when((F.col("best") > F.col("own")) | ventures, F.col("best.option")).otherwise(F.col("community"))
+    return chosen.withColumn("proposal", proposal).drop("own", "best")
+
+
+def _contract(network: DataFrame, communities: Lookup) -> DataFrame:
+    """The network of the communities, whose inner links become links to themselves."""
+    for end in ("node", "other"):
+        network = communities.join(network, [end], names=[end, f"{end}_community"])
+    return network.groupBy("node_community", "other_community").agg(F.sum("strength")).toDF("node", "other", "strength")

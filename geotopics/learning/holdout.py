@@ -27,6 +27,11 @@ class Holdout:
     first_day: date
     first_test_day: date
 
+    def validation(self) -> tuple[DataFrame, DataFrame]:
+        """The training posts before their own last week, and those of that week, to choose a model's settings on."""
+        is_late = F.col("day") >= self.first_test_day - timedelta(days=TEST_DAYS)
+        return self.train.where(~is_late), self.train.where(is_late)
+
 
 def hold_out_last_week(posts: DataFrame, grid: Grid) -> Holdout:
     """Split the first deliveries that have keywords. The week ends with the last point inside the grid."""

@@ -13,37 +13,60 @@ from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import materialize_measured
 from geotopics.sources.outputs import Output
 
-# A keyword's own posts are weighed against this many posts spread like all others.
-SMOOTHING_POSTS = 10
+# A keyword's own posts are weighed against so many posts spread like all others. One of these is chosen.
+_SMOOTHINGS = [1, 3, 10, 30, 100]
 
 
-def train_tile_model(train: DataFrame, model: Output) -> Output:
+def choose_smoothing(earlier: DataFrame, later: DataFrame) -> int:
+    """The least smoothing with which a model of the `earlier` posts places most of the `later` ones."""
+    placed = later.groupBy(F.sort_array("keywords").alias("keywords"), *TILE).count()
+    guesses = _guesses(placed, *_evidence(earlier), _SMOOTHINGS)
+    right = (F.sum(F.when(F.col(name) == F.struct(*TILE), F.col("count"))) for name in guesses.columns[1:])
+    hits = [count or 0 for count in placed.join(guesses, "keywords").agg(*right).first()]
+    return _SMOOTHINGS[hits.index(max(hits))]
+
+
+def train_tile_model(train: DataFrame, smoothing: float, model: Output) -> Output:
     """Publish each `keyword`'s `evidence` for tiles, noting the busiest tile as the guess without any."""
+    evidence, busiest = _evidence(train)
+    return model.replace(evidence, busiest=busiest, smoothing=smoothing)
+
+
+def predict_tiles(posts: DataFrame, model: Output) -> DataFrame:
+    """The likeliest tile (`predicted_ix`, `predicted_iy`) of each `post_id`; none if nothing was trained."""
+    posts = posts.select("post_id", F.sort_array("keywords").alias("keywords"))
+    guesses = _guesses(posts, model.read(), model.notes["busiest"], [model.notes["smoothing"]])
+    predicted = (F.col(f"guess0.{name}").alias(f"predicted_{name}") for name in TILE)
+    return lookup_join(posts, guesses, ["keywords"]).select("post_id", *predicted)
+
+
+def _evidence(train: DataFrame) -> tuple[DataFrame, dict]:
+    """For each keyword, its tiles with its posts there over the tile's share of all posts; and the busiest tile."""
     sizes, measured = materialize_measured(
         train.groupBy(*TILE).agg(F.count("*").alias("tile_posts")),
         posts=F.sum("tile_posts"),
         **{name: F.min_by(name, F.struct(-F.col("tile_posts"), *TILE)) for name in (*TILE, "tile_posts")},
     )
     counts = train.select(*TILE, F.explode("keywords").alias("keyword")).groupBy("keyword", *TILE).count()
-    by_chance = SMOOTHING_POSTS * F.col("tile_posts") / F.lit(measured.pop("posts"))
-    entry = F.struct(*TILE, "tile_posts", F.log1p(F.col("count") / by_chance).alias("support"))
-    evidence = lookup_join(counts, sizes, TILE).groupBy("keyword").agg(F.collect_list(entry).alias("evidence"))
-    return model.replace(evidence, busiest=measured)
+    lift = F.col("count") / F.col("tile_posts") * F.lit(measured.pop("posts"))
+    entries = F.collect_list(F.struct(*TILE, "tile_posts", lift.alias("lift")))
+    return lookup_join(counts, sizes, TILE).groupBy("keyword").agg(entries.alias("evidence")), measured
 
 
-def predict_tiles(posts: DataFrame, model: Output) -> DataFrame:
-    """The likeliest tile (`predicted_ix`, `predicted_iy`) of each `post_id`; none if nothing was trained."""
-    busiest = [F.lit(model.notes["busiest"][name]).cast("bigint").alias(name) for name in (*TILE, "tile_posts")]
-    fallback = F.array(F.struct(*busiest, F.lit(0.0).alias("support")))
-    known = lookup_join(
-        posts.select("post_id", F.explode("keywords").alias("keyword")), model.read(), ["keyword"], "left"
-    )
-    scores = (
-        spread(known, "post_id")
-        .select("post_id", F.inline(F.concat(F.coalesce("evidence", F.array()), fallback)))
-        .dropna()
-        .groupBy("post_id", *TILE)
-        .agg((F.ln(F.max("tile_posts")) + F.sum("support")).cast("float").alias("score"))
-    )
-    best = F.min(F.struct(-F.col("score"), *TILE))
-    return scores.groupBy("post_id").agg(*(best[name].alias(f"predicted_{name}") for name in TILE))
+def _guesses(posts: DataFrame, evidence: DataFrame, busiest: dict, smoothings: list[float]) -> DataFrame:
+    """The best tile for each different set of `keywords`, as `guess0`, `guess1` and so on for each smoothing.
+
+    The sets are partitioned before the evidence is attached, so that it is not shuffled if it is broadcast.
+    """
+    fallback = [F.lit(busiest[name]).cast("bigint").alias(name) for name in (*TILE, "tile_posts")]
+    sets = spread(posts.select("keywords").distinct(), "keywords")
+    known = lookup_join(sets.withColumn("keyword", F.explode("keywords")), evidence, ["keyword"], "left")
+    options = F.array_append(F.coalesce("evidence", F.array()), F.struct(*fallback, F.lit(0.0).alias("lift")))
+    scores = {
+        f"guess{number}": (F.ln(F.max("tile_posts")) + F.sum(F.log1p(F.col("lift") / smoothing))).cast("float")
+        for number, smoothing in enumerate(smoothings)
+    }
+    tiles = known.select("keywords", F.inline(options)).dropna().groupBy("keywords", *TILE)
+    scored = tiles.agg(*(score.alias(name) for name, score in scores.items()))
+    best = (F.min_by(F.struct(*TILE), F.struct(-F.col(name), *TILE)).alias(name) for name in scores)
+    return scored.groupBy("keywords").agg(*best)

@@ -15,8 +15,8 @@ from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import rank_rows, top_rows
 
-# Use in a tile next door counts as much as use in this many further tiles anywhere.
-NEIGHBOUR_BONUS = 8
+# Use in a tile next door counts as much as use in so many further tiles anywhere. One of these is chosen.
+_BONUSES = [0, 1, 2, 4, 8, 16, 32]
 
 
 def tile_keywords(posts: DataFrame) -> DataFrame:
@@ -24,8 +24,19 @@ def tile_keywords(posts: DataFrame) -> DataFrame:
     return posts.select(*TILE, F.explode("keywords").alias("keyword")).distinct()
 
 
-def recommend(train: DataFrame, grid: Grid, limit: int) -> DataFrame:
+def choose_bonus(earlier: DataFrame, later: DataFrame, grid: Grid, limit: int) -> int:
+    """The least bonus with which the `earlier` posts foretell most keywords of the `later` ones."""
+    hits = with_hits(_recommend_each(earlier, grid, limit, _BONUSES), later).groupBy("bonus").agg(F.count_if("hit"))
+    counts = dict(hits.collect())
+    return max(_BONUSES, key=lambda bonus: counts.get(bonus, 0))
+
+
+def recommend(train: DataFrame, grid: Grid, limit: int, bonus: int) -> DataFrame:
     """The `limit` likeliest keywords, by `rank`, that each tile has not used yet."""
+    return _recommend_each(train, grid, limit, [bonus]).drop("bonus")
+
+
+def _recommend_each(train: DataFrame, grid: Grid, limit: int, bonuses: list[int]) -> DataFrame:
     used = materialize(tile_keywords(train))
     reach = used.groupBy("keyword").agg(F.count("*").alias("reach"))
     popular = rank_rows(reach, [], [F.desc("reach"), "keyword"], rank="place")
@@ -36,10 +47,13 @@ def recommend(train: DataFrame, grid: Grid, limit: int) -> DataFrame:
     candidates = (
         nearby.unionByName(unused, allowMissingColumns=True)
         .groupBy(*TILE, "keyword")
-        .agg((F.max("reach") + NEIGHBOUR_BONUS * F.count("is_own")).alias("score"), F.count_if("is_own").alias("uses"))
+        .agg(F.max("reach").alias("reach"), F.count("is_own").alias("nearby"), F.count_if("is_own").alias("uses"))
+        .where(F.col("uses") == 0)
+        .withColumn("bonus", F.explode(F.lit(bonuses)))
     )
-    best = top_rows(candidates.where(F.col("uses") == 0), TILE, [F.desc("score"), "keyword"], limit)
-    return best.select(*TILE, "rank", "keyword")
+    score = F.col("reach") + F.col("bonus") * F.col("nearby")
+    best = top_rows(candidates, ["bonus", *TILE], [score.desc(), "keyword"], limit)
+    return best.select("bonus", *TILE, "rank", "keyword")
 
 
 def with_hits(recommended: DataFrame, later: DataFrame) -> DataFrame:

@@ -1,81 +1,82 @@
-"""Latent themes of tiles by latent Dirichlet allocation, with tiles as the documents."""
+"""Latent themes of tiles by probabilistic latent semantic analysis (Hofmann, 1999), with tiles as the documents.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+The model is a table with a row of theme weights for every keyword and every tile. Each pass of
+expectation-maximisation joins it to the tile weights and sums again, so the vocabulary has no limit.
+"""
+
+import math
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.functions.topics import heaviest_first
 from geotopics.grid import TILE
-from geotopics.operators.weights import keyword_weights
-from geotopics.plans.joins import lookup_join, spread
-from geotopics.plans.lineage import materialize
-from geotopics.plans.ranking import rank_rows, top_rows
+from geotopics.plans.joins import lookup_join
+from geotopics.plans.lineage import Relay, stored
+from geotopics.plans.ranking import rank_rows
 
-# The model has a fixed size: the heaviest keywords get a feature each, and all others share a few.
-_NAMED_FEATURES = 1000
-_SHARED_FEATURES = 24
-_ITERATIONS = 20
+# Passes go on while the mean log-likelihood of a unit of weight rises by this much.
+_LEAST_GAIN = 0.002
+# A theme starts as one tile's keywords and this share of everybody's, so that it can take up any keyword.
+_BACKGROUND = 0.05
+# No weight falls below this, which keeps long runs clear of underflow.
+_TRACE = 1e-100
 
 
 def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Learn from positive tile weights.
+    """Learn from positive tile weights. Their square roots are fitted, so that one city cannot claim every theme.
 
-    Returns each theme as a mixture of keywords (`theme_no`, `rank`, `keyword`, `probability`), and
+    Returns each theme as a mixture of all keywords (`theme_no`, `rank`, `keyword`, `probability`), and
     each tile as a mixture of themes (`ix`, `iy`, `theme_no`, `share`).
     """
-    weights = materialize(weights.where(F.col("weight") > 0))
-    heaviest = keyword_weights(weights, []).orderBy(heaviest_first()).limit(_NAMED_FEATURES)
-    named = rank_rows(heaviest, [], ["keyword"]).select("keyword", (F.col("rank") - 1).cast("int").alias("feature"))
-    named_count = named.count()
-    if not named_count:
-        number, fraction = F.lit(0).cast("bigint"), F.lit(0.0)
-        return (
-            weights.select(number.alias("theme_no"), number.alias("rank"), "keyword", fraction.alias("probability")),
-            weights.select(*TILE, number.alias("theme_no"), fraction.alias("share")),
+    entries = stored(weights.where(F.col("weight") > 0).select(*TILE, "keyword", F.sqrt("weight").alias("value")))
+    names, value = [f"theme{number}" for number in range(themes)], F.col("value")
+    parts = [value * (founding.cast("int") + _BACKGROUND) for founding in _founders(entries, themes, seed)]
+
+    relay, likelihood, gain = Relay(weights.sparkSession), -math.inf, math.inf
+    credited = entries.withColumns({"fit": F.lit(None).cast("double"), **dict(zip(names, parts, strict=True))})
+    while gain >= _LEAST_GAIN:
+        sums = credited.groupingSets([["keyword"], TILE], "keyword", *TILE)
+        model = relay.hand_on(
+            sums.agg(*(F.sum(name).alias(name) for name in (*names, "value", "fit"))),
+            fit=F.sum("fit") / F.sum("value"),
+            **{name: F.sum(F.when(F.isnotnull("keyword"), F.col(name))) for name in names},
         )
+        in_theme = (F.col(name) / F.lit(relay.measured[name]) for name in names)
+        in_tile = (F.col(name) / reduce(operator.add, map(F.col, names)) for name in names)
+        keywords = model.where(F.isnotnull("keyword")).select("keyword", F.array(*in_theme).alias("probabilities"))
+        tiles = model.where(F.isnull("keyword")).select(*TILE, F.array(*in_tile).alias("shares"))
+        if relay.measured[names[0]] is None:
+            break
+        if relay.measured["fit"] is not None:
+            likelihood, gain = relay.measured["fit"], relay.measured["fit"] - likelihood
+        credited = _credit(lookup_join(entries.join(keywords, "keyword"), tiles, TILE), names)
+
+    def by_theme(rows: DataFrame, array: str, name: str) -> DataFrame:
+        exploded = rows.select("*", F.posexplode(array).alias("theme_no", name)).drop(array)
+        return exploded.withColumn("theme_no", F.col("theme_no").cast("bigint"))
+
+    ranked = rank_rows(by_theme(keywords, "probabilities", "probability"), ["theme_no"], [F.desc("probability"), "keyword"])
+    return ranked.select("theme_no", "rank", "keyword", "probability"), by_theme(tiles, "shares", "share")
 
-    size = named_count + (_SHARED_FEATURES if named_count == _NAMED_FEATURES else 0)
-    documents = materialize(_documents(weights, named, size))
-    # Every iteration sees all tiles. A flat prior keeps them from settling on a theme before themes differ.
-    lda = LDA(
-        k=themes,
-        maxIter=_ITERATIONS,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    model = lda.fit(documents)
 
-    terms = model.describeTopics(size).select(
-        F.col("topic").cast("bigint").alias("theme_no"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "probability"),
-    )
-    keywords = top_rows(terms.join(named, "feature"), ["theme_no"], [F.desc("probability"), "keyword"], _NAMED_FEATURES)
-    shares = model.transform(documents).select(
-        *TILE, F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
-    )
-    return (
-        keywords.select("theme_no", "rank", "keyword", "probability"),
-        shares.select(*TILE, F.col("theme").cast("bigint").alias("theme_no"), "share"),
-    )
+def _founders(entries: DataFrame, themes: int, seed: int) -> list[Column]:
+    """For each theme, whether a row is of the tile that it starts from: a heavy one, unlike those before it."""
+    founders, covered = [], F.lit(False)
+    for _ in range(themes):
+        known = entries.where(covered).select("keyword", F.lit(True).alias("known")).distinct()
+        novel = F.sum(F.when(F.isnull("known"), F.col("value")))
+        promise = (novel * (novel / F.sum("value")) ** 2).cast("float").alias("promise")
+        tiles = entries.join(known, "keyword", "left").groupBy(*TILE).agg(promise)
+        ix, iy, _ = tiles.orderBy(F.desc("promise"), F.xxhash64(F.lit(seed), *TILE)).first() or (0, 0, None)
+        founders.append((F.col("ix") == ix) & (F.col("iy") == iy))
+        covered |= founders[-1]
+    return founders
 
 
-def _documents(weights: DataFrame, named: DataFrame, size: int) -> DataFrame:
-    """Each tile's `features`. Square roots keep one big city from claiming every theme."""
-    shared = (_NAMED_FEATURES + F.pmod(F.xxhash64("keyword"), F.lit(_SHARED_FEATURES))).cast("int")
-    features = (
-        lookup_join(weights, named, ["keyword"], "left")
-        .groupBy(*TILE, F.coalesce("feature", shared).alias("feature"))
-        .agg(F.sqrt(F.sum("weight")).alias("value"))
-    )
-    tiles = (
-        spread(features, *TILE)
-        .groupBy(*TILE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("values"))
-    )
-    every_feature = F.sequence(F.lit(0), F.lit(size - 1))
-    dense = F.transform(every_feature, lambda feature: F.coalesce(F.try_element_at("values", feature), F.lit(0.0)))
-    return tiles.select(*TILE, array_to_vector(dense).alias("features")).sortWithinPartitions(*TILE)
+def _credit(entries: DataFrame, names: list[str]) -> DataFrame:
+    """Share each entry's `value` among the themes as they explain it, and add its log-likelihood as `fit`."""
+    joint = [f"probabilities[{number}] * shares[{number}]" for number in range(len(names))]
+    parts = (f"value * {part} / chance + {_TRACE} AS {name}" for part, name in zip(joint, names, strict=True))
+    return entries.selectExpr("*", f"{' + '.join(joint)} AS chance").selectExpr("*", "value * ln(chance) AS fit", *parts)

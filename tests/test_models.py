@@ -6,10 +6,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geotopics.jobs import models
 from geotopics.jobs.sql_parts import FIRST_DELIVERIES, POINT_KEYWORDS, post_points, tiled
-from tests.support import at, duck, point, post, rows, write_tables
+from geotopics.learning.holdout import hold_out_last_week
+from geotopics.presets import ITALY
+from tests.support import at, duck, frame, point, post, rows, write_tables
 
 THEMES = {name: [f"{name}{n}" for n in range(12)] for name in ("food", "music", "sport")}
 
@@ -184,10 +187,41 @@ def test_communities_are_the_planted_themes(spark, themed_dir):
     assert members == {(theme, 12): sorted(keywords) for theme, keywords in THEMES.items()}
 
 
-@pytest.mark.parametrize("seed", [0, 1, 2])
-def test_tiles_are_mostly_of_their_planted_theme(spark, themed_dir, seed):
+def test_sparse_communities_are_found_beside_dense_ones(spark, tmp_path):
+    draw, points = random.Random(2), []
+    dense, sparse = ([[f"{name}{n}" for n in range(size)] for name in names] for names, size in (("abcd", 400), ("wxyz", 2000)))
+    for busy, quiet in zip(dense, sparse, strict=True):
+        points += [point(11, 46, *draw.sample(busy, 4)) for _ in range(2000)]
+        points += [point(11, 46, keyword, *draw.sample(quiet, 2)) for keyword in quiet * 2]
+        points += [point(11, 46, keyword, draw.choice(draw.choice(dense))) for keyword in quiet[::10]]
+    found = rows(models.keyword_communities(spark, write_tables(tmp_path, points=points)), "keyword", "community")
+    assert len(found) == 9600 and len({community for _, community in found}) == 8
+    assert all(theme_of(keyword) == theme_of(community) for keyword, community in found)
+
+
+def test_a_theme_of_rare_keywords_is_found_and_every_keyword_is_kept(spark, tmp_path, out):
+    vocabularies = {"common": (700, 50), "usual": (700, 40), "rare": (600, 1)}
+    points = [
+        point(9.1 + column / 2, 40 + row / 2, *((f"{name}{n}", weight) for n in range(size)))
+        for row, (name, (size, weight)) in enumerate(vocabularies.items())
+        for column in range(4)
+    ]
+    mixtures = models.learn_tile_themes(spark, write_tables(tmp_path, points=points), out.root, theme_count=3)
+    leading = rows(mixtures.where("share > 0.9"), "iy", "theme_keywords")
+    assert [theme_of(keywords.split(",")[0]) for _, keywords in leading] == [name for name in vocabularies for _ in range(4)]
+    saved = out.output("themes").read().groupBy("theme_no").agg(F.count_distinct("keyword"), F.sum("probability"))
+    assert rows(saved) == [(number, 2000, pytest.approx(1)) for number in range(3)]
+
+
+def test_settings_are_chosen_without_the_test_week(spark):
+    posts = [post(day, (11, 46), "a", created_at=at(days=day)) for day in range(21)]
+    earlier, later = hold_out_last_week(frame(spark, "posts", posts), ITALY).validation()
+    assert rows(earlier, "post_id") + rows(later, "post_id") == [(day,) for day in range(14)] and later.count() == 7
+
+
+def test_tiles_are_mostly_of_their_planted_theme(spark, themed_dir):
     mixtures = defaultdict(dict)
-    for ix, _, _, share, keywords in rows(models.learn_tile_themes(spark, themed_dir, theme_count=3, seed=seed)):
+    for ix, _, _, share, keywords in rows(models.learn_tile_themes(spark, themed_dir, theme_count=3)):
         mixtures[ix][keywords] = share
     assert len(mixtures) == 12
     for ix, shares in mixtures.items():
