@@ -21,8 +21,8 @@ from geotopics.plans.lineage import materialize, materialize_measured
 # centre by at most 0.03%. That leaves room to prove a centre within the tolerance.
 _SECTOR = 2 * math.pi / 128
 _MEDIAN_TOLERANCE = 0.0008
-# Two or three passes are usual. Only positions within a few floating-point steps of each other need the limit.
-_MOST_MEDIAN_PASSES = 12
+# Two or three passes are usual. A keyword that is still open after this many is an error.
+_MOST_MEDIAN_PASSES = 40
 
 
 def footprints(weights: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ def median_centres(points: DataFrame, box: Box, above_points: int = RELEVANCE_TH
     A pass merges a keyword's positions into a bounded number of cells that shrink towards its current
     centre, and finds the median of the cells. Merging only shortens distances, so that also gives a
     lower bound. Keywords whose centre is close enough to the bound are settled; the others move on.
+    So is one whose next move is too small for a double to hold, as no better centre can then be written.
     """
     positions = materialize(
         point_keywords(points.where(box.contains()), "lng", "lat")
@@ -89,17 +90,16 @@ def median_centres(points: DataFrame, box: Box, above_points: int = RELEVANCE_TH
         .drop("points")
     )
     settled = []
-    for number in range(1, _MOST_MEDIAN_PASSES + 1):
-        proven = F.col("mean_distance") <= F.col("median.distance") * (1 + _MEDIAN_TOLERANCE)
-        done = proven | F.lit(number == _MOST_MEDIAN_PASSES)
+    proven = F.col("mean_distance") <= F.col("median.distance") * (1 + _MEDIAN_TOLERANCE)
+    next_lng, next_lat = F.col("lng") + F.col("median.x"), F.col("lat") + F.col("median.y")
+    done = proven | ((next_lng == F.col("lng")) & (next_lat == F.col("lat")))
+    for _ in range(_MOST_MEDIAN_PASSES):
         tried, measured = materialize_measured(_median_of_cells(positions, centres), open=F.count_if(~done))
         settled.append(tried.where(done).select("keyword", "point_count", "lng", "lat", "mean_distance"))
         if not measured["open"]:
-            break
-        centres = tried.where(~done).select(
-            "keyword", (F.col("lng") + F.col("median.x")).alias("lng"), (F.col("lat") + F.col("median.y")).alias("lat")
-        )
-    return reduce(DataFrame.union, settled)
+            return reduce(DataFrame.union, settled)
+        centres = tried.where(~done).select("keyword", next_lng.alias("lng"), next_lat.alias("lat"))
+    raise ArithmeticError(f"the centres of {measured['open']} keywords could not be proven")
 
 
 def _median_of_cells(positions: DataFrame, centres: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotopics.functions.kernels import column_products
@@ -12,7 +12,7 @@ from geotopics.grid import TILE, Grid
 from geotopics.operators.grids import to_neighbours
 from geotopics.operators.weights import keyword_weights, summarize
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import Lookup, lookup_join, shuffle_width, spread
+from geotopics.plans.joins import Lookup, lookup_join, spread
 from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.plans.ranking import top_rows
 
@@ -94,10 +94,13 @@ def most_similar_tiles(weights: DataFrame, grid: Grid, limit: int) -> DataFrame:
         grid.tile_number(F.col("ix"), F.col("iy")).alias("column"),
         hundredths("weight").alias("value"),
     )
-    entries, measured = materialize_measured(entries, count=F.count("*"))
+    # A keyword of one tile lengthens that tile's vector, but adds to no product.
+    is_shared = F.count("*").over(Window.partitionBy("row")) > 1
+    entries, measured = materialize_measured(entries.withColumn("shared", is_shared), count=F.count_if("shared"))
     norms = Lookup(entries.groupBy("column").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")))
 
-    cosines = norms.join(_dot_products(entries, measured["count"], grid), ["a"], names=["a", "norm_a"])
+    products = _dot_products(entries.where("shared").drop("shared"), measured["count"], grid)
+    cosines = norms.join(products, ["a"], names=["a", "norm_a"])
     cosines = norms.join(cosines, ["b"], names=["b", "norm_b"]).select(
         F.stack(F.lit(2), "a", "b", "b", "a").alias("tile", "other"),
         (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"),
@@ -118,7 +121,7 @@ def _dot_products(entries: DataFrame, count: int, grid: Grid) -> DataFrame:
         return F.floor(F.col(tile) / _TILES_PER_BLOCK)
 
     blocks = math.ceil(grid.tile_count / _TILES_PER_BLOCK)
-    shards = max(shuffle_width(entries.sparkSession), math.ceil(count / _WEIGHTS_PER_PRODUCT))
+    shards = max(1, math.ceil(count / _WEIGHTS_PER_PRODUCT))
     piece = {
         "low": F.least(block("column"), "partner"),
         "high": F.greatest(block("column"), "partner"),
