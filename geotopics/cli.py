@@ -12,6 +12,7 @@ from geotopics.grid import BOUNDS, Box, Grid
 from geotopics.jobs.catalog import all_jobs
 from geotopics.operators.areas import query_area
 from geotopics.operators.tiles import tile_topic_weights
+from geotopics.operators.weights import as_response, nest_answers
 from geotopics.presets import COLLECTION_FENCE
 from geotopics.session import build_session
 from geotopics.sources.feed import read_feed
@@ -48,17 +49,27 @@ def generate(options: argparse.Namespace) -> None:
 
 
 def build(options: argparse.Namespace) -> None:
-    """Sum the keyword weights of points on a grid, and replace a tile store with them."""
+    """Sum the keyword weights of points on a grid, and replace a tile store with them.
+
+    Damaged lines go to `unreadable_lines` inside the store. If no line is readable, its tiles stay as they are.
+    """
     grid = Grid(*_bounds(options), options.tile_size)
     spark = build_session()
-    TileStore(spark, options.store).save(tile_topic_weights(read_points(spark, options.points), grid), grid)
+    points = read_points(spark, options.points, Workspace(spark, options.store).output("unreadable_lines"))
+    TileStore(spark, options.store).save(tile_topic_weights(points, grid), grid)
 
 
 def query(options: argparse.Namespace) -> None:
     """Rank the topics of a rectangle from a tile store; rank 0 is the main topic."""
     box = Box(*_bounds(options))
-    store = TileStore(build_session(), options.store)
-    _deliver(query_area(store.weights(), store.grid, box, options.threshold).orderBy("rank"), options)
+    store = TileStore(build_session(), options.store, options.grid and Grid(*options.grid))
+    ranked = query_area(store.weights(), store.grid, box, options.threshold)
+    if not options.json:
+        _deliver(ranked.orderBy("rank"), options)
+    elif options.out:
+        _deliver(nest_answers(ranked, []).select(as_response()), options)
+    else:
+        print(nest_answers(ranked, []).select(as_response()).first().response)
 
 
 def run(options: argparse.Namespace) -> None:
@@ -109,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument("--store", required=True, help="location of the tile store")
     of[build].add_argument("tile_size", type=float)
     of[query].add_argument("--threshold", type=float, default=RELEVANCE_THRESHOLD)
+    of[query].add_argument("--json", action="store_true", help="give the whole answer as one JSON object")
+    of[query].add_argument("--grid", type=float, nargs=5, metavar=(*BOUNDS, "size"), help="grid of a merged store")
 
     of[run].add_argument("job", choices=all_jobs(), metavar="job")
     of[run].add_argument("--data", required=True, help="folder of input tables")

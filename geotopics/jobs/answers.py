@@ -6,11 +6,12 @@ Ranked answers give the main topic as rank 0, and every keyword above the thresh
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators import area_reports, areas, grids, post_reports, requests, shapes
-from geotopics.operators.posts import normalize_posts
+from geotopics.operators.posts import LOCATED, as_points, located_texts
 from geotopics.operators.weights import rank_topics, relevant_topics, with_empty_answers
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import top_rows
@@ -47,10 +48,10 @@ def query_areas(
 ) -> DataFrame:
     """Rank the topics of every saved rectangle from the store `tiles`.
 
-    Writes one nested answer per rectangle to `answers`.
+    Writes one nested answer per rectangle to `answers`. Its `span` leads to the same topics as rows in `rankings`.
     """
     out = Workspace(spark, out_dir)
-    answers = _area_answers(_tile_store(out, data_dir, grid, build), data_dir, threshold)
+    answers = _area_answers(out, _tile_store(out, data_dir, grid, build), data_dir, threshold)
     out.output("answers").replace(answers.nested())
     return answers.ranked()
 
@@ -60,10 +61,10 @@ def export_area_json(
 ) -> DataFrame:
     """Export every saved rectangle's answer as the JSON that a web service can return as it is.
 
-    Writes `responses`.
+    Writes `responses` and `rankings`.
     """
     out = Workspace(spark, out_dir)
-    answers = _area_answers(_tile_store(out, data_dir, grid, build), data_dir)
+    answers = _area_answers(out, _tile_store(out, data_dir, grid, build), data_dir)
     return out.output("responses").replace(answers.responses()).read()
 
 
@@ -97,15 +98,16 @@ def feed_to_area_topics(
 ) -> DataFrame:
     """Run the whole chain: raw feed to points, points to tiles, tiles to answers for the saved rectangles.
 
-    Writes `malformed`, `points`, `tiles` and `answers`. With `build` off, only answers from the stored tiles.
+    Writes `malformed`, `points`, `tiles`, `rankings` and `answers`. With `build` off, only answers from the tiles.
     """
     out = Workspace(spark, out_dir)
     if build:
-        parsed = materialize(feed.parse_lines(read_input(spark, data_dir, "feed_lines")))
-        out.output("malformed").replace(feed.malformed_lines(parsed))
-        points = normalize_posts(feed.post_lines(parsed), "line_id").where(fence.contains())
-        build_store(out.output("points").replace(points).read(), grid, out)
-    answers = _area_answers(TileStore.of(out), data_dir)
+        lines, is_malformed = read_input(spark, data_dir, "feed_lines"), F.col("kind") == "malformed"
+        located = located_texts(feed.parse_lines(lines)).select(*lines.columns, "kind", *LOCATED)
+        needed = materialize(located.where(is_malformed | fence.contains()))
+        out.output("malformed").replace(needed.where(is_malformed).select(lines.columns))
+        build_store(out.output("points").replace(as_points(needed, "line_id")).read(), grid, out)
+    answers = _area_answers(out, TileStore.of(out), data_dir)
     out.output("answers").replace(answers.nested())
     return answers.summaries()
 
@@ -184,8 +186,11 @@ def tile_demand(spark: SparkSession, data_dir: str, *, grid: Grid = ITALY_HALF)
 
 
 def _tile_store(out: Workspace, data_dir: str, grid: Grid, build: bool) -> TileStore:
-    return build_store(read_input(out.spark, data_dir, "points"), grid, out) if build else TileStore.of(out)
+    return build_store(read_input(out.spark, data_dir, "points"), grid, out) if build else TileStore.of(out, grid)
 
 
-def _area_answers(store: TileStore, data_dir: str, threshold: float = RELEVANCE_THRESHOLD) -> areas.AreaAnswers:
-    return areas.AreaAnswers(store.weights(), store.grid, read_input(store.output.spark, data_dir, "areas"), threshold)
+def _area_answers(
+    out: Workspace, store: TileStore, data_dir: str, threshold: float = RELEVANCE_THRESHOLD
+) -> areas.AreaAnswers:
+    saved = read_input(out.spark, data_dir, "areas")
+    return areas.AreaAnswers(store.weights(), store.grid, saved, threshold, out.output("rankings"))

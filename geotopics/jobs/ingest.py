@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from geotopics.functions.topics import entity_texts, list_length, topics_weight
 from geotopics.grid import Box, Grid
 from geotopics.operators import points, post_reports, posts
-from geotopics.plans.lineage import materialize
 from geotopics.presets import COLLECTION_FENCE, ITALY
 from geotopics.sources import feed, point_files
+from geotopics.sources.arrivals import Arrivals
 from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 
@@ -16,12 +16,11 @@ from geotopics.sources.outputs import Workspace
 def parse_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw feed as typed posts and say what kind each line is.
 
-    Writes `posts`, and `malformed` with the text of the lines that could not be read.
+    Writes every line once to `lines`, partitioned by `kind`. The partition `post` is a table of posts, and
+    `malformed` keeps the text of the lines that could not be read.
     """
-    out = Workspace(spark, out_dir)
-    parsed = materialize(feed.parse_lines(read_input(spark, data_dir, "feed_lines")))
-    out.output("posts").replace(feed.post_lines(parsed))
-    out.output("malformed").replace(feed.malformed_lines(parsed))
+    landed = Workspace(spark, out_dir).output("lines", by="kind")
+    parsed = landed.replace(feed.parse_lines(read_input(spark, data_dir, "feed_lines"))).read()
     is_post = F.col("kind") == "post"
     return parsed.select(
         "line_id",
@@ -98,14 +97,24 @@ def resume_collection(
 ) -> DataFrame:
     """Continue a collection: save the points of earlier files together with those of new posts.
 
-    Writes `points` as JSON unless there are none. Missing or unreadable history counts as empty.
+    Writes `points` as JSON unless there are none. Missing or unreadable history counts as empty. A later run
+    with the same `out_dir` goes on from that archive, and adds the files and posts that the last did not have.
     """
     out = Workspace(spark, out_dir)
-    earlier = point_files.unpack_files(read_input(spark, data_dir, "point_files", optional=True), out)
-    new = posts.normalize_posts(read_input(spark, data_dir, "posts")).where(fence.contains())
-    archive = points.append_points(earlier, new)
+    saved = out.output("points", file_format="json")
+
+    def arrivals(name: str, *keys: str, optional: bool = False) -> Arrivals:
+        earlier = spark.read.parquet(*saved.notes[name]) if name in saved.notes else None
+        return Arrivals(read_input(spark, data_dir, name, optional), list(keys), earlier)
+
+    tables = {"point_files": arrivals("point_files", "file_id", "file_name", optional=True)}
+    tables["posts"] = arrivals("posts", "post_id", "received_at")
+    earlier = point_files.unpack_files(tables["point_files"].new_rows, out).select(points.POINT_COLUMNS)
+    new = posts.normalize_posts(tables["posts"].new_rows).where(fence.contains())
+    archive = points.append_points(saved.with_stored(earlier), new)
     if not archive.isEmpty():
-        archive = point_files.write_points(archive, out.path("points")).read()
+        receipts = {name: out.output(f"receipts/{name}").replace(table.all_receipts).folders() for name, table in tables.items()}
+        archive = saved.replace(point_files.json_safe(archive), **receipts).read()
     return points.describe_points(archive, "origin")
 
 

@@ -11,7 +11,6 @@ from geotopics.operators import saved_stores, upkeep
 from geotopics.operators.areas import query_area
 from geotopics.operators.grid_tables import valid_grids
 from geotopics.operators.points import topic_entries
-from geotopics.operators.posts import occurrence_weights, tiled_posts
 from geotopics.plans.lineage import materialize
 from geotopics.presets import ITALY, TRENTINO
 from geotopics.sources.inputs import read_input
@@ -63,13 +62,16 @@ def merge_tile_stores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Combine the dumped stores of separate collections into one set of tiles per grid.
 
     Writes `tiles`, `grids`, and to `quarantine` the entries that are unreadable or do not fit their grid.
+    `tiles` is a store that the area jobs can answer from with `build` off; their `grid` chooses among several.
     """
     out, entered = Workspace(spark, out_dir), read_input(spark, data_dir, "grids")
     fitted = materialize(saved_stores.fit_to_grids(_dumped_tiles(spark, data_dir), entered))
     misfits = fitted.where(F.col("misfit").isNotNull())
     out.output("quarantine").replace(misfits.select("store_id", "grid_id", "tile_key", "tile_json", "misfit"))
     out.output("grids").replace(valid_grids(entered))
-    return out.output("tiles").replace(saved_stores.merge_entries(fitted).orderBy("grid_id", *TILE, "keyword")).read()
+    used = entered.join(fitted.where(F.col("misfit").isNull()).select("grid_id").distinct(), "grid_id")
+    grids = {number: Grid(*grid) for number, *grid in used.select("grid_id", *BOUNDS, "tile_size").collect()}
+    return TileStore.of(out).save_merged(saved_stores.merge_entries(fitted), grids).output.read()
 
 
 def merge_runs_into_tiles(
@@ -89,15 +91,14 @@ def merge_runs_into_tiles(
 def retract_deleted_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
 ) -> DataFrame:
-    """Take deleted posts out of the store `tiles`, which is built from all posts if it is not there yet.
+    """Take deleted posts out of the store `tiles`, after adding any deliveries of posts that it lacks.
 
-    The ledger `retracted` keeps a notice from acting twice.
+    The ledgers `held` and `retracted` keep a delivery from counting, or being taken out, twice.
     """
-    out, posts = Workspace(spark, out_dir), read_input(spark, data_dir, "posts")
-    store = TileStore.of(out)
-    if not store.output.exists:
-        store.save(occurrence_weights(tiled_posts(posts, grid), TILE), grid)
-    upkeep.retract_posts(store, out.output("retracted"), posts, read_input(spark, data_dir, "post_deletions"))
+    out = Workspace(spark, out_dir)
+    store, held = TileStore.of(out), out.output("held")
+    upkeep.add_posts(store, held, read_input(spark, data_dir, "posts"), grid)
+    upkeep.retract_posts(store, held, out.output("retracted"), read_input(spark, data_dir, "post_deletions"))
     return store.output.read()
 
 

@@ -13,13 +13,22 @@ from geotopics.functions.locations import place_centre, place_has_box, place_is_
 from geotopics.functions.numbers import count_as_weight, round_coordinate, sum_weights
 from geotopics.functions.times import day_of
 from geotopics.grid import TILE, Grid
-from geotopics.operators.posts import first_deliveries, located_texts, occurrence_weights, occurrences, on_tiles
+from geotopics.operators.posts import (
+    first_deliveries,
+    located_texts,
+    occurrence_weights,
+    occurrences,
+    on_tiles,
+    tiled_posts,
+)
 from geotopics.operators.tiles import tile_topic_weights
 from geotopics.plans.joins import lookup_join
 from geotopics.sources.ledgers import Ledger
 from geotopics.sources.outputs import Output
 from geotopics.sources.tile_store import TileStore, check_grid
 
+_DELIVERY = ["post_id", "received_at", *TILE, "texts"]
+
 
 def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
     """Add the runs of `points` that the store does not hold yet, without reading earlier points.
@@ -46,27 +55,36 @@ def merge_runs(store: TileStore, points: DataFrame, grid: Grid) -> None:
     store.update(updated, grid, runs=sorted(merged + runs))
 
 
-def retract_posts(store: TileStore, retracted: Output, posts: DataFrame, deletions: DataFrame) -> None:
-    """Take the deleted ones of `posts` out of the store that was built from them.
+def add_posts(store: TileStore, held: Output, posts: DataFrame, grid: Grid) -> None:
+    """Add the deliveries among `posts` that the ledger `held` lacks, repeated ones as often as it lacks them."""
+    check_grid(store.output, grid)
+    if store.output.exists and "additions" not in store.output.notes:
+        raise ValueError("the store keeps no record of its posts, so adding could count a post twice")
+    ledger = Ledger(held, ["post_id"], note="additions")
+    deliveries = tiled_posts(posts, grid).select(_DELIVERY)
+    pending = ledger.record(ledger.beyond(deliveries), store.output)
+    added = occurrence_weights(pending, TILE).withColumn("removed_weight", F.lit(0.0))
+    store.update(_changed(store, added), grid, additions=ledger.loads)
+
+
+def retract_posts(store: TileStore, held: Output, retracted: Output, deletions: DataFrame) -> None:
+    """Take the deliveries of deleted posts out of the store, exactly as the ledger `held` says they went in.
 
     Rows that lose all their weight are dropped; the others tell their `removed_weight` so far.
     """
     ledger = Ledger(retracted, ["post_id"])
-    notices = ledger.unseen(deletions.select("post_id").distinct())
-    deleted = lookup_join(
-        posts.select("post_id", "entities", "coordinates", "place"), notices, ["post_id"], "left_semi"
-    )
-    pending = ledger.record(located_texts(deleted).select("post_id", "lng", "lat", "texts"), store.output)
-
-    removals = occurrence_weights(on_tiles(pending, store.grid), TILE).withColumns(
+    notices = retracted.with_stored(deletions.select("post_id")).distinct()
+    deleted = lookup_join(held.read().select(_DELIVERY), notices, ["post_id"], "left_semi")
+    pending = ledger.record(ledger.beyond(deleted), store.output)
+    removals = occurrence_weights(pending, TILE).withColumns(
         {"weight": -F.col("weight"), "removed_weight": F.col("weight")}
     )
-    rows = removals.unionByName(store.output.read(), allowMissingColumns=True).fillna(0, ["removed_weight"])
-    remaining = rows.groupBy(*TILE, "keyword").agg(
-        sum_weights().alias("weight"), sum_weights("removed_weight").alias("removed_weight")
-    )
-    emptied = (F.col("weight") == 0) & (F.col("removed_weight") > 0)
-    store.update(remaining.where(~emptied), store.grid, loads=ledger.loads)
+    store.update(_changed(store, removals), store.grid, loads=ledger.loads)
+
+
+def _changed(store: TileStore, changes: DataFrame) -> DataFrame:
+    sums = (sum_weights(name).alias(name) for name in ("weight", "removed_weight"))
+    return store.output.with_stored(changes).groupBy(*TILE, "keyword").agg(*sums).where(F.col("weight") > 0)
 
 
 def load_days(days: Output, loaded: Output, delivery: DataFrame, grid: Grid) -> None:

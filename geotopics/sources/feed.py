@@ -44,11 +44,6 @@ def post_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "post").drop("kind", "payload")
 
 
-def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The malformed ones among parsed lines, as they came."""
-    return parsed.where(F.col("kind") == "malformed").drop("kind", *POST_COLUMNS)
-
-
 def read_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The lines of landed feed files as `payload`, in one batch or as a stream of new files."""
     reader = spark.readStream if streaming else spark.read

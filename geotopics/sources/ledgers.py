@@ -26,9 +26,9 @@ class Ledger:
     between the two writes, the next change finds the load still pending and applies it, once.
     """
 
-    def __init__(self, output: Output, keys: list[str]) -> None:
-        self._output = output
-        self._keys = keys
+    def __init__(self, output: Output, keys: list[str], note: str = "loads") -> None:
+        """`note` is the name under which the table notes its last load."""
+        self._output, self._keys, self._note = output, keys, note
 
     @property
     def loads(self) -> int:
@@ -39,7 +39,11 @@ class Ledger:
         """Those of `rows`, which have distinct keys, that were never recorded."""
         return not_yet_in(self._output, rows, self._keys)
 
+    def beyond(self, rows: DataFrame) -> DataFrame:
+        """`rows` less those recorded, where equal rows count one by one."""
+        return rows.exceptAll(self._output.read().select(rows.columns)) if self._output.exists else rows
+
     def record(self, rows: DataFrame, table: Output) -> DataFrame:
         """Record a load, and return all recorded rows that `table` does not include yet."""
         self._output.append(rows.withColumn("load_no", F.lit(self.loads + 1)), loads=self.loads + 1)
-        return self._output.read().where(F.col("load_no") > table.notes.get("loads", 0))
+        return self._output.read().where(F.col("load_no") > table.notes.get(self._note, 0))

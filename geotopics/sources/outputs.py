@@ -8,6 +8,7 @@ earlier output usable, and a job can read an output while it writes the next ver
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from geotopics.sources.folders import Folder
 from geotopics.sources.inputs import no_rows
 
 _MARKER = "_PUBLISHED"
+# So many appended folders of one generation are folded into one of the next.
+_FOLD = 8
 
 
 class Step(NamedTuple):
@@ -63,8 +66,7 @@ class Output:
 
     def folders(self, partitions: list | None = None) -> list[str]:
         """The plain folders that hold the current rows, or those of some partitions."""
-        names = self._marker["folders"] if partitions is None else self._folders_of(partitions)
-        return [f"{self._root.path}/{name}" for name in names]
+        return [f"{self._root.path}/{name}" for name in self._folders_of(partitions)]
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
@@ -74,12 +76,7 @@ class Output:
         """The current rows, or those of some partitions."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been published in {self._root.path}")
-        schema = StructType.fromJson(self._marker["schema"])
-        folders = self.folders(partitions)
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._marker["format"]).schema(schema).option("basePath", self._root.path)
-        return reader.load(folders).select(*schema.names)
+        return self._load(self._folders_of(partitions))
 
     def with_stored(self, rows: DataFrame, partitions: list | None = None) -> DataFrame:
         """`rows` together with the same columns of the current rows, if there are any."""
@@ -89,9 +86,26 @@ class Output:
         """Publish `rows` and `notes` instead of the current ones."""
         return self._publish(rows, [], step, notes)
 
-    def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> Output:
-        """Publish `rows` in addition to the current rows."""
-        return self._publish(rows, self._marker["folders"], step, self.notes | notes)
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **notes: Any,
+    ) -> Output:
+        """Publish `rows` in addition to the current rows.
+
+        Folders are folded together like the digits of a counter, so their number and the times that a row
+        is written again grow with the logarithm of the appends. Folded rows pass through `condense`.
+        """
+        appends, kept, folded = self._marker.get("appends", 0) + 1, list(self._marker["folders"]), []
+        carried = appends
+        while carried % _FOLD == 0:
+            folded += [kept.pop() for _ in range(_FOLD - 1)]
+            carried //= _FOLD
+        if folded:
+            rows = condense(rows.union(self._load(folded).select(*rows.columns)))
+        return self._publish(rows, kept, step, self.notes | notes, appends)
 
     def replace_partitions(self, rows: DataFrame, partitions: list, step: Step | None = None, **notes: Any) -> Output:
         """Publish `rows` instead of some partitions, leaving the files of the others as they are."""
@@ -99,11 +113,20 @@ class Output:
         kept = [name for name in self._marker["folders"] if name not in replaced]
         return self._publish(rows, kept, step, self.notes | notes)
 
-    def _folders_of(self, partitions: list) -> list[str]:
+    def _load(self, names: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._marker["schema"])
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.format(self._marker["format"]).schema(schema).option("basePath", self._root.path)
+        return reader.load([f"{self._root.path}/{name}" for name in names]).select(*schema.names)
+
+    def _folders_of(self, partitions: list | None) -> list[str]:
+        if partitions is None:
+            return self._marker["folders"]
         wanted = {f"{self._by}={value}" for value in partitions}
         return [name for name in self._marker["folders"] if name.partition("/")[2] in wanted]
 
-    def _publish(self, rows: DataFrame, kept: list[str], step: Step | None, notes: dict[str, Any]) -> Output:
+    def _publish(self, rows: DataFrame, kept: list[str], step: Step | None, notes: dict, appends: int = 0) -> Output:
         if self.has_taken(step):
             return self
         self._last_number += 1
@@ -112,6 +135,7 @@ class Output:
             "format": self._format,
             "schema": rows.schema.jsonValue(),
             "folders": kept + self._write(rows, version),
+            "appends": appends,
             "notes": notes,
             "steps": self._marker["steps"] | ({step.writer: step.number} if step else {}),
         }

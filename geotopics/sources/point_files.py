@@ -26,12 +26,21 @@ def unpack_files(files: DataFrame, out: Workspace) -> DataFrame:
     return _points_of(parsed)
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """The points at a path: an output that a job has written, or the readable lines of JSON files."""
+def read_points(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
+    """The points at a path: an output that a job has written, or the readable lines of JSON files.
+
+    Damaged lines are published in `quarantine` with their `file_name`. Raises `ValueError` if all are damaged.
+    """
     if (output := Output(spark, path)).exists:
         return output.read()
-    lines, is_long = spark.read.text(path, lineSep="\n").toDF("line"), F.octet_length("line") > _PIECE_LENGTH
-    return _points_of(_parse(lines.where(~is_long)).unionByName(_parse_in_pieces(lines.where(is_long))))
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value").toDF("file_name", "line")
+    is_long = F.octet_length("line") > _PIECE_LENGTH
+    parsed = materialize(_parse(lines.where(~is_long))).unionByName(_parse_in_pieces(lines.where(is_long)))
+    if quarantine:
+        quarantine.replace(parsed.where(F.isnull("points")).drop("points"))
+    if parsed.where(F.isnotnull("points")).isEmpty() and not parsed.isEmpty():
+        raise ValueError(f"no line of {path} is readable")
+    return _points_of(parsed.drop("file_name"))
 
 
 def json_safe(points: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.grids import tiles_under
@@ -13,9 +14,6 @@ from geotopics.operators.tiles import tile_topic_weights
 from geotopics.operators.weights import keyword_weights
 from geotopics.sources.outputs import Output, Step, Workspace
 
-# How many increments may pile up before they are folded into one sorted table.
-_MOST_INCREMENTS = 8
-
 
 class TileStore:
     """One row per tile and keyword (`ix`, `iy`, `keyword`, `weight`); empty tiles take no room.
@@ -24,24 +22,34 @@ class TileStore:
     and a busy tile simply spans several files.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, choice: Grid | None = None) -> None:
+        """Open a store. If it holds the tiles of several grids, `choice` says which to read."""
         self.output = Output(spark, path)
-        self._path = path
+        self._path, self._choice = path, choice
 
     @classmethod
-    def of(cls, out: Workspace) -> TileStore:
+    def of(cls, out: Workspace, choice: Grid | None = None) -> TileStore:
         """The store `tiles` of a job's workspace."""
-        return cls(out.spark, out.path("tiles"))
+        return cls(out.spark, out.path("tiles"), choice)
 
     @property
     def grid(self) -> Grid:
         """The grid that the stored tiles were built on."""
-        return Grid(**self._built().notes["grid"])
+        if "grid" in self._built().notes:
+            return Grid(**self.output.notes["grid"])
+        held = set(self._grids().values())
+        if len(held) != 1 and self._choice not in held:
+            raise ValueError(f"choose one of the grids that {self._path} holds: {', '.join(sorted(map(str, held)))}")
+        return held.pop() if len(held) == 1 else self._choice
 
     def weights(self) -> DataFrame:
         """The weight of every tile and keyword."""
-        rows = self._built().read().select(*TILE, "keyword", "weight")
-        return keyword_weights(rows, TILE) if len(self.output.folders()) > 1 else rows
+        rows, parts = self._built().read(), len(self.output.folders())
+        if "grids" in self.output.notes:
+            chosen = [number for number, grid in self._grids().items() if grid == self.grid]
+            rows, parts = rows.where(F.col("grid_id").isin(chosen)), len(chosen)
+        rows = rows.select(*TILE, "keyword", "weight")
+        return keyword_weights(rows, TILE) if parts > 1 else rows
 
     def view(self, box: Box) -> DataFrame:
         """The weights of the tiles that a rectangle touches."""
@@ -52,6 +60,12 @@ class TileStore:
         self.output.replace(weights.orderBy(*TILE, "keyword"), grid=asdict(grid))
         return self
 
+    def save_merged(self, weights: DataFrame, grids: dict[int, Grid]) -> TileStore:
+        """Replace the tiles by those of several grids, each under its `grid_id`. Equal grids are read as their sum."""
+        noted = {str(number): asdict(grid) for number, grid in grids.items()}
+        self.output.replace(weights.orderBy("grid_id", *TILE, "keyword"), grids=noted)
+        return self
+
     def update(self, weights: DataFrame, grid: Grid, step: Step | None = None, **notes: Any) -> TileStore:
         """Publish weights that were made from the stored ones, keeping the notes. Extra columns are stored too."""
         check_grid(self.output, grid)
@@ -62,19 +76,26 @@ class TileStore:
     def add(self, weights: DataFrame, grid: Grid, step: Step | None = None) -> TileStore:
         """Add weights to the stored ones, usually without rewriting those."""
         check_grid(self.output, grid)
-        if len(self.output.folders()) > _MOST_INCREMENTS:
-            return self.update(keyword_weights(self.output.with_stored(weights), TILE), grid, step)
-        self.output.append(weights.sortWithinPartitions(*TILE), step, grid=asdict(grid))
+        self.output.append(weights.sortWithinPartitions(*TILE), step, _summed_and_sorted, grid=asdict(grid))
         return self
 
+    def _grids(self) -> dict[int, Grid]:
+        return {int(number): Grid(**grid) for number, grid in self.output.notes["grids"].items()}
+
     def _built(self) -> Output:
         if not self.output.exists:
             raise FileNotFoundError(f"the tile store {self._path} has not been built yet")
         return self.output
 
 
+def _summed_and_sorted(increments: DataFrame) -> DataFrame:
+    return keyword_weights(increments, TILE).orderBy(*TILE, "keyword")
+
+
 def check_grid(tiles: Output, grid: Grid) -> None:
     """Refuse to mix tiles of another grid into stored ones."""
+    if "grids" in tiles.notes:
+        raise ValueError("the store was merged from dumps, and can only be read or replaced")
     if tiles.exists and (stored := Grid(**tiles.notes["grid"])) != grid:
         raise ValueError(f"the store holds tiles of {stored}, not of {grid}")
 

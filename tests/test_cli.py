@@ -5,6 +5,7 @@ import json
 import pytest
 
 from geotopics.cli import main
+from geotopics.sources.outputs import Output
 from geotopics.sources.tile_store import TileStore
 from tests.support import rows
 
@@ -25,6 +26,27 @@ def test_collect_resume_build_and_query(spark, tmp_path, capsys):
     main(f"build -10 36 18 58 1 --points {tmp_path}/points --store {tmp_path}/tiles".split())
     main(f"query 10 45 12 47 --store {tmp_path}/tiles --out {tmp_path}".split())
     assert rows(spark.read.parquet(capsys.readouterr().out.strip())) == [(0, "snow", 6), (1, "snow", 6), (2, "wine", 5)]
+    for arguments, main_topic, topics in (
+        ("10 45 12 47", ["snow", 6], [["snow", 6], ["wine", 5]]),
+        ("10 45 12 47 --threshold 6", ["snow", 6], []),
+        ("0 40 1 41", None, None),
+    ):
+        main(f"query {arguments} --store {tmp_path}/tiles --json".split())
+        assert json.loads(capsys.readouterr().out) == {"main": main_topic, "topics": topics}
+
+
+def test_unreadable_points_are_quarantined_and_leave_the_store_as_it_was(spark, tmp_path, capsys):
+    line = json.dumps([{"lat": 46, "lng": 11, "topics": [{"keyword": "a", "weight": 1}]}])
+    command = f"build 9 36 17 48 1 --points {tmp_path}/points.json --store {tmp_path}/tiles".split()
+    (tmp_path / "points.json").write_text(line)
+    main(command)
+    # Cut short on purpose.
+    (tmp_path / "points.json").write_text(line[:-9])
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "readable" in capsys.readouterr().err
+    assert rows(TileStore(spark, f"{tmp_path}/tiles").weights()) == [(2, 10, "a", 1)]
+    assert rows(Output(spark, f"{tmp_path}/tiles/unreadable_lines").read(), "line") == [(line[:-9],)]
 
 
 def test_generated_points_can_be_built(spark, tmp_path):

@@ -1,8 +1,12 @@
 """What jobs write besides the result that they return."""
 
 import json
+from functools import partial
 from pathlib import Path
 
+import pytest
+
+from geotopics import Box
 from geotopics.jobs import answers, ingest, stores, tiling
 from geotopics.presets import ITALY_UNEVEN
 from geotopics.sources.inputs import read_input
@@ -16,8 +20,8 @@ CUT_POST, CUT_POINT = '{"id": 2, "us', '[{"lat": 4'
 def test_the_feed_is_split_into_posts_and_malformed_lines(spark, tmp_path, out):
     lines = [{"payload": text} for text in ('{"id": 1, "place": {"name": "Trento"}}', CUT_POST, "", "{}")]
     ingest.parse_feed(spark, write_tables(tmp_path, feed_lines=lines), out.root)
-    assert rows(out.output("posts").read(), "post_id", "place.name") == [(1, "Trento")]
-    assert rows(out.output("malformed").read(), "line_id", "payload") == [(2, CUT_POST)]
+    assert rows(out.output("lines", by="kind").read(["post"]), "post_id", "place.name") == [(1, "Trento")]
+    assert rows(out.output("lines", by="kind").read(["malformed"]), "line_id", "payload") == [(2, CUT_POST)]
 
 
 def test_unreadable_lines_are_kept_with_their_file(spark, tmp_path, out):
@@ -34,6 +38,30 @@ def test_a_collection_without_history_or_points_saves_nothing(spark, tmp_path, o
     assert not Path(out.path("points")).exists()
 
 
+def test_a_collection_goes_on_from_its_own_archive(spark, tmp_path, out):
+    files = [(1, "old.json", json.dumps({"lat": 46, "lng": 11, "topics": [{"keyword": "old", "weight": 1}]}))]
+    first, second = post(1, (11, 46), "first"), post(2, (11, 46), "second")
+    for posts, earlier, new in (([first], "old", "first"), ([second], "first old", "second"), ([second], "first old second", "")):
+        archive = ingest.resume_collection(spark, write_tables(tmp_path, point_files=files, posts=posts), out.root)
+        expected = [("earlier", keyword) for keyword in earlier.split()] + [("new", keyword) for keyword in new.split()]
+        assert rows(archive, "origin", "keywords") == expected
+
+
+def test_a_merged_store_answers_any_rectangle(spark, tmp_path, out):
+    def entry(store_id, grid_id, size, weight):
+        value = {"coords": [[9, 36], [9 + size, 36 + size]], "topics": [["a", weight]], "main": ["a", weight]}
+        return store_id, grid_id, "9.0X36.0", json.dumps(value)
+
+    grids = [(1, "fine", 9, 36, 17, 48, 1), (2, "coarse", 9, 36, 17, 48, 2)]
+    data_dir = write_tables(tmp_path, grids=grids, tile_store=[entry(1, 1, 1, 2), entry(2, 1, 1, 3), entry(3, 2, 2, 1)])
+    stores.merge_tile_stores(spark, data_dir, out.root)
+    ask = partial(answers.query_area, spark, data_dir, out.root, box=Box(9, 36, 9.5, 36.5), build=False)
+    assert rows(ask()) == [(0, "a", 5), (1, "a", 5)]
+    assert rows(ask(grid=ITALY_UNEVEN.resized(2))) == [(0, "a", 1)]
+    with pytest.raises(ValueError, match="choose one of the grids"):
+        ask(grid=ITALY_UNEVEN)
+
+
 def test_fenced_posts_keep_all_their_columns(spark, tmp_path, out):
     data_dir = write_tables(tmp_path, posts=[post(1, (9.529996, 36.14), "A", lang="it"), post(2, (9.52999, 40), "A")])
     ingest.geofence_posts(spark, data_dir, out.root)
@@ -56,7 +84,7 @@ def test_exported_entries_decode_to_the_tile_weights(spark, odd_dir):
 
 def test_exported_responses_spell_the_ranked_answers(spark, odd_dir, out):
     decoded = []
-    for area_id, _, text in rows(answers.export_area_json(spark, odd_dir, out.root)):
+    for area_id, text in rows(answers.export_area_json(spark, odd_dir, out.root)):
         response = json.loads(text)
         assert (response["main"] is None) == (response["topics"] is None)
         pairs = [response["main"] or [None, None], *(response["topics"] or [])]
