@@ -1,12 +1,13 @@
 """Jobs that backfill a stream from an archived table and return what it has published.
 
-The table arrives in several deliveries, and the stream resumes from its checkpoint for each. To follow
-a live source instead, pass it to the function in `geotopics.streaming` that the job names.
+A run takes the rows that the table has gained since the last one with the same `out_dir`. With a number
+of `deliveries` they arrive in order, in as many batches; without, the stream reads the table's files as
+they are. To follow a live source instead, pass it to the function in `geotopics.streaming` that the job names.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotopics.functions.times import epoch_seconds
@@ -17,14 +18,17 @@ from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 from geotopics.sources.tile_store import TileStore
 from geotopics.streaming import alerts, bursts, collection, requests, tiles, windows
-from geotopics.streaming.replay import DELIVERIES, replay
-
-_ARRIVAL_TIMES = {
-    "feed_lines": "received_at",
-    "posts": "received_at",
-    "post_deletions": "deleted_at",
-    "request_log": "requested_at",
+from geotopics.streaming.replay import DELIVERIES, Archive, replay
+
+# What tells a table's rows apart. The last column orders their arrival; points are numbered as they come.
+_KEYS = {
+    "feed_lines": ["line_id", "received_at"],
+    "posts": ["post_id", "received_at"],
+    "post_deletions": ["post_id", "deleted_at"],
+    "request_log": ["request_id", "requested_at"],
+    "points": ["point_id"],
 }
+_NOT_FOR_TILES = ("lang", "place_id", "user_id")
 
 
 def collect_points(
@@ -33,12 +37,12 @@ def collect_points(
     out_dir: str | None = None,
     *,
     fence: Box = COLLECTION_FENCE,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Collect the raw feed into a JSON folder of weighted points inside a fence."""
     out = Workspace(spark, out_dir)
     start = partial(collection.collect_feed, fence=fence, out=out)
-    replay(out, start, _archived(spark, data_dir, "feed_lines"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "feed_lines"), deliveries=deliveries)
     return topic_entries(out.output("points").read()).select("line_id", "position", "lng", "lat", "keyword", "weight")
 
 
@@ -48,7 +52,7 @@ def stream_unique_points(
     """Turn posts into points, emitting each post once although the feed delivers some again."""
     out = Workspace(spark, out_dir)
     start = partial(collection.collect_unique_points, out=out)
-    replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "posts", *_NOT_FOR_TILES), deliveries=deliveries)
     return describe_points(out.output("points").read(), "post_id", "created_at", "received_at").drop("topic_count")
 
 
@@ -57,18 +61,18 @@ def stream_match_deletions(
 ) -> DataFrame:
     """Match deletion notices with posts, whichever comes first, and emit the corrections to the tiles."""
     out = Workspace(spark, out_dir)
-    tables = [_archived(spark, data_dir, name) for name in ("posts", "post_deletions")]
+    tables = [_archived(data_dir, name, *_NOT_FOR_TILES) for name in ("posts", "post_deletions")]
     replay(out, partial(collection.match_deletions, grid=grid, out=out), *tables, deliveries=deliveries)
     return out.output("corrections").read()
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, deliveries: int | None = None
 ) -> DataFrame:
     """Watch the feed hour by hour for malformed lines, notices and late posts."""
     out = Workspace(spark, out_dir)
     start = partial(collection.watch_feed, out=out)
-    replay(out, start, _archived(spark, data_dir, "feed_lines"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "feed_lines"), deliveries=deliveries)
     return out.output("feed_health").read().drop("day")
 
 
@@ -78,7 +82,7 @@ def stream_refresh_tiles(
     """Keep the stored tiles up to date while points keep arriving."""
     out = Workspace(spark, out_dir)
     start = partial(tiles.refresh_tiles, grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "points"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "points", "point_id", "run_no"), deliveries=deliveries)
     return TileStore.of(out).weights()
 
 
@@ -88,45 +92,56 @@ def stream_watch_areas(
     out_dir: str | None = None,
     *,
     grid: Grid = ITALY_HALF,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Keep the answers for all saved rectangles current while points arrive."""
     out = Workspace(spark, out_dir)
     start = partial(tiles.watch_areas, areas=read_input(spark, data_dir, "areas"), grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "points"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "points", "point_id", "run_no"), deliveries=deliveries)
     return out.output("answers").read()
 
 
 def stream_answer_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int | None = None
 ) -> DataFrame:
     """Answer arriving requests from the posts that had been received by the midnight before each."""
     out = Workspace(spark, out_dir)
     requests.refresh_midnight_tiles(read_input(spark, data_dir, "posts"), grid, out)
     start = partial(requests.answer_request_stream, out=out)
-    replay(out, start, _archived(spark, data_dir, "request_log"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "request_log"), deliveries=deliveries)
     return out.output("answers").read()
 
 
 def stream_hourly_topics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int | None = None
 ) -> DataFrame:
     """Keep each tile's main topic per hour current as posts arrive, late ones included."""
     out = Workspace(spark, out_dir)
     start = partial(windows.track_hourly_topics, grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "posts", *_NOT_FOR_TILES), deliveries=deliveries)
     return out.output("hourly_topics").read().drop("day")
 
 
 def stream_closed_hours(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Grid = ITALY,
+    deliveries: int = DELIVERIES,
+    final: bool = False,
 ) -> DataFrame:
-    """Publish each hour's tile weights once and for good after a fixed wait, setting later arrivals aside."""
+    """Publish each hour's tile weights once and for good after a fixed wait, setting later arrivals aside.
+
+    The result includes the hours that are still open when the table ends. They wait for the posts of a
+    later run, unless `final` says that none will come and publishes them.
+    """
     out = Workspace(spark, out_dir)
     hours = windows.ClosedHours(grid, out)
-    replay(out, hours.start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
-    hours.finish()
-    return hours.closed.read()
+    replay(out, hours.start, _archived(data_dir, "posts"), deliveries=deliveries)
+    if final:
+        hours.finish()
+    return hours.closed.read().union(hours.open.read())
 
 
 def stream_sliding_area(
@@ -136,12 +151,12 @@ def stream_sliding_area(
     *,
     box: Box = TRENTINO,
     grid: Grid = ITALY,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Follow one rectangle's ranked topics over a day that slides on every six hours."""
     out = Workspace(spark, out_dir)
     start = partial(windows.track_sliding_area, box=box, grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "posts", *_NOT_FOR_TILES), deliveries=deliveries)
     return out.output("window_rankings").read().drop("day")
 
 
@@ -151,21 +166,20 @@ def stream_relevance_alerts(
     """Raise one alert at the moment a keyword first becomes relevant in a tile."""
     out = Workspace(spark, out_dir)
     start = partial(alerts.raise_alerts, grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "posts", *_NOT_FOR_TILES), deliveries=deliveries)
     return out.output("alerts").read()
 
 
 def stream_topic_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY, deliveries: int | None = None
 ) -> DataFrame:
     """Detect local happenings as unbroken runs of posts about one keyword in one tile."""
     out = Workspace(spark, out_dir)
     start = partial(bursts.track_bursts, grid=grid, out=out)
-    replay(out, start, _archived(spark, data_dir, "posts"), deliveries=deliveries)
+    replay(out, start, _archived(data_dir, "posts", "lang", "place_id"), deliveries=deliveries)
     return out.output("bursts").read().drop("first_slot", "last_slot", "day")
 
 
-def _archived(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Column]:
-    """An input table and the order of its arrival. Points have no time, but are numbered as they come."""
-    order = F.col("point_id") if name == "points" else epoch_seconds(_ARRIVAL_TIMES[name])
-    return read_input(spark, data_dir, name), order
+def _archived(data_dir: str, name: str, *unused: str) -> Archive:
+    order = F.col("point_id") if name == "points" else epoch_seconds(_KEYS[name][-1])
+    return Archive(data_dir, name, _KEYS[name], order, unused)

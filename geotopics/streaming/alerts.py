@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Grid
+from geotopics.operators.grids import tile_bounds, within_bounds
 from geotopics.operators.posts import occurrences, tiled_posts
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import Lookup
 from geotopics.plans.lineage import cached
 from geotopics.plans.ranking import top_rows
 from geotopics.sources.outputs import Step, Workspace
@@ -25,8 +26,9 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to `alerts` the moment at which a keyword's count in a tile first passes the threshold.
 
-    Running counts are appended to `counted`. Counting stops at the alert, so the
-    busiest keyword takes no more state, and no more of a shuffle, than any other.
+    Running counts are appended to `counted`, whose folders are folded to one row per tile and keyword. A batch
+    reads them only within the bounds of its own tiles. Counting stops at the alert, so the busiest keyword
+    takes no more state, and no more of a shuffle, than any other.
     """
     alerts, counted = out.output("alerts"), out.output("counted")
     decisive = threshold + 1
@@ -38,16 +40,21 @@ def raise_alerts(
                 new = _counted_on(new, counted.read())
             passed = new.where(F.col("running_weight") == decisive)
             alerts.append(passed.select(*_TOPIC, "first_at", F.col("received_at").alias("alert_at")), step)
-            still_counting = new.where(F.col("running_weight") <= decisive).groupBy(*_TOPIC, "first_at")
-            counted.append(still_counting.agg(F.max("running_weight").alias("running_weight")), step)
+            counted.append(_latest_counts(new.where(F.col("running_weight") <= decisive)), step, _latest_counts)
 
     return start_stream(occurrences(tiled_posts(posts, grid)).select(*_TOPIC, "received_at"), publish, out, trigger)
 
 
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    measures = F.max("running_weight").alias("running_weight"), F.min("first_at").alias("first_at")
+    return counts.groupBy(_TOPIC).agg(*measures).sortWithinPartitions(_TOPIC)
+
+
 def _counted_on(new: DataFrame, counted: DataFrame) -> DataFrame:
     """Continue a batch's `running_weight` and `first_at` from where earlier batches left them."""
-    known = lookup_join(counted, new.where(F.col("running_weight") == 1).select(_TOPIC), _TOPIC, "left_semi")
-    before = known.groupBy(_TOPIC).agg(F.max("running_weight").alias("before"), F.min("first_at").alias("since"))
+    topics = Lookup(new.where(F.col("running_weight") == 1).select(_TOPIC), **tile_bounds())
+    known = topics.join(within_bounds(counted, topics.measured), _TOPIC, "left_semi")
+    before = _latest_counts(known).toDF(*_TOPIC, "before", "since")
     return new.join(before, _TOPIC, "left").withColumns(
         {"running_weight": F.col("running_weight") + F.zeroifnull("before"), "first_at": F.least("since", "first_at")}
     )

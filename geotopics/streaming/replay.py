@@ -1,47 +1,122 @@
-"""Backfilling: archived tables run through a stream in the order in which they once arrived."""
+"""Backfilling: running a stream over whatever archived tables have gained since its last run.
+
+A stream reads a table's own files, with no copy, for as long as the table only gains files and the
+order of its rows does not matter. Otherwise the new rows are staged, with only the columns that the
+stream uses, and each delivery of them is freed as soon as the stream has taken it.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geotopics.sources.arrivals import Arrivals
 from geotopics.sources.folders import Folder
+from geotopics.sources.inputs import read_input
 from geotopics.sources.outputs import Workspace
 
+# How many deliveries the jobs make that need their rows in order.
 DELIVERIES = 3
+_BYTES_PER_CORE_AND_BATCH = 512 << 20
+
+
+@dataclass(frozen=True)
+class Archive:
+    """An input table, the `keys` of its rows, a number for their `order` of arrival, and its `unused` columns."""
+
+    data_dir: str
+    name: str
+    keys: list[str]
+    order: Column
+    unused: tuple[str, ...] = ()
 
 
-def replay(
-    out: Workspace,
-    start: Callable[..., StreamingQuery],
-    *tables: tuple[DataFrame, Column],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Land tables in consecutive deliveries, and run the stream from a standstill after each.
+def replay(out: Workspace, start: Callable[..., StreamingQuery], *archives: Archive, deliveries: int | None) -> None:
+    """Give `start` one stream per table, and run it until it has had every row once.
 
-    Each table comes with a number that orders its rows on a common scale; the first table's quantiles
-    separate the deliveries. `start` gets one stream per table. Replaying into the same workspace again
-    lands nothing twice and goes on where the earlier replay stopped.
+    With a number of `deliveries`, the rows come in order, cut at the first table's quantiles, and the stream
+    restarts for each. A replay into the same workspace goes on where the last one stopped or failed.
     """
-    first, first_order = tables[0]
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = first.select(first_order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
-
-    staged, streams = [], []
-    for table, (rows, order) in enumerate(tables):
-        waiting, inbox = out.output(f"staged/{table}", by="delivery"), out.path(f"inbox/{table}")
-        if not waiting.exists:
-            # An empty file makes even an empty table give one batch, and with it all the outputs.
-            rows.limit(0).write.parquet(inbox, mode="append")
-            waiting.replace(rows.withColumn("delivery", sum(((order > cut).cast("int") for cut in cuts), F.lit(0))))
-        staged.append(waiting)
-        streams.append(out.spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
-
-    workspace = Folder(out.spark, out.root)
-    for number in range(deliveries):
-        for table, waiting in enumerate(staged):
-            for path in waiting.folders([number]):
-                if workspace.exists(name := path.removeprefix(f"{out.root}/")):
-                    workspace.rename(name, f"inbox/{table}/{number}")
+    intakes = [_Intake(out, archive, ordered=deliveries is not None) for archive in archives]
+    shares = [number / deliveries for number in range(1, deliveries or 1)]
+    orders = intakes[0].arrivals.new_rows.select(archives[0].order.alias("order"))
+    cuts = orders.approxQuantile("order", shares, 0.01) if shares else []
+    load = 1 + max(intake.load for intake in intakes)
+    for intake in intakes:
+        intake.take(load, cuts)
+
+    streams = [intake.stream() for intake in intakes]
+    for delivery in sorted({delivery for intake in intakes for delivery in intake.waiting()}) or [None]:
+        for intake in intakes:
+            intake.land(delivery)
         start(*streams).awaitTermination()
+        for intake in intakes:
+            intake.settle(delivery)
+
+
+class _Intake:
+    """One table's way into a stream. Its receipts are published together with the deliveries that wait."""
+
+    def __init__(self, out: Workspace, archive: Archive, ordered: bool) -> None:
+        self._archive = archive
+        self._home = Workspace(out.spark, out.path(f"intake/{archive.name}"))
+        self._files, self._receipts = Folder(out.spark, self._home.root), self._home.output("receipts")
+        earlier, notes = self._receipts.read() if self._receipts.exists else None, self._receipts.notes
+        self.arrivals = Arrivals(read_input(out.spark, archive.data_dir, archive.name), archive.keys, earlier)
+        self.load = notes.get("load", 0)
+        self._rows = self.arrivals.new_rows.drop(*archive.unused)
+        self._direct = notes.get("direct", True) and not (ordered or self.arrivals.rewritten)
+        self._was_direct = notes.get("was_direct", self._direct)
+        if notes.get("direct") and not self._direct and not self._files.exists(f"streamed/{self.load}"):
+            raise ValueError(f"an interrupted run was reading the files of {archive.name}; finish it on those files")
+
+    def take(self, load: int, cuts: list[float]) -> None:
+        """Stage the new rows, unless they are read where they are, and record them as taken."""
+        self.load, waiting = load, self.waiting()
+        if not self._receipts.exists:
+            # An empty file makes even an empty table give one batch, and with it all the outputs.
+            self._rows.limit(0).write.parquet(self._home.path("inbox"), mode="append")
+        if not self._direct:
+            number = sum(((self._archive.order > cut).eqNullSafe(True).cast("int") for cut in cuts), F.lit(0))
+            numbered = self.arrivals.new_rows.withColumn("delivery", number).drop(*self._archive.unused)
+            staged = self._home.output("staged", by="delivery").replace(numbered)
+            for delivery in staged.partitions():
+                waiting[load, int(delivery)] = staged.folders([delivery])[0].removeprefix(f"{self._home.root}/")
+
+        listed = [[*delivery, folder] for delivery, folder in waiting.items()]
+        notes = {"load": load, "direct": self._direct, "was_direct": self._was_direct, "waiting": listed}
+        if self.arrivals.rewritten:
+            self._receipts.replace(self.arrivals.all_receipts, **notes)
+        else:
+            self._receipts.append(self.arrivals.added_receipts, **notes)
+
+    def waiting(self) -> dict[tuple[int, int], str]:
+        """The folder of each staged delivery that has not been landed, by its load and number."""
+        listed = self._receipts.notes.get("waiting", [])
+        return {(load, number): folder for load, number, folder in listed if self._files.exists(folder)}
+
+    def stream(self) -> DataFrame:
+        """The landed deliveries and the table's own files. A checkpoint needs its sources to stay, even if unused."""
+        spark, schema = self._home.spark, self._rows.schema
+        landed = spark.readStream.schema(schema).parquet(self._home.path("inbox"), recursiveFileLookup=True)
+        if not self._was_direct:
+            return landed
+        limit = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+        # Spelled as a pattern, the path may be a single file as well as a folder.
+        pattern = f"{self._archive.data_dir}/{{{self._archive.name}}}.parquet"
+        own = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).option("maxFileAge", "36500d")
+        return own.parquet(pattern).where(F.lit(self._direct)).union(landed)
+
+    def land(self, delivery: tuple[int, int] | None) -> None:
+        """Move a delivery to where the stream finds it."""
+        if folder := self.waiting().get(delivery):
+            self._files.rename(folder, "inbox/{}-{}".format(*delivery))
+
+    def settle(self, delivery: tuple[int, int] | None) -> None:
+        """Note that the stream has caught up, and free the delivery if this run staged it."""
+        if self._direct and not self._files.exists(f"streamed/{self.load}"):
+            self._files.write_text(f"streamed/{self.load}", "")
+        if delivery and delivery[0] == self.load:
+            self._files.remove("inbox/{}-{}".format(*delivery))

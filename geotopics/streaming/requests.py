@@ -1,15 +1,15 @@
 """Answering a stream of rectangle requests from tiles that are refreshed every midnight."""
 
 from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geotopics.functions.times import day_of
+from geotopics.functions.times import day_of, moment
 from geotopics.grid import TILE, Grid
 from geotopics.operators.areas import join_spans
-from geotopics.operators.contenders import LEADERS_ONLY, mark_contenders
 from geotopics.operators.posts import occurrence_weights, tiled_posts
 from geotopics.operators.requests import parse_requests, rejected_requests
 from geotopics.operators.weights import keyword_weights, summarize
@@ -20,26 +20,56 @@ from geotopics.sources.outputs import Output, Step, Workspace
 from geotopics.sources.tile_store import check_grid
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
 
+_DAY_TILE = ["day", *TILE]
+
 
 def refresh_midnight_tiles(posts: DataFrame, grid: Grid, out: Workspace) -> None:
     """Publish in `midnight_tiles` the tile weights of all posts received up to the end of each `day`.
 
-    Days before the last published one are final and are left alone. Only keywords that can be a
-    rectangle's main topic are kept, which makes a day small enough to read for every batch.
+    Days before the last published one are final. Their sum is kept in `final_totals`, so a refresh reads
+    no post of theirs. Only keywords that can be a rectangle's main topic are published, which makes a
+    day small enough to read for every batch.
     """
-    midnights = _midnight_tiles(out)
+    midnights, totals = _midnight_tiles(out), out.output("final_totals")
     check_grid(midnights, grid)
-    received = tiled_posts(posts, grid).withColumn("received", day_of("received_at"))
+    if totals.exists:
+        posts = posts.where(F.col("received_at") >= moment(totals.notes["before"]))
+    received = tiled_posts(posts, grid).withColumn("day", day_of("received_at"))
     daily, measured = materialize_measured(
-        occurrence_weights(received, ["received", *TILE]), days=F.collect_set("received")
+        keyword_weights(totals.with_stored(occurrence_weights(received, _DAY_TILE)), _DAY_TILE), days=F.collect_set("day")
     )
-    last_published = max(midnights.partitions(), default="")
-    due = [day for day in measured["days"] if day.isoformat() >= last_published]
+    due = sorted(measured["days"])
+    midnights.replace_partitions(_leaders_so_far(daily, due).hint("rebalance", "day"), due, grid=asdict(grid))
+    if len(due) > 1:
+        final = daily.where(F.col("day") < due[-1]).withColumn("day", F.lit(due[-1]))
+        totals.replace(keyword_weights(final, _DAY_TILE), before=due[-1].isoformat())
+
+
+def _leaders_so_far(daily: DataFrame, days: list[date]) -> DataFrame:
+    """The running totals, on each of the sorted `days`, of the keywords that can then lead a rectangle.
 
-    carried = spread(daily, "keyword").withColumn("day", F.explode(F.lit(due).cast("array<date>")))
-    so_far = materialize(keyword_weights(carried.where(F.col("received") <= F.col("day")), ["day", *TILE]))
-    leading = mark_contenders(so_far, LEADERS_ONLY, "day").where("contends").select(so_far.columns)
-    midnights.replace_partitions(leading.hint("rebalance", "day"), due, grid=asdict(grid))
+    A keyword cannot lead where a tile's heaviest outweighs all of it. Each total is carried on from its day
+    to the keyword's next one in the tile only for as long as that is not so: no row is made to be dropped.
+    """
+    history = Window.partitionBy("keyword", *TILE).orderBy("day")
+    calendar = F.lit(days).cast("array<date>")
+    number = F.array_position(calendar, F.col("day")).cast("int")
+    running = materialize(
+        spread(daily, "keyword").select(
+            *TILE,
+            "keyword",
+            number.alias("first"),
+            F.lead(number, 1, len(days) + 1).over(history).alias("next"),
+            F.sum("weight").over(history).alias("weight"),
+            F.sum("weight").over(Window.partitionBy("keyword")).alias("ceiling"),
+        )
+    )
+    peaks = running.groupBy(*TILE, "first").agg(F.max("weight").alias("weight"))
+    records = peaks.groupBy(*TILE).agg(F.collect_list(F.struct("first", "weight")).alias("peaks"))
+    outweighed = F.array_min(F.filter("peaks", lambda peak: peak["weight"] > F.col("ceiling"))["first"])
+    lasting = lookup_join(running, records, TILE).withColumn("days", F.least("next", outweighed) - F.col("first"))
+    carried = F.explode(F.slice(calendar, F.col("first"), F.greatest("days", F.lit(0))))
+    return lasting.select(carried.alias("day"), *TILE, "keyword", "weight")
 
 
 def answer_request_stream(log: DataFrame, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geotopics.grid import Grid
+from geotopics.grid import TILE, Grid
 from geotopics.operators.areas import join_spans, summarize_areas
-from geotopics.operators.grids import with_span
+from geotopics.operators.grids import span_tiles, tile_bounds, with_span, within_bounds
 from geotopics.operators.tiles import tile_point_counts, tile_topic_weights
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import Lookup, lookup_join
+from geotopics.plans.lineage import materialize
 from geotopics.sources.outputs import Step, Workspace
 from geotopics.sources.tile_store import TileStore
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
@@ -26,18 +27,24 @@ def refresh_tiles(points: DataFrame, grid: Grid, out: Workspace, trigger: Trigge
 def watch_areas(
     points: DataFrame, areas: DataFrame, grid: Grid, out: Workspace, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add arriving points to `tiles`, and answer the areas over the changed tiles afresh in `answers`."""
+    """Add arriving points to `tiles`, and answer the areas over the changed tiles afresh in `answers`.
+
+    A batch reads and sums only the stored tiles under those areas.
+    """
     store, answers = TileStore.of(out), out.output("answers")
     spanned = with_span(areas, grid)
 
     def publish(batch: DataFrame, step: Step) -> None:
         store.add(tile_topic_weights(batch, grid), grid, step)
-        if not answers.exists:
-            answers.replace(summarize_areas(store.weights(), grid, areas), step)
-            return
-        changed = join_spans(tile_point_counts(batch, grid), spanned, grid).select("span").distinct()
-        affected = lookup_join(spanned, changed, ["span"], "left_semi")
-        unaffected = answers.read().join(affected, "area_id", "left_anti")
-        answers.replace(unaffected.union(summarize_areas(store.weights(), grid, affected)), step)
+        affected = spanned
+        if answers.exists:
+            changed = join_spans(tile_point_counts(batch, grid), spanned, grid).select("span").distinct()
+            affected = lookup_join(spanned, changed, ["span"], "left_semi")
+        covered = Lookup(span_tiles(affected.select("span").distinct(), grid).select(TILE).distinct(), **tile_bounds())
+        weights = covered.join(within_bounds(store.weights(), covered.measured), TILE, "left_semi")
+        current = summarize_areas(materialize(weights), grid, affected)
+        if answers.exists:
+            current = current.union(answers.read().join(affected, "area_id", "left_anti"))
+        answers.replace(current, step)
 
     return start_stream(points, publish, out, trigger)

@@ -9,7 +9,7 @@ from geotopics.functions.times import day_of, epoch_seconds, hour_start
 from geotopics.functions.topics import main_columns
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.points import points_in_box
-from geotopics.operators.posts import marked_occurrences, occurrence_weights, tiled_posts
+from geotopics.operators.posts import has_location, located_texts, marked_occurrences, occurrence_weights, tiled_posts
 from geotopics.operators.weights import keyword_weights, rank_topics
 from geotopics.plans.lineage import cached
 from geotopics.sources.outputs import Step, Workspace
@@ -66,7 +66,7 @@ def track_sliding_area(
     Counts only grow, so a keyword that is neither stored nor changed cannot enter a ranking.
     """
     table = out.output("window_rankings", by="day")
-    inside = points_in_box(tiled_posts(posts, grid), box, grid)
+    inside = points_in_box(located_texts(posts).where(has_location()), box, grid)
     windowed = inside.withColumn("window_start", F.window("created_at", length, slide)["start"])
     counts = occurrence_weights(windowed, ["window_start"]).withColumn("day", day_of("window_start"))
 

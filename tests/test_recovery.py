@@ -2,16 +2,19 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from geotopics.jobs import stores, stores_sql, streams, streams_sql
 from geotopics.operators import upkeep
 from geotopics.presets import ITALY
+from geotopics.schemas import INPUT_TABLES
 from geotopics.sources.folders import Folder
 from geotopics.sources.tile_store import TileStore, build_store
-from tests.support import assert_same_rows, at, duck, frame, place, point, post, rows
+from tests.support import arrow_table, assert_same_rows, at, duck, frame, place, point, post, rows, write_tables
 
 # Each job with the output that it writes last. Its second version is where a failure does most harm.
 LAST_OUTPUTS = {
@@ -32,6 +35,7 @@ LAST_OUTPUTS = {
     "stream_relevance_alerts": "counted",
     "stream_topic_bursts": "bursts",
 }
+ARRIVAL_ORDER = {"posts": "received_at", "feed_lines": "line_id", "post_deletions": "deleted_at", "points": "point_id"}
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +52,7 @@ def recovered(request, spark, odd_dir, tmp_path_factory):
             raise OSError("failure staged by the test")
 
     def run(name, out_dir):
-        job = getattr(stores, name, None) or getattr(streams, name)
+        job = getattr(stores, name, None) or partial(getattr(streams, name), deliveries=3)
         for _ in range(2):
             with pytest.raises((OSError, StreamingQueryException), match="staged by the test"):
                 job(spark, odd_dir, out_dir)
@@ -67,6 +71,71 @@ def test_nothing_is_lost_or_counted_twice_after_failures(name, recovered, odd_di
     assert_same_rows(recovered[name].result(), duck(odd_dir).execute(statement).fetchall())
 
 
+def split_by_arrival(odd_dir):
+    """The earlier and the later rows of each table. Fixed tables have no later ones."""
+    tables = {name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    halves = {name: (records, []) for name, records in tables.items()}
+    for name, order in ARRIVAL_ORDER.items():
+        ordered = sorted(tables[name], key=lambda record: record[order])
+        halves[name] = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+    # A request is answered when it comes, so it must not come before the posts that it should see.
+    known = halves["posts"][0][-1]["received_at"]
+    requests = tables["request_log"]
+    halves["request_log"] = tuple([row for row in requests if (row["requested_at"] > known) == late] for late in (False, True))
+    return halves
+
+
+@pytest.fixture(scope="module")
+def regrown(request, spark, odd_dir, tmp_path_factory):
+    """Each stream's future result after a run on half of the rows, and another when the rest have been added."""
+    halves, root = split_by_arrival(odd_dir), tmp_path_factory.mktemp("growth")
+
+    def run(name, growth):
+        folder = root / name / growth
+        for step in range(2):
+            for table, parts in halves.items():
+                path = folder / f"{table}.parquet" / (f"{step}.parquet" if growth == "new files" else "")
+                path.parent.mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(table, parts[step] if growth == "new files" else sum(parts[: step + 1], [])), path)
+            result = rows(getattr(streams, name)(spark, str(folder), str(folder / "out")))
+        return result
+
+    cases = [item.callspec.params for item in request.session.items if "regrown" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["growth"]): pool.submit(run, **case) for case in cases}
+
+
+@pytest.mark.parametrize(
+    ("name", "growth"),
+    [(name, "rewritten") for name in LAST_OUTPUTS if hasattr(streams, name)]
+    + [(name, "new files") for name in ("collect_points", "stream_hourly_topics", "stream_refresh_tiles")],
+)
+def test_a_second_run_takes_the_rows_that_a_table_has_gained(name, growth, regrown, odd_dir):
+    expected = duck(odd_dir).execute(getattr(streams_sql, name.upper())).fetchall()
+    assert_same_rows(regrown[name, growth].result(), expected)
+
+
+def test_streams_leave_no_copy_of_their_input(spark, odd_dir, tmp_path):
+    streams.collect_points(spark, odd_dir, f"{tmp_path}/direct")
+    streams.stream_refresh_tiles(spark, odd_dir, f"{tmp_path}/staged")
+    assert not list(tmp_path.glob("direct/intake/*/staged"))
+    left = [path for path in tmp_path.glob("*/intake/**/*.parquet") if "receipts" not in path.parts]
+    assert sum(pq.read_metadata(path).num_rows for path in left) == 0
+
+
+def test_a_rewritten_table_may_gain_repeats_of_its_rows(spark, tmp_path, out):
+    for copies in (2, 5):
+        data_dir = write_tables(tmp_path, posts=[post(1, (11, 46), "a")] * copies)
+        assert rows(streams.stream_hourly_topics(spark, data_dir, out.root), "main_weight") == [(copies,)]
+
+
+def test_only_posts_that_the_store_holds_are_retracted(spark, tmp_path, out):
+    posts = [post(1, (11, 46), "a"), post(2, (11, 46), "a", "b"), post(2, (11, 46), "a", "b"), post(3, (11, 46), "a")]
+    for count, deletions, expected in ((1, [], (1, 0)), (2, [(2, at())], (1, 1)), (4, [], (2, 2))):
+        data_dir = write_tables(tmp_path, posts=posts[:count], post_deletions=deletions)
+        assert rows(stores.retract_deleted_posts(spark, data_dir, out.root)) == [(2, 10, "a", *expected)]
+
+
 def test_runs_are_not_merged_into_a_store_that_has_been_rebuilt_since(spark, out):
     points = frame(spark, "points", [point(11, 46, "a", run_no=number) for number in (1, 2)])
     upkeep.merge_runs(TileStore.of(out), points.where("run_no = 1"), ITALY)

@@ -1,11 +1,14 @@
 """What streams have published after each single batch."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from geotopics import Box
 from geotopics.presets import ITALY
 from geotopics.schemas import INPUT_TABLES
+from geotopics.sources.tile_store import TileStore
 from geotopics.streaming import alerts, bursts, requests, tiles, windows
 from tests.support import area, at, frame, point, post, rows
 
@@ -88,3 +91,26 @@ def test_requests_see_the_tiles_of_their_own_midnight_across_refreshes(spark, de
         log = [(day, at(days=day), None, url) for day in asked]
         deliver(partial(requests.answer_request_stream, out=out), "request_log", log)
     assert rows(out.output("answers").read()) == [(0, None, None), (1, "a", 1), (2, "b", 2), (9, "b", 3)]
+
+
+def test_a_midnight_refresh_needs_no_post_of_a_final_day(spark, out):
+    posts = [post(n, (11, 46), "a", created_at=at(days=n)) for n in range(4)]
+    for received in (posts[:3], posts[2:]):
+        requests.refresh_midnight_tiles(frame(spark, "posts", received), ITALY, out)
+    midnights = rows(out.output("midnight_tiles", by="day").read(), "day", "weight")
+    assert midnights == [(at(days=n).date(), n + 1) for n in range(4)]
+
+
+def test_a_sliding_area_may_lie_outside_the_grid(deliver, out):
+    start = partial(windows.track_sliding_area, box=Box(2, 48, 3, 49), grid=ITALY, out=out)
+    deliver(start, "posts", [post(1, (2.35, 48.85), "a"), post(2, (3, 48.85), "b", "b")])
+    assert rows(out.output("window_rankings", by="day").read(), "rank", "keyword") == [(0, "a")] * 4
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, out):
+    frame(spark, "points", [point(11, 46, "a")] * 26).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    points = spark.readStream.schema(INPUT_TABLES["points"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+    tiles.refresh_tiles(points, ITALY, out).awaitTermination()
+    store = TileStore.of(out)
+    assert rows(store.weights(), "weight") == [(26,)]
+    assert len(store.output.folders()) == len(list(Path(out.path("tiles")).iterdir())) == 5
