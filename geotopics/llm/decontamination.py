@@ -2,12 +2,14 @@
 
 After Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003). Every run of
 `window` words keeps its k-gram with the least hash, so two texts that share such a run keep the same
-k-gram of it. Each kept k-gram travels with the words around it. Documents and items are joined on the
-k-grams and each hit is extended over those words, so the result is exact and no whole text is shuffled.
+k-gram of it. Documents and items are joined on these fingerprints. Each hit is extended to the windows that
+items have around it, and those are compared word for word, so the result is exact. The benchmark's side of
+both joins has one row per key: however many items share a phrase, no document is paired with them all.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,10 @@ from geotopics.plans.lineage import stored
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
 
-_PRINTS = (
-    "n_words long, prints array<struct<hash long, run int, position long, "
-    "before array<binary>, gram array<binary>, after array<binary>>>"
-)
+# A fingerprint is the hash of a k-gram, and the length of the runs that were winnowed for it.
+_PRINT = ["hash", "run"]
+# `words` are some around the k-gram, of which `lead` come before it. `position` is its place in the text.
+_PRINTS = "n_words long, prints array<struct<hash long, run int, position long, lead int, words array<binary>>>"
 _MIN_SIEVE_CELLS = 1 << 16
 _MAX_SIEVE_CELLS = 1 << 22
 
@@ -84,8 +86,8 @@ def drop_contaminated(
     return lookup_join(docs.withColumn(key, row_key(id_col, text_col)), contaminated, [key], "left_anti").drop(key)
 
 
-def winnow(words: Words, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and hashes of the k-grams that are least in some `run` words. Ties go to the last."""
+def winnow(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every `run` words: where they start, and where their least k-gram does, and its hash. Ties go to the last."""
     length = _gram_length(run)
     hashes, firsts = words.gram_hashes(length), words.whole_runs(run)
     count = max(len(words.hashes) - run + 1, 0)
@@ -94,9 +96,7 @@ def winnow(words: Words, run: int) -> tuple[np.ndarray, np.ndarray]:
         rivals = hashes[shift : shift + count]
         offsets = np.maximum(offsets, (rivals <= least) * np.int16(shift))
         least = np.minimum(least, rivals)
-    positions = firsts + offsets[firsts]
-    positions = positions[np.diff(positions, prepend=-1) > 0]
-    return positions, hashes[positions]
+    return firsts, firsts + offsets[firsts], least[firsts]
 
 
 def _scan(
@@ -105,96 +105,108 @@ def _scan(
     """Every row's `key`, `id`, `n_words` and sieved `prints`, and the hits of each key that has any."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    items = stored(_item_prints(benchmark, window))
-    count, runs = items.agg(F.count("*"), F.collect_set("run")).first()
-    prints = _fingerprints("text", window, sorted(runs) or [window], _sieve(items, count))
+    windows = stored(_item_windows(benchmark, window))
+    count, runs = windows.agg(F.count("*"), F.collect_set("run")).first()
+    kernel = partial(_document_prints, window=window, runs=runs or [window], sieve=_sieve(windows, count))
     named = docs.select(row_key(id_col, text_col), id_col, text_col).toDF("key", "id", "text")
-    tokenised = stored(with_fields(named, prints).drop("text"))
-
-    probes = tokenised.select("key", "n_words", F.inline("prints"))
-    met = lookup_join(probes, items, ["hash", "run"]).where(F.col("gram") == F.col("item_gram"))
-    start = F.col("position") - _common_prefix("before", "item_before")
-    end = F.col("position") + F.size("gram") + _common_prefix("after", "item_after")
-    extended = with_fields(met, F.struct(start.alias("start"), end.alias("end")))
-    matches = extended.where(F.col("end") - F.col("start") >= F.col("needed"))
-
-    gathered = matches.groupBy("key", "n_words").agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"), F.collect_set(F.struct("start", "end")).alias("pieces")
+    tokenised = stored(with_fields(named, text_record("text", kernel, _PRINTS)).drop("text"))
+
+    shape = F.struct(F.col("lead").alias("before"), "width")
+    item_prints = windows.groupBy(*_PRINT).agg(F.collect_set(shape).alias("shapes"))
+    met = lookup_join(tokenised.select("key", "n_words", F.inline("prints")), item_prints, _PRINT)
+    skipped = F.col("lead") - F.col("before")
+    extended = met.select("*", F.inline("shapes")).where(skipped >= 0).select(
+        "key",
+        "n_words",
+        (F.col("position") - F.col("before")).alias("start"),
+        _passage(F.slice("words", F.greatest(skipped, F.lit(0)) + 1, F.col("width"))),
     )
-    covered = F.flatten(F.transform("pieces", lambda piece: F.sequence(piece["start"], piece["end"] - 1)))
-    return tokenised, with_fields(gathered, bind(F.sort_array(F.array_distinct(covered)), _coverage)).drop("pieces")
+    matches = lookup_join(extended, windows.select("passage", "width", "item_ids"), ["passage"])
 
+    gathered = matches.withColumn("item_id", F.explode_outer("item_ids")).groupBy("key", "n_words").agg(
+        F.sort_array(F.collect_set("item_id")).alias("items"), F.collect_set(F.struct("start", "width")).alias("found")
+    )
+    covered = F.flatten(F.transform("found", lambda one: F.sequence(one["start"], one["start"] + one["width"] - 1)))
+    return tokenised, with_fields(gathered, bind(F.sort_array(F.array_distinct(covered)), _coverage)).drop("found")
 
-def _item_prints(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' k-grams, each with the number of words that a match has `needed`.
 
-    An item shorter than the window is winnowed with the longest run that it holds and that is a power
-    of two, so documents are winnowed a few times at most however many lengths there are.
-    """
-    runs = sorted({window, *(1 << power for power in range(window.bit_length()))})
-    printed = with_fields(benchmark.select("item_id", "text"), _fingerprints("text", window, runs, None))
-    prints = printed.select("item_id", F.least("n_words", F.lit(window)).alias("needed"), F.inline("prints"))
-    renamed = prints.withColumnsRenamed({name: f"item_{name}" for name in ("before", "gram", "after")})
-    return renamed.drop("position").distinct()
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each different window: its `passage`, `width`, fingerprint, the `lead` of that, and its `item_ids`."""
+    prints = text_record("text", partial(_item_prints, window=window), _PRINTS)
+    windows = with_fields(benchmark.select("item_id", "text"), prints).select("item_id", F.inline("prints"))
+    described = windows.groupBy(_passage(F.col("words")), F.size("words").alias("width"), *_PRINT, "lead")
+    return described.agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _sieve(items: DataFrame, count: int) -> _Sieve:
+def _sieve(windows: DataFrame, count: int) -> _Sieve:
     size = min(max(1 << count.bit_length(), _MIN_SIEVE_CELLS), _MAX_SIEVE_CELLS)
+    cell = F.expr(f"hash >> 12 & {size - 1}").alias("cell")
     bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(hash >> 6 & 63))")
-    filled = items.groupBy(F.expr(f"hash >> 12 & {size - 1}").alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    filled = windows.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return _Sieve(cells.view(np.uint64))
 
 
-def _fingerprints(text_col: str, window: int, runs: Sequence[int], sieve: _Sieve | None) -> Column:
-    """A text's winnowed k-grams: those of all `runs` that pass the sieve, or else those of its longest run."""
-
-    def kernel(texts: pa.LargeBinaryArray) -> dict:
-        words = split_words(texts, ALPHANUMERIC)
-        longest = np.searchsorted(runs, words.counts, side="right") - 1
-        owners, prints = [], []
-        for number, run in enumerate(runs):
-            positions, hashes = winnow(words, run)
-            wanted = sieve.passes(hashes) if sieve else longest[words.owners[positions]] == number
-            owners.append(words.owners[positions[wanted]])
-            prints.append(_with_context(words, positions[wanted], hashes[wanted], run, window))
-        owners = np.concatenate(owners)
-        by_text = pa.concat_arrays(prints).take(np.argsort(owners, kind="stable"))
-        return {"n_words": words.counts, "prints": as_lists(by_text, np.bincount(owners, minlength=len(texts)))}
-
-    return text_record(text_col, kernel, _PRINTS)
+def _item_prints(texts: pa.LargeBinaryArray, window: int) -> dict:
+    """One fingerprint for each window of each item, with the window's words.
 
-
-def _with_context(words: Words, positions: np.ndarray, hashes: np.ndarray, run: int, window: int) -> pa.StructArray:
-    """Each k-gram with the words on both sides, nearest first, as far as a match that keeps it can need."""
-    length = _gram_length(run)
-    reach = min(2 * run - 1, window) - length
-    sizes, ends = words.counts[words.owners[positions]], np.cumsum(words.counts)[words.owners[positions]]
-    places = positions - (ends - sizes)
-
-    def spell(firsts: np.ndarray, counts: np.ndarray, step: int) -> pa.ListArray:
-        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return as_lists(words.spelled(np.repeat(firsts, counts) + step * steps), counts)
-
-    fields = {
+    A shorter item is winnowed with the longest run that it holds and that is a power of two, so
+    documents are winnowed only a few times however many lengths there are.
+    """
+    words, found = split_words(texts, ALPHANUMERIC), []
+    runs = np.unique([window, *(1 << power for power in range(window.bit_length()))])
+    widths, ends = np.minimum(words.counts, window), np.cumsum(words.counts)
+    own_runs = runs[np.searchsorted(runs, widths, side="right") - 1]
+    for run in runs.tolist():
+        firsts, positions, hashes = winnow(words, run)
+        owners = words.owners[firsts]
+        stops = firsts + widths[owners]
+        wanted = (own_runs[owners] == run) & (stops <= ends[owners])
+        found.append((np.full(wanted.sum(), run), hashes[wanted], positions[wanted], firsts[wanted], stops[wanted]))
+    return _by_text(words, found)
+
+
+def _document_prints(texts: pa.LargeBinaryArray, window: int, runs: Sequence[int], sieve: _Sieve) -> dict:
+    """The fingerprints that pass the sieve, each with as many words around it as a window of its run can need."""
+    words, found = split_words(texts, ALPHANUMERIC), []
+    ends = np.cumsum(words.counts)
+    for run in runs:
+        _, positions, hashes = winnow(words, run)
+        wanted = np.flatnonzero(np.diff(positions, prepend=-1))
+        wanted = wanted[sieve.passes(hashes[wanted])]
+        positions, widest = positions[wanted], min(2 * run - 1, window)
+        owners = words.owners[positions]
+        firsts = np.maximum(positions + _gram_length(run) - widest, (ends - words.counts)[owners])
+        stops = np.minimum(positions + widest, ends[owners])
+        found.append((np.full(len(wanted), run), hashes[wanted], positions, firsts, stops))
+    return _by_text(words, found)
+
+
+def _by_text(words: Words, found: list[tuple[np.ndarray, ...]]) -> dict:
+    """Sort fingerprints into their texts, each with the words from its first to before its stop."""
+    fields = [np.concatenate(field) for field in zip(*found, strict=True)]
+    order = np.argsort(fields[2], kind="stable")
+    runs, hashes, positions, firsts, stops = (field[order] for field in fields)
+    owners, sizes = words.owners[positions], stops - firsts
+    around = np.arange(sizes.sum()) + np.repeat(stops - np.cumsum(sizes), sizes)
+    prints = {
         "hash": hashes.view(np.int64),
-        "run": np.full(len(positions), run, np.int32),
-        "position": places,
-        "before": spell(positions - 1, np.minimum(places, reach), -1),
-        "gram": spell(positions, np.full(len(positions), length), 1),
-        "after": spell(positions + length, np.minimum(sizes - places - length, reach), 1),
+        "run": runs.astype(np.int32),
+        "position": positions - (np.cumsum(words.counts) - words.counts)[owners],
+        "lead": (positions - firsts).astype(np.int32),
+        "words": as_lists(words.spelled(around), sizes),
     }
-    return pa.record_batch(fields).to_struct_array()
+    per_text = np.bincount(owners, minlength=len(words.counts))
+    return {"n_words": words.counts, "prints": as_lists(pa.record_batch(prints).to_struct_array(), per_text)}
 
 
 def _gram_length(run: int) -> int:
     return run // 2 + 1
 
 
-def _common_prefix(ours: str, theirs: str) -> Column:
-    same = F.zip_with(ours, theirs, lambda our, their: F.coalesce(our == their, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _passage(words: Column) -> Column:
+    return F.array_join(words.cast("array<string>"), " ").alias("passage")
 
 
 def _coverage(hit: Column) -> Column:

@@ -57,6 +57,12 @@ def test_odd_rows_meet_odd_items(spark):
     assert_exact(spark, ODD_ROWS, items)
 
 
+def test_a_phrase_in_many_items_and_documents_hits_only_where_a_whole_window_agrees(strained_spark):
+    phrase = QUESTION[3:]
+    records = [(n, f"{phrase} answer{3 * n}") for n in range(300)] + [(300, QUESTION)]
+    assert_exact(strained_spark, records, [(n, f"{'q0' if n % 2 else ''} {phrase} answer{n}") for n in range(300)])
+
+
 @pytest.mark.parametrize(("records", "items"), [([], [(1, QUESTION)]), ([(1, QUESTION)], [])])
 def test_an_empty_table_gives_no_hits(spark, records, items):
     assert_exact(spark, records, items)

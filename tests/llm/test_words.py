@@ -30,6 +30,6 @@ def test_words_are_those_of_a_pattern_and_hash_alike_only_if_equal(texts):
 @settings(deadline=None)
 @given(*[st.lists(st.sampled_from("abc"), min_size=size, max_size=15) for size in (0, 1, 0)])
 def test_winnowing_keeps_a_gram_of_every_shared_run(before, shared, after):
-    (place,), _ = winnow(split_words(as_array([" ".join(shared)]), ALPHANUMERIC), len(shared))
-    places, _ = winnow(split_words(as_array([" ".join(before + shared + after)]), ALPHANUMERIC), len(shared))
+    _, (place,), _ = winnow(split_words(as_array([" ".join(shared)]), ALPHANUMERIC), len(shared))
+    _, places, _ = winnow(split_words(as_array([" ".join(before + shared + after)]), ALPHANUMERIC), len(shared))
     assert len(before) + place in places
