@@ -95,13 +95,13 @@ def train_classifier(sample: DataFrame, features: HashedFeatures, classes: int,
         columns, values, lengths = features.vectors(texts)
         return {"columns": as_lists(columns, lengths), "values": as_lists(values, lengths)}
 
-    state = np.zeros((2, features.width, classes))
+    state = np.zeros((2, features.width, classes), np.float32)
     encoded = with_fields(sample, text_record("text", encode, "columns array<int>, values array<float>"))
     with cached(encoded.drop("text")) as examples:
         for _ in range(learner.epochs):
             total, learners = sum_over_parts(examples, partial(learner.epoch, state))
-            state = total.reshape(state.shape) / learners
-    return TextClassifier(features, learner.leader(*state))
+            state = total / learners
+    return TextClassifier(features, learner.leader(*state).astype(float))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -51,8 +51,8 @@ class RobustGaussian:
         size = len(self._axes)
         inflation = self._support / chi_square_share(chi_square_quantile(self._support, size), size + 2)
         moments = [f"m{i}" for i in self._axes] + [f"c{i}_{j} * {inflation}D AS c{i}_{j}" for i, j in self._pairs]
-        best = fits.rows.groupBy("cohort").agg(F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("fit"))
-        final = self._inverted(best.select("fit.*").selectExpr("cohort", *moments))
+        tightest = F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("fit")
+        final = self._inverted(fits.rows.groupBy("cohort").agg(tightest).select("fit.*").selectExpr("cohort", *moments))
         return final.drop(*(f"c{i}_{j}" for i, j in self._pairs))
 
     def squared_distance(self) -> Column:
@@ -116,7 +116,8 @@ class RobustGaussian:
         table = moments.selectExpr("*", "0D AS log_determinant", *cells)
         for k in self._axes:
             cells = (f"{swept(i, j, k)} AS {cell(i, j)}" for i, j in self._pairs)
-            table = table.selectExpr(*moments.columns, f"log_determinant + ln(-{cell(k, k)}) AS log_determinant", *cells)
+            determinant = f"log_determinant + ln(-{cell(k, k)}) AS log_determinant"
+            table = table.selectExpr(*moments.columns, determinant, *cells)
         return table
 
 

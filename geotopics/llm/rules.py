@@ -81,8 +81,9 @@ def judge_documents(
     is too small, `distance` is null and only the base rules apply. Other input columns are ignored.
     """
     table = stored(text_statistics(docs.select(id_col, *by, text_col), text_col=text_col).drop(text_col))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    checked = table.withColumn("base_failed", (words < max(min_words, 1)) | (100 * repeated > max_repeat_percent * words))
+    too_short = F.col("n_words") < max(min_words, 1)
+    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    checked = table.withColumn("base_failed", too_short | too_repetitive)
 
     passed = ~F.col("base_failed")
     values = F.array(*(F.col(name).cast("string") for name in by)).cast("array<string>")
@@ -104,7 +105,8 @@ def judge_documents(
 
 def _judging_cohorts(placed: DataFrame, min_cohort: int) -> DataFrame:
     """For each narrowest cohort (`own`), the first `cohort` among it and the wider ones that is large enough."""
-    levels = placed.groupBy("own", "cohorts").count().select("own", "count", F.posexplode("cohorts").alias("width", "cohort"))
+    sizes = placed.groupBy("own", "cohorts").count()
+    levels = sizes.select("own", "count", F.posexplode("cohorts").alias("width", "cohort"))
     large = levels.groupBy("cohort").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_cohort)
     usable = lookup_join(levels, large, ["cohort"], "left_semi")
     return usable.groupBy("own").agg(F.min_by("cohort", "width").alias("cohort"))

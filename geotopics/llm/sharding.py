@@ -98,9 +98,10 @@ def _cut_into_ranges(keys: DataFrame, target: float) -> tuple[list[str], list[Ro
         step, numbers = target / _SAMPLES_PER_RANGE, {part.number for part in overfull}
         wanted = _constant([number in numbers for number in range(len(splitters) + 1)], "boolean")[F.col("number")]
         drawn = ranged.where(uniform(F.lit(len(splitters)), "key") * step < F.col("size")).where(wanted)
+        weighted = drawn.groupBy("number", "key").agg(F.sum(F.greatest("size", F.lit(step))))
         samples = defaultdict(list)
-        for number, *sample in sorted(drawn.groupBy("number", "key").agg(F.sum(F.greatest("size", F.lit(step)))).collect()):
-            samples[number].append(sample)
+        for number, key, weight in sorted(weighted.collect()):
+            samples[number].append((key, weight))
         cuts = (_quantile_cuts(part, samples[part.number], math.ceil(part.size / target)) for part in overfull)
         splitters = sorted(set(splitters).union(*cuts))
 

@@ -76,7 +76,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null ids coming last. A hash of the row breaks ties.
     """
-    key = unused_name(docs, "key")
+    key, tie = unused_name(docs, "key"), unused_name(docs, "tie")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     seniority = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("key"))
     prints = stored(keyed.select(seniority.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint")))
@@ -85,7 +85,7 @@ def drop_near_duplicates(
 
     # Repeated rows are cut to one before the only shuffle of the texts, which the join then shares.
     tie_break = F.xxhash64(F.struct("*").dropFields(text_col).cast("string"))
-    unique = first_rows(keyed.withColumn(tie := unused_name(keyed, "tie"), tie_break), [key], [tie])
+    unique = first_rows(keyed.withColumn(tie, tie_break), [key], [tie])
     return unique.join(beaten, key, "left_anti").drop(key, tie)
 
 
@@ -104,9 +104,9 @@ def close_links(prints: DataFrame, count: int, max_distance: int, bucket_limit:
     while True:
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = Lookup(sizes.where(F.col("count") > bucket_limit).select(*_BUCKET))
-        small = crowded.join(entries, _BUCKET, "left_anti") if (again := not crowded.is_empty) else entries
+        small = entries if crowded.is_empty else crowded.join(entries, _BUCKET, "left_anti")
         buckets.append(small.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
-        if not again:
+        if crowded.is_empty:
             break
         entries = stored(_in_buckets(crowded.join(entries, _BUCKET, "left_semi"), finer_masks("mask")).distinct())
     shared = reduce(DataFrame.union, buckets).where(F.size("members") > 1).select("members")

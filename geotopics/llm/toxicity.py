@@ -168,8 +168,7 @@ def _objective(examples: DataFrame, grades: np.ndarray, penalties: np.ndarray, p
     if (np.diff(parameters[len(parameters) - len(grades) + 1 :]) <= 0).any():
         return np.inf, None, None
     loss, gradient, hessian = sum_over_parts(examples, partial(_likelihood, grades, parameters))
-    hessian = hessian.reshape(len(parameters), len(parameters)) + np.diag(penalties)
-    return loss.item() + penalties @ parameters**2 / 2, gradient + penalties * parameters, hessian
+    return loss + penalties @ parameters**2 / 2, gradient + penalties * parameters, hessian + np.diag(penalties)
 
 
 def _likelihood(grades: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> list:

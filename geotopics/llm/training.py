@@ -1,6 +1,7 @@
 """What the text classifiers share: a bounded sample of labelled texts, and sums over its parts."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,16 +36,14 @@ def labelled_sample(
     return dealt.sortWithinPartitions("draw").select("text", "label")
 
 
-def sum_over_parts(examples: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], list]) -> list[np.ndarray]:
-    """Run `work` on each partition of a labelled sample, and add up the arrays that it returns, flattened."""
+def sum_over_parts(examples: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], list]) -> list:
+    """Run `work` on each partition of a labelled sample, and add up the numbers or arrays that it returns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [[np.asarray(part, np.float64).tobytes() for part in work(batches)]]})
+        yield pa.record_batch({"sums": [pickle.dumps(work(batches))]})
 
-    results = [row.sums for row in examples.mapInArrow(run, "sums array<binary>").collect()]
-    if not results:
-        return [np.ravel(part) for part in work(iter([]))]
-    return [sum(map(np.frombuffer, parts)) for parts in zip(*results, strict=True)]
+    results = [pickle.loads(row.sums) for row in examples.mapInArrow(run, "sums binary").collect()]
+    return [sum(parts) for parts in zip(*results or [work(iter([]))], strict=True)]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -33,7 +33,8 @@ def brute_force(records, items, window):
                 if words[at : at + width] in owners:
                     hit.update(range(at, at + width))
                     found |= owners[words[at : at + width]]
-        yield doc_id, len(words), len(hit), sorted(found - {None}), sorted(hit), bool(hit) and 20 * len(hit) >= len(words)
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), len(hit), sorted(found - {None}), sorted(hit), contaminated
 
 
 def assert_exact(spark, records, items, window=13):

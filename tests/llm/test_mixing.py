@@ -43,7 +43,8 @@ def test_targets_out_of_reach_end_at_the_bounded_optimum(spark, model):
     wanted, available = np.array(list(mixture.wanted.values())), tokens @ posteriors
     best = np.ones(len(rates))
     for _ in range(5000):
-        best = np.clip(best - posteriors @ (((tokens * best) @ posteriors - wanted) / np.maximum(available, wanted)), 0, 2)
+        excess = ((tokens * best) @ posteriors - wanted) / np.maximum(available, wanted)
+        best = np.clip(best - posteriors @ excess, 0, 2)
     assert 0 <= rates.min() and rates.max() == 2
     assert (tokens * rates) @ posteriors == pytest.approx((tokens * best) @ posteriors, abs=0.01 * tokens.sum())
 
@@ -62,7 +63,8 @@ def test_resampling_repeats_rows_by_their_copies_and_keeps_their_columns(spark,
 def test_sample_languages_reach_their_weights(spark, sample_dir):
     rated = jobs.mixing_rates(spark, sample_dir).toPandas()
     for language, weight in jobs.LANGUAGE_WEIGHTS.items():
-        assert (rated.n_tokens * rated.rate * rated[f"p_{language}"]).sum() / rated.n_tokens.sum() == pytest.approx(weight, abs=0.002)
+        expected = (rated.n_tokens * rated.rate * rated[f"p_{language}"]).sum()
+        assert expected / rated.n_tokens.sum() == pytest.approx(weight, abs=0.002)
 
 
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "")]])

@@ -22,7 +22,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "_", "@", "b.c", "a@b.c", ".", " ", "-", "+", "(", ")", ":", "1", "0255", "256", "1.2.3", "4111", "4111111111111111", "😀", "٣", "DE89 "]
+FRAGMENTS = [*"a_@. -+():1😀٣", "b.c", "a@b.c", "0255", "256", "1.2.3", "4111", "4111111111111111", "DE89 "]
 REDACTIONS = {
     "😀 write to ann.lee@post.example.org now": "😀 write to [EMAIL] now",
     "or annlee [at] example [dot] org today": "or [EMAIL] today",

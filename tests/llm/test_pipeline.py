@@ -21,11 +21,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
 
     labels = table(sample_dir, "labels")
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) > 0.98 * len(labels)
-    firsts = jobs.simhash_groups(spark, sample_dir).where(F.col("doc_id").isin(good)).groupBy("component_id").min("doc_id")
-    assert unique == {doc_id for _, doc_id in rows(firsts)}
+    groups = jobs.simhash_groups(spark, sample_dir).where(F.col("doc_id").isin(good)).groupBy("component_id")
+    assert unique == {doc_id for _, doc_id in rows(groups.min("doc_id"))}
     assert clean == unique - {row[0] for row in rows(jobs.benchmark_overlap(spark, sample_dir).where("contaminated"))}
     words = dict(rows(result.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))))))
-    assert {lang: count / sum(words.values()) for lang, count in words.items()} == pytest.approx(jobs.LANGUAGE_WEIGHTS, abs=0.05)
+    shares = {lang: count / sum(words.values()) for lang, count in words.items()}
+    assert shares == pytest.approx(jobs.LANGUAGE_WEIGHTS, abs=0.05)
 
 
 @pytest.mark.parametrize("records", [ODD_ROWS, []], ids=["odd", "empty"])

@@ -36,7 +36,8 @@ def test_an_epoch_makes_the_textbook_updates():
     examples = [({0: 1.0, 2: 0.5}, 1.0), ({0: 1.0, 1: 2.0}, 0.0), ({1: 1.0, 2: 3.0}, 1.0)] * 3
     z, n = [0.0] * 3, [0.0] * 3
     for x, y in examples:
-        w = {i: 0 if abs(z[i]) <= 0.1 else (math.copysign(0.1, z[i]) - z[i]) / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
+        shrunk = {i: math.copysign(max(abs(z[i]) - 0.1, 0), z[i]) for i in x}
+        w = {i: -shrunk[i] / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
         p = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x)))
         for i in x:
             g = (p - y) * x[i]
@@ -53,7 +54,8 @@ def test_held_out_documents_are_judged_as_labelled(spark, samples):
     assert all(held == (zlib.crc32(str(n).encode()) % 4 == 2) for n, held, *_ in scored)
     assert all(predicted == (score >= 0.7) for *_, score, predicted in scored)
     for label in (0, 1):
-        assert np.mean([predicted == label for n, held, _, predicted in scored if held and truth.get(n) == label]) > 0.97
+        right = [predicted == label for n, held, _, predicted in scored if held and truth.get(n) == label]
+        assert np.mean(right) > 0.97
 
 
 def test_junk_is_known_in_words_that_training_never_saw(spark, model):

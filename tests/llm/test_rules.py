@@ -23,12 +23,13 @@ def brute_force(text):
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_of_odd_and_repetitive_texts(spark):
-    random = Random(0)
-    loops = [(n, "".join(random.choices(["a ", "#b\n", "\n", "a\r\n"], [9, 3, 1, 1], k=n - 100))) for n in range(100, 200)]
+    random, pieces = Random(0), ["a ", "#b\n", "\n", "a\r\n"]
+    loops = [(n, "".join(random.choices(pieces, [9, 3, 1, 1], k=n - 100))) for n in range(100, 200)]
     counted = text_statistics(with_clashes(documents(spark, ODD_ROWS + loops), "n_words"))
     assert_same_rows(rows(counted, "doc_id", *COUNTS), [(n, *brute_force(text)) for n, text in ODD_ROWS + loops])
     assert "Python" not in plan(counted)
@@ -53,7 +54,8 @@ def test_a_text_is_judged_by_its_own_language_and_source(strained_spark):
     def tabular(n):
         return prose(n).replace(" ", " | ")
 
-    usual = [(n, prose(n), "en", "books") for n in range(100, 300)] + [(n, tabular(n), "en", None) for n in range(300, 340)]
+    usual = [(n, prose(n), "en", "books") for n in range(100, 300)]
+    usual += [(n, tabular(n), "en", None) for n in range(300, 340)]
     strays = [(1, tabular(1), "en", "books"), (2, prose(2), "en", None), (3, prose(3).upper(), "en", "rare")]
     rare = [(4, prose(4), "en", "rare"), (None, prose(5), None, None), (None, prose(5), None, None)]
     failing = [(6, None, "en", "books"), (7, prose(7, 19), "en", "books"), (8, prose(8, 20) * 3, "en", "books")]
@@ -65,7 +67,8 @@ def test_a_text_is_judged_by_its_own_language_and_source(strained_spark):
 
 def test_a_table_too_small_to_fit_gets_the_base_rules_only(spark):
     twice = " ".join([*map(str, range(15)), "and", *map(str, range(15))])
-    records = [(1, twice + " " + prose(1, 69), "en", "a"), (2, twice + " " + prose(1, 68), "en", "a"), (3, prose(3, 20), "en", "a")]
+    texts = [f"{twice} {prose(1, 69)}", f"{twice} {prose(1, 68)}", prose(3, 20)]
+    records = [(n, text, "en", "books") for n, text in enumerate(texts, 1)]
     judged = rows(judge_documents(frame(spark, SOURCED, records)), "doc_id", "n_repeat_words", "distance", "kept")
     assert judged == [(1, 30, None, True), (2, 30, None, False), (3, 0, None, True)]
     assert rows(judge_documents(frame(spark, SOURCED, []))) == []
@@ -74,7 +77,8 @@ def test_a_table_too_small_to_fit_gets_the_base_rules_only(spark):
 def test_sample_junk_goes_and_clean_documents_stay(spark, sample_dir):
     judged = rows(jobs.quality_rules(spark, sample_dir), "doc_id", *COUNTS, "base_failed", "kept")
     expected = [(row["doc_id"], *brute_force(row["text"])) for row in table(sample_dir, "documents")]
-    assert_same_rows([row[:7] for row in judged], [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in expected])
+    checked = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in expected]
+    assert_same_rows([row[:7] for row in judged], checked)
     truth = {row["doc_id"]: row["quality"] for row in table(sample_dir, "labels")}
     assert np.mean([kept for n, *_, failed, kept in judged if truth.get(n) == 1 and not failed]) > 0.98
     assert np.mean([kept for n, *_, kept in judged if truth.get(n) == 0]) < 0.1

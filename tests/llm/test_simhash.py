@@ -32,7 +32,7 @@ def groups(nodes, links):
 
 
 def close_groups(prints, distance=3):
-    return groups(prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) & ALL_BITS).bit_count() <= distance))
+    return groups(prints, ((a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance))
 
 
 def brute_force(records):
@@ -54,7 +54,9 @@ def test_odd_rows_and_a_flood_of_copies_are_grouped(strained_spark):
     assert_same_rows([(n, bits & ALL_BITS, first) for n, bits, first in rows(found)], brute_force(records))
 
 
-@pytest.mark.parametrize(("count", "distance", "bucket_limit"), [(400, 3, 2048), (10**10, 3, 2048), (400, 3, 16), (400, 2, 8)])
+@pytest.mark.parametrize(
+    ("count", "distance", "bucket_limit"), [(400, 3, 2048), (10**10, 3, 2048), (400, 3, 16), (400, 2, 8)]
+)
 def test_no_choice_of_blocks_and_no_crowded_bucket_loses_a_link(spark, count, distance, bucket_limit):
     random = Random(count)
     shaky = random.sample(range(64), 22)

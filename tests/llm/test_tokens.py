@@ -11,7 +11,7 @@ from geotopics.llm.tokens import TokenCounter, count_tokens, load_vocabulary
 from tests.llm.support import ODD_ROWS, documents, table, with_clashes
 from tests.support import assert_same_rows, rows
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "\t", "the", "in", "a", "aa", "=", "-", ".", ");", "1", "é", "梦", "𐍈", "<s>", "<0x41>"]
+FRAGMENTS = [*" ▁\n\r\ta=-.1é梦𐍈", "  ", "the", "in", "aa", ");", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")

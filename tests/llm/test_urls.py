@@ -70,7 +70,8 @@ def test_ratios_are_those_of_plain_markov_models(spark):
 
 def test_unruled_urls_are_judged_like_the_ruled_ones_that_they_resemble(spark):
     def url(n, domain):
-        return f"http://{'casino-win' if n % 2 else 'library'}-{prose(n, 1).strip('.')}.{domain}/{'bonus' if n % 2 else 'books'}"
+        site, section = ("casino-win", "bonus") if n % 2 else ("library", "books")
+        return f"http://{site}-{prose(n, 1).strip('.')}.{domain}/{section}"
 
     ruled = [(n, url(n, "biz" if n % 2 else "edu")) for n in range(400)]
     unruled = [(n, url(n, "info")) for n in range(400, 440)]
@@ -87,7 +88,8 @@ def test_every_sample_page_gets_a_verdict(spark, sample_dir):
 
 def test_without_examples_of_both_sides_only_rules_block(spark):
     pages = frame(spark, PAGES, [(1, "http://a.net/"), (2, "http://a.net.org/")])
-    assert rows(judge_urls(pages, {"net/": "block"}), "page_id", "verdict", "log_ratio") == [(1, "block", None), (2, "allow", None)]
+    judged = judge_urls(pages, {"net/": "block"})
+    assert rows(judged, "page_id", "verdict", "log_ratio") == [(1, "block", None), (2, "allow", None)]
     assert rows(judge_urls(frame(spark, PAGES, []), {})) == []
     with pytest.raises(ValueError):
         match_rules(pages, {"net/": "maybe"})
