@@ -107,14 +107,17 @@ def resume_collection(
         earlier = spark.read.parquet(*saved.notes[name]) if name in saved.notes else None
         return Arrivals(read_input(spark, data_dir, name, optional), list(keys), earlier)
 
-    tables = {"point_files": arrivals("point_files", "file_id", "file_name", optional=True)}
-    tables["posts"] = arrivals("posts", "post_id", "received_at")
+    tables = {
+        "point_files": arrivals("point_files", "file_id", "file_name", optional=True),
+        "posts": arrivals("posts", "post_id", "received_at"),
+    }
     earlier = point_files.unpack_files(tables["point_files"].new_rows, out).select(points.POINT_COLUMNS)
     new = posts.normalize_posts(tables["posts"].new_rows).where(fence.contains())
     archive = points.append_points(saved.with_stored(earlier), new)
     if not archive.isEmpty():
-        receipts = {name: out.output(f"receipts/{name}").replace(table.all_receipts).folders() for name, table in tables.items()}
-        archive = saved.replace(point_files.json_safe(archive), **receipts).read()
+        receipts = {name: out.output(f"receipts/{name}").replace(table.all_receipts) for name, table in tables.items()}
+        notes = {name: output.folders() for name, output in receipts.items()}
+        archive = saved.replace(point_files.json_safe(archive), **notes).read()
     return points.describe_points(archive, "origin")
 
 

@@ -73,7 +73,8 @@ def _settle(network: DataFrame, members: DataFrame, total: int) -> tuple[DataFra
         elif modularity - best < _LEAST_PASS_GAIN or not relay.measured["moves"]:
             return members, modularity - first
         else:
-            best, members = modularity, members.withColumns({"before": F.col("community"), "community": F.col("proposal")})
+            best = modularity
+            members = members.withColumns({"before": F.col("community"), "community": F.col("proposal")})
 
 
 def _proposals(network: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:

@@ -57,7 +57,8 @@ def learn_themes(weights: DataFrame, themes: int, seed: int = 0) -> tuple[DataFr
         exploded = rows.select("*", F.posexplode(array).alias("theme_no", name)).drop(array)
         return exploded.withColumn("theme_no", F.col("theme_no").cast("bigint"))
 
-    ranked = rank_rows(by_theme(keywords, "probabilities", "probability"), ["theme_no"], [F.desc("probability"), "keyword"])
+    mixtures = by_theme(keywords, "probabilities", "probability")
+    ranked = rank_rows(mixtures, ["theme_no"], [F.desc("probability"), "keyword"])
     return ranked.select("theme_no", "rank", "keyword", "probability"), by_theme(tiles, "shares", "share")
 
 
@@ -79,4 +80,5 @@ def _credit(entries: DataFrame, names: list[str]) -> DataFrame:
     """Share each entry's `value` among the themes as they explain it, and add its log-likelihood as `fit`."""
     joint = [f"probabilities[{number}] * shares[{number}]" for number in range(len(names))]
     parts = (f"value * {part} / chance + {_TRACE} AS {name}" for part, name in zip(joint, names, strict=True))
-    return entries.selectExpr("*", f"{' + '.join(joint)} AS chance").selectExpr("*", "value * ln(chance) AS fit", *parts)
+    explained = entries.selectExpr("*", f"{' + '.join(joint)} AS chance")
+    return explained.selectExpr("*", "value * ln(chance) AS fit", *parts)

@@ -62,7 +62,7 @@ def rank_topics(weights: DataFrame, keys: list[str], threshold: float = RELEVANC
 
 
 def rank_shortlist(shortlist: DataFrame, keys: list[str], threshold: float, max_rows: int | None = None) -> DataFrame:
-    """`rank_topics` for weights that have lost their long tail already, and have at most `max_rows` if that is known."""
+    """`rank_topics` for weights that have lost their long tail already. `max_rows` bounds them, if known."""
     ranks = F.array(F.when(F.col("rank") == 1, 0), F.when(F.col("weight") > threshold, F.col("rank")))
     ranked = rank_rows(shortlist, keys, heaviest_first(), max_rows=max_rows)
     return ranked.select(*keys, F.explode(ranks).alias("rank"), "keyword", "weight").where(F.isnotnull("rank"))

@@ -60,8 +60,8 @@ def lookup_join(
 
     A lookup of numbers that cannot have more than `max_rows` rows needs no measuring if so many would fit.
     """
-    fixed_width = all(isinstance(field.dataType, NumericType) for field in lookup.schema)
-    if max_rows and fixed_width and max_rows * len(lookup.columns) * _WORD_BYTES <= _broadcast_limit(facts.sparkSession):
+    bounded = max_rows is not None and all(isinstance(field.dataType, NumericType) for field in lookup.schema)
+    if bounded and max_rows * len(lookup.columns) * _WORD_BYTES <= _broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
     return Lookup(lookup).join(facts, keys, how)
 

@@ -35,9 +35,8 @@ def refresh_midnight_tiles(posts: DataFrame, grid: Grid, out: Workspace) -> None
     if totals.exists:
         posts = posts.where(F.col("received_at") >= moment(totals.notes["before"]))
     received = tiled_posts(posts, grid).withColumn("day", day_of("received_at"))
-    daily, measured = materialize_measured(
-        keyword_weights(totals.with_stored(occurrence_weights(received, _DAY_TILE)), _DAY_TILE), days=F.collect_set("day")
-    )
+    increments = totals.with_stored(occurrence_weights(received, _DAY_TILE))
+    daily, measured = materialize_measured(keyword_weights(increments, _DAY_TILE), days=F.collect_set("day"))
     due = sorted(measured["days"])
     midnights.replace_partitions(_leaders_so_far(daily, due).hint("rebalance", "day"), due, grid=asdict(grid))
     if len(due) > 1:

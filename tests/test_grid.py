@@ -45,7 +45,8 @@ def test_bad_grids_in_a_table_are_reported_with_their_fault(spark):
 @pytest.mark.parametrize("size", [1e9, 123456789012.5, 1e18, 1e300])
 def test_a_grid_may_reach_any_distance(spark, size):
     parameters = (-size, 0.0, size, 2 * size, size)
-    entered, points = frame(spark, "grids", [(1, None, *parameters)]), frame(spark, "points", [point(-size / 2, size, "a")])
+    entered = frame(spark, "grids", [(1, None, *parameters)])
+    points = frame(spark, "points", [point(-size / 2, size, "a")])
     tiles = rows(list_tiles(entered), "ix", "iy", "x1", "y1", "tile_key")
     assert [tile[:4] for tile in tiles] == [(ix, iy, ix * size, (iy + 1) * size) for ix in (0, 1) for iy in (0, 1)]
     assert tiles[-1][-1] == f"0.0X{Decimal(str(size)):.1f}"

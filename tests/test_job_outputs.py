@@ -41,7 +41,11 @@ def test_a_collection_without_history_or_points_saves_nothing(spark, tmp_path, o
 def test_a_collection_goes_on_from_its_own_archive(spark, tmp_path, out):
     files = [(1, "old.json", json.dumps({"lat": 46, "lng": 11, "topics": [{"keyword": "old", "weight": 1}]}))]
     first, second = post(1, (11, 46), "first"), post(2, (11, 46), "second")
-    for posts, earlier, new in (([first], "old", "first"), ([second], "first old", "second"), ([second], "first old second", "")):
+    for posts, earlier, new in (
+        ([first], "old", "first"),
+        ([second], "first old", "second"),
+        ([second], "first old second", ""),
+    ):
         archive = ingest.resume_collection(spark, write_tables(tmp_path, point_files=files, posts=posts), out.root)
         expected = [("earlier", keyword) for keyword in earlier.split()] + [("new", keyword) for keyword in new.split()]
         assert rows(archive, "origin", "keywords") == expected

@@ -189,7 +189,8 @@ def test_communities_are_the_planted_themes(spark, themed_dir):
 
 def test_sparse_communities_are_found_beside_dense_ones(spark, tmp_path):
     draw, points = random.Random(2), []
-    dense, sparse = ([[f"{name}{n}" for n in range(size)] for name in names] for names, size in (("abcd", 400), ("wxyz", 2000)))
+    dense = [[f"{name}{n}" for n in range(400)] for name in "abcd"]
+    sparse = [[f"{name}{n}" for n in range(2000)] for name in "wxyz"]
     for busy, quiet in zip(dense, sparse, strict=True):
         points += [point(11, 46, *draw.sample(busy, 4)) for _ in range(2000)]
         points += [point(11, 46, keyword, *draw.sample(quiet, 2)) for keyword in quiet * 2]
@@ -208,7 +209,8 @@ def test_a_theme_of_rare_keywords_is_found_and_every_keyword_is_kept(spark, tmp_
     ]
     mixtures = models.learn_tile_themes(spark, write_tables(tmp_path, points=points), out.root, theme_count=3)
     leading = rows(mixtures.where("share > 0.9"), "iy", "theme_keywords")
-    assert [theme_of(keywords.split(",")[0]) for _, keywords in leading] == [name for name in vocabularies for _ in range(4)]
+    found = [theme_of(keywords.split(",")[0]) for _, keywords in leading]
+    assert found == [name for name in vocabularies for _ in range(4)]
     saved = out.output("themes").read().groupBy("theme_no").agg(F.count_distinct("keyword"), F.sum("probability"))
     assert rows(saved) == [(number, 2000, pytest.approx(1)) for number in range(3)]
 

@@ -80,8 +80,8 @@ def split_by_arrival(odd_dir):
         halves[name] = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
     # A request is answered when it comes, so it must not come before the posts that it should see.
     known = halves["posts"][0][-1]["received_at"]
-    requests = tables["request_log"]
-    halves["request_log"] = tuple([row for row in requests if (row["requested_at"] > known) == late] for late in (False, True))
+    early = [row for row in tables["request_log"] if row["requested_at"] <= known]
+    halves["request_log"] = early, [row for row in tables["request_log"] if row not in early]
     return halves
 
 
@@ -96,7 +96,8 @@ def regrown(request, spark, odd_dir, tmp_path_factory):
             for table, parts in halves.items():
                 path = folder / f"{table}.parquet" / (f"{step}.parquet" if growth == "new files" else "")
                 path.parent.mkdir(parents=True, exist_ok=True)
-                pq.write_table(arrow_table(table, parts[step] if growth == "new files" else sum(parts[: step + 1], [])), path)
+                records = parts[step] if growth == "new files" else sum(parts[: step + 1], [])
+                pq.write_table(arrow_table(table, records), path)
             result = rows(getattr(streams, name)(spark, str(folder), str(folder / "out")))
         return result
 

@@ -109,8 +109,8 @@ def test_a_sliding_area_may_lie_outside_the_grid(deliver, out):
 
 def test_many_batches_leave_few_folders(spark, tmp_path, out):
     frame(spark, "points", [point(11, 46, "a")] * 26).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
-    points = spark.readStream.schema(INPUT_TABLES["points"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
-    tiles.refresh_tiles(points, ITALY, out).awaitTermination()
+    one_by_one = spark.readStream.schema(INPUT_TABLES["points"]).option("maxFilesPerTrigger", 1)
+    tiles.refresh_tiles(one_by_one.parquet(f"{tmp_path}/inbox"), ITALY, out).awaitTermination()
     store = TileStore.of(out)
     assert rows(store.weights(), "weight") == [(26,)]
     assert len(store.output.folders()) == len(list(Path(out.path("tiles")).iterdir())) == 5

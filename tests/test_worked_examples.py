@@ -115,8 +115,10 @@ CASES = {
     ),
     "tile_demand": (
         {
-            "request_log": [(n, at(), caller, "/?x0=9&y0=36&x1=10&y1=36.5") for n, caller in ((1, 5), (1, 5), (2, 5), (3, None))]
-            + [(4, at(), 6, "/other?x0=9&y0=36&x1=10&y1=37")],
+            "request_log": [
+                (number, at(), caller, f"{path}?x0=9&y0=36&x1=10&y1=36.5")
+                for number, caller, path in ((1, 5, "/"), (1, 5, "/"), (2, 5, "/"), (3, None, "/"), (4, 6, "/other"))
+            ],
             "points": [point(9.5, 36), point(17, 48, "a")],
         },
         [(0, 0, 3, 1, 0), (1, 0, 3, 1, 1), (15, 23, 0, 0, 1)],
@@ -211,8 +213,9 @@ def results(request, spark, tmp_path_factory):
         return rows(all_jobs()[name](spark, data_dir).where(condition))
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    folders = {name: write_tables(tmp_path_factory.mktemp(name), **CASES[name][0]) for name in names}
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name, write_tables(tmp_path_factory.mktemp(name), **CASES[name][0])) for name in names}
+    yield {name: pool.submit(run, name, folder) for name, folder in folders.items()}
     pool.shutdown(cancel_futures=True)
 
 
