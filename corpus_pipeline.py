@@ -6,6 +6,8 @@ Null texts count as empty, rows with null or repeated ids are judged by their te
 in gives no documents out. Each operator's docstring has the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geotopics.llm import jobs
@@ -15,6 +17,7 @@ from geotopics.llm.quality import keep_good
 from geotopics.llm.sharding import shard_documents
 from geotopics.llm.simhash import drop_near_duplicates
 from geotopics.plans.lineage import scratch_folder
+from geotopics.session import build_session
 
 # The mix takes this share of the clean tokens, which leaves room to reach its weights without repeating a document.
 MIX_SIZE = 0.7
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the output of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
