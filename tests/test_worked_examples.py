@@ -19,6 +19,10 @@ def dumped(store_id, x0, y0, size, *pairs, grid_id=None):
     return store_id, grid_id, f"{x0:.1f}X{y0:.1f}", json.dumps(value)
 
 
+def saved(*points):
+    return {"file_text": json.dumps(points)}
+
+
 def square(low, high):
     return [[low, low], [high, low], [high, high], [low, high]]
 
@@ -61,22 +65,36 @@ CASES = {
     ),
     "tile_main_topics": ({"points": [point(18, 58, *TIED), point(0, 40)]}, [(27, 21, 17, 57, 18, 58, "a", 5, 2)]),
     "build_store_from_files": (
-        {"point_files": [{"file_text": json.dumps([point(-4, 40, *TIED), point(0, 58, "d"), point(18.1, 40, "e")])}] * 2},
+        {"point_files": [saved(point(-4, 40, *TIED), point(0, 58, "d"), point(18.1, 40, "e"))] * 2},
         [("-4.0X40.0", -4, 40, -3, 41, "a", 10, 3, 28), ("0.0X57.0", 0, 57, 1, 58, "d", 2, 1, 2)],
     ),
     "build_all_grids": (
         {
-            "grids": [(1, "tenths", 9, 36, 9.3, 36.3, 0.1), (2, "clipped", 9, 36, 9.1, 37, 0.7), (3, "flat", 9, 36, 9, 37, 1)],
+            "grids": [
+                (1, "tenths", 9, 36, 9.3, 36.3, 0.1),
+                (2, "clipped", 9, 36, 9.1, 37, 0.7),
+                (3, "flat", 9, 36, 9, 37, 1),
+            ],
             "points": [point(9.1, 36.3, *TIED)],
         },
         [(1, 1, 2, "a", 5, 3, 14), (2, 0, 0, "a", 5, 3, 14)],
     ),
     "cover_tiles": (
-        {"areas": [area(9.1, 36, 9.3, 36.1), area(9.18, 36.05, 9.12, 36.05), area(9.1, 36, 9.1, 37), area(16.9, 47.9, 1e300, 99)]},
+        {
+            "areas": [
+                area(9.1, 36, 9.3, 36.1),
+                area(9.18, 36.05, 9.12, 36.05),
+                area(9.1, 36, 9.1, 37),
+                area(16.9, 47.9, 1e300, 99),
+            ],
+        },
         [(1, 1, 0), (1, 2, 0), (2, 1, 0), (4, 79, 119)],
     ),
     "exact_area_topics": (
-        {"areas": [area(16, 40, 17, 41), area(17, 41, 16, 40)], "points": [point(17, 40, *TIED), point(16, 41, ("c", 9))]},
+        {
+            "areas": [area(16, 40, 17, 41), area(17, 41, 16, 40)],
+            "points": [point(17, 40, *TIED), point(16, 41, ("c", 9))],
+        },
         [*((1, *rank) for rank in TIED_RANKS), (2, 0, None, None)],
     ),
     "zone_topics": (
@@ -92,20 +110,33 @@ CASES = {
         [(1, 1, "a", 5), (1, 2, "b", 5)],
     ),
     "place_topics": (
-        {"posts": [post(1, None, *"FfFedcba", place_id=7), post(1, None, "z", place_id=8, received_at=at(hours=1)), post(2, None, "z")]},
+        {
+            "posts": [
+                post(1, None, *"FfFedcba", place_id=7),
+                post(1, None, "z", place_id=8, received_at=at(hours=1)),
+                post(2, None, "z"),
+            ],
+        },
         [(7, 1, "f", 3, 0.375), *((7, rank, keyword, 1, 0.125) for rank, keyword in enumerate("abcd", 2))],
     ),
     "area_daily_topics": (
         {
             "areas": [area(9.9, 36.9, 10, 37)],
-            "posts": [*[post(1, CORNER, "b", "A")] * 2, post(2, (10, 36.5), "c"), post(3, CORNER, "c", created_at=at(days=1))],
+            "posts": [
+                *[post(1, CORNER, "b", "A")] * 2,
+                post(2, (10, 36.5), "c"),
+                post(3, CORNER, "c", created_at=at(days=1)),
+            ],
         },
         [(1, day(0), "a", 2, 2, 4), (1, day(1), "c", 1, 1, 1)],
     ),
     "author_vote_topics": (
         {
             "areas": [area(9, 36, 11, 37)],
-            "posts": [*(post(n, CORNER, *"bac"[: 2 + (n < 4)]) for n in range(5)), post(9, (10, 36), *"bbc", user_id=0)],
+            "posts": [
+                *(post(n, CORNER, *"bac"[: 2 + (n < 4)]) for n in range(5)),
+                post(9, (10, 36), *"bbc", user_id=0),
+            ],
         },
         [(1, 1, "a", 5, 5), (1, 2, "b", 5, 7)],
     ),
@@ -125,13 +156,25 @@ CASES = {
         "request_count + point_count > 0",
     ),
     "query_saved_stores": (
-        {"tile_store": [*[dumped(1, 9.5, 44.5, 1, *TIED)] * 2, dumped(1, 12, 45, 1, ("c", 9)), dumped(2, 9, 45, 1, ("c", 9))]},
+        {
+            "tile_store": [
+                *[dumped(1, 9.5, 44.5, 1, *TIED)] * 2,
+                dumped(1, 12, 45, 1, ("c", 9)),
+                dumped(2, 9, 45, 1, ("c", 9)),
+            ],
+        },
         [*((1, *rank) for rank in TIED_RANKS), (2, 0, None, None)],
     ),
     "infer_store_grids": (
         {
-            "grids": [(1, "whole", 9, 36, 17, 48, 1), (2, "half", 9, 36, 17, 48, 0.5), (3, "half again", 9, 36, 17, 48, 0.5)],
-            "tile_store": [dumped(1, x0, 36, size, ("a", 1), grid_id=1) for x0, size in ((9, 1), (10, 0.5), (10.5, 0.5))],
+            "grids": [
+                (1, "whole", 9, 36, 17, 48, 1),
+                (2, "half", 9, 36, 17, 48, 0.5),
+                (3, "half again", 9, 36, 17, 48, 0.5),
+            ],
+            "tile_store": [
+                dumped(1, x0, 36, size, ("a", 1), grid_id=1) for x0, size in ((9, 1), (10, 0.5), (10.5, 0.5))
+            ],
         },
         [(1, 3, 2, 2, False)],
     ),
@@ -177,7 +220,11 @@ CASES = {
         [*((day(n), 0, 0, "a", 5, 14, 2) for n in range(7)), (day(7), 7, 11, "d", 1, 1, 0)],
     ),
     "topic_spread": (
-        {"posts": [post(n, (9 + n / 2, 36), *"ab"[: 1 + (n < 4)], created_at=at(seconds=1.9 * (n != 3))) for n in range(5)]},
+        {
+            "posts": [
+                post(n, (9 + n / 2, 36), *"ab"[: 1 + (n < 4)], created_at=at(seconds=1.9 * (n != 3))) for n in range(5)
+            ],
+        },
         [("a", 3, 0, at(), 1, 0, 0)]
         + [("a", ix, 0, at(seconds=1.9), number, 1, abs(ix - 3)) for number, ix in enumerate((0, 1, 2, 4), 2)],
     ),
@@ -190,7 +237,14 @@ CASES = {
         [("a", 6, 6, 3, 0.5), ("b", 75, 115, 5, 1)],
     ),
     "keyword_density_clusters": (
-        {"points": [point(9, 36, "a", "b")] * 4 + [point(9.012, 36.016, "a"), point(9.021, 36, "b"), point(9.032, 36.016, "a")]},
+        {
+            "points": [
+                *[point(9, 36, "a", "b")] * 4,
+                point(9.012, 36.016, "a"),
+                point(9.021, 36, "b"),
+                point(9.032, 36.016, "a"),
+            ],
+        },
         [("a", 0, 0, 2, 5)],
     ),
     "keyword_families": (
