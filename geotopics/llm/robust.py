@@ -38,13 +38,16 @@ class RobustGaussian:
         self._pairs = list(combinations_with_replacement(self._axes, 2))
 
     def fit(self, vectors: DataFrame) -> DataFrame:
-        """For each `cohort`: means `m{i}`, the inverse covariance `p{i}_{j}` for i <= j, and `log_determinant`."""
+        """For each `cohort`: means `m{i}`, the inverse covariance `p{i}_{j}` for i <= j, and `log_determinant`.
+
+        Steps go on while some fit beats the least determinant that its own steps have had, so they must end.
+        """
         fits = Lookup(self._inverted(self._starts(vectors)), cohorts=F.count("*"))
         partitions = 1 + fits.measured["cohorts"] // _COHORTS_PER_PARTITION
         gain = math.inf
         while gain > _SETTLED_LOG_DETERMINANT:
             refitted = self._inverted(self._concentrated(fits.join(vectors, ["cohort"])))
-            fits = Lookup(refitted.coalesce(partitions), gain=F.max(F.col("before") - F.col("log_determinant")))
+            fits = Lookup(refitted.coalesce(partitions), gain=F.max(F.col("least_yet") - F.col("log_determinant")))
             gain = fits.measured["gain"] or 0
 
         # The nearest rows of a normal sample are less spread than all of it, by a known factor.
@@ -72,7 +75,7 @@ class RobustGaussian:
             for i, j in self._pairs
         ]
         starts = (f"struct({number} AS start, {', '.join(fit)})" for number, fit in enumerate([classical, medians]))
-        return summary.selectExpr("cohort", "true AS fresh", f"inline(array({', '.join(starts)}))")
+        return summary.selectExpr("cohort", "double(NULL) AS least_yet", f"inline(array({', '.join(starts)}))")
 
     def _concentrated(self, measured: DataFrame) -> DataFrame:
         """The moments of each fit's nearest rows, in one pass.
@@ -84,19 +87,19 @@ class RobustGaussian:
         products = {f"s{i}": f"x{i}" for i in self._axes} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
         shells = measured.groupBy("cohort", "start", shell.alias("shell")).agg(
             F.count("*").alias("n"),
-            F.expr("max(if(fresh, double('inf'), log_determinant)) AS before"),
+            F.expr("max(nvl2(least_yet, least(least_yet, log_determinant), double('inf'))) AS least_yet"),
             *(F.expr(f"sum({product}) AS {name}") for name, product in products.items()),
         )
         wanted = f"{self._support}D * sum(n) OVER (PARTITION BY cohort, start)"
         inside = "sum(n) OVER (PARTITION BY cohort, start ORDER BY shell) - n"
         weighted = shells.selectExpr("*", f"greatest(0, least(1, ({wanted} - ({inside})) / n)) AS taken")
         means = weighted.groupBy("cohort", "start").agg(
-            F.max("before").alias("before"),
+            F.max("least_yet").alias("least_yet"),
             *(F.expr(f"sum(taken * {name}) / sum(taken * n) AS {name}") for name in products),
         )
         centres = (f"s{i} AS m{i}" for i in self._axes)
         spreads = (f"s{i}_{j} - s{i} * s{j} AS c{i}_{j}" for i, j in self._pairs)
-        return means.selectExpr("cohort", "start", "before", "false AS fresh", *centres, *spreads)
+        return means.selectExpr("cohort", "start", "least_yet", *centres, *spreads)
 
     def _inverted(self, moments: DataFrame) -> DataFrame:
         """Add the inverse and the log-determinant of the covariances `c{i}_{j}`, by sweeping each pivot in turn."""
