@@ -5,6 +5,7 @@ one weight per word, so a rare severe grade borrows strength from the milder one
 root of its rate in the text, so that a long text does not grow toxic by stray words alone.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,8 @@ _WORD_BITS = 40
 _RATE_WORDS, _PADDING_WORDS = 200, 20
 _SIGNIFICANCE = 10.83  # The G statistic that chance exceeds once in a thousand times.
 _ABUSIVE_SHARE = 0.9
-_DENSE_ROWS = 1024
+_REMEMBERED_STEPS = 20
+_LONGEST_STEP = 4
 _LOSS_TOLERANCE = 1e-3
 
 
@@ -52,7 +54,7 @@ def train_severity_model(
     label_col: str = "severity",
     escalate_at: Sequence[int] = (),
     max_rows: int = 40_000,
-    max_words: int = 1024,
+    max_words: int = 4096,
     l2: float = 1.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -78,7 +80,7 @@ def train_severity_model(
             grades, below = np.array(list(counts)), np.cumsum(list(counts.values()))
             start = np.append(np.zeros(len(words)), np.log(below[:-1] / (below[-1] - below[:-1])))
             penalties = np.append(l2 / scales**2, np.zeros(len(grades) - 1))
-            fitted = _newton(partial(_objective, examples, grades, penalties), start)
+            fitted = _minimise(partial(_objective, examples, grades, penalties), start)
     return SeverityModel(words, fitted[: len(words)], grades, fitted[len(words) :])
 
 
@@ -164,47 +166,66 @@ def _encode(
 
 
 def _objective(examples: DataFrame, grades: np.ndarray, penalties: np.ndarray, parameters: np.ndarray) -> tuple:
-    """The penalised loss with its gradient and Hessian. It is infinite where thresholds are out of order."""
+    """The penalised loss with its gradient and curvatures. It is infinite where thresholds are out of order."""
     if (np.diff(parameters[len(parameters) - len(grades) + 1 :]) <= 0).any():
         return np.inf, None, None
-    loss, gradient, hessian = sum_over_parts(examples, partial(_likelihood, grades, parameters))
-    return loss + penalties @ parameters**2 / 2, gradient + penalties * parameters, hessian + np.diag(penalties)
+    loss, gradient, curvatures = sum_over_parts(examples, partial(_likelihood, grades, parameters))
+    return loss + penalties @ parameters**2 / 2, gradient + penalties * parameters, curvatures + penalties
 
 
 def _likelihood(grades: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> list:
-    """The negative log-likelihood of some examples, with its gradient and Hessian.
+    """The negative log-likelihood of some examples, with its first and second derivative in each parameter.
 
-    The chance of lying between two thresholds, sigmoid(a) - sigmoid(b), is the product of sigmoid(a),
-    sigmoid(-b) and 1 - exp(b - a). Each factor depends on one linear form of the parameters.
+    The chance of lying between two thresholds, sigmoid(a) - sigmoid(b), is taken as the product of
+    sigmoid(a), sigmoid(-b) and 1 - exp(b - a), which loses no precision far from them.
     """
-    loss, gradient, hessian = 0.0, np.zeros(len(parameters)), np.zeros((len(parameters),) * 2)
-    thresholds = len(grades) - 1
-    for block in (batch.slice(start, _DENSE_ROWS) for batch in batches for start in range(0, len(batch), _DENSE_ROWS)):
-        columns, lengths = from_lists(block["columns"])
-        ranks = np.searchsorted(grades, block["grade"].to_numpy())
-        dense = np.zeros((len(block), len(parameters) - thresholds))
-        dense[np.repeat(np.arange(len(block)), lengths), columns] = from_lists(block["values"])[0]
-        upper = np.hstack([-dense, ranks[:, None] == np.arange(thresholds)])
-        lower = np.hstack([-dense, ranks[:, None] == np.arange(thresholds) + 1])
-
-        sides = np.vstack([upper[ranks < thresholds], -lower[ranks > 0]])
-        gaps = (upper - lower)[(ranks > 0) & (ranks < thresholds)]
-        misses, squeezes = sigmoid(-sides @ parameters), 1 / np.expm1(gaps @ parameters)
-        loss += np.logaddexp(0, -sides @ parameters).sum() + np.log1p(squeezes).sum()
-        gradient -= misses @ sides + squeezes @ gaps
-        hessian += sides.T * (misses * (1 - misses)) @ sides + gaps.T * (squeezes * (1 + squeezes)) @ gaps
-    return [loss, gradient, hessian]
-
-
-def _newton(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
-    """Minimise a convex function, halving any step that does not lower it, until no step promises a gain."""
-    loss, gradient, hessian = objective(point)
-    step = np.linalg.solve(hessian, gradient)
+    size = len(parameters) - len(grades) + 1
+    weights, cuts = parameters[:size], np.concatenate([[-np.inf], parameters[size:], [np.inf]])
+    loss, derivatives = 0.0, np.zeros((2, len(parameters)))
+    for batch in batches:
+        (columns, lengths), (values, _) = from_lists(batch["columns"]), from_lists(batch["values"])
+        owners, ranks = np.repeat(np.arange(len(batch)), lengths), np.searchsorted(grades, batch["grade"].to_numpy())
+        margins = np.bincount(owners, weights[columns] * values, len(batch))
+        upper, lower = cuts[ranks + 1] - margins, cuts[ranks] - margins
+        over, under, squeeze = sigmoid(-upper), sigmoid(lower), 1 / np.expm1(upper - lower)
+        loss += (np.logaddexp(0, -upper) + np.logaddexp(0, lower) + np.log1p(squeeze)).sum()
+
+        bend_over, bend_under, bend_gap = over * (1 - over), under * (1 - under), squeeze * (1 + squeeze)
+        slopes = over - under, -over - squeeze, under + squeeze
+        bends = bend_over + bend_under, bend_over + bend_gap, bend_under + bend_gap
+        for order, (in_margin, in_upper, in_lower) in enumerate([slopes, bends]):
+            derivatives[order, :size] += np.bincount(columns, in_margin[owners] * values ** (order + 1), size)
+            derivatives[order, size:] += np.bincount(ranks, in_upper, len(grades))[:-1]
+            derivatives[order, size:] += np.bincount(ranks, in_lower, len(grades))[1:]
+    return [loss, *derivatives]
+
+
+def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray) -> np.ndarray:
+    """L-BFGS on a convex function. A step that does not lower it is halved, until no step promises a gain."""
+    loss, gradient, curvatures = objective(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    step = _step(gradient, curvatures, history)
     while gradient @ step > _LOSS_TOLERANCE * max(loss, 1):
         trial = objective(point - step)
         if trial[0] < loss:
-            point, (loss, gradient, hessian) = point - step, trial
-            step = np.linalg.solve(hessian, gradient)
+            history.append((step, gradient - trial[1]))
+            point, (loss, gradient, curvatures) = point - step, trial
+            step = _step(gradient, curvatures, history)
         else:
             step = step / 2
     return point
+
+
+def _step(gradient: np.ndarray, curvatures: np.ndarray, history: deque) -> np.ndarray:
+    """The gradient over the curvatures, corrected by how it has changed along the latest steps."""
+    shares = []
+    for move, change in reversed(history):
+        shares.append(move @ gradient / (move @ change))
+        gradient = gradient - shares[-1] * change
+    step = gradient / curvatures
+    if history:
+        move, change = history[-1]
+        step *= move @ change / (change @ (change / curvatures))
+    for move, change in history:
+        step += (shares.pop() - change @ step / (move @ change)) * move
+    return step / max(1, np.abs(step).max(initial=0) / _LONGEST_STEP)

@@ -29,7 +29,7 @@ def model(spark):
     return train_severity_model(documents(spark, texts + ODD_ROWS), frame(spark, LABELS, grades + odd_grades))
 
 
-def test_gradient_and_hessian_are_those_of_the_cumulative_link():
+def test_the_loss_and_its_derivatives_are_those_of_the_cumulative_link():
     examples = [{"grade": grade, "columns": [0, 1], "values": [0.3 * grade, 1.0]} for grade in (0, 1, 2, 3, 1)]
     point = np.array([0.7, -0.2, -1.0, 0.1, 1.5])
 
@@ -40,11 +40,11 @@ def test_gradient_and_hessian_are_those_of_the_cumulative_link():
         below = 1 / (1 + np.exp(point[:2] @ example["values"] - point[2:]))
         return np.diff([0, *below, 1])[example["grade"]]
 
-    loss, gradient, hessian = at(point)
+    loss, gradient, curvatures = at(point)
     assert loss == pytest.approx(-sum(np.log(chance(example)) for example in examples))
     for axis, step in enumerate(1e-6 * np.eye(5)):
         assert (at(point + step)[0] - loss) / 1e-6 == pytest.approx(gradient[axis], abs=1e-4)
-        assert (at(point + step)[1] - gradient) / 1e-6 == pytest.approx(hessian[axis], abs=1e-4)
+        assert (at(point + step)[1] - gradient)[axis] / 1e-6 == pytest.approx(curvatures[axis], abs=1e-4)
 
 
 def test_new_texts_get_their_grades_from_shared_weights(spark, model):
