@@ -20,12 +20,14 @@ from geotopics.operators.weights import (
     summarize_answers,
     with_empty_answers,
 )
-from geotopics.plans.joins import Lookup, lookup_join, spread
-from geotopics.plans.lineage import materialize, materialize_measured
+from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.lineage import materialize_measured, stored
 from geotopics.sources.outputs import Output
 
 # Spans meet tiles in blocks of tiles. A span has at most this many blocks per axis, however fine the grid.
 _BLOCKS_PER_AXIS = 32
+# The span under which `AreaAnswers` files the rectangles that touch no tile.
+_NOWHERE = -1
 
 
 def in_span(ix: Column, iy: Column) -> Column:
@@ -43,6 +45,7 @@ def join_spans(tiles: DataFrame, areas: DataFrame, grid: Grid, *by: str) -> Data
     blocks = (
         areas.select("span", *by)
         .distinct()
+        .withColumn("span", F.nullif("span", F.lit(_NOWHERE)))
         .withColumns(span_range(grid))
         .withColumn("block_x", F.explode(F.sequence(block("ix0"), block("ix1"))))
         .withColumn("block_y", F.explode(F.sequence(block("iy0"), block("iy1"))))
@@ -74,9 +77,12 @@ def span_topic_weights(
 
 
 def rank_spans(weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
-    """The answer of each `span` that has a topic, as rows; see `rank_topics`."""
-    contenders = span_topic_weights(weights, areas, grid, threshold=threshold)
-    shortlist, measured = materialize_measured(contenders, count=F.count("*"))
+    """The answer of each `span` as rows; see `rank_topics`. Without a topic, its rank 0 is null."""
+    spans = areas.select("span").dropna().distinct()
+    contenders = span_topic_weights(weights, spans, grid, threshold=threshold)
+    shortlist, measured = materialize_measured(
+        contenders.unionByName(spans, allowMissingColumns=True), count=F.count("*")
+    )
     return rank_shortlist(shortlist, ["span"], threshold, measured["count"])
 
 
@@ -106,34 +112,31 @@ class AreaAnswers:
     ) -> None:
         """Rank the spans. The rows are published in `rankings`, if given, for readers that want no long records."""
         self._weights, self._grid = weights, grid
-        self._areas = Lookup(with_span(areas, grid).select("area_id", "span"))
-        ranked = rank_spans(weights, self._areas.rows, grid, threshold)
-        self._rankings = rankings.replace(ranked).read() if rankings else materialize(ranked)
+        self._areas = with_span(areas, grid).select("area_id", "span").fillna(_NOWHERE, ["span"])
+        ranked = rank_spans(weights, self._areas, grid, threshold)
+        self._rankings = rankings.replace(ranked).read() if rankings else stored(ranked)
 
     def ranked(self) -> DataFrame:
         """Rows (`area_id`, `rank`, `keyword`, `weight`); see `rank_topics`. Every area has a rank 0."""
-        is_main = F.col("rank") == 0
-        mains = self._for_all_areas(self._rankings.where(is_main)).fillna(0, ["rank"]).drop("span")
-        listed = self._areas.join(spread(self._rankings.where(~is_main), "span", "rank"), ["span"])
-        return mains.union(listed.select(mains.columns))
+        return self._for_all_areas(self._rankings).drop("span")
 
     def nested(self) -> DataFrame:
-        """One record per area: its `span`, and `main` and `topics` as in `nest_answers`, or null without a topic."""
+        """One record per area: its `span`, and `main` and `topics` as in `nest_answers`."""
         return self._for_all_areas(nest_answers(self._rankings, ["span"]))
 
     def responses(self) -> DataFrame:
         """One JSON `response` per `area_id`; see `as_response`."""
-        responses = self._for_all_areas(nest_answers(self._rankings, ["span"]).select("span", as_response()))
-        return responses.drop("span").fillna({"response": '{"main":null,"topics":null}'})
+        return self._for_all_areas(nest_answers(self._rankings, ["span"]).select("span", as_response())).drop("span")
 
     def summaries(self) -> DataFrame:
         """Each area's main topic, number of `listed` topics and `total_weight`; null without topics."""
-        totals = span_totals(self._weights, self._areas.rows, self._grid)
-        return self._for_all_areas(summarize_answers(self._rankings, ["span"]).join(totals, "span")).drop("span")
+        totals = span_totals(self._weights, self._areas, self._grid)
+        mains = summarize_answers(self._rankings, ["span"])
+        return self._for_all_areas(mains.join(totals, "span", "left")).drop("span")
 
     def _for_all_areas(self, answers: DataFrame) -> DataFrame:
-        answered = lookup_join(spread(self._areas.rows, "area_id"), answers, ["span"], "left")
-        return answered.select("area_id", *answers.columns)
+        """Spark broadcasts whichever side is small. Otherwise adaptive execution splits hot spans on both."""
+        return self._areas.join(answers, "span").select("area_id", *answers.columns)
 
 
 def summarize_areas(weights: DataFrame, grid: Grid, areas: DataFrame) -> DataFrame:

@@ -79,30 +79,27 @@ def with_empty_answers(ranked: DataFrame, groups: DataFrame) -> DataFrame:
 def summarize_answers(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """The `main_keyword`, `main_weight` and number of `listed` topics of each answer of `rank_topics`."""
     main = F.max(F.when(F.col("rank") == 0, F.struct("keyword", "weight")))
-    return ranked.groupBy(*keys).agg(
-        main["keyword"].alias("main_keyword"), main["weight"].alias("main_weight"), F.max("rank").alias("listed")
-    )
+    listed = F.max(F.when(F.isnotnull("keyword"), F.col("rank"))).alias("listed")
+    return ranked.groupBy(*keys).agg(main["keyword"].alias("main_keyword"), main["weight"].alias("main_weight"), listed)
 
 
 def nest_answers(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Each answer of `rank_topics` as one record (`keys`, `main`, `topics`), however long it is.
 
-    `topics` is empty if nothing passes the threshold. Only the sorted pieces of a list meet in one task.
+    `topics` is empty if nothing passes the threshold, and both are null if rank 0 is. Only the sorted
+    pieces of a list meet in one task.
     """
     rank, topic = F.col("rank"), F.struct("keyword", "weight")
     entries = F.sort_array(F.collect_list(F.when(rank > 0, F.struct(rank, topic.alias("topic")))))
     pieces = ranked.groupBy(*keys, F.floor(rank / _TOPICS_PER_PIECE).alias("piece")).agg(
-        F.max(F.when(rank == 0, topic)).alias("main"), entries["topic"].alias("topics")
+        F.max(F.when((rank == 0) & F.isnotnull("keyword"), topic)).alias("main"), entries["topic"].alias("topics")
     )
-    topics = F.flatten(F.sort_array(F.collect_list(F.struct("piece", "topics")))["topics"])
-    return pieces.groupBy(*keys).agg(F.max("main").alias("main"), topics.alias("topics"))
+    main, topics = F.max("main"), F.flatten(F.sort_array(F.collect_list(F.struct("piece", "topics")))["topics"])
+    return pieces.groupBy(*keys).agg(main.alias("main"), F.when(main.isNotNull(), topics).alias("topics"))
 
 
 def as_response() -> Column:
-    """A record of `nest_answers` as JSON, in which each topic is `[keyword, weight]`. Without a topic both are null."""
-    answered = F.col("main.keyword").isNotNull()
-    members = F.struct(
-        F.when(answered, as_pair(F.col("main"))).alias("main"),
-        F.when(answered, F.transform("topics", as_pair)).alias("topics"),
-    )
+    """A record of `nest_answers` as JSON, in which each topic is `[keyword, weight]`."""
+    main = F.when(F.isnotnull("main"), as_pair(F.col("main")))
+    members = F.struct(main.alias("main"), F.transform("topics", as_pair).alias("topics"))
     return F.to_json(members, {"ignoreNullFields": "false"}).alias("response")
