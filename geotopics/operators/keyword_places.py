@@ -1,6 +1,7 @@
 """Where each keyword is talked about."""
 
 import math
+import sys
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +77,7 @@ def median_centres(points: DataFrame, box: Box, above_points: int = RELEVANCE_TH
     A pass merges a keyword's positions into a bounded number of cells that shrink towards its current
     centre, and finds the median of the cells. Merging only shortens distances, so that also gives a
     lower bound. Keywords whose centre is close enough to the bound are settled; the others move on.
-    So is one whose next move is too small for a double to hold, as no better centre can then be written.
+    So is one that has moved to within a floating-point step of its median, as no nearer centre can be written.
     """
     positions = materialize(
         point_keywords(points.where(box.contains()), "lng", "lat")
@@ -92,8 +93,9 @@ def median_centres(points: DataFrame, box: Box, above_points: int = RELEVANCE_TH
     settled = []
     proven = F.col("mean_distance") <= F.col("median.distance") * (1 + _MEDIAN_TOLERANCE)
     next_lng, next_lat = F.col("lng") + F.col("median.x"), F.col("lat") + F.col("median.y")
-    done = proven | ((next_lng == F.col("lng")) & (next_lat == F.col("lat")))
+    at_rest = F.hypot("median.x", "median.y") <= sys.float_info.epsilon * F.hypot("lng", "lat")
     for _ in range(_MOST_MEDIAN_PASSES):
+        done = proven | at_rest if settled else proven
         tried, measured = materialize_measured(_median_of_cells(positions, centres), open=F.count_if(~done))
         settled.append(tried.where(done).select("keyword", "point_count", "lng", "lat", "mean_distance"))
         if not measured["open"]:

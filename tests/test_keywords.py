@@ -10,7 +10,7 @@ import pytest
 
 from geotopics.jobs import keywords
 from geotopics.jobs.sql_parts import IN_ITALY, POINT_KEYWORDS
-from geotopics.operators import centrality, keyword_network
+from geotopics.operators import centrality, keyword_network, keyword_places
 from tests.support import duck, frame, point, rows, write_tables
 
 
@@ -52,6 +52,15 @@ def test_centres_of_degenerate_layouts(spark, tmp_path):
     check_centres(spark, write_tables(tmp_path, points=points))
 
 
+def test_a_centre_between_doubles_is_settled_and_an_unproven_one_is_an_error(spark, tmp_path, monkeypatch):
+    corners = [(lng, lat) for lng in (16, math.nextafter(16, 17)) for lat in (46, math.nextafter(46, 47))]
+    data_dir = write_tables(tmp_path, points=[point(*corner, "a") for corner in corners * 2])
+    assert rows(keywords.keyword_centres(spark, data_dir), "lng", "lat")[0] in corners
+    monkeypatch.setattr(keyword_places, "_MOST_MEDIAN_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="could not be proven"):
+        keywords.keyword_centres(spark, data_dir)
+
+
 def check_centrality(spark, data_dir):
     links = duck(data_dir).execute(f"""
         SELECT a.keyword, b.keyword, count(*) FROM {POINT_KEYWORDS} a JOIN {POINT_KEYWORDS} b USING (point_id)
