@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -12,6 +13,7 @@ _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 
 _LANE = 8
+_LONGEST_IN_BULK = 128
 _LANE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_LANE + 1)], np.uint64)
 
 
@@ -80,15 +82,17 @@ def cut_bytes(data: bytes, edges: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def _hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fold in eight bytes of every slice at a time."""
+    """Fold in eight bytes of every slice at a time. The few very long slices are hashed one by one."""
     lanes = np.ndarray(len(data) + 1, "<u8", data + bytes(_LANE), strides=1)
     lengths = ends - starts
     hashes = _mix(lengths.astype(np.uint64) * _GOLDEN ^ lanes[starts] & _LANE_MASKS[np.minimum(lengths, _LANE)])
-    longer, done = np.flatnonzero(lengths > _LANE), _LANE
+    longer, done = np.flatnonzero((lengths > _LANE) & (lengths <= _LONGEST_IN_BULK)), _LANE
     while len(longer):
         left = lengths[longer] - done
         hashes[longer] = _mix(hashes[longer] ^ lanes[starts[longer] + done] & _LANE_MASKS[np.minimum(left, _LANE)])
         longer, done = longer[left > _LANE], done + _LANE
+    for word in np.flatnonzero(lengths > _LONGEST_IN_BULK):
+        hashes[word] = xxh64_intdigest(data[starts[word] : ends[word]])
     return hashes
 
 

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from geotopics.llm.decontamination import winnow
@@ -16,6 +16,7 @@ def as_array(texts):
 
 
 @settings(deadline=None)
+@example([f"{'a' * size}{end}" for size in (127, 128, 500) for end in "aab"])
 @given(st.lists(st.text("aAb9é😀 \n\x00-", max_size=40), min_size=1, max_size=6))
 def test_words_are_those_of_a_pattern_and_hash_alike_only_if_equal(texts):
     for letters, pattern in ((NON_SPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[0-9a-z\x80-\xff]+")):
