@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from geotopics.llm.columns import row_key, text_or_empty, with_fields
+from geotopics.llm.columns import row_key, text_or_empty, uniform, with_fields
 from geotopics.llm.pii_spans import CUES, HARMLESS_CUES, KINDS, iban_remainder, luhn_remainder
+from geotopics.llm.training import least_draws
 
 # What the signs in a form stand for. Any other character stands for itself.
 _SIGNS = {
@@ -73,9 +74,10 @@ def plant_examples(
     Words with a digit or an @ are taken out of the excerpts, since they may be personal and have no label.
     Without documents the values stand alone.
     """
-    draw, text = F.xxhash64(row_key(id_col, text_col)), text_or_empty(text_col)
-    excerpt = F.substring(text, 1 + F.pmod(draw, F.length(text) + 1).cast("int"), F.lit(_EXCERPT_CHARS))
-    drawn = docs.select(draw.alias("draw"), excerpt.alias("excerpt")).orderBy("draw").limit(max_rows)
+    key, text = row_key(id_col, text_col), text_or_empty(text_col)
+    start = 1 + (uniform(key, F.lit("start")) * F.length(text)).cast("int")
+    offered = docs.select(uniform(key).alias("draw"), F.substring(text, start, F.lit(_EXCERPT_CHARS)).alias("excerpt"))
+    drawn, _ = least_draws(offered, max_rows, docs.count())
     excerpts = [row[0] for row in drawn.select(F.regexp_replace("excerpt", _UNSAFE_WORD, "")).collect()] or [""]
 
     record = StructType.fromDDL(_ANNOTATED)

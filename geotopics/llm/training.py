@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.llm.columns import text_or_empty
+from geotopics.llm.columns import text_or_empty, uniform
 from geotopics.plans.lineage import materialize
 
 _ROWS_PER_PART = 2500
@@ -25,17 +25,32 @@ def labelled_sample(
     documents that share an id the greatest text stands for all. A hash of the id decides which rows
     are drawn, their partition and their order, so a model does not depend on the input's layout.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    marks = labels.groupBy(F.col(id_col).alias("id")).agg(label.alias("label")).dropna()
-    present = marks.join(texts.select("id").distinct(), "id", "left_semi")
-    drawn = materialize(present.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(max_rows))
-    parts = min(_MAX_PARTS, max(1, math.ceil(drawn.count() / _ROWS_PER_PART)))
-
-    sample = texts.join(F.broadcast(drawn), "id").groupBy("draw", "label").agg(F.max("text").alias("text"))
-    dealt = sample.repartitionById(parts, F.pmod("draw", F.lit(parts)).cast("int"))
+    ids = F.col(id_col).cast("string").alias("id"), uniform(F.col(id_col).cast("string")).alias("draw")
+    marks = labels.groupBy(*ids).agg(label.alias("label")).dropna()
+    present = marks.join(docs.select(*ids).distinct(), ["id", "draw"], "left_semi")
+    drawn, count = least_draws(present, max_rows, labels.count())
+    parts = min(_MAX_PARTS, max(1, math.ceil(count / _ROWS_PER_PART)))
+
+    texts = docs.select(ids[0], text_or_empty(text_col).alias("text")).join(F.broadcast(drawn), "id")
+    sample = texts.groupBy("id", "draw", "label").agg(F.max("text").alias("text"))
+    dealt = sample.repartitionById(parts, F.pmod(F.xxhash64("draw"), F.lit(parts)).cast("int"))
     return dealt.sortWithinPartitions("draw").select("text", "label")
 
 
+def least_draws(rows: DataFrame, limit: int, expected_rows: int) -> tuple[DataFrame, int]:
+    """Compute the `limit` rows with the least `draw`, a uniform number in [0, 1), and count them.
+
+    Only draws under a bound are looked at, so that the one task that merges them gets few however
+    many partitions there are. The bound is widened if fewer than `expected_rows` leave it short.
+    """
+    bound = 2 * limit / max(expected_rows, 1)
+    while True:
+        drawn = materialize(rows.where(F.col("draw") < bound).orderBy("draw").limit(limit))
+        if (count := drawn.count()) == limit or bound >= 1:
+            return drawn, count
+        bound *= 8
+
+
 def sum_over_parts(examples: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], list]) -> list:
     """Run `work` on each partition of a labelled sample, and add up the numbers or arrays that it returns."""
 
