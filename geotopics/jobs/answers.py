@@ -13,6 +13,7 @@ from geotopics.grid import TILE, Box, Grid
 from geotopics.operators import area_reports, areas, grids, post_reports, requests, shapes
 from geotopics.operators.posts import LOCATED, as_points, located_texts
 from geotopics.operators.weights import rank_topics, relevant_topics, with_empty_answers
+from geotopics.plans.joins import on_all_cores
 from geotopics.plans.lineage import materialize
 from geotopics.plans.ranking import top_rows
 from geotopics.presets import COLLECTION_FENCE, ITALY, ITALY_FINE, ITALY_HALF, ITALY_UNEVEN, TRENTINO
@@ -103,7 +104,7 @@ def feed_to_area_topics(
     out = Workspace(spark, out_dir)
     if build:
         lines, is_malformed = read_input(spark, data_dir, "feed_lines"), F.col("kind") == "malformed"
-        located = located_texts(feed.parse_lines(lines)).select(*lines.columns, "kind", *LOCATED)
+        located = located_texts(feed.parse_lines(on_all_cores(lines))).select(*lines.columns, "kind", *LOCATED)
         needed = materialize(located.where(is_malformed | fence.contains()))
         out.output("malformed").replace(needed.where(is_malformed).select(lines.columns))
         build_store(out.output("points").replace(as_points(needed, "line_id")).read(), grid, out)

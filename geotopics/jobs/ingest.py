@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geotopics.functions.topics import entity_texts, list_length, topics_weight
 from geotopics.grid import Box, Grid
 from geotopics.operators import points, post_reports, posts
+from geotopics.plans.joins import on_all_cores
 from geotopics.presets import COLLECTION_FENCE, ITALY
 from geotopics.sources import feed, point_files
 from geotopics.sources.arrivals import Arrivals
@@ -20,7 +21,7 @@ def parse_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     `malformed` keeps the text of the lines that could not be read.
     """
     landed = Workspace(spark, out_dir).output("lines", by="kind")
-    parsed = landed.replace(feed.parse_lines(read_input(spark, data_dir, "feed_lines"))).read()
+    parsed = landed.replace(feed.parse_lines(on_all_cores(read_input(spark, data_dir, "feed_lines")))).read()
     is_post = F.col("kind") == "post"
     return parsed.select(
         "line_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import is_finite
 from geotopics.grid import BOUNDS, Box, Grid
+from geotopics.plans.lineage import evaluate_once
 
 # A span's number is below the square of the tile count, and has to fit 63 bits.
 _MOST_TILES_FOR_SPANS = math.isqrt(2**63 - 1)
@@ -61,7 +62,8 @@ def with_span(areas: DataFrame, grid: Grid) -> DataFrame:
     ix0, iy0, ix1, iy1 = map(F.col, touched)
     span = grid.tile_number(ix0, iy0) * grid.tile_count + grid.tile_number(ix1, iy1)
     covers_tiles = is_finite(*BOUNDS) & (ix0 <= ix1) & (iy0 <= iy1)
-    return areas.withColumns(touched).withColumn("span", F.when(covers_tiles, span)).drop(*touched)
+    spanned = areas.withColumns(touched).withColumn("span", F.when(covers_tiles, span)).drop(*touched)
+    return evaluate_once(spanned, "span")
 
 
 def span_range(grid: Grid) -> dict[str, Column]:

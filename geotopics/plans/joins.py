@@ -14,6 +14,8 @@ _WORD_BYTES = 8
 _SLICES_PER_PARTITION = 3
 _HOT_KEYS = 100
 _HOT_KEY_COUNTERS = 1500
+_LEAST_BYTES_PER_TASK = 256 << 10
+_BYTES_PER_SPLIT = 16 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -33,6 +35,17 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to have a split for each core, ahead of costly work on every row.
+
+    A larger one is returned as it is, so this never shuffles more than a few megabytes per core.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return table.repartition(tasks) if size < cores * _BYTES_PER_SPLIT and len(table.inputFiles()) < tasks else table
+
+
 class Lookup:
     """A table that is usually small, computed and measured once, to join with facts whose keys are uneven.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import materialize
 
 _ROWS_PER_RANGE = 2_000_000
@@ -34,7 +34,8 @@ def rank_rows(
     None of that is needed if there are known to be at most `max_rows`, and one range could hold them all.
     """
     if keys and max_rows is not None and max_rows <= _ROWS_PER_RANGE:
-        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return spread(rows, *keys).withColumn(rank, number.cast("bigint"))
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
     ranges = placed.groupBy(*keys, "_range").agg(F.max("_place").alias("_last"), F.count("*").alias("_size"))

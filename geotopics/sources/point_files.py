@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import finite_or_null
-from geotopics.plans.joins import Lookup, spread
+from geotopics.plans.joins import Lookup, on_all_cores, spread
 from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.schemas import POINT
 from geotopics.sources.outputs import Output, Workspace
@@ -17,11 +17,12 @@ _PIECE_LENGTH = 262_144
 def unpack_files(files: DataFrame, out: Workspace) -> DataFrame:
     """The points in a table of whole files. Damaged lines are set aside in the output `unreadable_lines`."""
 
-    def lines_of(chosen: Column) -> DataFrame:
-        return files.where(chosen).withColumn("line", F.explode(F.split("file_text", "\n"))).drop("file_text")
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn("line", F.explode(F.split("file_text", "\n"))).drop("file_text")
 
     is_large = F.octet_length("file_text") > _PIECE_LENGTH
-    parsed = materialize(_parse(lines_of(~is_large))).unionByName(_parse_in_pieces(lines_of(is_large)))
+    small, large = on_all_cores(files.where(~is_large)), files.where(is_large)
+    parsed = materialize(_parse(lines_of(small))).unionByName(_parse_in_pieces(lines_of(large)))
     out.output("unreadable_lines").replace(parsed.where(F.isnull("points")).drop("points"))
     return _points_of(parsed)
 

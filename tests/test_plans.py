@@ -15,7 +15,7 @@ from geotopics.operators.areas import span_topic_weights
 from geotopics.operators.grids import with_span
 from geotopics.operators.tiles import tile_topic_weights
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import lookup_join
+from geotopics.plans.joins import lookup_join, on_all_cores
 from geotopics.plans.lineage import scratch_folder, shared_folder
 from geotopics.plans.ranking import rank_rows
 from geotopics.presets import EUROPE, ITALY
@@ -129,3 +129,10 @@ def test_repeated_deliveries_are_cut_before_the_shuffle(spark, sample_dir):
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample_dir, job):
     assert [steps(job(spark, sample_dir), name) for name in ("Exchange", "Python")] == [0, 0]
+
+
+def test_only_a_table_with_too_few_files_is_dealt_out(spark, tmp_path):
+    for files, expected in ((1, spark.sparkContext.defaultParallelism > 1), (64, False)):
+        spark.range(100_000, numPartitions=files).selectExpr("xxhash64(id) AS n").write.parquet(f"{tmp_path}/{files}")
+        table = spark.read.parquet(f"{tmp_path}/{files}")
+        assert (on_all_cores(table) is not table) == expected
