@@ -76,9 +76,10 @@ def judge_documents(
     from the robust fit of its cohort, and is kept unless that lies beyond the share `confidence` of a
     normal distribution.
 
-    A cohort is the passing rows that are equal in `by`, null being a value like any other. With fewer than
-    `min_cohort` rows, the last of those columns is given up, then the one before it. If the whole table
-    is too small, `distance` is null and only the base rules apply. Other input columns are ignored.
+    A cohort is the passing rows that are equal in `by`, null being a value like any other. Rows with equal
+    statistics count once in it, so a flood of copies cannot make itself the norm. With fewer than `min_cohort`
+    rows, the last of those columns is given up, then the one before it. If the whole table is too small,
+    `distance` is null and only the base rules apply. Other input columns are ignored.
     """
     table = stored(text_statistics(docs.select(id_col, *by, text_col), text_col=text_col).drop(text_col))
     too_short = F.col("n_words") < max(min_words, 1)
@@ -91,8 +92,9 @@ def judge_documents(
     axes = {f"x{axis}": F.when(passed, F.expr(sql).cast("double")) for axis, sql in enumerate(statistics)}
     placed = checked.withColumns({"cohorts": cohorts, "own": F.when(passed, cohorts[0]), **axes})
 
-    judges = Lookup(_judging_cohorts(placed.where(passed), min_cohort))
-    members = placed.where(passed).select(F.explode("cohorts").alias("cohort"), *axes)
+    distinct = stored(placed.where(passed).select("own", "cohorts", *axes).distinct())
+    judges = Lookup(_judging_cohorts(distinct, min_cohort))
+    members = distinct.select(F.explode("cohorts").alias("cohort"), *axes)
     vectors = stored(lookup_join(members, judges.rows.select("cohort").distinct(), ["cohort"], "left_semi"))
     gaussian = RobustGaussian(list(statistics.values()), support)
     fits = lookup_join(judges.rows, gaussian.fit(vectors), ["cohort"])

@@ -50,13 +50,14 @@ def test_each_cohort_is_fitted_as_if_its_outliers_were_not_there(strained_spark)
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, rel=0.01)
 
 
-def test_a_text_is_judged_by_its_own_language_and_source(strained_spark):
+def test_a_text_is_judged_by_its_own_language_and_source_however_often_it_is_copied(strained_spark):
     def tabular(n):
         return prose(n).replace(" ", " | ")
 
     usual = [(n, prose(n), "en", "books") for n in range(100, 300)]
     usual += [(n, tabular(n), "en", None) for n in range(300, 340)]
     strays = [(1, tabular(1), "en", "books"), (2, prose(2), "en", None), (3, prose(3).upper(), "en", "rare")]
+    strays += [(n, tabular(1), "en", "books") for n in range(400, 550)]
     rare = [(4, prose(4), "en", "rare"), (None, prose(5), None, None), (None, prose(5), None, None)]
     failing = [(6, None, "en", "books"), (7, prose(7, 19), "en", "books"), (8, prose(8, 20) * 3, "en", "books")]
     docs = with_clashes(frame(strained_spark, SOURCED, usual + strays + rare + failing), "kept", "cohort", "x0")
