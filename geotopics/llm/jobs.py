@@ -23,6 +23,7 @@ from geotopics.llm.simhash import near_duplicate_groups
 from geotopics.llm.tokens import count_tokens, load_vocabulary
 from geotopics.llm.toxicity import score_toxicity, train_severity_model
 from geotopics.llm.urls import ALLOW, BLOCK, judge_urls
+from geotopics.plans.joins import on_all_cores
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
@@ -63,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(on_all_cores(read_table(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -91,7 +92,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. The default folder is $TOKENIZER_DIR."""
     vocabulary = load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    counted = count_tokens(on_all_cores(read_table(spark, data_dir, "documents")), vocabulary)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
@@ -106,7 +107,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual enough for its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    judged = judge_documents(on_all_cores(read_table(spark, data_dir, "documents")))
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
@@ -126,7 +127,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the strict ones."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, train_span_model(plant_examples(docs)))
+    found = find_personal_data(on_all_cores(docs), train_span_model(plant_examples(docs)))
     strict = F.filter("spans", lambda span: span["strict"])
 
     def count(kind: str) -> Column:

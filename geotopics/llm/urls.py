@@ -31,6 +31,7 @@ def match_rules(pages: DataFrame, rules: Mapping[str, str], *, url_col: str = "u
     `rules` maps a host and path, as in `example.org/news/`, to `allow` or `block`. A rule fits its host and
     all subdomains if the path starts with the rule's. The longest rule wins, then the one that blocks.
     A null URL, or one without `://`, has an empty host and path. Input columns of these names are replaced.
+    The rules become part of the plan, which suits a hand-kept list rather than one of millions.
     """
     if any(verdict not in (ALLOW, BLOCK) or not rule.partition("/")[0] for rule, verdict in rules.items()):
         raise ValueError(f"each rule must name a host and map to {ALLOW!r} or {BLOCK!r}")
