@@ -45,6 +45,11 @@ _LONG_TOKEN = re.compile(r"[A-Za-z0-9_-]{16,}")
 _ASSIGNED = re.compile(r"""[=:] ?["']?([^\s"',;]{6,})""")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SHAPES = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
+# Layouts that a numbering plan fixes: North American and French telephone numbers, and social security numbers.
+_LAYOUTS = {
+    "phone": re.compile(r"(\+?1[ .-])?(\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|(0|\+33 )[1-9]([ .]\d{2}){4}"),
+    "national_id": re.compile(r"(?!000|666|9)\d{3}[ -]\d{2}[ -]\d{4}"),
+}
 
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 10)}
 _MAX_GROUPS = 7
@@ -157,7 +162,7 @@ def _passes_check(kind: str, value: str) -> bool:
         return iban_remainder(value.replace(" ", "")) == 1
     if kind == "secret":
         return value.startswith(_KEY_PREFIXES)
-    return kind == "national_id" and bool(re.fullmatch(r"(?!000|666|9)[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}", value))
+    return bool(_LAYOUTS[kind].fullmatch(value))
 
 
 def _digits(value: str) -> str:
