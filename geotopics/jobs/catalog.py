@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from geotopics.jobs import answers, estimates, history, ingest, keywords, maps, models, stores, streams, tiling
+from geotopics.jobs import (
+    answers,
+    archives,
+    estimates,
+    history,
+    ingest,
+    keywords,
+    maps,
+    models,
+    stores,
+    streams,
+    tiling,
+)
 
-_MODULES = (ingest, tiling, answers, stores, maps, history, keywords, estimates, models, streams)
+_MODULES = (ingest, archives, tiling, answers, stores, maps, history, keywords, estimates, models, streams)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -16,15 +16,23 @@ _PIECE_LENGTH = 262_144
 
 def unpack_files(files: DataFrame, out: Workspace) -> DataFrame:
     """The points in a table of whole files. Damaged lines are set aside in the output `unreadable_lines`."""
+    parsed = parse_files(files).drop("line_no")
+    out.output("unreadable_lines").replace(parsed.where(F.isnull("points")).drop("points"))
+    return _points_of(parsed)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The lines of whole files that are not blank: `line_no` from 0, and either `points` or the damaged `line`.
+
+    The points of a very long line come in several rows.
+    """
 
     def lines_of(chosen: DataFrame) -> DataFrame:
-        return chosen.withColumn("line", F.explode(F.split("file_text", "\n"))).drop("file_text")
+        return chosen.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_no", "line")).drop("file_text")
 
     is_large = F.octet_length("file_text") > _PIECE_LENGTH
     small, large = on_all_cores(files.where(~is_large)), files.where(is_large)
-    parsed = materialize(_parse(lines_of(small))).unionByName(_parse_in_pieces(lines_of(large)))
-    out.output("unreadable_lines").replace(parsed.where(F.isnull("points")).drop("points"))
-    return _points_of(parsed)
+    return materialize(_parse(lines_of(small))).unionByName(_parse_in_pieces(lines_of(large)))
 
 
 def read_points(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
