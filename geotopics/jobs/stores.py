@@ -1,26 +1,34 @@
 """Jobs that look after stored tiles: dumps of key-value stores, new runs, late posts and deletions."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geotopics.functions.times import moment
-from geotopics.grid import BOUNDS, Box, Grid
+from geotopics.functions.topics import RELEVANCE_THRESHOLD
+from geotopics.grid import BOUNDS, TILE, Box, Grid
 from geotopics.operators import saved_stores, upkeep
-from geotopics.operators.areas import query_area
+from geotopics.operators.areas import query_area, query_grids
 from geotopics.operators.grid_tables import valid_grids
 from geotopics.operators.points import topic_entries
+from geotopics.operators.posts import normalize_posts
+from geotopics.operators.tile_changes import change_entries, changed_tiles
+from geotopics.plans.joins import lookup_join
 from geotopics.plans.lineage import materialize
-from geotopics.presets import ITALY, TRENTINO
-from geotopics.sources.inputs import read_input
+from geotopics.presets import ITALY, ITALY_FINE, TRENTINO
+from geotopics.sources.inputs import no_rows, read_input
 from geotopics.sources.outputs import Workspace
 from geotopics.sources.tile_json import tiles_from_json, unreadable_entries
-from geotopics.sources.tile_store import TileStore
+from geotopics.sources.tile_store import TileStore, build_store
 
 SECOND_DELIVERY_FROM = "2025-03-24 00:00:00"
 SECOND_WEEK = (date(2025, 3, 10), date(2025, 3, 16))
 
+_GRID_ANSWER = "grid_id bigint, area_id bigint, rank bigint, keyword string, weight double"
+
 
 def import_tile_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode dumped key-value tiles into one typed row per stored topic.
@@ -74,6 +82,72 @@ def merge_tile_stores(spark: SparkSession, data_dir: str, out_dir: str | None =
     return TileStore.of(out).save_merged(saved_stores.merge_entries(fitted), grids).output.read()
 
 
+def query_imported_stores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = RELEVANCE_THRESHOLD,
+    build: bool = True,
+) -> DataFrame:
+    """Import the dumps as one ordinary tile store per grid, and rank every saved rectangle's topics from each.
+
+    Writes what `merge_tile_stores` does, and then `imported/<grid_id>/tiles` for each grid that has a keyword.
+    The area jobs can answer from any `imported/<grid_id>`. With `build` off, the dumps are not read.
+    """
+    out = Workspace(spark, out_dir)
+    imported = out.output("imported_grids")
+
+    def store_of(grid_id: int) -> TileStore:
+        return TileStore.of(Workspace(spark, out.path(f"imported/{grid_id}")))
+
+    if build:
+        merged, grids = merge_tile_stores(spark, data_dir, out.root), TileStore.of(out).merged_grids()
+        filled = merged.select("grid_id").distinct()
+        for (grid_id,) in filled.collect():
+            weights = merged.where(F.col("grid_id") == grid_id).select(*TILE, "keyword", "weight")
+            store_of(grid_id).save_sorted(weights, grids[grid_id])
+        imported.replace(filled)
+
+    stores = {grid_id: store_of(grid_id) for (grid_id,) in imported.read().collect()}
+    if not stores:
+        return no_rows(spark, StructType.fromDDL(_GRID_ANSWER))
+    tiles = (store.weights().withColumn("grid_id", F.lit(grid_id).cast("bigint")) for grid_id, store in stores.items())
+    grids = {grid_id: store.grid for grid_id, store in stores.items()}
+    return query_grids(reduce(DataFrame.union, tiles), grids, read_input(spark, data_dir, "areas"), threshold)
+
+
+def publish_tile_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: Grid = ITALY_FINE,
+    cut: str = SECOND_DELIVERY_FROM,
+    served: str | None = None,
+) -> DataFrame:
+    """List the keys that a key-value store must set or delete to serve a new build, so that it need not be emptied.
+
+    The new build, `tiles`, holds all posts that are not deleted. It is compared with the store at `served`,
+    or else with `served/tiles`, which is built from the posts received before `cut`. Writes `changed_tiles`,
+    and to `changes` each key with its new value, or with none if it is to be deleted.
+    """
+    out = Workspace(spark, out_dir)
+    points = normalize_posts(read_input(spark, data_dir, "posts"), "post_id", "received_at")
+    if served:
+        old = TileStore(spark, served, grid)
+    else:
+        old = build_store(points.where(F.col("received_at") < moment(cut)), grid, Workspace(spark, out.path("served")))
+    if old.grid != grid:
+        raise ValueError(f"the served store holds tiles of {old.grid}, not of {grid}")
+    deleted = read_input(spark, data_dir, "post_deletions").select("post_id").distinct()
+    new = build_store(lookup_join(points, deleted, ["post_id"], "left_anti"), grid, out)
+
+    changed = out.output("changed_tiles").replace(changed_tiles(old.weights(), new.weights(), grid)).read()
+    out.output("changes").replace(change_entries(changed, new.weights(), grid))
+    return changed.drop(*TILE)
+
+
 def merge_runs_into_tiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: Grid = ITALY
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from geotopics.jobs.sql_parts import (
     FIRST_DELIVERIES,
+    finite,
     five_decimals,
     occurrences,
     ranked,
@@ -11,7 +12,7 @@ from geotopics.jobs.sql_parts import (
     usable,
     with_place_box,
 )
-from geotopics.jobs.tiling_sql import GRID_TILES, VALID_GRIDS
+from geotopics.jobs.tiling_sql import GRID_TILES, VALID_GRIDS, entered_axes
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -67,9 +68,39 @@ INFER_STORE_GRIDS = f"""
         QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY fitting_tiles DESC, was_noted DESC, t.grid_id) = 1
     ) USING (store_id)"""
 
+_FITTING_TOPICS = f"{usable(_READABLE)} JOIN ({GRID_TILES}) USING (grid_id, x0, y0, x1, y1)"
+
 MERGE_TILE_STORES = f"""
     SELECT grid_id, ix, iy, keyword, sum(weight)::DOUBLE AS weight, count(DISTINCT store_id) AS store_count
-    FROM {usable(_READABLE)} JOIN ({GRID_TILES}) USING (grid_id, x0, y0, x1, y1) GROUP BY ALL"""
+    FROM {_FITTING_TOPICS} GROUP BY ALL"""
+
+_GRID_COVER = f"""(
+    SELECT x.grid_id, area_id, x.i AS ix, y.i AS iy FROM areas a
+    JOIN {entered_axes("x0", "x1")} x ON x.lo < a.x1 AND x.reach > a.x0
+    JOIN {entered_axes("y0", "y1")} y ON y.lo < a.y1 AND y.reach > a.y0 AND x.grid_id = y.grid_id
+    WHERE {finite("a.x0", "a.y0", "a.x1", "a.y1")})"""
+_IMPORTED_RANKS = ranked(
+    summed(f"imported JOIN {_GRID_COVER} USING (grid_id, ix, iy)", "grid_id, area_id"),
+    "grid_id, area_id",
+    "(SELECT DISTINCT grid_id FROM imported), areas",
+)
+
+QUERY_IMPORTED_STORES = f"""
+    WITH imported AS MATERIALIZED {summed(_FITTING_TOPICS, "grid_id, ix, iy")} FROM ({_IMPORTED_RANKS})"""
+
+PUBLISH_TILE_CHANGES = f"""
+    SELECT printf('%.1fX%.1f', x0, y0) AS tile_key,
+        CASE WHEN max(was) = 0 THEN 'add' WHEN max(now) = 0 THEN 'delete' ELSE 'replace' END AS action,
+        count(*) FILTER (was = 0 AND now > 0) AS keywords_added,
+        count(*) FILTER (was > 0 AND now = 0) AS keywords_removed,
+        count(*) FILTER (was > 0 AND now > 0 AND was <> now) AS keywords_changed,
+        first(keyword ORDER BY was DESC, keyword) FILTER (was > 0) AS old_main,
+        first(keyword ORDER BY now DESC, keyword) FILTER (now > 0) AS new_main
+    FROM (
+        SELECT x0, y0, keyword, count(*) FILTER (received_at < '2025-03-24') AS was,
+            count(*) FILTER (post_id NOT IN (SELECT post_id FROM post_deletions)) AS now
+        FROM {occurrences(0.1)} GROUP BY x0, y0, keyword)
+    GROUP BY x0, y0 HAVING bool_or(was <> now)"""
 
 MERGE_RUNS_INTO_TILES = f"""
     SELECT ix, iy, keyword, sum(weight)::DOUBLE AS weight, (sum(weight) FILTER (NOT is_new))::DOUBLE AS previous_weight,

@@ -12,10 +12,12 @@ VALID_GRIDS = f"""(
         AND {" AND ".join(f"{nearest_double(_EXACT.format('g.' + name))} = g.{name}" for name in _PARAMETERS)})"""
 
 
-def _entered_axes(low: str, high: str) -> str:
+def entered_axes(low: str, high: str) -> str:
+    """Each tile `i` of one axis of each valid grid, with its edges `lo` and `hi` and its unclipped edge `reach`."""
     return f"""(
         SELECT grid_id, i, {nearest_double(f"{low} + i * tile_size")} AS lo,
             {nearest_double(f"least({low} + (i + 1) * tile_size, {high})")} AS hi,
+            {nearest_double(f"{low} + (i + 1) * tile_size")} AS reach,
             {low} + (i + 1) * tile_size >= {high} AS is_last,
             regexp_replace(({low} + i * tile_size)::VARCHAR, '0{{1,4}}$', '') AS name
         FROM (SELECT *, unnest(range((({high} - {low}) / tile_size + 2)::BIGINT)) AS i FROM {VALID_GRIDS})
@@ -29,7 +31,7 @@ _TILE_AND_BOUNDS = "ix, iy, x0, y0, x1, y1"
 GRID_TILES = f"""
     SELECT grid_id, x.i AS ix, y.i AS iy, x.lo AS x0, y.lo AS y0, x.hi AS x1, y.hi AS y1,
         x.name || 'X' || y.name AS tile_key
-    FROM {_entered_axes("x0", "x1")} x JOIN {_entered_axes("y0", "y1")} y USING (grid_id)"""
+    FROM {entered_axes("x0", "x1")} x JOIN {entered_axes("y0", "y1")} y USING (grid_id)"""
 
 ASSIGN_TILES = f"SELECT point_id, ix, iy FROM {tiled('points', 0.1)}"
 
@@ -61,8 +63,8 @@ BUILD_STORE_FROM_FILES = f"""
 BUILD_ALL_GRIDS = f"""
     WITH placed AS (
         SELECT x.grid_id, x.i AS ix, y.i AS iy, topics FROM points
-        JOIN {_entered_axes("x0", "x1")} x ON lng BETWEEN x.lo AND x.hi
-        JOIN {_entered_axes("y0", "y1")} y ON y.grid_id = x.grid_id AND lat BETWEEN y.lo AND y.hi
+        JOIN {entered_axes("x0", "x1")} x ON lng BETWEEN x.lo AND x.hi
+        JOIN {entered_axes("y0", "y1")} y ON y.grid_id = x.grid_id AND lat BETWEEN y.lo AND y.hi
         WHERE (lng < x.hi OR x.is_last) AND (lat < y.hi OR y.is_last))
     SELECT grid_id, ix, iy, {_FACTS} FROM {summed(usable("placed"), "grid_id, ix, iy")} GROUP BY ALL"""
 

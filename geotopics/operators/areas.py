@@ -1,6 +1,8 @@
 """Answering rectangles from tile weights."""
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from geotopics.functions.numbers import hundredths, sum_weights
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
 from geotopics.operators.contenders import contends, mark_contenders
-from geotopics.operators.grids import span_range, tiles_under, with_span
+from geotopics.operators.grids import span_number, span_range, tiles_under, with_span
 from geotopics.operators.weights import (
     as_response,
     keyword_weights,
@@ -76,14 +78,16 @@ def span_topic_weights(
     return sums.where(contends(hundredths("weight"), threshold)).drop("bar")
 
 
-def rank_spans(weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
-    """The answer of each `span` as rows; see `rank_topics`. Without a topic, its rank 0 is null."""
-    spans = areas.select("span").dropna().distinct()
-    contenders = span_topic_weights(weights, spans, grid, threshold=threshold)
+def rank_spans(
+    weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD, by: Sequence[str] = ()
+) -> DataFrame:
+    """The answer of each `span` and value of `by` as rows; see `rank_topics`. Without a topic, its rank 0 is null."""
+    spans = areas.select("span", *by).dropna().distinct()
+    contenders = span_topic_weights(weights, spans, grid, *by, threshold=threshold)
     shortlist, measured = materialize_measured(
         contenders.unionByName(spans, allowMissingColumns=True), count=F.count("*")
     )
-    return rank_shortlist(shortlist, ["span"], threshold, measured["count"])
+    return rank_shortlist(shortlist, ["span", *by], threshold, measured["count"])
 
 
 def for_each_area(answers: DataFrame, areas: DataFrame) -> DataFrame:
@@ -99,6 +103,25 @@ def query_area(weights: DataFrame, grid: Grid, box: Box, threshold: float = RELE
     return with_empty_answers(ranked, weights.sparkSession.range(1).select())
 
 
+def query_grids(
+    weights: DataFrame, grids: Mapping[int, Grid], areas: DataFrame, threshold: float = RELEVANCE_THRESHOLD
+) -> DataFrame:
+    """Every rectangle's answer from each of one or more grids, whose `weights` are told apart by `grid_id`.
+
+    Spans are numbered on a frame with as many columns and rows as any grid has. One plan then answers
+    all grids, and the number of shuffles does not grow with them.
+    """
+    frame = Grid(0, 0, max(grid.x.count for grid in grids.values()), max(grid.y.count for grid in grids.values()), 1)
+
+    def spans_in(grid_id: int, grid: Grid) -> DataFrame:
+        span = F.coalesce(span_number(frame, **span_range(grid)), F.lit(_NOWHERE)).alias("span")
+        return with_span(areas, grid).select(F.lit(grid_id).cast("bigint").alias("grid_id"), "area_id", span)
+
+    spanned = stored(reduce(DataFrame.union, map(spans_in, grids, grids.values())))
+    rankings = stored(rank_spans(weights, spanned, frame, threshold, by=["grid_id"]))
+    return spanned.join(rankings, ["grid_id", "span"]).drop("span")
+
+
 class AreaAnswers:
     """The answers to a table of rectangles. Each span is ranked once, and its areas share the ranking."""
 

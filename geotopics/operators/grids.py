@@ -56,16 +56,21 @@ def within_bounds(tiles: DataFrame, bounds: dict) -> DataFrame:
 
 def with_span(areas: DataFrame, grid: Grid) -> DataFrame:
     """Add each rectangle's `span`: null if it touches no tile or has a null or non-finite bound."""
-    if grid.tile_count > _MOST_TILES_FOR_SPANS:
-        raise ValueError(f"tables of rectangles need a grid of at most {_MOST_TILES_FOR_SPANS} tiles")
     touched = touched_range(grid, *map(F.col, BOUNDS))
     ix0, iy0, ix1, iy1 = map(F.col, touched)
-    span = grid.tile_number(ix0, iy0) * grid.tile_count + grid.tile_number(ix1, iy1)
+    span = span_number(grid, ix0, iy0, ix1, iy1)
     covers_tiles = is_finite(*BOUNDS) & (ix0 <= ix1) & (iy0 <= iy1)
     spanned = areas.withColumns(touched).withColumn("span", F.when(covers_tiles, span)).drop(*touched)
     return evaluate_once(spanned, "span")
 
 
+def span_number(grid: Grid, ix0: Column, iy0: Column, ix1: Column, iy1: Column) -> Column:
+    """The `span` that reaches from one tile to another."""
+    if grid.tile_count > _MOST_TILES_FOR_SPANS:
+        raise ValueError(f"tables of rectangles need a grid of at most {_MOST_TILES_FOR_SPANS} tiles")
+    return grid.tile_number(ix0, iy0) * grid.tile_count + grid.tile_number(ix1, iy1)
+
+
 def span_range(grid: Grid) -> dict[str, Column]:
     """The `ix0`, `iy0`, `ix1` and `iy1` that a row's `span` stands for."""
     ix0, iy0 = grid.tile_of(F.expr(f"span div {grid.tile_count}"))

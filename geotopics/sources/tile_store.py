@@ -37,7 +37,7 @@ class TileStore:
         """The grid that the stored tiles were built on."""
         if "grid" in self._built().notes:
             return Grid(**self.output.notes["grid"])
-        held = set(self._grids().values())
+        held = set(self.merged_grids().values())
         if len(held) != 1 and self._choice not in held:
             raise ValueError(f"choose one of the grids that {self._path} holds: {', '.join(sorted(map(str, held)))}")
         return held.pop() if len(held) == 1 else self._choice
@@ -46,7 +46,7 @@ class TileStore:
         """The weight of every tile and keyword."""
         rows, parts = self._built().read(), len(self.output.folders())
         if "grids" in self.output.notes:
-            chosen = [number for number, grid in self._grids().items() if grid == self.grid]
+            chosen = [number for number, grid in self.merged_grids().items() if grid == self.grid]
             rows, parts = rows.where(F.col("grid_id").isin(chosen)), len(chosen)
         rows = rows.select(*TILE, "keyword", "weight")
         return keyword_weights(rows, TILE) if parts > 1 else rows
@@ -57,7 +57,11 @@ class TileStore:
 
     def save(self, weights: DataFrame, grid: Grid) -> TileStore:
         """Replace the tiles and the grid together, and forget what was noted about the earlier ones."""
-        self.output.replace(weights.orderBy(*TILE, "keyword"), grid=asdict(grid))
+        return self.save_sorted(weights.orderBy(*TILE, "keyword"), grid)
+
+    def save_sorted(self, weights: DataFrame, grid: Grid) -> TileStore:
+        """`save` without a shuffle, for weights that are in tile order already, such as those of another store."""
+        self.output.replace(weights, grid=asdict(grid))
         return self
 
     def save_merged(self, weights: DataFrame, grids: dict[int, Grid]) -> TileStore:
@@ -79,7 +83,8 @@ class TileStore:
         self.output.append(weights.sortWithinPartitions(*TILE), step, _summed_and_sorted, grid=asdict(grid))
         return self
 
-    def _grids(self) -> dict[int, Grid]:
+    def merged_grids(self) -> dict[int, Grid]:
+        """The grids that were given to `save_merged`."""
         return {int(number): Grid(**grid) for number, grid in self.output.notes["grids"].items()}
 
     def _built(self) -> Output:
