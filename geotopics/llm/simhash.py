@@ -5,7 +5,8 @@ most d bits agree on all but d of the blocks that they are cut into. So only tho
 a choice of blocks with the same bits in them, are compared.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
@@ -26,6 +27,7 @@ MAX_DISTANCE = 3
 
 _BITS = 64
 _SEED = 42
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _BUCKET = ["mask", "masked"]
 _BUCKET_LIMIT = 2048
 _CHANCE_NEIGHBOURS = 16
@@ -128,11 +130,23 @@ def _with_first_of_group(prints: DataFrame, order: str, max_distance: int) -> Da
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted, strict=False)), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    votes, count = np.zeros(_BITS, np.uint32), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(votes > count // 2), "little", signed=True)
+
+
+def _shingles_by_stretch(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, in stretches that end between words, so that memory does not grow with its length."""
+    words, seen = [], 0
+    for stretch in _STRETCH.finditer(text):
+        fresh = stretch[0].lower().split()
+        words, seen = words[max(len(words) - shingle_words + 1, 0) :] + fresh, seen + len(fresh)
+        yield map(b" ".join, zip(*(islice(words, shift, None) for shift in range(shingle_words)), strict=False))
+    if 0 < seen < shingle_words:
+        yield [b" ".join(words)]
 
 
 def _in_buckets(prints: DataFrame, masks: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import re
+import tracemalloc
 from itertools import combinations
 from random import Random
 
@@ -8,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from geotopics.llm import jobs
-from geotopics.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from geotopics.llm.simhash import _simhash, close_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, prose, table, with_clashes
 from tests.support import assert_same_rows, frame, rows
 
@@ -42,6 +43,23 @@ def brute_force(records):
     return [(n, bits, min((m for m, other in named if other in group[bits]), default=None)) for n, bits in printed]
 
 
+@pytest.mark.parametrize("filler", [" ", "x", "\n\x1c", "é "])
+@pytest.mark.parametrize("length", [65_535, 65_536, 140_000])
+def test_shingles_reach_across_the_stretches_of_a_long_text(filler, length):
+    gap = (filler * length)[:length]
+    for text in (gap, f"A{gap}b", f"a{gap}B\t{gap}c d"):
+        assert _simhash(text.encode(), 3) & ALL_BITS == simhash(text)
+
+
+def test_a_fingerprint_takes_less_memory_than_a_long_text():
+    text = prose(1, 1000).encode() * 600
+    tracemalloc.start()
+    _simhash(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 def test_sample_groups_are_those_of_all_pairs(spark, sample_dir):
     expected = brute_force((row["doc_id"], row["text"]) for row in table(sample_dir, "documents"))
     assert sum(doc_id != first for doc_id, _, first in expected) > 50
