@@ -1,6 +1,7 @@
 """Token counts by byte-pair merging with a heap and a linked list. No token ids are ever made."""
 
 import heapq
+from array import array
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,7 +25,7 @@ class Vocabulary:
     """A byte-pair vocabulary: its text normaliser, the rank of each piece, and the byte pairs to cut between."""
 
     normalizer: SentencePieceProcessor
-    ranks: dict[str, float]
+    ranks: dict[str, int]
     breaks: np.ndarray
 
     def count_segment(self, segment: str) -> int:
@@ -33,21 +34,23 @@ class Vocabulary:
         if size == 1:
             return 1 if segment in self.ranks else len(segment.encode())
         # A symbol is known by where it starts. `following` holds where it ends, or 0 once it has been absorbed.
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        pairs = ((rank_of(segment[left : left + 2]), left, left + 1, left + 2) for left in range(size - 1))
-        heap = [pair for pair in pairs if pair[0] is not None]
+        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+        # A pair is the one number rank * size + start, so the lowest rank comes first, and then the leftmost.
+        ranks = (rank_of(segment[left : left + 2]) for left in range(size - 1))
+        heap = [rank * size + left for left, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(heap)
         merges = 0
         while heap:
-            _, left, right, end = heapq.heappop(heap)
-            if following[left] != right or following[right] != end:
+            rank, left = divmod(heapq.heappop(heap), size)
+            right = following[left]
+            if not 0 < right < size or rank_of(segment[left : (end := following[right])]) != rank:
                 continue
             following[left], following[right], preceding[end] = end, 0, left
             merges += 1
             if left and (rank := rank_of(segment[preceding[left] : end])) is not None:
-                heapq.heappush(heap, (rank, preceding[left], left, end))
+                heapq.heappush(heap, rank * size + preceding[left])
             if end < size and (rank := rank_of(segment[left : following[end]])) is not None:
-                heapq.heappush(heap, (rank, left, end, following[end]))
+                heapq.heappush(heap, rank * size + left)
         unknown = [char for at, char in enumerate(segment) if char not in self.ranks and following[at] == at + 1]
         return size - merges + len("".join(unknown).encode()) - len(unknown)
 
@@ -97,8 +100,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     """
     model = SentencePieceProcessor(model_file=str(path))
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ordinary = (piece for piece in range(model.get_piece_size()) if not any(test(piece) for test in special))
-    ranks = {model.id_to_piece(piece).replace(_SPACE_MARK, " "): -model.get_score(piece) for piece in ordinary}
+    ordinary = [piece for piece in range(model.get_piece_size()) if not any(test(piece) for test in special)]
+    spellings = (model.id_to_piece(piece).replace(_SPACE_MARK, " ") for piece in ordinary)
+    _, places = np.unique([-model.get_score(piece) for piece in ordinary], return_inverse=True)
+    ranks = dict(zip(spellings, places.tolist(), strict=True))
 
     breaks = np.ones((256, 256), bool)
     breaks[:, 0x80:0xC0] = False  # These bytes continue a character.

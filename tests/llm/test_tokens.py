@@ -1,6 +1,7 @@
 """Token counts against the tokenizer's own library."""
 
 import os
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -32,6 +33,15 @@ def test_tied_pairs_merge_from_the_left(vocabulary):
     assert counts.tolist() == [len(vocabulary.normalizer.encode(text)) for text in texts]
 
 
+def test_a_long_run_without_a_break_is_merged_in_little_memory(vocabulary):
+    run = "a" * 30_000
+    tracemalloc.start()
+    count = vocabulary.count_segment(run)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == len(run) // 8 and peak < 100 * len(run)
+
+
 def test_odd_rows_and_no_rows_are_counted(spark, vocabulary):
     counted = count_tokens(with_clashes(documents(spark, ODD_ROWS), "n_tokens", "N_BYTES"), vocabulary)
     expected = [(n, len((text or "").encode()), len(vocabulary.normalizer.encode(text or ""))) for n, text in ODD_ROWS]
