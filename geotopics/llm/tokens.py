@@ -17,6 +17,7 @@ from geotopics.llm.words import cut_bytes
 _SPACE_MARK = "▁"
 _REMEMBERED_SEGMENTS = 1 << 19
 _REMEMBERED_BYTES = 64
+_LONG_RUN = 256
 _PROBE_STEP = 16
 
 
@@ -33,17 +34,18 @@ class Vocabulary:
         rank_of, size = self.ranks.get, len(segment)
         if size == 1:
             return 1 if segment in self.ranks else len(segment.encode())
+        # A list is faster for a word, but takes ten times the memory of an array for a long run.
+        places = array("i", range(-1, size + 2)) if size > _LONG_RUN else list(range(-1, size + 2))
         # A symbol is known by where it starts. `following` holds where it ends, or 0 once it has been absorbed.
-        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+        following, preceding = places[2:], places
         # A pair is the one number rank * size + start, so the lowest rank comes first, and then the leftmost.
-        ranks = (rank_of(segment[left : left + 2]) for left in range(size - 1))
-        heap = [rank * size + left for left, rank in enumerate(ranks) if rank is not None]
+        heap = [rank * size + at for at in range(size - 1) if (rank := rank_of(segment[at : at + 2])) is not None]
         heapq.heapify(heap)
         merges = 0
         while heap:
-            rank, left = divmod(heapq.heappop(heap), size)
-            right = following[left]
-            if not 0 < right < size or rank_of(segment[left : (end := following[right])]) != rank:
+            pair = heapq.heappop(heap)
+            right = following[left := pair % size]
+            if not 0 < right < size or rank_of(segment[left : (end := following[right])]) != pair // size:
                 continue
             following[left], following[right], preceding[end] = end, 0, left
             merges += 1
