@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.llm.columns import as_lists, from_lists, text_record, with_fields
+from geotopics.llm.columns import as_lists, from_lists, text_or_empty, text_record, with_fields
 from geotopics.llm.training import labelled_sample, sigmoid, sum_over_parts
 from geotopics.llm.words import ALPHANUMERIC, split_words
-from geotopics.plans.lineage import cached
+from geotopics.plans.lineage import cached, materialize
 
 _WORD_BITS = 40
 # Rates are per this many words. Each text is padded with a few more, which tempers those of very short ones.
@@ -54,26 +54,25 @@ def train_severity_model(
     label_col: str = "severity",
     escalate_at: Sequence[int] = (),
     max_rows: int = 40_000,
-    max_words: int = 4096,
     l2: float = 1.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> SeverityModel:
-    """Learn from at most `max_rows` documents that `labels` grades with whole numbers from 0 (harmless) up.
+    """Learn from at most `max_rows` different texts that `labels` grades with whole numbers from 0 (harmless) up.
 
-    The features are the `max_words` words whose presence says most about the label. Null and negative
-    labels are ignored, and of several labels the highest counts. With a single grade the model always
-    gives that grade, and with none it gives 0.
+    The features are all the words whose presence is significantly tied to the label. A label holds for
+    every text with its id, and equal texts count once. Null and negative labels are ignored, and of a
+    text's several labels the highest counts. With a single grade the model always gives that grade, and
+    with none it gives 0.
 
     Where annotators only flagged texts, `escalate_at` makes grades of the flags: a flagged text goes up
     one grade for each of these numbers of different abusive words that it reaches. A word is abusive
     if nine in ten labelled texts that contain it are flagged.
     """
-    grade = F.col(label_col).cast("int")
-    sample = labelled_sample(docs, labels.where(grade >= 0), F.max(grade), max_rows, id_col, text_col)
+    sample = _distinct_sample(docs, labels, F.col(label_col).cast("int"), max_rows, id_col, text_col)
     vectors = text_record("text", _word_vectors, "words array<long>, values array<double>")
     with cached(with_fields(sample, vectors).drop("text")) as worded:
-        words, scales, abusive = _telling_words(worded, max_words)
+        words, scales, abusive = _telling_words(worded)
         encode = partial(_encode, words, abusive, np.sort(escalate_at))
         with cached(worded.mapInArrow(encode, "grade long, columns array<long>, values array<double>")) as examples:
             counts = dict(sorted(examples.groupBy("grade").count().collect())) or {0: 1}
@@ -108,6 +107,17 @@ def score_toxicity(
     return with_fields(docs, text_record(text_col, kernel, schema))
 
 
+def _distinct_sample(
+    docs: DataFrame, labels: DataFrame, grade: Column, max_rows: int, id_col: str, text_col: str
+) -> DataFrame:
+    """A labelled sample drawn by a hash of the text, so that copies neither fill it nor outvote other texts."""
+    doc_id, text = F.col(id_col).cast("string").alias("id"), text_or_empty(text_col)
+    texts = docs.select(doc_id, F.xxhash64(text).alias("digest"), text.alias("text"))
+    grades = labels.where(grade >= 0).groupBy(doc_id).agg(F.max(grade).alias("grade"))
+    graded = materialize(texts.select("id", "digest").distinct().join(grades, "id").drop("id"))
+    return labelled_sample(texts.drop("id"), graded, F.max("grade"), max_rows, "digest", "text")
+
+
 def _word_values(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each different word of each text: the text's number, the word's hash and its value."""
     words = split_words(texts, ALPHANUMERIC)
@@ -130,7 +140,7 @@ def _find(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return known, columns[known]
 
 
-def _telling_words(worded: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _telling_words(worded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words that a G-test ties to harm or its absence, the prior scale of their weights, and which are abusive.
 
     The scale is the log odds ratio, as in Wang and Manning, "Baselines and Bigrams" (2012).
@@ -145,9 +155,8 @@ def _telling_words(worded: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
 
     share = F.col("share")
     tested = counted.withColumn("g", 2 * F.col("texts") * (surprise(share, base) + surprise(1 - share, 1 - base)))
-    chosen = sorted(tested.where(F.col("g") >= _SIGNIFICANCE).orderBy(F.desc("g"), "word").limit(max_words).collect())
-    words = np.array([row.word for row in chosen], np.int64)
-    texts, shares = (np.array([row[name] for row in chosen], float) for name in ("texts", "share"))
+    chosen = tested.where(F.col("g") >= _SIGNIFICANCE).drop("g").toArrow().sort_by("word")
+    words, texts, shares = (chosen[name].to_numpy() for name in ("word", "texts", "share"))
     odds_ratios = (texts * shares + base) * (1 - base) / ((texts * (1 - shares) + 1 - base) * base)
     return words, np.abs(np.log(odds_ratios)), shares >= _ABUSIVE_SHARE
 

@@ -64,6 +64,31 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, samples)
     assert {grade for *_, grade in scored} == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize("exact", [True, False], ids=["exact copies", "near copies"])
+def test_rare_insults_are_caught_beside_many_copies_of_a_long_document(spark, exact):
+    # The insults are made up for the test. Each is in only eight texts.
+    insults = [f"zarg{letter} " * 3 for letter in "abcdefghijklmno"]
+    rude = [(n, insults[n % 15] + prose(n, 40)) for n in range(120)]
+    long = " ".join(f"word{n}" for n in range(6000))
+    copies = [(n, long if exact else f"{long} page{n}") for n in range(400, 500)]
+    texts = rude + [(n, prose(n, 40)) for n in range(120, 400)] + copies
+    model = train_severity_model(documents(spark, texts), frame(spark, LABELS, [(n, int(n < 120)) for n, _ in texts]))
+
+    fresh = [opening + prose(1000 + n, 40) for n, opening in enumerate(insults + [""] * 15)] + [long]
+    scored = rows(score_toxicity(documents(spark, list(enumerate(fresh))), model), "doc_id", "toxic")
+    assert scored == [(n, n < 15) for n in range(31)]
+    assert len(model.words) < 100 if exact else len(model.words) > 6000
+
+
+def test_copies_take_one_place_in_the_sample_with_their_highest_grade(spark):
+    texts, grades = graded(range(40))
+    copies, marks = [(n, prose(0)) for n in range(100, 400)], [(n, 7 * (n == 250)) for n in range(100, 400)]
+    crowded = train_severity_model(documents(spark, texts + copies), frame(spark, LABELS, grades + marks), max_rows=41)
+    single = train_severity_model(documents(spark, texts + copies[:1]), frame(spark, LABELS, [*grades, (100, 7)]))
+    assert crowded.grades.tolist() == [0, 1, 2, 5, 7] and crowded.words.tolist() == single.words.tolist()
+    assert crowded.thresholds == pytest.approx(single.thresholds)
+
+
 def test_odd_rows_are_harmless(spark, model):
     scored = score_toxicity(with_clashes(documents(spark, ODD_ROWS), "toxic", "Severity"), model)
     assert rows(scored, "toxic", "grade", "key") == [(False, 0, "mine")] * len(ODD_ROWS)
