@@ -7,6 +7,7 @@ in gives no documents out. Each operator's docstring has the details.
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,8 @@ from geotopics.llm.simhash import drop_near_duplicates
 from geotopics.plans.lineage import scratch_folder
 from geotopics.session import build_session
 
-# The mix takes this share of the clean tokens, which leaves room to reach its weights without repeating a document.
-MIX_SIZE = 0.7
+# A language is reported if it misses its target by more than this share of the mix's tokens.
+MIX_TOLERANCE = 0.005
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +40,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the languages that exceed their target weights."""
+    """Thin out the languages that exceed their target weights, only as far as the scarcest one requires.
+
+    No document is repeated. Targets that cannot be met, such as that of an absent language, give a `RuntimeWarning`.
+    """
     model = jobs.language_model(spark, sf_dir)
-    return resample(docs, fit_mixture(docs, model, jobs.LANGUAGE_WEIGHTS, size=MIX_SIZE, max_rate=1))
+    mixture = fit_mixture(docs, model, jobs.LANGUAGE_WEIGHTS, size=None, max_rate=1)
+    if missed := mixture.missed(MIX_TOLERANCE):
+        gaps = (f"{name} gets {mixture.expected[name]:.0f} tokens, not {mixture.wanted[name]:.0f}" for name in missed)
+        warnings.warn(f"the mix misses its targets: {'; '.join(gaps)}", RuntimeWarning, stacklevel=2)
+    return resample(docs, mixture)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

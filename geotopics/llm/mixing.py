@@ -63,6 +63,11 @@ class Mixture:
     wanted: dict[str, float]
     expected: dict[str, float]
 
+    def missed(self, tolerance: float) -> list[str]:
+        """The domains whose expected tokens miss the wanted ones by more than `tolerance` times all tokens wanted."""
+        slack = tolerance * sum(self.wanted.values())
+        return [domain for domain, tokens in self.wanted.items() if abs(self.expected[domain] - tokens) > slack]
+
 
 def train_domain_model(
     docs: DataFrame,
@@ -94,7 +99,7 @@ def fit_mixture(
     model: DomainModel,
     targets: Mapping[str, float],
     *,
-    size: float = 1.0,
+    size: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 5e-4,
     text_col: str = "text",
@@ -104,15 +109,21 @@ def fit_mixture(
     A domain without a target gets weight 0. Targets that cannot be met are approached as closely as the
     bounds allow; compare `expected` with `wanted`. Each step is one pass over all documents' posteriors,
     and the descent ends when no step moves a total by more than `tolerance` times the tokens wanted.
+
+    With `size=None` the mix is as large as its scarcest domain allows at `max_rate`. A domain that is no
+    document's likeliest misses its target at any size, so it does not shrink the mix.
     """
     weights = np.array([targets.get(domain, 0) for domain in model.domains], float)
     if set(targets) - set(model.domains) or not np.isfinite(weights).all() or weights.min() < 0 or not weights.any():
         raise ValueError("targets must give the model's domains weights that are not negative and not all zero")
-    if min(size, max_rate, tolerance) <= 0:
+    if min(max_rate, tolerance) <= 0 or (size is not None and size <= 0):
         raise ValueError("size, max_rate and tolerance must be positive")
 
+    rated = with_fields(docs.select(text_col), _rated(model, Descent(1, max_rate), text_col))
+    members = stored(rated.drop(text_col, "rate"))
+    if size is None:
+        size = max_rate * _least_supply(members, weights / weights.sum())
     descent = Descent(min(size, max_rate), max_rate)
-    members = stored(with_fields(docs.select(text_col), _rated(model, descent, text_col)).drop(text_col, "rate"))
     totals = earlier = _expected_tokens(members, descent, len(weights))
     available = totals / descent.start
     wanted = size * available.sum() * weights / weights.sum()
@@ -168,6 +179,16 @@ def _rated(model: DomainModel, descent: Descent, text_col: str) -> Column:
     return text_record(text_col, kernel, "n_tokens long, posteriors array<double>, rate double")
 
 
+def _least_supply(members: DataFrame, shares: np.ndarray) -> float:
+    """The least ratio of a domain's share of the tokens to its target share, among those with documents, or else 1."""
+    tokens, posteriors = F.col("n_tokens"), [F.col("posteriors")[domain] for domain in range(len(shares))]
+    totals = F.array(*(F.zeroifnull(F.sum(tokens * posterior)) for posterior in posteriors))
+    leads = F.array(*(F.count_if(posterior == F.array_max("posteriors")) for posterior in posteriors))
+    available, documents = map(np.array, members.where(tokens > 0).agg(totals, leads).first())
+    limiting = (shares > 0) & (documents > 0)
+    return float((available[limiting] / shares[limiting]).min() / available.sum()) if limiting.any() else 1.0
+
+
 def _expected_tokens(members: DataFrame, descent: Descent, domains: int) -> np.ndarray:
     def rates(posteriors: pa.Array) -> pa.Array:
         return pa.array(descent.rates(from_lists(posteriors)[0].reshape(-1, domains)))

@@ -5,10 +5,36 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from geotopics.llm import jobs
-from tests.llm.support import ODD_ROWS, documents, table, with_clashes
-from tests.support import rows
+from geotopics.llm.mixing import train_domain_model
+from tests.llm.support import ODD_ROWS, documents, prose, table, with_clashes
+from tests.support import frame, rows
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
+# The words of these languages are made up for the test.
+SYLLABLES = {"en": ["ba", "be"], "de": ["xu", "zy"], "fr": ["qa", "qo"], "es": ["mi", "no"]}
+
+
+def in_languages(spark, counts):
+    langs = [lang for lang, count in counts.items() for _ in range(count)]
+    records = [(n, prose(n, 50, SYLLABLES[lang]), lang) for n, lang in enumerate(langs)]
+    return frame(spark, "doc_id bigint, text string, lang string", records)
+
+
+@pytest.fixture(scope="module")
+def language_model(spark):
+    docs = in_languages(spark, dict.fromkeys(SYLLABLES, 500))
+    return train_domain_model(docs, docs, list(SYLLABLES), label_col="lang")
+
+
+@pytest.fixture
+def mixed_counts(spark, language_model, monkeypatch):
+    """Mix so many equally long documents of each language, and count those that are kept."""
+    monkeypatch.setattr(jobs, "language_model", lambda *_: language_model)
+
+    def run(counts):
+        return dict(rows(corpus_pipeline.mix(spark, in_languages(spark, counts), "").groupBy("lang").count()))
+
+    return run
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
@@ -29,6 +55,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
     assert shares == pytest.approx(jobs.LANGUAGE_WEIGHTS, abs=0.05)
 
 
+@pytest.mark.filterwarnings("error:the mix misses")
+def test_a_corpus_that_is_at_its_targets_is_not_thinned(mixed_counts):
+    counts = {"en": 500, "de": 190, "fr": 190, "es": 120}
+    assert mixed_counts(counts) == pytest.approx(counts, rel=0.03)
+
+
+@pytest.mark.filterwarnings("error:the mix misses")
+def test_the_scarcest_language_sets_the_size_of_the_mix(mixed_counts):
+    kept = mixed_counts({"en": 6000, "de": 900, "fr": 860, "es": 240})
+    assert kept == pytest.approx({"en": 1000, "de": 380, "fr": 380, "es": 240}, rel=0.1)
+
+
+def test_an_absent_language_is_reported_and_does_not_empty_the_mix(mixed_counts):
+    counts = {"en": 500, "de": 190, "fr": 190}
+    with pytest.warns(RuntimeWarning, match="misses its targets: es gets"):
+        assert mixed_counts(counts) == pytest.approx(counts, rel=0.03)
+
+
 @pytest.mark.parametrize("records", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=NAMES)
 def test_a_stage_takes_odd_rows_and_leaves_their_columns(spark, sample_dir, name, stage, records):
