@@ -31,7 +31,7 @@ _SIGNS = {
 _PERSONAL = {
     "email": (
         "?????.????@??????.com", "????##@mail.?????.org", "????é?@???ü??.de", "?????? [at] ????? [dot] net",
-        "????.???(at)???????.fr", "????? at ?????? dot com", "???_??? @ ?????.es",
+        "????.???(at)???????.fr", "????? at ?????? dot com", "???_??? @ ?????.es", "???? at ???????(dot)com",
     ),
     "ip": ("%#.1##.##.#", "1##.##.1##.1##", "2~~~:~~~:~~~~::~~~~:~~", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"),
     "card": (
@@ -48,6 +48,7 @@ _PERSONAL = {
 }
 # Forms that are personal after a cue for their kind, and harmless otherwise.
 _AMBIGUOUS = {
+    "email": ("???? at ???????.com", "????????? at ???.??????.org", "????? at ?????.??"),
     "phone": ("%#########", "%##-####", "%## ### ###"),
     "national_id": ("%########",),
     "secret": ("~" * 18, "~" * 32, "~" * 40, "~" * 64, "*" * 12, "??????##!"),

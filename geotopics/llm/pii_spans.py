@@ -34,7 +34,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGITS = re.compile(r"[0-9]+")
 _NUMBER_RUN = re.compile(r"[0-9]++(?:[ ./()-]{1,3}+[0-9]++)*+")
-_MAIL_HINT = re.compile(r"@|[\[({][aA][tT][\])}]| dot | DOT ")
+# Every loose address has one of these, so a text without any need not be searched.
+_MAIL_HINT = re.compile(r"@|[\[({]at[\])}]| at ", re.IGNORECASE)
 _LOOSE_EMAIL = re.compile(
     r"(?<![\w.%+-])[\w.%+-]++(?: ?(?:@|[\[({]at[\])}]) ?| at )[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\w-]++)++",
     re.IGNORECASE,

@@ -3,13 +3,14 @@
 import hashlib
 import re
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from geotopics.llm import jobs
+from geotopics.llm import jobs, pii_spans
 from geotopics.llm.pii import SpanModel, find_personal_data, redact, train_span_model
 from geotopics.llm.pii_examples import plant_examples
 from geotopics.llm.pii_spans import candidate_spans, span_features, strict_spans
@@ -75,11 +76,30 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - start < 5
 
 
+def test_the_quick_look_for_addresses_loses_no_candidate(monkeypatch):
+    ats = ["@", " @ ", " at ", " At ", " AT ", "[at]", " (At) ", "{AT}"]
+    dots = [".", " dot ", " Dot ", " DOT ", " [dot] ", "(dot)", "{Dot}"]
+    texts = [f"jane{at}example{dot}com" for at, dot in product(ats, dots)]
+    proposed = list(map(candidate_spans, texts))
+    assert all(("email", 0, len(text)) in spans for text, spans in zip(texts, proposed, strict=True))
+    monkeypatch.setattr(pii_spans, "_MAIL_HINT", re.compile(""))
+    assert proposed == list(map(candidate_spans, texts))
+
+
 def test_the_trees_add_loose_forms_and_leave_look_alikes(spark, model):
     records = list(enumerate([*REDACTIONS, *HARMLESS, None]))
     assert rows(redact(documents(spark, records), model)) == [(n, REDACTIONS.get(text, text)) for n, text in records]
 
 
+def test_spelled_out_addresses_are_redacted_but_mentions_of_sites_are_not(spark, model):
+    spelled = ["jane at example [dot] com", "jane at example(dot)com", "Jane At Example Dot Com"]
+    expected = {f"ask {address} today": "ask [EMAIL] today" for address in spelled}
+    expected["write to jane at example.com today"] = "write to [EMAIL] today"
+    mentions = ["now available at example.com", "look at www.example.org", "look at setup.py"]
+    expected |= {text: text for text in mentions}
+    assert rows(redact(documents(spark, list(enumerate(expected))), model)) == list(enumerate(expected.values()))
+
+
 def test_values_that_training_never_saw_are_found(spark, model):
     fresh = plant_examples(documents(spark, [(n, prose(n)) for n in range(50)]), count=9000).offset(8000)
     found = find_personal_data(fresh.select("text", F.col("spans").alias("truth")), model)
