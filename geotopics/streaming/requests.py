@@ -3,7 +3,7 @@
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,33 +15,65 @@ from geotopics.operators.requests import parse_requests, rejected_requests
 from geotopics.operators.weights import keyword_weights, summarize
 from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import cached, materialize, materialize_measured
+from geotopics.sources.arrivals import Arrivals
 from geotopics.sources.ledgers import not_yet_in
 from geotopics.sources.outputs import Output, Step, Workspace
 from geotopics.sources.tile_store import check_grid
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
 
 _DAY_TILE = ["day", *TILE]
+_POST_KEYS = ["post_id", "received_at"]
 
 
 def refresh_midnight_tiles(posts: DataFrame, grid: Grid, out: Workspace) -> None:
     """Publish in `midnight_tiles` the tile weights of all posts received up to the end of each `day`.
 
-    Days before the last published one are final. Their sum is kept in `final_totals`, so a refresh reads
-    no post of theirs. Only keywords that can be a rectangle's main topic are published, which makes a
-    day small enough to read for every batch.
+    Days before the last published one are final. Their sum is kept in `final_totals`, so a refresh counts
+    no post of theirs again. Posts that the table gains for such days join that sum, and count from the last
+    published day on. `posts` comes straight from a file reader, as `Arrivals` needs it. Only keywords that
+    can be a rectangle's main topic are published, which makes a day small enough to read for every batch.
     """
     midnights, totals = _midnight_tiles(out), out.output("final_totals")
     check_grid(midnights, grid)
-    if totals.exists:
-        posts = posts.where(F.col("received_at") >= moment(totals.notes["before"]))
-    received = tiled_posts(posts, grid).withColumn("day", day_of("received_at"))
-    increments = totals.with_stored(occurrence_weights(received, _DAY_TILE))
+    # Receipts count only once the totals name their load, so a failure between the two writes loses no post.
+    receipts, loads = out.output("post_receipts"), totals.notes.get("loads", [])
+    arrivals = Arrivals(posts, _POST_KEYS, receipts.read().where(F.col("load").isin(loads)) if loads else None)
+
+    def weights(chosen: DataFrame, day: Column) -> DataFrame:
+        return occurrence_weights(tiled_posts(chosen, grid).withColumn("day", day), _DAY_TILE)
+
+    if before := totals.notes.get("before"):
+        is_open = F.col("received_at") >= moment(before)
+        gained = weights(_within_own_times(arrivals.new_rows.where(~is_open)), F.lit(before).cast("date"))
+        # Without receipts all posts are new, and the final days have just been counted afresh.
+        final = totals.with_stored(gained) if loads else gained
+        increments = weights(posts.where(is_open), day_of("received_at")).union(final)
+    else:
+        increments = weights(posts, day_of("received_at"))
     daily, measured = materialize_measured(keyword_weights(increments, _DAY_TILE), days=F.collect_set("day"))
     due = sorted(measured["days"])
     midnights.replace_partitions(_leaders_so_far(daily, due).hint("rebalance", "day"), due, grid=asdict(grid))
     if len(due) > 1:
         final = daily.where(F.col("day") < due[-1]).withColumn("day", F.lit(due[-1]))
-        totals.replace(keyword_weights(final, _DAY_TILE), before=due[-1].isoformat())
+        before = due[-1].isoformat()
+    if before:
+        totals.replace(keyword_weights(final, _DAY_TILE), before=before, loads=_record(receipts, arrivals, loads))
+
+
+def _within_own_times(posts: DataFrame) -> DataFrame:
+    """The same posts, bounded by their own range of `received_at`, so that the scan can skip the table's others."""
+    received = F.col("received_at")
+    first, last = posts.agg(F.min(received).cast("string"), F.max(received).cast("string")).first()
+    return posts.where(received.between(moment(first), moment(last)))
+
+
+def _record(receipts: Output, arrivals: Arrivals, loads: list[int]) -> list[int]:
+    """Append the new receipts as a numbered load, and return the loads that together describe the table."""
+    load = receipts.notes.get("load", 0) + 1
+    added, kept = (arrivals.all_receipts, []) if arrivals.rewritten else (arrivals.added_receipts, loads)
+    needed = F.col("load").isin(*loads, load)
+    receipts.append(added.withColumn("load", F.lit(load)), condense=lambda rows: rows.where(needed), load=load)
+    return [*kept, load]
 
 
 def _leaders_so_far(daily: DataFrame, days: list[date]) -> DataFrame:

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from geotopics import Box
+from geotopics.jobs.streams import stream_answer_requests
 from geotopics.presets import ITALY
 from geotopics.schemas import INPUT_TABLES
+from geotopics.sources.folders import Folder
+from geotopics.sources.inputs import read_input
 from geotopics.sources.tile_store import TileStore
 from geotopics.streaming import alerts, bursts, requests, tiles, windows
-from tests.support import area, at, frame, point, post, rows
+from tests.support import area, at, frame, point, post, rows, write_tables
 
 
 @pytest.fixture
@@ -101,6 +104,48 @@ def test_a_midnight_refresh_needs_no_post_of_a_final_day(spark, out):
     assert midnights == [(at(days=n).date(), n + 1) for n in range(4)]
 
 
+def test_later_requests_see_the_back_dated_posts_of_a_rewritten_table(spark, tmp_path, out):
+    posts = [post(n, (11, 46), "a", created_at=at(days=n)) for n in range(3)]
+    grown = posts + [post(9, (11, 46), "b", "b")] * 2
+    log = [(n, at(days=3), None, "/?x0=10&y0=45&x1=12&y1=47") for n in range(3)]
+    for asked, received in enumerate([posts, grown, grown], 1):
+        data_dir = write_tables(tmp_path, posts=received, request_log=log[:asked])
+        answers = stream_answer_requests(spark, data_dir, out.root)
+    assert rows(answers) == [(0, "a", 3), (1, "b", 4), (2, "b", 4)]
+
+
+def test_a_back_dated_file_counts_once_in_later_midnights_despite_a_failure(spark, tmp_path, out, monkeypatch):
+    write_text = Folder.write_text
+
+    def failing_write(folder, name, text):
+        if folder.path.endswith("final_totals"):
+            raise OSError("failure staged by the test")
+        write_text(folder, name, text)
+
+    def refresh(*days):
+        gained = [post(day, (11, 46), "a", created_at=at(days=day)) for day in days]
+        frame(spark, "posts", gained).write.parquet(f"{tmp_path}/posts.parquet", mode="append")
+        requests.refresh_midnight_tiles(read_input(spark, str(tmp_path), "posts"), ITALY, out)
+        return [weight for _, weight in rows(out.output("midnight_tiles", by="day").read(), "day", "weight")]
+
+    assert refresh(0, 1, 2) == [1, 2, 3]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged by the test"):
+        patch.setattr(Folder, "write_text", failing_write)
+        refresh(-1, 3)
+    assert refresh() == [1, 2, 4, 5]
+    assert refresh(1) == [1, 2, 4, 6]
+    assert refresh(4) == [1, 2, 4, 6, 7]
+
+
+def test_totals_without_receipts_are_counted_afresh(spark, out):
+    posts = [post(n, (11, 46), "a", created_at=at(days=n)) for n in range(3)]
+    requests.refresh_midnight_tiles(frame(spark, "posts", posts[1:]), ITALY, out)
+    totals = out.output("final_totals")
+    totals.replace(totals.read(), before=totals.notes["before"])
+    requests.refresh_midnight_tiles(frame(spark, "posts", posts), ITALY, out)
+    assert rows(out.output("midnight_tiles", by="day").read(), "weight") == [(1,), (3,)]
+
+
 def test_a_sliding_area_may_lie_outside_the_grid(deliver, out):
     start = partial(windows.track_sliding_area, box=Box(2, 48, 3, 49), grid=ITALY, out=out)
     deliver(start, "posts", [post(1, (2.35, 48.85), "a"), post(2, (3, 48.85), "b", "b")])
