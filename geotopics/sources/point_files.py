@@ -26,13 +26,17 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     The points of a very long line come in several rows.
     """
+    small, large = _lines_by_size(files)
+    return materialize(_parse(small)).unionByName(_parse_in_pieces(large))
 
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        return chosen.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_no", "line")).drop("file_text")
 
-    is_large = F.octet_length("file_text") > _PIECE_LENGTH
-    small, large = on_all_cores(files.where(~is_large)), files.where(is_large)
-    return materialize(_parse(lines_of(small))).unionByName(_parse_in_pieces(lines_of(large)))
+def parse_up_to_damage(files: DataFrame) -> DataFrame:
+    """`parse_files`, but a long damaged array keeps the points of its leading sound pieces, in `partial` rows.
+
+    Its `line` is then `partial` too: only the rest, from the comma that follows those points.
+    """
+    small, large = _lines_by_size(files)
+    return materialize(_parse(small)).withColumn("partial", F.lit(False)).unionByName(_parse_leading_pieces(large))
 
 
 def read_points(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
@@ -65,6 +69,17 @@ def write_points(points: DataFrame, path: str) -> Output:
     return Output(points.sparkSession, path, file_format="json").replace(json_safe(points))
 
 
+def _lines_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the small files, and those of the files that are worth cutting into pieces."""
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        return chosen.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_no", "line")).drop("file_text")
+
+    is_large = F.octet_length("file_text") > _PIECE_LENGTH
+    small, large = on_all_cores(files.where(~is_large)), files.where(is_large)
+    return lines_of(small), lines_of(large)
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Drop blank lines and replace the text of the others by their `points`. An unreadable `line` stays."""
     line, many, one = F.col("line"), F.col("many"), F.col("one")
@@ -80,15 +95,9 @@ def _parse_in_pieces(lines: DataFrame) -> DataFrame:
     Cuts are made where a point seems to begin. If every piece is a sound array, they were right and the
     line is sound too. Otherwise the line is parsed again as a whole.
     """
-    piece = rf'(?s).{{{_PIECE_LENGTH}}}.*?\}}(?=,\s*\{{"l(?:at|ng)")|.+'
-    pieces = F.when(_holds_array(), F.regexp_extract_all("line", F.lit(piece), 0)).otherwise(F.array("line"))
     hashed = lines.withColumn("line_hash", F.xxhash64("line"))
-    cut = hashed.withColumn("pieces", pieces).select("*", F.posexplode_outer("pieces").alias("offset", "piece"))
-    opened = F.when(F.col("offset") > 0, F.overlay("piece", F.lit("["), 1)).otherwise(F.col("piece"))
-    closed = F.concat(opened, F.when(F.col("offset") < F.size("pieces") - 1, "]").otherwise(""))
-    parsed, measured = materialize_measured(
-        _parse(spread(cut.withColumn("line", closed).select(hashed.columns))), failures=F.count_if(F.isnull("points"))
-    )
+    pieces = spread(_cut(hashed).select(hashed.columns))
+    parsed, measured = materialize_measured(_parse(pieces), failures=F.count_if(F.isnull("points")))
     if measured["failures"]:
         failed = Lookup(parsed.where(F.isnull("points")).select("line_hash").distinct())
         whole = _parse(failed.join(hashed, ["line_hash"], "left_semi"))
@@ -96,6 +105,46 @@ def _parse_in_pieces(lines: DataFrame) -> DataFrame:
     return parsed.drop("line_hash")
 
 
+def _parse_leading_pieces(lines: DataFrame) -> DataFrame:
+    """Like `_parse_in_pieces`, but only the rest of a line, from its first failed piece on, is parsed again.
+
+    The cuts before that piece were right, so the line is sound exactly if its rest is.
+    """
+    # A line and its pieces must agree on how many characters a broken one is.
+    valid = F.when(_holds_array(), F.make_valid_utf8("line")).otherwise(F.col("line"))
+    hashed, key = lines.withColumn("line", valid).withColumn("line_hash", F.xxhash64("line")), ["line_hash"]
+    pieces = spread(_cut(hashed).select(*hashed.columns, "offset", F.length("piece").alias("length")))
+    parsed, measured = materialize_measured(_parse(pieces), failures=F.count_if(F.isnull("points")))
+    columns = [*lines.columns, "points", "partial"]
+    if not measured["failures"]:
+        return parsed.withColumn("partial", F.lit(False)).select(columns)
+
+    stops = Lookup(parsed.where(F.isnull("points")).groupBy(key).agg(F.min("offset").alias("stop")))
+    marked, leads = stops.join(parsed, key, "left"), F.col("offset") < F.col("stop")
+    sizes = marked.where(F.isnotnull("stop")).select(*key, "offset", "length", "stop").distinct()
+    starts = Lookup(sizes.groupBy(key).agg(F.sum(F.when(leads, F.col("length")).otherwise(0)).alias("start")))
+
+    def opened_by(sign: str) -> Column:
+        return F.when(F.col("start") > 0, F.overlay("line", F.lit(sign), 1)).otherwise(F.col("line"))
+
+    rests = starts.join(hashed, key).withColumn("line", F.substr("line", F.col("start") + 1))
+    rests = materialize(_parse(rests.withColumn("line", opened_by("["))).withColumn("line", opened_by(",")))
+    rests = rests.withColumn("partial", F.isnull("points") & (F.col("start") > 0))
+    damaged = Lookup(rests.where("partial").select(*key, "partial").distinct())
+    kept = damaged.join(marked.where(F.isnull("stop") | leads), key, "left").fillna({"partial": False})
+    return kept.select(columns).union(rests.select(columns))
+
+
+def _cut(lines: DataFrame) -> DataFrame:
+    """A row for each `piece` of a line, with its `offset` among them, and as `line` the piece made a whole array."""
+    piece = rf'(?s).{{{_PIECE_LENGTH}}}.*?\}}(?=,\s*\{{"l(?:at|ng)")|.+'
+    pieces = F.when(_holds_array(), F.regexp_extract_all("line", F.lit(piece), 0)).otherwise(F.array("line"))
+    cut = lines.withColumn("pieces", pieces).select("*", F.posexplode_outer("pieces").alias("offset", "piece"))
+    opened = F.when(F.col("offset") > 0, F.overlay("piece", F.lit("["), 1)).otherwise(F.col("piece"))
+    closed = F.concat(opened, F.when(F.col("offset") < F.size("pieces") - 1, "]").otherwise(""))
+    return cut.withColumn("line", closed)
+
+
 def _holds_array() -> Column:
     return F.col("line").rlike(r"^\s*\[")
 

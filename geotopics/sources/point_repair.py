@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import stored
 from geotopics.schemas import POINT
-from geotopics.sources.point_files import parse_files
+from geotopics.sources.point_files import parse_up_to_damage
 from geotopics.sources.strict_json import with_json
 
 _LINE = ["file_id", "line_no"]
@@ -29,29 +29,29 @@ def repair_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     damaged lines give nothing. Every damaged line has one row of loss, whose `lost_text` is all that
     follows its last recovered point. A character that was cut in half reads as U+FFFD there.
     """
-    lines = parse_files(files)
+    lines = parse_up_to_damage(files)
     damaged = lines.where(F.isnull("points")).drop("points").withColumn("line", F.make_valid_utf8("line"))
     decoded = with_json(spread(_elements(damaged), *_LINE, "start"), "point", F.col("element"), POINT)
     elements = stored(decoded.drop("element"))
     stops = elements.where(F.isnull("point")).groupBy(*_LINE).agg(F.min("start").alias("stop"))
 
     rescued = lookup_join(elements, stops, _LINE).where(F.col("start") < F.col("stop"))
-    intact = lines.select("file_id", F.lit(False).alias("recovered"), F.inline("points"))
+    parsed = lines.select("file_id", F.col("partial").alias("recovered"), F.inline("points"))
     lost = damaged.join(stops, _LINE).withColumn("lost_text", F.substr("line", F.col("stop") + 1))
-    return intact.union(rescued.select("file_id", F.lit(True), "point.*")), lost.drop("line", "stop")
+    return parsed.union(rescued.select("file_id", F.lit(True), "point.*")), lost.drop("line", "partial", "stop")
 
 
 def _elements(lines: DataFrame) -> DataFrame:
     """The text of each leading whole `element` of a line's array, and then a null one for the line's rest.
 
-    `start` is where the element before it ended. Only this search for the boundaries is sequential;
-    the elements of a long line leave it in small batches, to be decoded by any task.
+    `start` is where the element before it ended. This search for the boundaries is sequential, but of a
+    `partial` line it gets only the rest. The elements leave it in small batches, to be decoded by any task.
     """
     fields = to_arrow_schema(StructType.fromDDL(_ELEMENT))
     opening, comma = re.compile(r"\s*\[[ \t\r]*(?=\{)"), re.compile(r"[ \t\r]*,[ \t\r]*(?=\{)")
 
-    def cut(file_id: int, line_no: int, line: str) -> Iterator[tuple]:
-        decoder, start, lead = json.JSONDecoder(parse_int=str), 0, opening.match(line)
+    def cut(file_id: int, line_no: int, line: str, partial: bool) -> Iterator[tuple]:
+        decoder, start, lead = json.JSONDecoder(parse_int=str), 0, (comma if partial else opening).match(line)
         while lead:
             try:
                 _, end = decoder.raw_decode(line, lead.end())
@@ -66,4 +66,4 @@ def _elements(lines: DataFrame) -> DataFrame:
         for some in batched(found, _ELEMENTS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=fields)
 
-    return lines.select(F.col("file_id").cast("bigint"), "line_no", "line").mapInArrow(cut_all, _ELEMENT)
+    return lines.select(F.col("file_id").cast("bigint"), "line_no", "line", "partial").mapInArrow(cut_all, _ELEMENT)

@@ -6,11 +6,12 @@ import pytest
 
 from geotopics.grid import Grid
 from geotopics.jobs.archives import collect_and_rebuild, repair_point_archive
+from geotopics.sources import point_files, point_repair
 from geotopics.sources.point_archive import PointArchive
 from geotopics.sources.point_files import read_points
 from geotopics.sources.point_repair import repair_files
 from geotopics.sources.tile_store import TileStore
-from tests.support import at, post, rows, write_tables
+from tests.support import at, frame, post, rows, write_tables
 
 ROME, MILAN = (12.5, 41.9), (9.2, 45.5)
 
@@ -93,6 +94,30 @@ def test_recovery_stops_at_the_first_thing_that_is_no_point(strained_spark, tmp_
     assert unreadable.read().isEmpty()
 
 
+def test_only_the_rest_of_a_long_cut_array_is_searched_by_one_task(spark, monkeypatch):
+    # The file is cut short on purpose.
+    text = "[" + ",".join(saved_point(number, 0, "a") for number in range(20_000)) + ',{"lat": 4'
+    search, searched = point_repair._elements, []
+    monkeypatch.setattr(point_repair, "_elements", lambda lines: searched.append(lines) or search(lines))
+    points, lost = repair_files(frame(spark, "point_files", files(text)))
+    assert rows(points, "lng", "recovered") == [(number, True) for number in range(20_000)]
+    assert rows(lost, "lost_text") == [(',{"lat": 4',)]
+    assert sum(len(line) for (line,) in rows(searched[0], "line")) < len(text) / 4
+
+
+def test_a_repair_in_pieces_equals_that_of_whole_lines(strained_spark, monkeypatch):
+    # The damage is made up for the test, as is the route, whose members invite cuts in the wrong places.
+    run = ", ".join(saved_point(number, 0, "😀},{") for number in range(5))
+    route = f'{{"lat": 50, "lng": 9, "route": [{run}]}}'
+    whole = f" [{run},{route},{run}]"
+    texts = [whole[:cut] for cut in range(2, len(whole) + 1)] + [f"{whole[:-9]}\r\n\n" * 2 + whole, whole, run]
+    texts += [f"[{run}{fault},{run}]" for fault in (',{"lat":"north"}', ",null", "]", ",", ',{"lat":NaN}', "\f")]
+    table = frame(strained_spark, "point_files", files(*texts))
+    expected = list(map(rows, repair_files(table)))
+    monkeypatch.setattr(point_files, "_PIECE_LENGTH", 90)
+    assert list(map(rows, repair_files(table))) == expected
+
+
 def test_a_long_array_that_is_cut_inside_a_character_is_recovered(spark):
     # The file is cut short on purpose.
     text = "[" + ",".join(saved_point(number, 0, "è") for number in range(10_000))
