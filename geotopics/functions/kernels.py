@@ -4,14 +4,17 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Tasks receive these functions by value, so executors need numpy and pandas but not this package.
+# Tasks receive these functions by value, so executors need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DENSE_ROWS = 2048
 _MEDIAN_PRECISION = 1e-6
 _MEDIAN_CUTS = 200
+_SCORES_PER_STEP = 1 << 16
 
 
 def column_products(entries: pd.DataFrame) -> pd.DataFrame:
@@ -65,3 +68,59 @@ def geometric_medians(xs: pd.Series, ys: pd.Series, masses: pd.Series) -> pd.Dat
         centres[open_] -= reach / 3
         axes[open_] = (axes[open_] + (3**-0.5 - 1) * reach[:, :, None] * normals[:, None, :]) * 2 * 3**-0.5
     return pd.DataFrame({"x": best[:, 0], "y": best[:, 1], "distance": least})
+
+
+def likeliest_tiles(posts: pa.Table, model: pa.Table, *, smoothings: list[float]) -> pa.Table:
+    """Replace each post's `keywords` by its best tile, as `guess0`, `guess1` and so on for each smoothing.
+
+    `model` has `evidence` for at least one tile for each of those keywords. Ties go to the lowest tile.
+    """
+    entries, starts = _unpacked(model["evidence"])
+    ix, iy, tile_posts, lifts = (entries.field(name).to_numpy() for name in ("ix", "iy", "tile_posts", "lift"))
+    tiles = pd.factorize(pd.factorize(ix, sort=True)[0] * len(iy) + pd.factorize(iy, sort=True)[0], sort=True)[0]
+    examples = np.zeros(tiles.max() + 1, np.int64)
+    examples[tiles] = np.arange(len(tiles))
+    priors, tile_count = np.log(tile_posts[examples]), len(examples)
+
+    keywords, bounds = _unpacked(posts["keywords"])
+    rows, owners = _positions(keywords, model["keyword"]), _owners(bounds)
+    lengths = np.diff(starts)[rows]
+    ends = np.cumsum(lengths)
+    cuts = bounds[1:-1][np.diff(ends[bounds[1:] - 1] // _SCORES_PER_STEP) > 0]
+    best = np.zeros((len(smoothings), len(posts)), np.int64)
+    for uses in np.split(np.arange(len(rows)), cuts):
+        counts = lengths[uses]
+        picked = np.repeat(starts[rows[uses] + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        cell_of, cells = pd.factorize(np.repeat(owners[uses] * tile_count, counts) + tiles[picked])
+        owner, tile = np.divmod(cells, tile_count)
+        firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+        for chosen, smoothing in zip(best, smoothings, strict=True):
+            scores = (priors[tile] + np.bincount(cell_of, np.log1p(lifts[picked] / smoothing))).astype(np.float32)
+            chosen[owner[firsts]] = np.minimum.reduceat(np.where(_is_peak(scores, firsts), tile, tile_count), firsts)
+
+    guessed = posts.drop_columns("keywords")
+    for number, chosen in enumerate(examples[best]):
+        guess = pa.StructArray.from_arrays([ix[chosen], iy[chosen]], ["ix", "iy"])
+        guessed = guessed.append_column(f"guess{number}", guess)
+    return guessed
+
+
+def _unpacked(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The elements of all lists end to end, and the bounds of the lists among them."""
+    joined = lists.combine_chunks()
+    return joined.flatten(), np.append(0, np.cumsum(joined.value_lengths().to_numpy()))
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    """The number of the list that each unpacked element is from."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def _positions(values: pa.Array | pa.ChunkedArray, keys: pa.ChunkedArray) -> np.ndarray:
+    """Where each of `values` is in `keys`, which have them all."""
+    return pc.index_in(values, keys.combine_chunks()).to_numpy()
+
+
+def _is_peak(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether each value is the greatest of its run. The runs begin at `firsts`."""
+    return values == np.repeat(np.maximum.reduceat(values, firsts), np.diff(firsts, append=len(values)))

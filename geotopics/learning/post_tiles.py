@@ -5,24 +5,27 @@ was never seen then adds nothing to a score, so the model is as sparse as the da
 because no single machine could hold a weight for every keyword and tile.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotopics.functions.kernels import likeliest_tiles
 from geotopics.grid import TILE
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import block_count, lookup_join, with_block
 from geotopics.plans.lineage import materialize_measured
 from geotopics.sources.outputs import Output
 
 # A keyword's own posts are weighed against so many posts spread like all others. One of these is chosen.
 _SMOOTHINGS = [1, 3, 10, 30, 100]
+_KEYWORDS_PER_BLOCK = 250_000
 
 
 def choose_smoothing(earlier: DataFrame, later: DataFrame) -> int:
     """The least smoothing with which a model of the `earlier` posts places most of the `later` ones."""
-    placed = later.groupBy(F.sort_array("keywords").alias("keywords"), *TILE).count()
-    guesses = _guesses(placed, *_evidence(earlier), _SMOOTHINGS)
-    right = (F.sum(F.when(F.col(name) == F.struct(*TILE), F.col("count"))) for name in guesses.columns[1:])
-    hits = [count or 0 for count in placed.join(guesses, "keywords").agg(*right).first()]
+    guesses = _guesses(later.select("post_id", "keywords", *TILE), *_evidence(earlier), _SMOOTHINGS)
+    right = (F.count_if(F.col(f"guess{number}") == F.struct(*TILE)) for number in range(len(_SMOOTHINGS)))
+    hits = list(guesses.agg(*right).first())
     return _SMOOTHINGS[hits.index(max(hits))]
 
 
@@ -34,10 +37,10 @@ def train_tile_model(train: DataFrame, smoothing: float, model: Output) -> Outpu
 
 def predict_tiles(posts: DataFrame, model: Output) -> DataFrame:
     """The likeliest tile (`predicted_ix`, `predicted_iy`) of each `post_id`; none if nothing was trained."""
-    posts = posts.select("post_id", F.sort_array("keywords").alias("keywords"))
+    posts = posts.select("post_id", "keywords")
     guesses = _guesses(posts, model.read(), model.notes["busiest"], [model.notes["smoothing"]])
     predicted = (F.col(f"guess0.{name}").alias(f"predicted_{name}") for name in TILE)
-    return lookup_join(posts, guesses, ["keywords"]).select("post_id", *predicted)
+    return guesses.select("post_id", *predicted)
 
 
 def _evidence(train: DataFrame) -> tuple[DataFrame, dict]:
@@ -54,19 +57,22 @@ def _evidence(train: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _guesses(posts: DataFrame, evidence: DataFrame, busiest: dict, smoothings: list[float]) -> DataFrame:
-    """The best tile for each different set of `keywords`, as `guess0`, `guess1` and so on for each smoothing.
+    """Replace each post's `keywords` by its best tile, as `guess0`, `guess1` and so on for each smoothing.
 
-    The sets are partitioned before the evidence is attached, so that it is not shuffled if it is broadcast.
+    Posts are scored in blocks of bounded size. A block gets a keyword's evidence once, however many of its
+    posts use the keyword, and the scores of a post's tiles never leave the task.
     """
+    uses = posts.agg(F.sum(F.size("keywords"))).first()[0] or 0
+    scorable = posts.where((F.size("keywords") > 0) & F.lit(busiest["tile_posts"] is not None))
+    blocked = with_block(scorable, "post_id", block_count(posts.sparkSession, uses, _KEYWORDS_PER_BLOCK))
+    wanted = blocked.select("block", F.explode("keywords")).toDF("block", "keyword").distinct()
+
     fallback = [F.lit(busiest[name]).cast("bigint").alias(name) for name in (*TILE, "tile_posts")]
-    sets = spread(posts.select("keywords").distinct(), "keywords")
-    known = lookup_join(sets.withColumn("keyword", F.explode("keywords")), evidence, ["keyword"], "left")
     options = F.array_append(F.coalesce("evidence", F.array()), F.struct(*fallback, F.lit(0.0).alias("lift")))
-    scores = {
-        f"guess{number}": (F.ln(F.max("tile_posts")) + F.sum(F.log1p(F.col("lift") / smoothing))).cast("float")
-        for number, smoothing in enumerate(smoothings)
-    }
-    tiles = known.select("keywords", F.inline(options)).dropna().groupBy("keywords", *TILE)
-    scored = tiles.agg(*(score.alias(name) for name, score in scores.items()))
-    best = (F.min_by(F.struct(*TILE), F.struct(-F.col(name), *TILE)).alias(name) for name in scores)
-    return scored.groupBy("keywords").agg(*best)
+    # A saved model is far smaller on disk than in memory, which would mislead Spark into broadcasting it.
+    known = wanted.join(evidence.hint("merge"), "keyword", "left").withColumn("evidence", options)
+
+    guesses = [f"guess{number} struct<ix: bigint, iy: bigint>" for number in range(len(smoothings))]
+    schema = ", ".join([*map(" ".join, blocked.drop("keywords").dtypes), *guesses])
+    together = blocked.groupBy("block").cogroup(known.groupBy("block"))
+    return together.applyInArrow(partial(likeliest_tiles, smoothings=smoothings), schema).drop("block")

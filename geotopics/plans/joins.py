@@ -16,6 +16,7 @@ _HOT_KEYS = 100
 _HOT_KEY_COUNTERS = 1500
 _LEAST_BYTES_PER_TASK = 256 << 10
 _BYTES_PER_SPLIT = 16 << 20
+_MOST_CUTS_OF_A_BLOCK = 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -35,6 +36,17 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def block_count(spark: SparkSession, entries: int, per_block: int) -> int:
+    """How many blocks hold `entries` at `per_block` each. They are made smaller if cores would be left idle."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, entries * _MOST_CUTS_OF_A_BLOCK // per_block)
+    return max(1, math.ceil(entries / per_block), to_fill_cores)
+
+
+def with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Add the `block`, from 0, that each row's `key` hashes to."""
+    return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a table that is too small to have a split for each core, ahead of costly work on every row.
 
