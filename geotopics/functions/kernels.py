@@ -1,6 +1,9 @@
 """Small numpy routines that run inside tasks on pieces of bounded size."""
 
+import math
 import sys
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -15,6 +18,9 @@ _DENSE_ROWS = 2048
 _MEDIAN_PRECISION = 1e-6
 _MEDIAN_CUTS = 200
 _SCORES_PER_STEP = 1 << 16
+_SETS_PER_BATCH = 16
+# Sorting or searching for an entry costs about as much as counting so many.
+_SEARCH_COST = 8
 
 
 def column_products(entries: pd.DataFrame) -> pd.DataFrame:
@@ -124,3 +130,60 @@ def _positions(values: pa.Array | pa.ChunkedArray, keys: pa.ChunkedArray) -> np.
 def _is_peak(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Whether each value is the greatest of its run. The runs begin at `firsts`."""
     return values == np.repeat(np.maximum.reduceat(values, firsts), np.diff(firsts, append=len(values)))
+
+
+def similar_footprints(footprints: pa.Table, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """The pairs (`one`, `other`, `similarity`) of a `keyword` whose `block` is the `lower` and one of the `upper`."""
+    lower, upper = (footprints.filter(pc.equal(footprints["block"], footprints[side])) for side in ("lower", "upper"))
+    is_one_block = len(lower) == len(footprints)
+    ones, others = lower["keyword"].combine_chunks(), upper["keyword"].combine_chunks()
+    for found in batched(_similar_sets(lower["slots"], upper["slots"], min_similarity, is_one_block), _SETS_PER_BATCH):
+        one, other, similarity = map(np.concatenate, zip(*found, strict=True))
+        yield pa.record_batch({"one": ones.take(one), "other": others.take(other), "similarity": similarity})
+
+
+def _similar_sets(
+    sets: pa.ChunkedArray, others: pa.ChunkedArray, least: float, later_only: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Set by set: its number, those of the `others` with a Jaccard similarity of `least` or more, and that similarity.
+
+    A set that must share n members with a partner shares one that is not among its n - 1 most widely held.
+    The holders of those need not be gone through, but only searched for the partners found by the rest.
+    """
+    members, bounds = _unpacked(others)
+    sizes = np.diff(bounds)
+    codes, known = pd.factorize(members.to_numpy())
+    holders, smallest = _owners(bounds)[np.argsort(codes, kind="stable")], sizes.min()
+    # The extra last code has no holders. It stands for the members that none of the others has.
+    crowds = np.bincount(codes, minlength=len(known) + 1)
+    extents = np.column_stack([np.cumsum(crowds) - crowds, np.cumsum(crowds)])
+
+    members, bounds = _unpacked(sets)
+    codes = pd.Index(known).get_indexer(members.to_numpy())
+    for number, size in enumerate(np.diff(bounds).tolist()):
+        needed = max(1, math.ceil(least / (1 + least) * (size + smallest) * (1 - 1e-9)))
+        if needed > size:
+            continue
+        own = codes[bounds[number] : bounds[number + 1]]
+        own = own[crowds[own].argsort()]
+        lengths = crowds[own]
+        walked = lengths.searchsorted(_SEARCH_COST * lengths[: size - needed + 1].sum(), "right")
+        met = np.concatenate([holders[start:end] for start, end in extents[own[:walked]].tolist()])
+        partners, shared = _tally(met, len(sizes), needed - (size - walked))
+        for start, end in extents[own[walked:]].tolist():
+            crowd = holders[start:end]
+            shared += crowd.take(crowd.searchsorted(partners), mode="clip") == partners
+        similarity = shared / (size + sizes[partners] - shared)
+        kept = (similarity >= least) & (partners > (number if later_only else -1))
+        if kept.any():
+            yield np.full(kept.sum(), number), partners[kept], similarity[kept]
+
+
+def _tally(numbers: np.ndarray, limit: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of `numbers`, which are all under `limit`, that occur `at_least` times, and how often they do."""
+    if len(numbers) * _SEARCH_COST < limit:
+        values, counts = np.unique(numbers, return_counts=True)
+        return values[counts >= at_least], counts[counts >= at_least]
+    counts = np.bincount(numbers)
+    values = np.flatnonzero(counts >= at_least)
+    return values, counts[values]

@@ -1,101 +1,66 @@
 """Keywords that are used in the same tiles in the same hours.
 
 A keyword's footprint is its set of (tile, hour) slots, so the grid and the calendar bound its size.
-Pairing all keywords of a slot would be quadratic in a city's busiest hour. Candidates come from a
-variant of MinHash instead, and only they are compared exactly.
+The keywords of a busy city all resemble each other a little, so candidate pairs are far too many to
+shuffle. Footprints are dealt into blocks by their size instead. Each two blocks whose sizes allow the
+similarity meet in one task, which counts the shared slots and hands on only the pairs that reach it.
 """
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotopics.functions.kernels import similar_footprints
 from geotopics.functions.times import epoch_seconds
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import Grid
 from geotopics.operators.posts import occurrences, tiled_posts
-from geotopics.plans.joins import Lookup, spread
-from geotopics.plans.lineage import evaluate_once, materialize
+from geotopics.plans.joins import spread
+from geotopics.plans.lineage import materialize, stored
 
-_SLOTS_PER_ORDER = 10
-_BITMAP_WORDS = 4
-# The number of signatures that a pair right at the threshold is expected to share.
-_EXPECTED_MATCHES = 9
+_SLOTS_PER_BLOCK = 4_000_000
+# The sizes of the footprints of one grade are within this factor of each other.
+_GRADE_RATIO = 2.25
 
 
 def colocated_keywords(
     posts: DataFrame, grid: Grid, min_similarity: float = 0.2, above_slots: int = RELEVANCE_THRESHOLD
 ) -> DataFrame:
-    """Pairs whose footprints have an exact Jaccard `similarity` of at least `min_similarity`.
-
-    Under one in a hundred of the pairs right at the threshold is missed, and fewer above it.
-    """
+    """All pairs whose footprints have an exact Jaccard `similarity` of at least `min_similarity`, which is above 0."""
     hour = F.floor(epoch_seconds("created_at") / 3600)
     slot = hour * grid.tile_count + grid.tile_number(F.col("ix"), F.col("iy"))
     slots = occurrences(tiled_posts(posts, grid).withColumn("slot", slot)).select("keyword", "slot").distinct()
-    footprints = spread(slots, "keyword").groupBy("keyword").agg(F.collect_list("slot").alias("slots"))
-    footprints = Lookup(footprints.where(F.size("slots") > above_slots))
-
-    pairs = materialize(_candidates(footprints.rows, min_similarity))
-    for side in "ab":
-        pairs = footprints.join(pairs, [f"keyword_{side}"], names=[f"keyword_{side}", f"slots_{side}"])
-    sizes = pairs.select(
-        "keyword_a",
-        "keyword_b",
-        (F.size("slots_a") + F.size("slots_b")).alias("both"),
-        F.size(F.array_intersect("slots_a", "slots_b")).alias("shared"),
-    )
-    similarity = F.col("shared") / (F.col("both") - F.col("shared"))
-    scored = evaluate_once(sizes, "shared").select("keyword_a", "keyword_b", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity)
+    footprints = spread(slots, "keyword").groupBy("keyword").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    footprints = stored(footprints.withColumn("size", F.size("slots")).where(F.col("size") > above_slots))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from similar_footprints(pa.Table.from_batches(batches), min_similarity)
 
-def _candidates(footprints: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs that share a signature and whose sizes and bitmaps leave room for the similarity."""
-    words = [f"word{n}" for n in range(_BITMAP_WORDS)]
-    outline = F.struct(
-        "keyword", F.size("slots").alias("size"), *(_bitmap_word(n).alias(w) for n, w in enumerate(words))
-    )
-    signatures = Lookup(
-        footprints.withColumn("b", outline).select(F.explode(_signatures(min_similarity)).alias("signature"), "b")
-    )
-    a, b = F.col("a"), F.col("b")
-    # Every bit in which two bitmaps differ is a slot that only one of the footprints has.
-    unshared = F.greatest(sum(F.bit_count(a[w].bitwiseXOR(b[w])) for w in words), F.abs(a["size"] - b["size"]))
-    at_most = (a["size"] + b["size"] - unshared) / (a["size"] + b["size"] + unshared)
-    return (
-        signatures.join(signatures.rows.toDF("signature", "a"), ["signature"])
-        .where((a["keyword"] < b["keyword"]) & (at_most >= min_similarity))
-        .select(a["keyword"].alias("keyword_a"), b["keyword"].alias("keyword_b"))
-        .distinct()
+    meetings = spread(_meetings(footprints, min_similarity), "lower", "upper").groupBy("lower", "upper")
+    pairs = meetings.applyInArrow(compare, "one string, other string, similarity double")
+    return pairs.select(
+        F.least("one", "other").alias("keyword_a"), F.greatest("one", "other").alias("keyword_b"), "similarity"
     )
 
 
-def _signatures(min_similarity: float) -> Column:
-    """A footprint's signatures: pairs of slots that follow each other early in one of several random orders.
+def _meetings(footprints: DataFrame, min_similarity: float) -> DataFrame:
+    """Each footprint with its `block`, once for every pair of blocks (`lower` <= `upper`) that it takes part in.
 
-    Keywords that merely met in one slot, by far the most, therefore never share one.
+    Two footprints are at most as similar as the smaller size over the larger, so distant grades never meet.
     """
-
-    def early_slots(order: Column) -> Column:
-        keyed = F.transform("slots", lambda slot: F.struct(F.xxhash64(slot, order).alias("key"), slot.alias("slot")))
-        return F.slice(F.sort_array(keyed), 1, _SLOTS_PER_ORDER)["slot"]
-
-    def successive_pairs(slots: Column) -> Column:
-        later = F.slice(slots, 2, _SLOTS_PER_ORDER)
-        return F.transform(later, lambda slot, before: F.xxhash64(slot).bitwiseXOR(F.xxhash64(slots[before])))
-
-    orders = math.ceil(_EXPECTED_MATCHES / ((_SLOTS_PER_ORDER - 1) * min_similarity**2))
-    beginnings = F.transform(F.lit(list(range(orders))), early_slots)
-    return F.array_distinct(F.flatten(F.transform(beginnings, successive_pairs)))
-
-
-def _bitmap_word(word: int) -> Column:
-    """64 bits of a bitmap in which each slot of a footprint sets one bit."""
-
-    def with_bit(bits: Column, slot: Column) -> Column:
-        place = F.pmod(F.hash(slot), F.lit(64 * _BITMAP_WORDS)) - 64 * word
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        return F.when(place.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
-
-    return F.aggregate("slots", F.lit(0).cast("bigint"), with_bit)
+    graded = footprints.withColumn("grade", F.floor(F.log(_GRADE_RATIO, "size")))
+    pieces = F.ceil(F.sum("size") / _SLOTS_PER_BLOCK).alias("pieces")
+    sizes = [F.min("size").alias("smallest"), F.max("size").alias("largest")]
+    grades = materialize(graded.groupBy("grade").agg(pieces, *sizes))
+
+    first = F.shiftleft("grade", 32)
+    blocks = F.explode(F.sequence(first, first + F.col("pieces") - 1))
+    lower, upper = grades.select(blocks.alias("lower"), "largest"), grades.select(blocks.alias("upper"), "smallest")
+    can_match = (F.col("lower") <= F.col("upper")) & (F.col("largest") / F.col("smallest") >= min_similarity)
+    either = F.explode(F.array_distinct(F.array("lower", "upper"))).alias("block")
+    pairs = lower.join(F.broadcast(upper), can_match).select("lower", "upper", either)
+
+    block = (first + F.pmod(F.xxhash64("keyword"), F.col("pieces"))).alias("block")
+    return graded.join(F.broadcast(grades), "grade").select("keyword", "slots", block).join(F.broadcast(pairs), "block")

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 
 from geotopics.learning import post_tiles
-from tests.support import frame, rows
+from geotopics.operators import colocation
+from geotopics.presets import ITALY
+from tests.support import at, frame, post, rows
 
 MB = 1_000_000
 TILES = list(product(range(8), range(12)))
@@ -48,3 +50,33 @@ def test_tile_evidence_is_not_shuffled_for_every_post(strained_spark, out):
         scores = {tile: math.log(sizes[tile]) + sum(gains.get((word, tile), 0) for word in keywords) for tile in sizes}
         assert guess[0] == post_id and scores[guess[1:]] > max(scores.values()) - 1e-5
     assert size < 0.63 * MB
+
+
+def test_footprints_are_not_shuffled_for_every_candidate_pair(strained_spark):
+    draw = random.Random(2)
+    footprints = {f"word{n}": set(draw.sample(range(500), 150)) for n in range(300)}
+    found, size = shuffled(strained_spark, lambda: colocated(strained_spark, footprints))
+    assert size < 2 * MB
+    assert found == similar_pairs(footprints) != []
+
+
+def test_no_similar_pair_is_lost_between_blocks_or_in_a_crowded_hour(strained_spark, monkeypatch):
+    monkeypatch.setattr(colocation, "_SLOTS_PER_BLOCK", 2500)
+    draw = random.Random(3)
+    footprints = {f"word{n}": {0, *draw.sample(range(1, 900), draw.choice([3, 4, 4, 6, 12]))} for n in range(1200)}
+    footprints |= {f"nested{size}": set(range(size)) for size in (5, 11, 25, 26, 55, 125, 130)}
+    assert colocated(strained_spark, footprints) == similar_pairs(footprints) != []
+
+
+def colocated(spark, footprints):
+    posts = [
+        post(hour, (11, 46), *(word for word in footprints if hour in footprints[word]), created_at=at(hours=hour))
+        for hour in set().union(*footprints.values())
+    ]
+    return rows(colocation.colocated_keywords(frame(spark, "posts", posts), ITALY))
+
+
+def similar_pairs(footprints):
+    pairs = combinations(sorted(item for item in footprints.items() if len(item[1]) > 4), 2)
+    scored = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs)
+    return [pair for pair in scored if pair[2] >= 0.2]
