@@ -187,3 +187,38 @@ def _tally(numbers: np.ndarray, limit: int, at_least: int) -> tuple[np.ndarray,
     counts = np.bincount(numbers)
     values = np.flatnonzero(counts >= at_least)
     return values, counts[values]
+
+
+def best_communities(nodes: pa.Table, labels: pa.Table, *, total: int) -> pa.Table:
+    """Each `node`'s `surplus` and `volume` where it is, and the `option` that gains it most, with its `option_volume`.
+
+    `labels` has the `community` and `volume` of all `others` that the nodes link to, which include themselves.
+    Ties go to a node's own community, and then to the highest.
+    """
+    others, bounds = _unpacked(nodes["others"])
+    strengths, owners = _unpacked(nodes["strengths"])[0].to_numpy(), _owners(bounds)
+    selves, neighbours = _positions(nodes["node"], labels["node"]), _positions(others, labels["node"])
+    codes, communities = pd.factorize(labels["community"].to_numpy(), sort=True)
+    count = len(communities)
+    volumes = np.zeros(count, np.int64)
+    volumes[codes] = labels["volume"].to_numpy()
+
+    cell_of, cells = pd.factorize(owners * count + codes[neighbours])
+    owner, option = np.divmod(cells, count)
+    degrees, loops = np.bincount(owners, strengths), np.bincount(owners, strengths * (neighbours == selves[owners]))
+    is_own = option == codes[selves][owner]
+    surplus = np.bincount(cell_of, strengths) - (degrees / total)[owner] * volumes[option]
+    gain = surplus - np.where(is_own, (loops - degrees / total * degrees)[owner], 0)
+    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+    best = np.maximum.reduceat(np.where(_is_peak(gain, firsts), option + is_own * count, -1), firsts) % count
+    columns = [nodes["node"], surplus[is_own], volumes[codes[selves]], communities[best], volumes[best]]
+    return pa.table(columns, names=["node", "surplus", "volume", "option", "option_volume"])
+
+
+def community_links(nodes: pa.Table, labels: pa.Table) -> pa.Table:
+    """The summed `strength` of the nodes' links by the `community` at either end, as `node` and `other`."""
+    others, bounds = _unpacked(nodes["others"])
+    ends = _positions(nodes["node"], labels["node"])[_owners(bounds)], _positions(others, labels["node"])
+    columns = [*map(labels["community"].take, ends), _unpacked(nodes["strengths"])[0]]
+    links = pa.table(columns, names=["node", "other", "strength"]).group_by(["node", "other"], use_threads=False)
+    return links.aggregate([("strength", "sum")]).rename_columns(["node", "other", "strength"])

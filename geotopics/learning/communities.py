@@ -1,4 +1,4 @@
-"""Broad communities of keywords, by the Louvain method (Blondel et al., 2008) as joins over the whole network.
+"""Broad communities of keywords, by the Louvain method (Blondel et al., 2008) over the whole network.
 
 Every keyword starts as its own community. Nodes move to the neighbouring community that adds most
 modularity, communities are contracted to nodes, and so on until modularity stops rising. A last round
@@ -6,17 +6,40 @@ of moves on the keywords themselves mends those that an early merger took along.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotopics.plans.joins import Lookup, lookup_join
+from geotopics.functions.kernels import best_communities, community_links
+from geotopics.plans.joins import Lookup, block_count, lookup_join, with_block
 from geotopics.plans.lineage import Relay, stored
+from geotopics.plans.ranking import rank_rows
 
 # Modularity lies between -0.5 and 1. Moves go on while a pass adds this much, and levels while a level does.
 _LEAST_PASS_GAIN = 0.005
 _LEAST_LEVEL_GAIN = 0.0005
+_LINKS_PER_BLOCK = 1_000_000
+
+
+class _Network:
+    """Numbered nodes in blocks, with their links packed into lists. Every node has a link to itself.
+
+    A pass moves a few bytes for a link, and a neighbour's label once for a block, not a row for every link.
+    """
+
+    def __init__(self, nodes: DataFrame) -> None:
+        """Keep the rows of `_packed`, and note the blocks that link to each node."""
+        self._nodes = stored(nodes)
+        linked = self._nodes.select("block", F.explode("others").alias("node")).distinct()
+        self._readers = stored(linked.groupBy("node").agg(F.collect_list("block").alias("blocks")))
+
+    def apply(self, kernel: Callable, labels: DataFrame, schema: str) -> DataFrame:
+        """Run `kernel` on each block's nodes and the `labels` of every `node` that they link to."""
+        sent = labels.join(self._readers, "node").select(F.explode("blocks").alias("block"), *labels.columns)
+        return self._nodes.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(kernel, schema)
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -24,12 +47,18 @@ def find_communities(links: DataFrame) -> DataFrame:
 
     `links` go both ways. A community is named after its strongest member.
     """
-    pairs = stored(links.select("keyword", "other", "strength").toDF("node", "other", "strength"))
-    degrees = pairs.groupBy("node").agg(F.sum("strength").alias("degree"))
+    pairs = stored(links.select("keyword", "other", "strength"))
+    degrees = pairs.groupBy("keyword").agg(F.sum("strength").alias("degree"))
+    # Nodes are numbered in the order of their keywords, so that ties fall the same way in every run.
+    numbered = rank_rows(degrees, [], ["keyword"], rank="node")
     relay = Relay(links.sparkSession)
-    keywords = relay.hand_on(degrees.withColumn("community", F.col("node")), total=F.sum("degree"))
+    keywords = relay.hand_on(numbered.withColumn("community", F.col("node")), total=F.sum("degree"))
     total = relay.measured["total"] or 1
-    network = pairs.union(keywords.select("node", "node", F.lit(0)))
+    blocks = block_count(links.sparkSession, pairs.count(), _LINKS_PER_BLOCK)
+    numbers = Lookup(keywords.select("keyword", "node"))
+    looped = pairs.union(keywords.select("keyword", "keyword", F.lit(0))).toDF("keyword", "partner", "strength")
+    packed = _packed(numbers.join(looped, ["partner"], names=["partner", "other"]), "keyword", blocks)
+    network = _Network(packed.join(numbers.rows, "keyword").drop("keyword"))
 
     level, nodes = network, keywords
     while True:
@@ -39,25 +68,26 @@ def find_communities(links: DataFrame) -> DataFrame:
         keywords = stored(placed.drop("old"))
         if gain < _LEAST_LEVEL_GAIN:
             break
-        level = stored(_contract(level, merged))
+        level = _contract(level, merged.rows, blocks)
         nodes = moved.groupBy("community").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("community"))
+        nodes = stored(nodes.join(numbers.rows, "node"))
 
     members, _ = _settle(network, keywords, total)
     heads = members.groupBy("community").agg(
-        F.min_by("node", F.struct(-F.col("degree"), "node")).alias("head"), F.count("*").alias("size")
+        F.min_by("keyword", F.struct(-F.col("degree"), "node")).alias("head"), F.count("*").alias("size")
     )
-    named = lookup_join(members, heads, ["community"]).select("node", "degree", "head", "size")
+    named = lookup_join(members, heads, ["community"]).select("keyword", "degree", "head", "size")
     return named.toDF("keyword", "strength", "community", "community_size")
 
 
-def _settle(network: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """Move `members` (`node`, `degree`, `community`) for as long as it pays, and tell the modularity gained.
+def _settle(network: _Network, members: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """Move `members` (`node`, `keyword`, `degree`, `community`) while it pays, and tell the modularity gained.
 
     Nodes move all at once, so good moves can spoil each other. If modularity falls, half of them are undone.
     """
     first, best = None, -math.inf
     members = members.withColumn("before", F.col("community"))
-    relay = Relay(network.sparkSession)
+    relay = Relay(members.sparkSession)
     for number in count():
         members = relay.hand_on(
             _proposals(network, members, total, number),
@@ -68,7 +98,7 @@ def _settle(network: DataFrame, members: DataFrame, total: int) -> tuple[DataFra
         modularity = relay.measured["modularity"] or 0
         first = modularity if first is None else first
         if modularity < best and relay.measured["on_trial"]:
-            undone = F.xxhash64("node", F.lit(number)) < 0
+            undone = F.xxhash64("keyword", F.lit(number)) < 0
             members = members.withColumn("community", F.when(undone, F.col("before")).otherwise(F.col("community")))
         elif modularity - best < _LEAST_PASS_GAIN or not relay.measured["moves"]:
             return members, modularity - first
@@ -77,37 +107,33 @@ def _settle(network: DataFrame, members: DataFrame, total: int) -> tuple[DataFra
             members = members.withColumns({"before": F.col("community"), "community": F.col("proposal")})
 
 
-def _proposals(network: DataFrame, members: DataFrame, total: int, seed: int) -> DataFrame:
+def _proposals(network: _Network, members: DataFrame, total: int, seed: int) -> DataFrame:
     """Add each node's `surplus` of links in its community over chance, and the community that is its `proposal`.
 
     Every node has a link to itself, so its own community is always among its options. It goes to a smaller
     one only half of the time, and never when it is alone, so two nodes seldom swap.
     """
+    members = members.select("node", "keyword", "degree", "before", "community")
     sized = lookup_join(members, members.groupBy("community").agg(F.sum("degree").alias("volume")), ["community"])
-    neighbours = sized.select(F.col("node").alias("other"), "community", "volume")
-    is_self = F.col("node") == F.col("other")
-    options = (
-        lookup_join(network, neighbours, ["other"])
-        .groupBy("node", F.col("community").alias("option"), "volume")
-        .agg(F.sum("strength").alias("links"), F.sum(F.when(is_self, F.col("strength"))).alias("loop"))
-        .join(members.select("node", "degree", "before", "community"), "node")
-    )
-    degree, volume, is_own = F.col("degree"), F.col("volume"), F.col("option") == F.col("community")
-    surplus = F.col("links") - degree / total * volume
-    gain = surplus - F.when(is_own, F.col("loop") - degree / total * degree).otherwise(0)
-    size = F.struct("volume", "option")
-    chosen = options.groupBy("node", "degree", "before", "community").agg(
-        F.max(F.when(is_own, surplus)).alias("surplus"),
-        F.max(F.when(is_own, size)).alias("own"),
-        F.max_by(size, F.struct(gain, is_own, "option")).alias("best"),
+    chosen = network.apply(
+        partial(best_communities, total=total),
+        sized.select("node", "community", "volume"),
+        "node bigint, surplus double, volume bigint, option bigint, option_volume bigint",
     )
-    ventures = (F.col("own.volume") > degree) & (F.xxhash64(F.lit(seed), "node") < 0)
-    proposal = F.when((F.col("best") > F.col("own")) | ventures, F.col("best.option")).otherwise(F.col("community"))
-    return chosen.withColumn("proposal", proposal).drop("own", "best")
+    is_larger = F.array("option_volume", "option") > F.array("volume", "community")
+    ventures = (F.col("volume") > F.col("degree")) & (F.xxhash64(F.lit(seed), "keyword") < 0)
+    proposal = F.when(is_larger | ventures, F.col("option")).otherwise(F.col("community"))
+    return chosen.join(members, "node").select(*members.columns, "surplus", proposal.alias("proposal"))
 
 
-def _contract(network: DataFrame, communities: Lookup) -> DataFrame:
+def _contract(network: _Network, communities: DataFrame, blocks: int) -> _Network:
     """The network of the communities, whose inner links become links to themselves."""
-    for end in ("node", "other"):
-        network = communities.join(network, [end], names=[end, f"{end}_community"])
-    return network.groupBy("node_community", "other_community").agg(F.sum("strength")).toDF("node", "other", "strength")
+    links = network.apply(community_links, communities, "node bigint, other bigint, strength bigint")
+    return _Network(_packed(links.groupBy("node", "other").agg(F.sum("strength").alias("strength")), "node", blocks))
+
+
+def _packed(links: DataFrame, key: str, blocks: int) -> DataFrame:
+    """One row for each `key`, with its `block`, the `others` that it links to and their `strengths`."""
+    grouped = with_block(links, key, blocks).repartition("block").groupBy("block", key)
+    lists = grouped.agg(F.sort_array(F.collect_list(F.struct("other", "strength"))).alias("links"))
+    return lists.select("block", key, F.col("links.other").alias("others"), F.col("links.strength").alias("strengths"))

@@ -8,7 +8,7 @@ from contextlib import suppress
 from itertools import combinations, product
 from pathlib import Path
 
-from geotopics.learning import post_tiles
+from geotopics.learning import communities, post_tiles
 from geotopics.operators import colocation
 from geotopics.presets import ITALY
 from tests.support import at, frame, post, rows
@@ -80,3 +80,12 @@ def similar_pairs(footprints):
     pairs = combinations(sorted(item for item in footprints.items() if len(item[1]) > 4), 2)
     scored = ((a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs)
     return [pair for pair in scored if pair[2] >= 0.2]
+
+
+def test_links_are_not_shuffled_row_by_row_in_every_pass(strained_spark):
+    groups = [[f"{name}{n:03}" for n in range(220)] for name in "abc"]
+    links = [(a, b, 1) for group in groups for a, b in product(group, group) if a != b]
+    network = frame(strained_spark, "keyword string, other string, strength bigint", links)
+    found, size = shuffled(strained_spark, lambda: rows(communities.find_communities(network)))
+    assert found == [(keyword, 219, group[0], 220) for group in groups for keyword in group]
+    assert size < 40 * len(links)
