@@ -222,3 +222,24 @@ def community_links(nodes: pa.Table, labels: pa.Table) -> pa.Table:
     columns = [*map(labels["community"].take, ends), _unpacked(nodes["strengths"])[0]]
     links = pa.table(columns, names=["node", "other", "strength"]).group_by(["node", "other"], use_threads=False)
     return links.aggregate([("strength", "sum")]).rename_columns(["node", "other", "strength"])
+
+
+def span_leaders(spans: pa.Table, tiles: pa.Table) -> pa.Table:
+    """The ranges `ix0`..`ix1`, `iy0`..`iy1` that cover a row of `tiles`, with their heaviest `keyword` and `weight`.
+
+    Weights are positive whole numbers, so their sums are exact. Ties go to the lowest keyword by code point.
+    """
+    tiles = tiles.sort_by("ix")
+    keywords = pa.chunked_array([tiles["keyword"].unique().sort()])
+    codes = _positions(tiles["keyword"], keywords)
+    ix, iy, weights = (tiles[name].to_numpy() for name in ("ix", "iy", "weight"))
+    ix0, iy0, ix1, iy1 = (spans[name].to_numpy() for name in ("ix0", "iy0", "ix1", "iy1"))
+    leaders, heaviest = np.zeros(len(spans), np.int64), np.zeros(len(spans))
+    for number, (start, end) in enumerate(zip(ix.searchsorted(ix0), ix.searchsorted(ix1, "right"), strict=True)):
+        covered = start + np.flatnonzero((iy[start:end] >= iy0[number]) & (iy[start:end] <= iy1[number]))
+        sums = np.bincount(codes[covered], weights[covered], minlength=1)
+        leaders[number] = sums.argmax()
+        heaviest[number] = sums[leaders[number]]
+    found = np.flatnonzero(heaviest)
+    led = spans.take(found).append_column("keyword", keywords.take(leaders[found]))
+    return led.append_column("weight", pa.array(heaviest[found]))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geotopics.functions.kernels import span_leaders
 from geotopics.functions.numbers import hundredths, sum_weights
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Box, Grid
@@ -22,7 +23,7 @@ from geotopics.operators.weights import (
     summarize_answers,
     with_empty_answers,
 )
-from geotopics.plans.joins import lookup_join, spread
+from geotopics.plans.joins import block_count, lookup_join, spread, with_block
 from geotopics.plans.lineage import materialize_measured, stored
 from geotopics.sources.outputs import Output
 
@@ -30,6 +31,7 @@ from geotopics.sources.outputs import Output
 _BLOCKS_PER_AXIS = 32
 # The span under which `AreaAnswers` files the rectangles that touch no tile.
 _NOWHERE = -1
+_COUNTS_PER_BLOCK = 500_000
 
 
 def in_span(ix: Column, iy: Column) -> Column:
@@ -78,6 +80,22 @@ def span_topic_weights(
     return sums.where(contends(hundredths("weight"), threshold)).drop("bar")
 
 
+def span_main_topics(counts: DataFrame, areas: DataFrame, grid: Grid, *by: str) -> DataFrame:
+    """The `main_keyword` and `main_weight` of each `span` and value of `by`, from tile weights that are counts.
+
+    The spans go to blocks of whole keywords. A block sums its keywords under each span and hands on only
+    the heaviest, so there is never a row for every span and keyword, however many spans there are.
+    """
+    most = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    blocks = block_count(counts.sparkSession, most, _COUNTS_PER_BLOCK)
+    tiles = with_block(counts.select(*by, *TILE, "keyword", "weight"), "keyword", blocks)
+    spans = areas.select("span", *by).dropna().distinct().withColumns(span_range(grid))
+    spans = spans.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    schema = ", ".join([*map(" ".join, spans.dtypes), "keyword string", "weight double"])
+    leaders = spans.groupBy(*by, "block").cogroup(tiles.groupBy(*by, "block")).applyInArrow(span_leaders, schema)
+    return summarize(leaders, ["span", *by])
+
+
 def rank_spans(
     weights: DataFrame, areas: DataFrame, grid: Grid, threshold: float = RELEVANCE_THRESHOLD, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotopics.functions.times import day_of, moment
 from geotopics.grid import TILE, Grid
-from geotopics.operators.areas import join_spans
+from geotopics.operators.areas import span_main_topics
 from geotopics.operators.posts import occurrence_weights, tiled_posts
 from geotopics.operators.requests import parse_requests, rejected_requests
-from geotopics.operators.weights import keyword_weights, summarize
+from geotopics.operators.weights import keyword_weights
 from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.lineage import cached, materialize, materialize_measured
 from geotopics.sources.arrivals import Arrivals
@@ -120,7 +120,7 @@ def answer_request_stream(log: DataFrame, out: Workspace, trigger: Trigger = UNT
             fresh = not_yet_in(answers, accepted.distinct(), ["request_id"])
 
         keys, tiles = ["span", "day"], midnights.read(fresh.agg(F.collect_set("day")).first()[0])
-        mains = summarize(keyword_weights(join_spans(tiles, fresh, grid, "day"), keys), keys)
+        mains = span_main_topics(tiles, fresh, grid, "day")
         answers.append(lookup_join(fresh, mains, keys, "left").drop(*keys), step)
 
     return start_stream(parse_requests(log, grid), publish, out, trigger)

@@ -5,13 +5,15 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement, product
 from pathlib import Path
 
+from geotopics.jobs.streams import stream_answer_requests
 from geotopics.learning import communities, post_tiles
-from geotopics.operators import colocation
+from geotopics.operators import areas, colocation
+from geotopics.operators.grids import with_span
 from geotopics.presets import ITALY
-from tests.support import at, frame, post, rows
+from tests.support import area, at, frame, post, rows, write_tables
 
 MB = 1_000_000
 TILES = list(product(range(8), range(12)))
@@ -89,3 +91,26 @@ def test_links_are_not_shuffled_row_by_row_in_every_pass(strained_spark):
     found, size = shuffled(strained_spark, lambda: rows(communities.find_communities(network)))
     assert found == [(keyword, 219, group[0], 220) for group in groups for keyword in group]
     assert size < 40 * len(links)
+
+
+def test_requests_shuffle_no_row_for_every_rectangle_and_keyword(strained_spark, tmp_path):
+    words = [f"word{n:03}" for n in range(300)]
+    posts = [post(n, (9.5 + ix, 36.5 + iy), *words) for n, (ix, iy) in enumerate(TILES)]
+    spans = list(product(combinations_with_replacement(range(8), 2), combinations_with_replacement(range(6), 2)))
+    urls = [f"/?x0={9 + x0}&y0={36 + y0}&x1={10 + x1}&y1={37 + y1}" for (x0, x1), (y0, y1) in spans]
+    log = [(n, at(days=1), None, url) for n, url in enumerate(urls)]
+    data_dir = write_tables(tmp_path, posts=posts, request_log=log)
+    answers, size = shuffled(strained_spark, lambda: rows(stream_answer_requests(strained_spark, data_dir)))
+    assert answers == [(n, words[0], (x1 - x0 + 1) * (y1 - y0 + 1)) for n, ((x0, x1), (y0, y1)) in enumerate(spans)]
+    assert size < 3 * MB
+
+
+def test_a_main_topic_need_not_lead_any_tile_and_ties_hold_across_blocks(strained_spark, monkeypatch):
+    monkeypatch.setattr(areas, "_COUNTS_PER_BLOCK", 1)
+    shared = [(1, ix, 0, keyword, 2.0) for ix in (0, 1) for keyword in ("😀", "ｚ")]
+    counts = [*shared, (1, 0, 0, "west", 3.0), (1, 1, 0, "east", 3.0), (2, 0, 0, "unasked", 9.0)]
+    tiles = frame(strained_spark, "day int, ix bigint, iy bigint, keyword string, weight double", counts)
+    boxes = frame(strained_spark, "areas", [area(9, 36, 11, 37), area(9, 36, 10, 37), area(9, 40, 11, 41)])
+    asked = with_span(boxes, ITALY).crossJoin(frame(strained_spark, "day int", [(1,), (3,)]))
+    mains = asked.join(areas.span_main_topics(tiles, asked, ITALY, "day"), ["span", "day"])
+    assert rows(mains, "area_id", "day", "main_keyword", "main_weight") == [(1, 1, "ｚ", 4), (2, 1, "west", 3)]
