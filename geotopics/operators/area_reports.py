area_answer_error: pool the long tail before it meets the areas

Symptom: area_answer_error shuffled 695 MB for about 19 MB of points.
Evidence: Every tile and keyword was shuffled three to five times per tile size, and the exact answer shuffled all cell sums and positions again and again, although most keywords cannot lead any area.
Fix: Keywords that can lead no area over a tile are summed into one row before the joins with the areas, starting in the finest tiles, and keyword bounds are joined once. exact_area_topics and radius_topics share the exact part and return the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 906 s, shuffle 3.35 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2820 -> 1924 s, shuffle 14.82 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1026 -> 933 s, shuffle 3.35 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,7 +12,7 @@ from geotopics.functions.times import day_of
 from geotopics.functions.topics import RELEVANCE_THRESHOLD, heaviest_first, main_columns
 from geotopics.grid import TILE, Grid
 from geotopics.operators.areas import for_each_area, in_span, join_spans, span_totals
-from geotopics.operators.contenders import LEADERS_ONLY, mark_contenders
+from geotopics.operators.contenders import LEADERS_ONLY, bars, keyword_bounds, mark_contenders, pool_for_areas
 from geotopics.operators.grids import assign_tiles, with_span
 from geotopics.operators.posts import occurrence_tallies, occurrence_weights, tiled_posts
 from geotopics.operators.shapes import rectangle_topic_weights
@@ -38,9 +38,9 @@ def daily_topics(posts: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
     return for_each_area(days, spanned)
 
 
-def _pool_also_rans(weights: DataFrame, *by: str) -> DataFrame:
+def _pool_also_rans(weights: DataFrame, *by: str, max_bars: int | None = None) -> DataFrame:
     """Blank out the keywords that cannot lead an area. They still count in totals, but as a single group."""
-    marked = mark_contenders(materialize(weights), LEADERS_ONLY, *by)
+    marked = mark_contenders(materialize(weights), LEADERS_ONLY, *by, max_bars=max_bars)
     return marked.withColumn("keyword", F.when(F.col("contends"), F.col("keyword")))
 
 
@@ -97,14 +97,20 @@ def author_votes(posts: DataFrame, areas: DataFrame, grid: Grid, limit: int) ->
 
 
 def answer_errors(points: DataFrame, areas: DataFrame, grid: Grid, tiles_per_degree: Sequence[int]) -> DataFrame:
-    """Each area's total weight and main keyword from whole tiles of each size, beside the point-exact ones."""
+    """Each area's total weight and main keyword from whole tiles of each size, beside the point-exact ones.
+
+    Tiles of every size are made of whole finest tiles, so the long tail is pooled once, in those.
+    """
     finest_count = math.lcm(*tiles_per_degree)
-    finest = materialize(tile_topic_weights(points, grid.resized(1 / finest_count)))
+    finest_grid = grid.resized(1 / finest_count)
+    pooled = _pool_also_rans(tile_topic_weights(points, finest_grid), max_bars=finest_grid.tile_count)
+    finest = materialize(keyword_weights(pooled, TILE))
 
     def tiled(count: int) -> DataFrame:
         sized = grid.resized(1 / count)
         merged = finest.withColumns({name: F.floor(F.col(name) / (finest_count // count)) for name in TILE})
-        spanned, tiles = with_span(areas, sized), _pool_also_rans(keyword_weights(merged, TILE))
+        spanned = with_span(areas, sized)
+        tiles = _pool_for_spans(keyword_weights(spread(merged, "keyword"), TILE), spanned, sized)
         answers = summarize(keyword_weights(join_spans(tiles, spanned, sized), ["span"]), ["span"], "total_weight")
         return lookup_join(spanned, answers, ["span"], "left").select(
             "area_id",
@@ -126,3 +132,13 @@ def answer_errors(points: DataFrame, areas: DataFrame, grid: Grid, tiles_per_deg
         "exact_main",
         F.col("tile_main").eqNullSafe(F.col("exact_main")).alias("same_main"),
     )
+
+
+def _pool_for_spans(weights: DataFrame, areas: DataFrame, grid: Grid) -> DataFrame:
+    """`pool_for_areas` with the highest bar in each span. What is pooled already has no bounds and sets no bar."""
+    keyword, is_named = Window.partitionBy("keyword"), F.isnotnull("keyword")
+    bounds = {name: F.when(is_named, total.over(keyword)) for name, total in keyword_bounds().items()}
+    bounded = materialize(weights.withColumns(bounds))
+    cover = join_spans(bars(bounded, TILE), areas, grid)
+    cover = cover.withColumn("bar", F.max("bar").over(Window.partitionBy("span")))
+    return materialize(spread(pool_for_areas(bounded, cover, LEADERS_ONLY, grid.tile_count), "keyword"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geotopics.functions.numbers import hundredths
 from geotopics.grid import TILE
+from geotopics.operators.weights import keyword_weights
 from geotopics.plans.joins import lookup_join, spread
 from geotopics.plans.ranking import top_rows
 
@@ -51,3 +52,14 @@ def mark_contenders(weights: DataFrame, threshold: float, *by: str, max_bars: in
     bounded = spread(weights, *keyword).withColumns(bounds)
     barred = lookup_join(bounded, bars(bounded, tile), tile, max_rows=max_bars)
     return barred.select(*weights.columns, "bar", contends(F.col("ceiling"), threshold).alias("contends"))
+
+
+def pool_for_areas(bounded: DataFrame, cover: DataFrame, threshold: float, max_bars: int | None = None) -> DataFrame:
+    """The weights of the covered tiles, with the keywords that contend in no area over a tile summed under null.
+
+    `cover` has a row for each area and tile, with the area's `bar`, if any. Other keywords keep their `ceiling`.
+    """
+    lowest = cover.groupBy(*TILE).agg(F.min(F.coalesce("bar", F.lit(-math.inf))).alias("bar"))
+    barred, stays = lookup_join(bounded, lowest, TILE, max_rows=max_bars), contends(F.col("ceiling"), threshold)
+    pooled = barred.withColumns({name: F.when(stays, F.col(name)) for name in ("keyword", "ceiling")})
+    return keyword_weights(pooled, [*TILE, "ceiling"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geotopics.functions.locations import EARTH_RADIUS_KM, SIDES, great_circle_km, on_earth
 from geotopics.functions.numbers import is_finite
 from geotopics.grid import BOUNDS, TILE, Grid, tile_edges
-from geotopics.operators.contenders import LEADERS_ONLY, bars, contends, keyword_bounds
+from geotopics.operators.contenders import LEADERS_ONLY, bars, contends, keyword_bounds, pool_for_areas
 from geotopics.operators.grids import assign_tiles, explode_range
 from geotopics.operators.points import inside_bounds
 from geotopics.operators.weights import keyword_weights, spot_weights, usable_topics
@@ -101,16 +101,16 @@ def _covered_weights(
     """Sum per `area_id`. Cells that are `whole` inside a shape count as sums; only rim points are tested."""
     spots = materialize(keyword_weights(usable_topics(points, [*TILE, "lng", "lat"]), [*TILE, "lng", "lat"]))
     bounds = Lookup(spots.groupBy("keyword").agg(*(total.alias(name) for name, total in keyword_bounds().items())))
-    cells = materialize(bounds.join(keyword_weights(spots, TILE), ["keyword"]))
+    spots = materialize(bounds.join(spots, ["keyword"]))
+    cells = materialize(keyword_weights(spots, [*TILE, "ceiling", "drag"]))
 
     inner_bars = lookup_join(cover.where("whole"), bars(cells, TILE, leaders), TILE)
-    cover = cover.join(inner_bars.groupBy("area_id").agg(F.max("bar").alias("bar")), "area_id", "left")
-    parts = cells.withColumn("whole", F.lit(True)).unionByName(
-        bounds.join(spots, ["keyword"]).withColumn("whole", F.lit(False)), allowMissingColumns=True
-    )
-    inside = lookup_join(spread(parts, "keyword", "lng"), cover, [*TILE, "whole"]).where(F.col("whole") | contains)
-    keyword = F.when(contends(F.col("ceiling"), threshold), F.col("keyword"))
-    return keyword_weights(inside.withColumn("keyword", keyword), ["area_id"])
+    cover = materialize(cover.join(inner_bars.groupBy("area_id").agg(F.max("bar").alias("bar")), "area_id", "left"))
+    inner, rim = cover.where("whole").select("area_id", *TILE, "bar"), cover.where(~F.col("whole")).drop("whole")
+    sums = materialize(spread(pool_for_areas(cells, inner, threshold), "keyword"))
+    inside, on_rim = lookup_join(sums, inner, TILE), lookup_join(spots.drop("drag"), rim, TILE).where(contains)
+    topic = ["area_id", F.when(contends(F.col("ceiling"), threshold), F.col("keyword")).alias("keyword"), "weight"]
+    return keyword_weights(inside.select(topic).union(on_rim.select(topic)), ["area_id"])
 
 
 def zone_topic_weights(points: DataFrame, zones: DataFrame) -> DataFrame:
