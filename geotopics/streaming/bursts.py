stream_topic_bursts: rule out scattered posts in the first shuffle

Symptom: stream_topic_bursts shuffled 344 MB for about 50 MB of posts.
Evidence: All activity went through four shuffles of 73 to 91 MB each, although only 111,527 of 1.8 million slots belong to a burst.
Fix: The shuffle that sums each author's slots also marks the rows with enough weight nearby to be in a burst, and only those are chained and joined. Its task count follows the row count, and crowded stretches of a topic go around it. All activity is still stored for late posts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 834 s, shuffle 3.69 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 323 -> 306 MB; at 6 GB of input CPU 3296 -> 3145 s, shuffle 22.88 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 537 -> 579 MB; with hot keys, at 1 GB of input CPU 815 -> 789 s, shuffle 3.60 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 306 MB.

@@ -5,6 +5,8 @@ output `activity` keeps each author's occurrences per slot of the length of a ga
 out again only those bursts of its own tiles and keywords that it can reach.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,17 @@ from geotopics.functions.times import day_of, epoch_seconds, seconds
 from geotopics.functions.topics import RELEVANCE_THRESHOLD
 from geotopics.grid import TILE, Grid
 from geotopics.operators.posts import occurrences, tiled_posts
-from geotopics.plans.joins import Lookup, lookup_join
+from geotopics.plans.joins import Lookup, block_count, lookup_join
 from geotopics.plans.lineage import materialize, materialize_measured
 from geotopics.sources.outputs import Step, Workspace
 from geotopics.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_stream
 
 _TOPIC = [*TILE, "keyword"]
+# A topic's rows meet in stretches of so many slots, unless a stretch would fill a task.
+_SLOTS_PER_STRETCH = 256
+_ROWS_PER_TASK = 100_000
+_CROWDED_STRETCHES = 500
+_SKETCH_COUNTERS = 1500
 
 
 def track_bursts(
@@ -35,19 +42,15 @@ def track_bursts(
 
     def publish(batch: DataFrame, step: Step) -> None:
         slots, measured = materialize_measured(
-            batch.groupBy(*_TOPIC, "slot", "user_id").agg(
-                F.min("created_at").alias("started_at"),
-                F.max("created_at").alias("ended_at"),
-                count_as_weight().alias("weight"),
-            ),
+            _author_slots(batch) if bursts.exists else _mark_candidates(batch, threshold, _author_slots),
             first_day=(F.min("started_at") - seconds(2 * gap_seconds)).cast("date").cast("string"),
         )
-        activity.append(slots.sortWithinPartitions("slot"), step)
+        activity.append(slots.drop("is_candidate").sortWithinPartitions("slot"), step)
         days = [day for day in bursts.partitions() if measured["first_day"] and day >= measured["first_day"]]
         if bursts.exists:
             current = _revised(bursts.read(days), activity.read(), slots, gap_seconds, threshold)
         else:
-            current = find_bursts(slots, gap_seconds, threshold)
+            current = find_bursts(_candidates(slots), gap_seconds, threshold)
         bursts.replace_partitions(current.hint("rebalance", "day"), days, step)
 
     slot = F.floor(epoch_seconds("created_at") / gap_seconds).alias("slot")
@@ -55,6 +58,44 @@ def track_bursts(
     return start_stream(rows, publish, out, trigger)
 
 
+def _author_slots(rows: DataFrame) -> DataFrame:
+    """One row of activity for the occurrences that differ only in `created_at`."""
+    return rows.groupBy(rows.drop("created_at").columns).agg(
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        count_as_weight().alias("weight"),
+    )
+
+
+def _mark_candidates(
+    rows: DataFrame, threshold: int, to_activity: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """All the activity, with whether each row `is_candidate` for a burst. `to_activity` shares the one shuffle.
+
+    A burst skips no slot, so it passes the threshold within as many slots of each of its rows. Rows at
+    the ends of a stretch are always candidates, and so are those of the crowded stretches, which a sketch finds.
+    """
+    stretch, reach = [*_TOPIC, "stretch"], max(int(threshold), 0)
+    key = F.xxhash64(*stretch)
+    rows, measured = materialize_measured(
+        rows.withColumn("stretch", F.floor(F.col("slot") / _SLOTS_PER_STRETCH)),
+        count=F.count("*"),
+        frequent=F.call_function("approx_top_k", key, F.lit(_CROWDED_STRETCHES), F.lit(_SKETCH_COUNTERS)),
+    )
+    is_crowded = key.isin([item for item, count in measured["frequent"] if count > _ROWS_PER_TASK])
+    crowded = to_activity(rows.where(is_crowded)).withColumn("is_candidate", F.lit(True))
+
+    tasks = block_count(rows.sparkSession, measured["count"], _ROWS_PER_TASK)
+    calm = to_activity(rows.where(~is_crowded).repartition(tasks, *stretch))
+    nearby = F.sum("weight").over(Window.partitionBy(stretch).orderBy("slot").rangeBetween(-reach, reach))
+    at_end = ~F.pmod("slot", F.lit(_SLOTS_PER_STRETCH)).between(reach, _SLOTS_PER_STRETCH - 1 - reach)
+    return calm.withColumn("is_candidate", (nearby > threshold) | at_end).union(crowded).drop("stretch")
+
+
+def _candidates(marked: DataFrame) -> DataFrame:
+    return marked.where("is_candidate").drop("is_candidate")
+
+
 def _revised(stored: DataFrame, activity: DataFrame, added: DataFrame, gap_seconds: int, threshold: int) -> DataFrame:
     """The `stored` bursts, with those that the `added` part of the activity can touch found afresh."""
     reach = added.groupBy(_TOPIC).agg((F.min("slot") - 1).alias("reach"))
@@ -66,7 +107,8 @@ def _revised(stored: DataFrame, activity: DataFrame, added: DataFrame, gap_secon
     starts = starts.union(stored.where(in_reach).select(starts.columns))
     since = Lookup(starts.groupBy(*_TOPIC, "reach").agg(F.min("first_slot").alias("since")), slot=F.min("since"))
     recent = since.join(activity.where(F.col("slot") >= since.measured["slot"]), _TOPIC)
-    found = find_bursts(materialize(recent.where(F.col("slot") >= F.col("since"))), gap_seconds, threshold, "reach")
+    marked = _mark_candidates(recent.where(F.col("slot") >= F.col("since")).drop("since"), threshold)
+    found = find_bursts(materialize(_candidates(marked)), gap_seconds, threshold, "reach")
     return stored.where(~in_reach).unionByName(found.where(in_reach)).drop("reach")
 
 
