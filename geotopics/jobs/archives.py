collect_and_rebuild: reuse what a run has read instead of scanning again

Symptom: collect_and_rebuild read 16.4 million rows for 1.2 million posts.
Evidence: Each run scanned the posts three times, to look for a new point, write receipts and write points, and parsed the whole JSON archive twice.
Fix: A run computes its new points once, receipts for all periods are written in one pass, and later runs add their points to the previous report's counts. The tiles are still rebuilt from the whole saved archive after every run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 841 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 6.57 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 84 -> 134 MB; at 6 GB of input CPU 3378 -> 2808 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 63.15 -> 39.25 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 101 -> 201 MB; with hot keys, at 1 GB of input CPU 1046 -> 821 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 6.57 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 84 -> 134 MB.

@@ -1,6 +1,7 @@
 """Jobs that carry an archive of points from run to run, and mend it after an interrupted save."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from geotopics.grid import Box, Grid
 from geotopics.operators.archive_reports import repairs_by_file, tiles_after_run
 from geotopics.operators.posts import normalize_posts
 from geotopics.presets import COLLECTION_FENCE, EUROPE
+from geotopics.sources.arrivals import Arrivals
 from geotopics.sources.inputs import read_input
-from geotopics.sources.outputs import Workspace
+from geotopics.sources.outputs import Output, Workspace
 from geotopics.sources.point_archive import PointArchive
 from geotopics.sources.point_files import unpack_files, write_points
 from geotopics.sources.point_repair import repair_files
 from geotopics.sources.tile_store import build_store
 
 RESTARTS = ("2025-03-10 00:00:00", "2025-03-24 00:00:00")
+_POST_KEYS = ["post_id", "received_at"]
 
 
 def collect_and_rebuild(
@@ -44,13 +47,27 @@ def collect_and_rebuild(
     def fenced_points(new: DataFrame) -> DataFrame:
         return normalize_posts(new).where(fence.contains())
 
+    @cache
+    def receipts() -> Output:
+        return out.output("receipts/posts", by="period").replace(_receipts_by_period(posts, restarts))
+
+    def receipts_of(period: int) -> list[str]:
+        return receipts().folders([period])
+
     PointArchive(out).add(0, "point_files", files, ["file_id", "file_name"], lambda new: unpack_files(new, out))
     for period, received in enumerate(_periods(restarts), 1):
         run_no = runs.notes.get("last_run", 0) + 1
         archive = PointArchive(out)
-        archive.add(run_no, f"posts_{period}", posts.where(received), ["post_id", "received_at"], fenced_points)
+        added = archive.add(
+            run_no, f"posts_{period}", posts.where(received), _POST_KEYS, fenced_points, partial(receipts_of, period)
+        )
         store = build_store(archive.read(), grid, out)
-        runs.append(tiles_after_run(archive.read(), store.weights(), grid, run_no), last_run=run_no, restarts=restarts)
+        # An earlier call's report may be for another grid, or lack new files and the points of a failed run.
+        if period == 1:
+            points, before = archive.read(), None
+        else:
+            points, before = added, runs.read().where(F.col("run_no") == run_no - 1)
+        runs.append(tiles_after_run(points, store.weights(), grid, run_no, before), last_run=run_no, restarts=restarts)
     return runs.read()
 
 
@@ -66,6 +83,13 @@ def repair_point_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     return repairs_by_file(files, points, quarantine.read())
 
 
+def _receipts_by_period(posts: DataFrame, restarts: list[str]) -> DataFrame:
+    """The receipts of the posts, each with the number of the `period` in which it was received."""
+    period = F.coalesce(*(F.when(received, number) for number, received in enumerate(_periods(restarts), 1)))
+    receipts = Arrivals(posts, _POST_KEYS, None).all_receipts.select("*", "key.received_at")
+    return receipts.withColumn("period", period).where(F.isnotnull("period")).drop("received_at")
+
+
 def _periods(restarts: list[str]) -> list[Column]:
     """For each stretch of time before, between and after the restarts, whether a post was received in it."""
     begun = [F.col("received_at") >= moment(restart) for restart in restarts]

@@ -11,11 +11,20 @@ from geotopics.operators.grids import assign_tiles
 from geotopics.operators.weights import summarize
 
 
-def tiles_after_run(points: DataFrame, weights: DataFrame, grid: Grid, run_no: int) -> DataFrame:
-    """Each tile that holds a point: its `point_count`, the run's `added_count`, its total and its main topic."""
+def tiles_after_run(
+    points: DataFrame, weights: DataFrame, grid: Grid, run_no: int, before: DataFrame | None = None
+) -> DataFrame:
+    """Each tile that holds a point: its `point_count`, the run's `added_count`, its total and its main topic.
+
+    Given the report of the run `before`, `points` are only those that have been added since.
+    """
     counts = assign_tiles(points, grid).groupBy(*TILE).agg(
         F.count("*").alias("point_count"), F.count_if(F.col("run_no") == run_no).alias("added_count")
     )
+    if before is not None:
+        counts = counts.union(before.select(*TILE, "point_count", F.lit(0))).groupBy(*TILE).agg(
+            F.sum("point_count").alias("point_count"), F.sum("added_count").alias("added_count")
+        )
     return counts.join(summarize(weights, TILE, "total_weight"), TILE, "left").select(
         F.lit(run_no).cast("bigint").alias("run_no"), *counts.columns, "total_weight", "main_keyword", "main_weight"
     )

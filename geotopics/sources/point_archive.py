@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geotopics.operators.points import POINT_COLUMNS
+from geotopics.plans.lineage import materialize_measured
 from geotopics.schemas import POINT
 from geotopics.sources.arrivals import Arrivals
 from geotopics.sources.inputs import no_rows
@@ -28,17 +29,29 @@ class PointArchive:
         return no_rows(self._out.spark, StructType.fromDDL(f"run_no bigint, {POINT}"))
 
     def add(
-        self, run_no: int, source: str, table: DataFrame, keys: list[str], to_points: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Save the points of the rows of `table` that `source` has not offered before; see `Arrivals`.
+        self,
+        run_no: int,
+        source: str,
+        table: DataFrame,
+        keys: list[str],
+        to_points: Callable[[DataFrame], DataFrame],
+        save_receipts: Callable[[], list[str]] | None = None,
+    ) -> DataFrame:
+        """Save and return the points of the rows of `table` that `source` has not offered before; see `Arrivals`.
 
         Points and receipts are published together, so a run that fails can be repeated. Without a new
-        point nothing is written.
+        point nothing is saved. Sources that are parts of one table can write their receipts in one pass:
+        `save_receipts` then gives the folders with those of this part.
         """
         receipts = self._saved.notes.get("receipts", {})
         earlier = self._out.spark.read.parquet(*receipts[source]) if source in receipts else None
         arrivals = Arrivals(table, keys, earlier)
         new = to_points(arrivals.new_rows).select(F.lit(run_no).cast("bigint").alias("run_no"), *POINT_COLUMNS)
-        if not new.isEmpty():
-            taken = self._out.output(f"receipts/{source}").replace(arrivals.all_receipts)
-            self._saved.append(json_safe(new), receipts=receipts | {source: taken.folders()})
+        new, measured = materialize_measured(json_safe(new), count=F.count("*"))
+        if measured["count"]:
+            if save_receipts:
+                taken = save_receipts()
+            else:
+                taken = self._out.output(f"receipts/{source}").replace(arrivals.all_receipts).folders()
+            self._saved.append(new, receipts=receipts | {source: taken})
+        return new

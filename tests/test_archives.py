@@ -54,6 +54,27 @@ def test_a_later_collection_takes_only_new_posts(spark, tmp_path, out):
         collect_and_rebuild(spark, grown, out.root)
 
 
+def test_later_runs_read_the_archive_once_and_still_count_odd_rows(spark, tmp_path, out, monkeypatch):
+    reads, read = [], PointArchive.read
+    monkeypatch.setattr(PointArchive, "read", lambda archive: reads.append(archive) or read(archive))
+    late = post(2, ROME, "b", None, created_at=at(days=30))
+    posts = [post(1, ROME, "a"), late, late, post(3, None, "nowhere"), post(4, ROME, "never") | {"received_at": None}]
+    data = write_tables(tmp_path / "data", point_files=files(saved_point(*ROME), None), posts=posts)
+    report = collect_and_rebuild(spark, data, out.root)
+    assert rows(report, "run_no", "point_count", "added_count") == [(1, 2, 1), (2, 2, 0), (3, 4, 2)]
+    assert len(reads) == 4
+
+
+def test_receipts_written_in_one_pass_keep_the_periods_apart(spark, tmp_path, out):
+    posts = [post(1, ROME, "a"), post(2, ROME, "a", created_at=at(days=7))]
+    restarts = [str(at(days=7))]
+    collect_and_rebuild(spark, write_tables(tmp_path / "data", posts=posts), out.root, restarts=restarts)
+    assert out.output("receipts/posts", by="period").partitions() == ["1", "2"]
+    grown = write_tables(tmp_path / "data", point_files=files(saved_point(*ROME)), posts=[*posts, posts[1]])
+    report = collect_and_rebuild(spark, grown, out.root, restarts=restarts)
+    assert rows(report, "run_no", "point_count", "added_count") == [(1, 1, 1), (2, 2, 1), (3, 3, 0), (4, 4, 1)]
+
+
 def test_an_array_cut_anywhere_gives_the_points_that_are_still_whole(spark, tmp_path, out):
     # The files are cut short on purpose, and the keywords are made up to look like JSON.
     points = [saved_point(*ROME, keyword, 0.125) for keyword in ('},{"lat":', "]\\", "😀{[")]
