area_answer_error: keep the joins with the areas spread over all tasks

Symptom: With the long tail pooled, the largest task of exact_area_topics and radius_topics needed more memory than before.
Evidence: The smaller input let Spark merge the joins with the areas into 7 tasks in area_answer_error, just before they multiply the rows.
Fix: These joins keep the session's shuffle width, with hot cells salted as before. Other lookup joins are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 906 s, shuffle 3.35 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2820 -> 1924 s, shuffle 14.82 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1026 -> 933 s, shuffle 3.35 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -108,7 +108,7 @@ def _covered_weights(
     cover = materialize(cover.join(inner_bars.groupBy("area_id").agg(F.max("bar").alias("bar")), "area_id", "left"))
     inner, rim = cover.where("whole").select("area_id", *TILE, "bar"), cover.where(~F.col("whole")).drop("whole")
     sums = materialize(spread(pool_for_areas(cells, inner, threshold), "keyword"))
-    inside, on_rim = lookup_join(sums, inner, TILE), lookup_join(spots.drop("drag"), rim, TILE).where(contains)
+    inside, on_rim = Lookup(inner).multiply(sums, TILE), Lookup(rim).multiply(spots.drop("drag"), TILE).where(contains)
     topic = ["area_id", F.when(contends(F.col("ceiling"), threshold), F.col("keyword")).alias("keyword"), "weight"]
     return keyword_weights(inside.select(topic).union(on_rim.select(topic)), ["area_id"])
 

@@ -77,6 +77,10 @@ class Lookup:
         rows = self.rows.toDF(*names) if names else self.rows
         return facts.join(F.broadcast(rows), keys, how) if self._fits else _salted_join(facts, rows, keys, how)
 
+    def multiply(self, facts: DataFrame, keys: list[str]) -> DataFrame:
+        """An inner join in which a fact meets many rows. Its shuffle, if any, keeps its width; see `spread`."""
+        return self.join(facts, keys) if self._fits else _salted_join(facts, self.rows, keys, "inner", wide=True)
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", max_rows: int | None = None
@@ -91,7 +95,7 @@ def lookup_join(
     return Lookup(lookup).join(facts, keys, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, wide: bool = False) -> DataFrame:
     """Shuffle join that cuts each hot key into slices of a fraction of a partition.
 
     A sketch of fixed size finds the hot keys, and only their lookup rows are copied. A salt comes from
@@ -104,10 +108,12 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     share = total / (shuffle_width(facts.sparkSession) * _SLICES_PER_PARTITION)
     hot = [F.lit(value) for item, count in frequent if count > share for value in (item, math.ceil(count / share))]
     if not hot:
-        return facts.join(lookup.hint("merge"), keys, how)
+        return (spread(facts, *keys) if wide else facts).join(lookup.hint("merge"), keys, how)
 
     salts = F.coalesce(F.try_element_at(F.create_map(hot), key), F.lit(1))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*_hashable(facts), F.spark_partition_id()), salts))
+    if wide:
+        salted = spread(salted, *keys, "_salt")
     typed = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in keys})
     copied = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

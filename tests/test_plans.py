@@ -15,7 +15,7 @@ from geotopics.operators.areas import span_topic_weights
 from geotopics.operators.grids import with_span
 from geotopics.operators.tiles import tile_topic_weights
 from geotopics.plans.components import connected_components
-from geotopics.plans.joins import lookup_join, on_all_cores
+from geotopics.plans.joins import Lookup, lookup_join, on_all_cores
 from geotopics.plans.lineage import scratch_folder, shared_folder
 from geotopics.plans.ranking import rank_rows
 from geotopics.presets import EUROPE, ITALY
@@ -136,3 +136,14 @@ def test_only_a_table_with_too_few_files_is_dealt_out(spark, tmp_path):
         spark.range(100_000, numPartitions=files).selectExpr("xxhash64(id) AS n").write.parquet(f"{tmp_path}/{files}")
         table = spark.read.parquet(f"{tmp_path}/{files}")
         assert (on_all_cores(table) is not table) == expected
+
+
+@pytest.mark.parametrize("key_count", [2, 1000])
+def test_a_multiplying_join_is_not_merged_into_few_tasks(spark, key_count):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = session.range(1000).select("id", (F.col("id") % key_count).alias("key"))
+    matches = session.range(3 * key_count).select((F.col("id") % key_count).alias("key"))
+    met = Lookup(matches).multiply(facts, ["key"])
+    assert met.count() == 3000
+    assert met.rdd.getNumPartitions() == int(session.conf.get("spark.sql.shuffle.partitions"))
